@@ -1 +1,95 @@
-"""The models as named queries."""
+"""The models as named queries.
+
+`data_dir` is a refreshed warehouse or a folder of raw extracts. Models, scores and quality reports are kept in the
+warehouse at `destination`, by default a new one in the session's shared folder. The months before the reporting date
+are held out, so every result can be compared with what really happened.
+"""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from revlake.functions.dates import closed_months, shift_months
+from revlake.layers.tables import open_layers
+from revlake.models import churn, clusters, feedback_type, forecast, score_estimation, topics
+from revlake.models.publishing import publish, report_quality
+from revlake.session import materialize, run_together
+from revlake.sources.warehouse import Warehouse
+
+
+def _start_of_holdout(as_of: date) -> date:
+    """Feedback models are tested on the last three full months and the current one."""
+    return shift_months(as_of.replace(day=1), -3)
+
+
+def churn_prediction(
+    spark: SparkSession, data_dir: str, as_of: date | None = None, destination: str | None = None
+) -> DataFrame:
+    """For the customers who paid six months ago, the chance of leaving as it looked then, and whether they left."""
+    layers, warehouse = open_layers(spark, data_dir, as_of), Warehouse.at(spark, destination)
+    cutoff = shift_months(layers.as_of, -churn.HORIZON_MONTHS)
+    history = run_together(spark, materialize, churn.inputs(layers.customers, layers.subscriptions, layers.feedbacks))
+    current = churn.examples(*history, [cutoff])
+    model = churn.train(*history, cutoff)
+    scores = publish(warehouse, "churn_prediction", model, lambda saved: churn.score(saved, current))
+    report_quality(warehouse, "churn_prediction", churn.quality(scores))
+    return scores
+
+
+def feedback_type_classifier(
+    spark: SparkSession, data_dir: str, as_of: date | None = None, destination: str | None = None
+) -> DataFrame:
+    """The type that its message suggests for every item that is recent, undated or of no declared type."""
+    layers, warehouse = open_layers(spark, data_dir, as_of), Warehouse.at(spark, destination)
+    items = materialize(layers.feedbacks.select("feedback_id", "type", "message", "created_at"))
+    for_training = feedback_type.is_training_item(_start_of_holdout(layers.as_of))
+    model, others = feedback_type.train(items.where(for_training)), items.where(~for_training)
+    scores = publish(warehouse, "feedback_types", model, lambda saved: feedback_type.score(saved, others))
+    report_quality(warehouse, "feedback_types", feedback_type.quality(scores))
+    return scores
+
+
+def nps_score_estimation(
+    spark: SparkSession, data_dir: str, as_of: date | None = None, destination: str | None = None
+) -> DataFrame:
+    """An estimated recommendation score for every feedback item, beside its real one if it has any."""
+    layers, warehouse = open_layers(spark, data_dir, as_of), Warehouse.at(spark, destination)
+    cutoff = _start_of_holdout(layers.as_of)
+    items = materialize(score_estimation.with_roles(layers.feedbacks, layers.customers, cutoff))
+    model = score_estimation.train(items)
+    scores = publish(warehouse, "estimated_scores", model, lambda saved: score_estimation.score(saved, items))
+    report_quality(warehouse, "estimated_scores", score_estimation.quality(scores))
+    return scores
+
+
+def customer_clusters(
+    spark: SparkSession, data_dir: str, as_of: date | None = None, destination: str | None = None
+) -> DataFrame:
+    """Every customer in one of five groups of like revenue, feedback volume and negativity."""
+    layers = open_layers(spark, data_dir, as_of)
+    traits = materialize(clusters.behaviour(layers.customers, layers.subscriptions, layers.feedbacks))
+    if traits.isEmpty():
+        return traits.withColumn("cluster_id", F.lit(0))
+    model, warehouse = clusters.train(traits), Warehouse.at(spark, destination)
+    return publish(warehouse, "customer_clusters", model, lambda saved: clusters.score(saved, traits))
+
+
+def mrr_forecast(
+    spark: SparkSession, data_dir: str, as_of: date | None = None, destination: str | None = None
+) -> DataFrame:
+    """Each plan's revenue in the last six full months, as forecast before them and as it turned out."""
+    layers, warehouse = open_layers(spark, data_dir, as_of), Warehouse.at(spark, destination)
+    warehouse.replace("mrr_forecast", forecast.backtest(layers.subscriptions, closed_months(layers.as_of, 6)))
+    forecasts = warehouse.read("mrr_forecast")
+    report_quality(warehouse, "mrr_forecast", forecast.quality(forecasts))
+    return forecasts
+
+
+def complaint_topics(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """What bugs and complaints are about, and which themes lead in each plan and among churned customers."""
+    layers, warehouse = open_layers(spark, data_dir), Warehouse.at(spark, destination)
+    items = materialize(topics.tokenized(layers.feedbacks, layers.customers))
+    problems = items.where("is_problem")
+    warehouse.replace("theme_cues", topics.theme_cues(problems, materialize(topics.telling_words(items))))
+    return topics.theme_shares(problems, warehouse.read("theme_cues"))

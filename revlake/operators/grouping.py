@@ -54,11 +54,13 @@ def metrics_by_dimension(
     return groups.agg(label.alias("dimension"), value.alias("dimension_value"), *metrics).drop(*dimensions)
 
 
-def totals_by_dimension(rows: DataFrame, dimensions: Sequence[str], *tallies: Column) -> DataFrame:
+def totals_by_dimension(
+    rows: DataFrame, dimensions: Sequence[str], *tallies: Column, within: Sequence[str] = ()
+) -> DataFrame:
     """`metrics_by_dimension` for sums and counts, which are taken once per row and not once per row and dimension."""
-    dimensions = present(rows, dimensions)
-    cells = rows.groupBy(*dimensions).agg(*tallies)
-    return metrics_by_dimension(cells, dimensions, *sums_except(cells, dimensions))
+    keys = [*within, *present(rows, dimensions)]
+    cells = rows.groupBy(*keys).agg(*tallies)
+    return metrics_by_dimension(cells, dimensions, *sums_except(cells, keys), within=within)
 
 
 def value_counts(rows: DataFrame, column: str, name: str = "row_count") -> DataFrame:
