@@ -52,14 +52,18 @@ def begin_attempt(warehouse: Warehouse, run: Run) -> Run:
     return replace(run, attempt=attempt)
 
 
-def ingest(source_dir: str, warehouse: Warehouse, source: Source, run: Run, on_error: OnError = OnError.RAISE) -> None:
-    """Check one export, load it into bronze, validate the stored table and pass the report through the gate."""
+def ingest(
+    source_dir: str, warehouse: Warehouse, source: Source, run: Run, on_error: OnError = OnError.RAISE
+) -> DataFrame:
+    """Check one export, load it into bronze and validate the stored table. Returns the report, once past the gate."""
     must_load = not run.wrote(warehouse.notes(source.bronze_table))
     if must_load:
         bronze.load(warehouse, source, f"{source_dir}/{source.export_name}", run)
     if must_load or not run.wrote(warehouse.notes(bronze.quality_table(source))):
         bronze.check(warehouse, source, run)
-    enforce(warehouse.read(bronze.quality_table(source)), on_error)
+    report = warehouse.read(bronze.quality_table(source))
+    enforce(report, on_error)
+    return report
 
 
 def transform(
