@@ -141,7 +141,7 @@ def companies(customers: DataFrame) -> DataFrame:
     accounts = materialize(customers.select("customer_id", "status", *(fold(trait).alias(trait) for trait in traits)))
     values = accounts.unpivot("customer_id", list(traits), "trait", "value").where(F.col("value") != "")
     shared = values.groupBy("trait", "value").agg(F.min("customer_id").alias("lowest"), F.count("*").alias("holders"))
-    links = lookup(values, shared.where(F.col("holders") > 1), ["trait", "value"], "inner")
+    links = lookup(values, shared.where(F.col("holders") > 1), ["trait", "value"], "inner", spread_by="customer_id")
     roots = connected_components(links.select("customer_id", "lowest")).withColumnRenamed("node", "customer_id")
 
     members = accounts.join(roots, "customer_id", "left").select(
@@ -150,4 +150,4 @@ def companies(customers: DataFrame) -> DataFrame:
     sizes = members.groupBy("company_id").agg(
         F.count("*").alias("accounts"), F.bool_and(F.col("status") == "churned").alias("company_churned")
     )
-    return lookup(members.drop("status"), sizes, ["company_id"])
+    return lookup(members.drop("status"), sizes, ["company_id"], spread_by="customer_id")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlake.functions.numbers import count_total, percent
+from revlake.functions.numbers import percent
 from revlake.layers.gold import CHURN_DIMENSIONS, MRR_DIMENSIONS
 from revlake.operators.grouping import metrics_by_dimension
 
@@ -98,9 +98,10 @@ def heavy_senders(rows: DataFrame, share: float = 0.005) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for an empty input, where combining no sketches would fail.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
-        count_total("rows").alias("total_rows"),
+        F.sum("rows").alias("total_rows"),
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(listed))
     estimates = merged.select(F.inline(leaders).alias("customer_id", "estimated_rows"), "total_rows")

@@ -72,7 +72,8 @@ def before_cancellation(subscriptions: DataFrame, feedbacks: DataFrame, days: in
         *(F.sum(count).over(period).alias(count) for count in ("feedback_count", "problems", "open_problems")),
         ratio(F.sum("score_sum").over(period), F.sum("scores").over(period)).alias("avg_nps_score"),
     )
-    return lookup(cancelled, summaries.where("is_ending").drop("is_ending"), ["customer_id", "end_date"])
+    at_endings = summaries.where("is_ending").drop("is_ending")
+    return lookup(cancelled, at_endings, ["customer_id", "end_date"], spread_by="subscription_id")
 
 
 def plan_at_time(subscriptions: DataFrame, feedbacks: DataFrame) -> DataFrame:
@@ -81,6 +82,7 @@ def plan_at_time(subscriptions: DataFrame, feedbacks: DataFrame) -> DataFrame:
         feedbacks.select("feedback_id", "customer_id", "created_at"),
         subscriptions.select("customer_id", "subscription_id", "plan", "mrr", "start_date", "end_date"),
         key="customer_id",
+        event_id="feedback_id",
         event_day="created_at",
         state_day="start_date",
         tie_break="subscription_id",

@@ -151,7 +151,8 @@ def revenue_concentration(subscriptions: DataFrame) -> DataFrame:
         (F.col("customers_so_far") - F.col("customers") + 1).alias("position"),
         percent("mrr_so_far", "mrr_overall").alias("cumulative_pct"),
     )
-    return lookup(paying, standings, ["active_mrr"]).withColumn("active_mrr", F.col("active_mrr").cast("double"))
+    placed = lookup(paying, standings, ["active_mrr"], spread_by="customer_id")
+    return placed.withColumn("active_mrr", F.col("active_mrr").cast("double"))
 
 
 def mrr_cube(wide: DataFrame) -> DataFrame:

@@ -3,15 +3,15 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 PACKAGES = ("layers", "plans", "reports", "quality", "landing", "incremental", "analytics", "models", "steps")
 
 
-def queries_of(package: str) -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of a package's `queries` module. Each takes a session and a data folder."""
-    module = import_module(f"revlake.{package}.queries")
+def public_functions(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module itself defines."""
     return {
         name: member
         for name, member in vars(module).items()
@@ -19,5 +19,11 @@ def queries_of(package: str) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def queries_of(package: str) -> dict[str, Callable[..., DataFrame]]:
+    """A package's named queries, which are the public functions of its `queries` module."""
+    return public_functions(import_module(f"revlake.{package}.queries"))
+
+
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every named query. Each takes a session and a data folder, and returns a DataFrame."""
     return {name: query for package in PACKAGES for name, query in queries_of(package).items()}

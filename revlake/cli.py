@@ -201,7 +201,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         job = ActiveMrr(warehouse, Run.start(options.as_of).as_of)
         job.seed(layers.customers, layers.subscriptions)
         stream = combine(arrivals("customer_updates"), arrivals("subscription_updates"))
-    job.start(stream, options.every).awaitTermination()
+    job.catch_up(stream)
+    if options.every:
+        job.start(stream, options.every).awaitTermination()
     return job.read()
 
 

@@ -96,6 +96,6 @@ class CustomerHistory(DeliveryJob):
         self.states.merge(CLEANING[CUSTOMERS].changes(delivery).select("customer_id", *TRACKED, "change_no"))
         of_touched_customers = self.states.touched("customer_id")
         rewritten = versions(of_touched_customers(self.states.history()))
-        revision = self.table.warehouse.version(self.table.name).number
+        revision = self.table.version().number
         # A further state never lowers a customer's number of versions, so there is nothing to delete.
         self.table.merge_unique(rewritten.withColumn("revision", F.lit(revision)), applied=applied)

@@ -23,12 +23,11 @@ class DeliveryJob(ABC):
     table: KeyedTable
 
     def is_seeded(self) -> bool:
-        return self.table.warehouse.exists(self.table.name)
+        return self.table.exists()
 
     def applied(self) -> list[date]:
         """The days whose deliveries are in the table."""
-        notes = self.table.warehouse.version(self.table.name).notes
-        return [date.fromisoformat(day) for day in notes.get("applied", [])]
+        return [date.fromisoformat(day) for day in self.table.version().notes.get("applied", [])]
 
     def catch_up(self, updates: DataFrame) -> list[date]:
         """Apply the deliveries in `updates` that are not applied yet, oldest first, and return their days."""

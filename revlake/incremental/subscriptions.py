@@ -10,12 +10,14 @@ from revlake.layers.silver import CLEANING, with_standing
 from revlake.sources.keyed_table import KeyedTable
 from revlake.sources.warehouse import Warehouse
 
+_CLEANING = CLEANING[SUBSCRIPTIONS]
+
 
 class CurrentSubscriptions(DeliveryJob):
     """A change inserts or updates its subscription or, if its amount is not valid, deletes it."""
 
     def __init__(self, warehouse: Warehouse, name: str = "silver_subscriptions_current"):
-        self.table = KeyedTable(warehouse, name, ["subscription_id"], "change_no")
+        self.table = KeyedTable(warehouse, name, ["subscription_id"], "change_no", _CLEANING.is_deletion())
 
     def seed(self, subscriptions: DataFrame) -> None:
         """Start from the silver subscriptions of a full export, which is not needed again."""
@@ -23,8 +25,7 @@ class CurrentSubscriptions(DeliveryJob):
 
     def read(self, as_of: date) -> DataFrame:
         """The table as it stands on `as_of`. Activity and age are derived here, as they change without any change."""
-        live = self.table.read().where(~CLEANING[SUBSCRIPTIONS].is_deletion())
-        return with_standing(live.drop("change_no"), as_of)
+        return with_standing(self.table.read().drop("change_no"), as_of)
 
     def _merge(self, delivery: DataFrame, applied: list[str]) -> None:
-        self.table.merge(CLEANING[SUBSCRIPTIONS].changes(delivery), applied=applied)
+        self.table.merge(_CLEANING.changes(delivery), applied=applied)

@@ -1,7 +1,5 @@
 -- Every delivered file with its header and the columns that its source should have.
-SELECT f.*, coalesce(fields, []) AS header, string_split(CASE source_name
-    WHEN 'customers' THEN 'customer_id name email plan segment status created_at country'
-    WHEN 'subscriptions' THEN 'subscription_id customer_id plan status mrr start_date end_date billing_cycle'
-    WHEN 'feedbacks' THEN 'feedback_id customer_id type channel sentiment message created_at nps_score resolved'
-    END, ' ') AS expected
-FROM landing_files f LEFT JOIN delivered_records r ON f.file_id = r.file_id AND record_no = 0
+SELECT f.*, coalesce(fields, []) AS header, expected
+FROM landing_files f
+LEFT JOIN declared_columns USING (source_name)
+LEFT JOIN delivered_records r ON f.file_id = r.file_id AND record_no = 0

@@ -30,7 +30,7 @@ def customer_subscription(subscriptions: DataFrame, customers: DataFrame) -> Dat
     'subscription_'; the two statuses become `subscription_status` and `customer_status`.
     """
     own = subscriptions.withColumnsRenamed({name: f"subscription_{name}" for name in CUSTOMER_ATTRIBUTES})
-    return lookup(own, customer_attributes(customers), ["customer_id"])
+    return lookup(own, customer_attributes(customers), ["customer_id"], spread_by="subscription_id")
 
 
 def mrr_by_dimension(wide: DataFrame, dimensions: Sequence[str] = MRR_DIMENSIONS) -> DataFrame:

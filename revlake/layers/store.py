@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from revlake.domain import CUSTOMERS, FEEDBACKS, SUBSCRIPTIONS, Source
+from revlake.domain import CUSTOMERS, SUBSCRIPTIONS, Source
 from revlake.layers import silver
 from revlake.layers.bronze import RUN_ID
 from revlake.run import Run
@@ -28,25 +28,23 @@ def store_silver(
 ) -> dict[str, int]:
     """Replace a source's silver table, keeping lineage and extra columns except the run id.
 
-    Returns the row counts of the job. They are observed while the table is written and cost no further pass.
+    Returns the row counts of the job. Those of cleaned rows are observed while the table is written.
     """
-    counters = {"rows_read": Observation()}
-    bronze = bronze.observe(counters["rows_read"], F.count("*").alias("rows"))
+    counters = {}
     if source is CUSTOMERS:
         rows = silver.customers(bronze, run.as_of, order)
     elif source is SUBSCRIPTIONS:
         counters["active_rows"] = Observation()
         rows = silver.subscriptions(bronze, run.as_of, order)
         rows = rows.observe(counters["active_rows"], F.count_if("is_active").alias("rows"))
-    elif source is FEEDBACKS:
+    else:
         counters["no_customer"] = Observation()
         rows = silver.feedbacks(bronze, order, repair_customer_ids, counters["no_customer"])
-    else:
-        raise ValueError(f"There is no silver table for {source.name}.")
 
     stamped = rows.drop(RUN_ID).withColumn(PROCESSED_AT, F.lit(run.started_at))
-    counts = {"rows_written": warehouse.replace(source.silver_table, stamped, **run.notes).rows}
-    counts |= {name: counter.get.get("rows", 0) for name, counter in counters.items()}
+    written = warehouse.replace(source.silver_table, stamped, **run.notes).rows
+    counts = {"rows_read": bronze.count(), "rows_written": written}
+    counts |= {name: counter.get["rows"] for name, counter in counters.items()}
     log.info("%s: %s", source.silver_table, counts)
     return counts
 

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,8 +111,10 @@ def train(customers: DataFrame, subscriptions: DataFrame, feedbacks: DataFrame,
 
 def score(model: PipelineModel, current: DataFrame) -> DataFrame:
     """The `churn_probability` of each of the `current` examples."""
-    scored = model.transform(current.withColumn("features", array_to_vector("features")))
-    return scored.select("customer_id", "churned", vector_to_array("probability")[1].alias("churn_probability"))
+    (fitted,) = model.stages
+    terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(fitted.coefficients))
+    probability = 1 / (1 + F.exp(-sum(terms, F.lit(fitted.intercept))))
+    return current.select("customer_id", "churned", probability.alias("churn_probability"))
 
 
 def quality(scores: DataFrame) -> DataFrame:

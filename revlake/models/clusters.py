@@ -32,19 +32,22 @@ def _with_point(traits: DataFrame) -> DataFrame:
     return traits.withColumn("point", array_to_vector(point))
 
 
-def train(traits: DataFrame, clusters: int = 5) -> PipelineModel:
-    """Fit the scaling and the centres. There must be at least one customer.
+def train(traits: DataFrame, clusters: int = 5) -> PipelineModel | None:
+    """Fit the scaling and the centres; there is no model if no two customers differ.
 
     Most customers look like many others, so k-means iterates over the distinct points, weighted by their customers.
     It finds only a local optimum, so the best of several starts is kept. Should that one leave a cluster empty, more
     starts follow, with a more thorough choice of first centres.
     """
-    scaling = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(_with_point(traits))
     distinct = materialize(traits.groupBy(*TRAITS).agg(F.count("*").alias("customers")))
-    points, wanted = scaling.transform(_with_point(distinct)), min(clusters, distinct.count())
+    wanted = min(clusters, distinct.count())
+    if wanted < 2:
+        return None
+    scaling = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(_with_point(traits))
+    points = scaling.transform(_with_point(distinct))
 
     def fit(seed: int) -> KMeansModel:
-        method = KMeans(k=clusters, seed=seed, initSteps=max(2, seed), maxIter=50, tol=5e-3)
+        method = KMeans(k=clusters, seed=seed, initSteps=max(2, seed), maxIter=50, tol=5e-3, solver="row")
         return method.setWeightCol("customers").setPredictionCol("cluster_id").fit(points)
 
     for seeds in _SEEDS:

@@ -67,11 +67,11 @@ def customer_clusters(
     spark: SparkSession, data_dir: str, as_of: date | None = None, destination: str | None = None
 ) -> DataFrame:
     """Every customer in one of five groups of like revenue, feedback volume and negativity."""
-    layers = open_layers(spark, data_dir, as_of)
+    layers, warehouse = open_layers(spark, data_dir, as_of), Warehouse.at(spark, destination)
     traits = materialize(clusters.behaviour(layers.customers, layers.subscriptions, layers.feedbacks))
-    if traits.isEmpty():
+    model = clusters.train(traits)
+    if model is None:
         return traits.withColumn("cluster_id", F.lit(0))
-    model, warehouse = clusters.train(traits), Warehouse.at(spark, destination)
     return publish(warehouse, "customer_clusters", model, lambda saved: clusters.score(saved, traits))
 
 

@@ -24,7 +24,8 @@ def with_roles(feedbacks: DataFrame, customers: DataFrame, cutoff: date) -> Data
     """Every item with its sender's plan and segment, and its `role`: 'train' before `cutoff`, 'test' or 'unscored'."""
     is_early = F.col("created_at") < F.lit(cutoff)
     role = F.when(on_scale() & is_early, "train").when(on_scale(), "test").otherwise("unscored")
-    items = lookup(feedbacks, customers.select("customer_id", "plan", "segment"), ["customer_id"])
+    senders = customers.select("customer_id", "plan", "segment")
+    items = lookup(feedbacks, senders, ["customer_id"], spread_by="feedback_id")
     return items.select("feedback_id", role.alias("role"), "nps_score", *_CATEGORIES)
 
 

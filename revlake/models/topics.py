@@ -34,13 +34,13 @@ _WORDS_IN_NAME = 4
 
 
 def tokenized(feedbacks: DataFrame, customers: DataFrame, language: str = "portuguese") -> DataFrame:
-    """Every item's `terms`, which are its words without the language's stop words, and its sender's plan and status."""
+    """Every item's `terms`, its words other than stop words and single letters, and its sender's plan and status."""
     remover = StopWordsRemover(
         inputCol="words", outputCol="terms", stopWords=StopWordsRemover.loadDefaultStopWords(language), locale="en_US"
     )
-    items = remover.transform(feedbacks.withColumn("words", words("message")))
+    items = remover.transform(feedbacks.withColumn("words", F.filter(words("message"), lambda w: F.length(w) > 1)))
     items = items.select("feedback_id", "customer_id", is_problem().alias("is_problem"), "terms")
-    return lookup(items, customers.select("customer_id", "plan", "status"), ["customer_id"])
+    return lookup(items, customers.select("customer_id", "plan", "status"), ["customer_id"], spread_by="feedback_id")
 
 
 def telling_words(items: DataFrame) -> DataFrame:

@@ -11,25 +11,55 @@ from revlake.operators.ranking import keep_last
 # At eight bytes a key, the largest key set that is sent to every executor holds 32 MB.
 MAX_BROADCAST_KEYS = 4_000_000
 
-_KEY_HASH = "_key_hash"
+# Hot keys are looked for in one of this many rows, and are split into pieces of about this many rows.
+_SAMPLE_ONE_IN = 100
+_ROWS_PER_SALT = 5_000
 
+# These bound the broadcast of hot keys and the rows that salting adds. Further keys hold under 0.5% of the rows each;
+# they are joined like any other, and adaptive execution splits them if need be.
+_MAX_SALTED_KEYS = 200
+_MAX_SALTS = 4_000
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, whose keys may be hot, to a `table` with few rows per key.
+_KEY_HASH, _SALT, _SALTS = "_key_hash", "_salt", "_salts"
 
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle and no later
-    step counts on the join's partitioning. A table that was just grouped by the key breaks the first condition, and
-    grouping the result by the key breaks the second. Adding the keys' hash to the join secures both. Whether `table`
-    is small enough to be broadcast instead is left to Spark, which measures it.
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", spread_by: str | None = None
+) -> DataFrame:
+    """Left or inner join of `rows` to a `table` with few rows per key. Spark measures `table` and may broadcast it.
+
+    If a key may be hot in `rows`, name a column that varies within a key, such as a row id, as `spread_by`. Each hot
+    key's rows are then dealt out over salts, and its rows in `table` repeated once per salt. Adaptive execution alone
+    finds such keys late, as it goes by bytes and their rows compress very well.
+
+    The join includes the keys' hash. Both sides thus come straight from a shuffle whose partitioning no later step
+    relies on, which are the two conditions for adaptive execution to split any skew that is left.
+    """
+    on = [_KEY_HASH, *keys]
+    left, right = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, table))
+    if spread_by is not None:
+        hot, salts = F.broadcast(_hot_keys(left, spread_by)), F.coalesce(_SALTS, F.lit(1))
+        left, right = (side.join(hot, _KEY_HASH, "left") for side in (left, right))
+        left = left.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts)).drop(_SALTS)
+        right = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))).drop(_SALTS)
+        on.append(_SALT)
+    added = [column for column in table.columns if column not in keys]
+    return left.join(right, on, how).select(*map(named, rows.columns + added))
+
+
+def _hot_keys(rows: DataFrame, spread_by: str) -> DataFrame:
+    """The hashes of the keys that need more than one salt, and how many. This decides the speed, never the result.
+
+    Drawing by a hash, unlike `sample`, is repeatable when a task is retried, and is pushed down towards the scan.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(table.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
-    added = [column for column in joined.columns if column not in (_KEY_HASH, *rows.columns)]
-    return joined.select(*map(named, rows.columns + added))
+    drawn = rows.where(F.pmod(F.xxhash64(spread_by), F.lit(_SAMPLE_ONE_IN)) == 0)
+    salts = F.least(F.ceil(F.count("*") * _SAMPLE_ONE_IN / _ROWS_PER_SALT), F.lit(_MAX_SALTS))
+    needs = drawn.groupBy(_KEY_HASH).agg(salts.alias(_SALTS)).where(F.col(_SALTS) > 1)
+    return needs.orderBy(F.desc(_SALTS), _KEY_HASH).limit(_MAX_SALTED_KEYS)
 
 
 def as_of_join(
-    events: DataFrame, states: DataFrame, key: str, event_day: str, state_day: str, tie_break: str
+    events: DataFrame, states: DataFrame, key: str, event_id: str, event_day: str, state_day: str, tie_break: str
 ) -> DataFrame:
     """Give each event the columns of its key's latest state on or before its day; nulls if there is none.
 
@@ -44,7 +74,7 @@ def as_of_join(
     is_event = F.col("_change").isNull()
     so_far = Window.partitionBy(key).orderBy(event_day, is_event).rowsBetween(Window.unboundedPreceding, 0)
     in_force = timeline.withColumn("_state", F.last("_change", ignorenulls=True).over(so_far)).where(is_event)
-    return lookup(events, in_force.select(key, event_day, "_state.*"), [key, event_day])
+    return lookup(events, in_force.select(key, event_day, "_state.*"), [key, event_day], spread_by=event_id)
 
 
 class KeyFilter:

@@ -19,7 +19,7 @@ def relinked_feedback(feedbacks: DataFrame, customers: DataFrame) -> DataFrame:
         "feedback_id", repaired.alias("customer_id"), (repaired != feedbacks.customer_id).alias("was_repaired")
     )
     known = customers.select("customer_id", F.lit(True).alias("has_customer"), "plan", "segment")
-    return lookup(items, known, ["customer_id"]).fillna({"has_customer": False})
+    return lookup(items, known, ["customer_id"], spread_by="feedback_id").fillna({"has_customer": False})
 
 
 def orphans(customers: DataFrame, subscriptions: DataFrame, feedbacks: DataFrame) -> DataFrame:

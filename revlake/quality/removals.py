@@ -9,6 +9,7 @@ from revlake.domain import SUBSCRIPTIONS, Source
 from revlake.functions.business import is_active
 from revlake.functions.numbers import count_total
 from revlake.layers.silver import CLEANING
+from revlake.operators.joins import lookup
 from revlake.sources.extracts import ROW_ORDER
 from revlake.sources.warehouse import Warehouse
 
@@ -47,12 +48,14 @@ def rejected_rows(bronze: DataFrame, source: Source, order: str = ROW_ORDER) ->
     """The bronze rows that do not reach silver, unchanged, with the `reason` and the row they were `superseded_by`.
 
     Each record's last place is aggregated and joined back. A window would send all versions of a hot id to one task.
+    The key is wrapped in a struct, so that null ids match each other.
     """
     cleaning = CLEANING[source]
-    contested = cleaning.versions(bronze).groupBy(F.col(source.key).alias("_contested_key"))
+    record = F.struct(source.key)
+    contested = cleaning.versions(bronze).groupBy(record.alias("_record"))
     winners = contested.agg(F.max(order).alias("_winner"), F.count("*").alias("_rows")).where(F.col("_rows") > 1)
     rows = cleaning.typed(cleaning.identified(bronze.withColumn("_original", F.struct("*"))))
-    rows = rows.join(winners, F.col(source.key).eqNullSafe(F.col("_contested_key")), "left")
+    rows = lookup(rows.withColumn("_record", record), winners, ["_record"], spread_by=order)
 
     reason = F.when(cleaning.on_arrival.applies(), cleaning.on_arrival.reason)
     reason = reason.when(F.col(order) < F.col("_winner"), SUPERSEDED)

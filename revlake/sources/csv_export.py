@@ -21,8 +21,14 @@ from revlake.sources.files import Files
 
 RECORD_NO = "record_no"
 
-# Quotes are escaped by doubling them, backslashes are ordinary characters, and padding is part of a value.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Quotes are escaped by doubling them, no other character escapes anything, and padding is part of a value.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # A split's offset takes some 200 bytes with its path, so those of 128 TB in 128 MB splits can still be broadcast.
 _MAX_BROADCAST_SPLITS = 1_000_000
@@ -36,10 +42,20 @@ class ExportError(ValueError):
 class _Layout:
     """Files that can be read together, as they share a header and either do or do not quote line breaks."""
 
-    header: list[str]
+    header_line: str
     has_quoted_line_breaks: bool
     paths: list[str]
 
+    @property
+    def header(self) -> list[str]:
+        return next(csv.reader([self.header_line.partition("\r")[0]]))
+
+    @property
+    def options(self) -> dict[str, str | bool]:
+        """Naming the line end keeps the reader from rewriting those that stand inside quotes."""
+        line_end = "\r\n" if self.header_line.endswith("\r") else "\n"
+        return _DIALECT | ({"multiLine": True, "lineSep": line_end} if self.has_quoted_line_breaks else {})
+
 
 def write_export(rows: DataFrame, path: str, order: str) -> None:
     """Write `rows` as a new export, sorted by the column `order`, which is left out. Each task writes one range."""
@@ -62,7 +78,7 @@ class CsvExport:
         alike = defaultdict(list)
         for file in sorted(files):
             alike[file.header_hash, file.has_quoted_line_breaks].append(_literal_path(unquote(file.path)))
-        self._layouts = [_Layout(self._header(paths[0]), breaks, paths) for (_, breaks), paths in alike.items()]
+        self._layouts = [_Layout(self._header_line(paths[0]), breaks, paths) for (_, breaks), paths in alike.items()]
 
         headers = [layout.header for layout in self._layouts] or [[]]
         missing = sorted({column for column in expected_columns for header in headers if column not in header})
@@ -89,33 +105,28 @@ class CsvExport:
     def _describe_files(self) -> DataFrame:
         """One row of a few numbers per file that has any text: no more than the listing that Spark itself keeps."""
         line = F.col("value")
-        lines = self.spark.read.text(_literal_path(self.path)).select(
+        lines = self.spark.read.text(_literal_path(self.path), lineSep="\n").select(
             F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("place"),
+            F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place"),
             line,
         )
-        is_filled = F.trim(line) != ""
-        quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+        lone_returns = _occurrences(line, "\r") - line.endswith("\r").cast("int")
         files = lines.groupBy("path").agg(
-            F.count("*").alias("lines"),
-            F.count_if(is_filled).alias("filled_lines"),
-            F.min_by(F.xxhash64(line), F.when(is_filled & (F.col("split") == 0), F.col("place"))).alias("header_hash"),
-            F.bool_or(quotes % 2 == 1).alias("has_quoted_line_breaks"),
+            F.sum(1 + lone_returns).alias("lines"),
+            F.count_if(_is_filled(line)).alias("filled_lines"),
+            F.min_by(F.xxhash64(line), F.when(_is_filled(line), F.col("place"))).alias("header_hash"),
+            F.bool_or((_occurrences(line, '"') % 2 == 1) | (lone_returns > 0)).alias("has_quoted_line_breaks"),
         )
         return files.where(F.col("filled_lines") > 0)
 
-    def _header(self, path: str) -> list[str]:
-        first_line = self.spark.read.text(path).where(F.trim("value") != "").first().value
-        return next(csv.reader([first_line]))
+    def _header_line(self, path: str) -> str:
+        return self.spark.read.text(path, lineSep="\n").where(_is_filled(F.col("value"))).first().value
 
     def _scan(self, layout: _Layout, null_markers: Sequence[str]) -> DataFrame:
         """Read files of one layout. Those that quote line breaks take a task each; all others are split by size."""
         fields = [f"_{position}" for position in range(len(layout.header))]
         schema = StructType([StructField(name, StringType()) for name in [*fields, "_uneven"]])
-        reader = self.spark.read.schema(schema).options(
-            **_DIALECT, multiLine=layout.has_quoted_line_breaks, columnNameOfCorruptRecord="_uneven"
-        )
+        reader = self.spark.read.schema(schema).options(**layout.options, columnNameOfCorruptRecord="_uneven")
         rows = reader.csv(layout.paths if len(self._layouts) > 1 else _literal_path(self.path))
         file = F.col("_metadata.file_path")
         is_overlong = F.size(split_fields(F.btrim("_uneven", F.lit("\r\n")))) > len(fields)
@@ -130,6 +141,14 @@ class CsvExport:
         )
 
 
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
+def _occurrences(line: Column, character: str) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(character)))
+
+
 def _split_offsets(rows: DataFrame) -> DataFrame:
     """For each split, what to add to a row's `_place` to get its record number."""
     splits = rows.groupBy("_file", "_split").agg(F.count("*").alias("size"), F.min("_place").alias("first_place"))

@@ -1,14 +1,14 @@
-"""A warehouse table that takes inserts and updates by key without being rewritten for each of them."""
+"""A warehouse table that takes inserts, updates and deletes by key without being rewritten for each of them."""
 
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlake.operators.joins import KeyFilter
 from revlake.operators.ranking import keep_last
-from revlake.sources.warehouse import Warehouse
+from revlake.sources.warehouse import DELETED, TableVersion, Warehouse
 
 _IS_NEW = "_is_new"
 
@@ -17,76 +17,88 @@ class KeyedTable:
     """One current row per key: the one with the highest `sequence`, in whatever order the rows were merged.
 
     A merge stores only its own rows, so its cost does not depend on the table's size, and repeating it changes
-    nothing. Readers pick each key's winner. Once `max_parts` merges have piled up they are folded into one. A delete
-    is a winning row that readers filter out; it has to stay, or a late older row would bring the key back.
+    nothing. Reading picks each key's winner. Once `max_parts` merges have piled up they are folded into one. A row
+    that meets `deletes` removes its key if it wins; it stays on file, or a late older row would bring the key back.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], sequence: str, max_parts: int = 16):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        keys: Sequence[str],
+        sequence: str,
+        deletes: Column | bool = False,
+        max_parts: int = 16,
+    ):
         self.warehouse = warehouse
         self.name = name
         self.keys = keys
         self.sequence = sequence
+        self.deletes = F.lit(deletes)
         self.max_parts = max_parts
+        self._keyed_by = {"keys": list(keys), "sequence": sequence}
+
+    def exists(self) -> bool:
+        return self.warehouse.exists(self.name)
+
+    def version(self) -> TableVersion:
+        return self.warehouse.version(self.name)
 
     def seed(self, rows: DataFrame, **notes: Any) -> None:
         """Start the table afresh from rows that are already unique by key."""
-        self.warehouse.replace(self.name, rows, **notes)
+        self.warehouse.replace(self.name, rows.withColumn(DELETED, self.deletes), keyed_by=self._keyed_by, **notes)
 
     def merge(self, rows: DataFrame, **notes: Any) -> None:
-        """Insert new keys, and update known ones where the row's `sequence` is higher than the stored one."""
-        self.merge_unique(self.winners(rows), **notes)
+        """Insert new keys, and update or delete known ones where the row's `sequence` is higher than the stored one."""
+        self.merge_unique(self._winners(rows), **notes)
 
     def merge_unique(self, rows: DataFrame, **notes: Any) -> None:
         """`merge` for rows that are already unique by key, which saves a shuffle."""
-        if self.warehouse.exists(self.name) and len(self.warehouse.version(self.name).parts) >= self.max_parts:
+        if self.exists() and len(self.version().parts) >= self.max_parts:
             self.compact()
-        self.warehouse.append(self.name, rows, **notes)
+        self.warehouse.append(self.name, rows.withColumn(DELETED, self.deletes), keyed_by=self._keyed_by, **notes)
+
+    def compact(self) -> None:
+        """Fold the merges into one part. The large first part is rewritten only once they reach half its size."""
+        version = self.version()
+        first, *merges = version.parts
+        keep = [first] if 2 * sum(part.rows for part in merges) < first.rows else []
+        self.warehouse.write(self.name, self._winners(self.history(slice(len(keep), None))), keep, version.notes)
 
     def read(self, among: KeyFilter | None = None) -> DataFrame:
         """The current rows, of all keys or only of those that `among` selects by one of the key columns."""
-        rows = self.history() if among is None else among(self.history())
-        return self.winners(rows) if len(self.warehouse.version(self.name).parts) > 1 else rows
+        return self.warehouse.read(self.name) if among is None else self.version().current(among(self.history()))
 
-    def history(self) -> DataFrame:
-        """Every stored row, including those that have lost to a later one and are not yet folded away."""
-        return self.warehouse.read(self.name)
+    def history(self, parts: slice = slice(None)) -> DataFrame:
+        """Every stored row, including deletes and the losers that are not yet folded away."""
+        return self.warehouse.read_parts(self.name, self.version(), parts)
 
     def last_merge(self) -> DataFrame:
         """The rows that the latest merge stored."""
-        return self.warehouse.read(self.name, slice(-1, None))
+        return self.history(slice(-1, None))
 
-    def marked(self, among: KeyFilter) -> DataFrame:
-        """The `history` of the keys that `among` selects, with `_is_new` true for the rows of the latest merge."""
-        older = self.warehouse.read(self.name, slice(-1)).withColumn(_IS_NEW, F.lit(False))
-        return among(older.unionByName(self.last_merge().withColumn(_IS_NEW, F.lit(True))))
+    def touched(self, column: str) -> KeyFilter:
+        """A filter for the values of `column` that occur in the latest merge."""
+        return KeyFilter(self.last_merge(), column, at_most=self.version().parts[-1].rows)
 
-    def before(self, marked: DataFrame) -> DataFrame:
-        """Of `marked` rows, those that were current before the latest merge."""
-        return self.winners(marked.where(~F.col(_IS_NEW)))
+    def before_and_after(self, among: KeyFilter) -> DataFrame:
+        """For the keys that `among` selects, the rows that `was_current` before the latest merge or `is_current` now.
 
-    def last_changes(self) -> DataFrame:
-        """What the latest merge did: the rows it made current, with `sign` 1, and those they replaced, with -1.
-
-        A key has at most one row per part, which bounds its window.
+        A key has at most one row per part, which bounds its window. On a tie the row that was there first stays.
         """
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc_nulls_last(self.sequence), _IS_NEW)
-        places = {"_place": F.row_number().over(newest_first), "_took_effect": F.first(_IS_NEW).over(newest_first)}
-        rows = self.marked(self.touched(self.keys[0])).withColumns(places)
-        changes = rows.where(F.col("_took_effect") & (F.col("_place") <= 2))
-        return changes.withColumn("sign", F.when(F.col(_IS_NEW), 1).otherwise(-1)).drop(_IS_NEW, *places)
+        older = self.history(slice(-1)).withColumn(_IS_NEW, F.lit(False))
+        rows = among(older.unionByName(self.last_merge().withColumn(_IS_NEW, F.lit(True))))
+        best_first = Window.partitionBy(*self.keys).orderBy(F.desc_nulls_last(self.sequence), _IS_NEW)
+        is_old = ~F.col(_IS_NEW)
+        old_so_far = F.count_if(is_old).over(best_first.rowsBetween(Window.unboundedPreceding, 0))
+        flags = {"was_current": is_old & (old_so_far == 1), "is_current": F.row_number().over(best_first) == 1}
+        return rows.withColumns(flags).where(F.greatest(*flags) & ~F.col(DELETED)).drop(_IS_NEW, DELETED)
 
-    def touched(self, column: str) -> KeyFilter:
-        """A filter for the values of `column` that occur in the latest merge."""
-        return KeyFilter(self.last_merge(), column, at_most=self.warehouse.version(self.name).parts[-1].rows)
+    def last_changes(self) -> DataFrame:
+        """What the latest merge did: the rows it made current, with `sign` 1, and those it displaced, with -1."""
+        rows = self.before_and_after(self.touched(self.keys[0]))
+        sign = F.col("is_current").cast("int") - F.col("was_current").cast("int")
+        return rows.withColumn("sign", sign).where(F.col("sign") != 0).drop("was_current", "is_current")
 
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """Each key's row with the highest `sequence`."""
+    def _winners(self, rows: DataFrame) -> DataFrame:
         return keep_last(rows, self.keys, self.sequence)
-
-    def compact(self) -> None:
-        """Fold the merges into one part. The large first part is rewritten only once they reach half its size."""
-        version = self.warehouse.version(self.name)
-        first, *merges = version.parts
-        keep = [first] if 2 * sum(part.rows for part in merges) < first.rows else []
-        folded = self.winners(self.warehouse.read(self.name, slice(len(keep), None)))
-        self.warehouse.write(self.name, folded, keep, version.notes)

@@ -21,12 +21,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from revlake.operators.ranking import keep_last
 from revlake.session import scratch_path
 from revlake.sources.files import Files
 
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 _VERSIONS = "_versions"
 
+DELETED = "_deleted"
+
 
 class MissingTableError(LookupError):
     """No write of the table has finished yet."""
@@ -42,7 +45,10 @@ class Part:
 
 @dataclass(frozen=True)
 class TableVersion:
-    """A table at one moment: its parts, oldest first, and what its writer noted."""
+    """A table at one moment: its parts, oldest first, and what its writer noted.
+
+    The note `keyed_by` marks a table that is kept by merges; see `KeyedTable`.
+    """
 
     number: int
     schema: dict[str, Any]
@@ -53,6 +59,14 @@ class TableVersion:
     def rows(self) -> int:
         return sum(part.rows for part in self.parts)
 
+    def current(self, stored: DataFrame) -> DataFrame:
+        """Of `stored` rows, those that count: all of them or, in a keyed table, the winners that are no deletes."""
+        keyed_by = self.notes.get("keyed_by")
+        if keyed_by is None:
+            return stored
+        winners = keep_last(stored, keyed_by["keys"], keyed_by["sequence"]) if len(self.parts) > 1 else stored
+        return winners.where(~F.col(DELETED)).drop(DELETED)
+
 
 class Warehouse:
     """The tables under `root`, which may be any path that Spark can write to."""
@@ -85,11 +99,16 @@ class Warehouse:
         version = self._latest(name)
         return version.notes if version else {}
 
-    def read(self, name: str, parts: slice = slice(None)) -> DataFrame:
-        """The table's current rows, or those of some of its parts. Later writes do not affect the result."""
+    def read(self, name: str) -> DataFrame:
+        """The table's current rows. Later writes do not affect the result."""
         version = self.version(name)
+        return version.current(self.read_parts(name, version))
+
+    def read_parts(self, name: str, version: TableVersion, parts: slice = slice(None)) -> DataFrame:
+        """All or some of a version's parts, just as they were written."""
+        schema = StructType.fromJson(version.schema)
         folders = [f"{self._folder(name)}/{part.folder}" for part in version.parts[parts]]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.range(0).select().to(schema)
 
     def replace(self, name: str, rows: DataFrame, **notes: Any) -> TableVersion:
         """Make `rows` the table's only rows, and their schema its schema. They may be computed from the table."""

@@ -152,7 +152,8 @@ def left_join_disambiguate(spark: SparkSession, data_dir: str) -> DataFrame:
 def _feedback_with_sender(spark: SparkSession, data_dir: str, *attributes: str, how: str) -> DataFrame:
     layers = open_layers(spark, data_dir)
     items = layers.feedbacks.select("feedback_id", "customer_id", "type")
-    return lookup(items, layers.customers.select("customer_id", *attributes), ["customer_id"], how)
+    senders = layers.customers.select("customer_id", *attributes)
+    return lookup(items, senders, ["customer_id"], how, spread_by="feedback_id")
 
 
 def left_join_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,8 @@ class ActiveMrr(StreamJob):
         super().__init__(warehouse)
         self.as_of = as_of
         self.state = {
-            source: KeyedTable(warehouse, f"{self.name}_{source.name}", [source.key], "change_no")
-            for source in (CUSTOMERS, SUBSCRIPTIONS)
+            source: KeyedTable(warehouse, f"{self.name}_{source.name}", [source.key], "change_no", deletes)
+            for source, deletes in ((CUSTOMERS, False), (SUBSCRIPTIONS, F.isnull("active_mrr")))
         }
         seeded_for = warehouse.notes(self.name).get("as_of", as_of.isoformat())
         if seeded_for != as_of.isoformat():
@@ -86,18 +86,20 @@ class ActiveMrr(StreamJob):
         customers, subscriptions = self.state[CUSTOMERS], self.state[SUBSCRIPTIONS]
         ever_theirs = customers.touched("customer_id")(subscriptions.history())
         affected_ids = subscriptions.last_merge().unionByName(ever_theirs).select("subscription_id")
-        with cached(affected_ids) as ids, cached(subscriptions.marked(KeyFilter(ids, "subscription_id"))) as affected:
-            owners = customers.marked(KeyFilter(affected, "customer_id"))
-            before = _revenue(customers.before(owners), subscriptions.before(affected), sign=-1)
-            after = _revenue(customers.winners(owners), subscriptions.winners(affected))
+        with (
+            cached(affected_ids) as ids,
+            cached(subscriptions.before_and_after(KeyFilter(ids, "subscription_id"))) as affected,
+        ):
+            owners = customers.before_and_after(KeyFilter(affected, "customer_id"))
+            before = _revenue(owners.where("was_current"), affected.where("was_current"), sign=-1)
+            after = _revenue(owners.where("is_current"), affected.where("is_current"))
             totals = self._added_to_totals(before.unionByName(after), _GROUP).where(F.col("active_subscriptions") > 0)
             self.warehouse.replace(self.name, totals, batch_id=batch_id, as_of=self.as_of.isoformat())
 
 
 def _revenue(customers: DataFrame, subscriptions: DataFrame, sign: int = 1) -> DataFrame:
     """Additive rows of `(plan, segment, active_subscriptions, active_mrr)`, summed per customer before the join."""
-    active = subscriptions.where(F.col("active_mrr").isNotNull())
-    books = active.groupBy("customer_id", "plan").agg(
+    books = subscriptions.groupBy("customer_id", "plan").agg(
         (F.count("*") * sign).alias("active_subscriptions"), exact_sum(F.col("active_mrr") * sign).alias("active_mrr")
     )
     return books.join(customers.select("customer_id", "segment"), "customer_id", "left").drop("customer_id")

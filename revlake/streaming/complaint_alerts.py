@@ -42,14 +42,14 @@ class ComplaintAlerts(StreamJob):
         self.thresholds_pct = thresholds_pct
         self.other_threshold_pct = other_threshold_pct
         self.min_items = min_items
-        self.ledger = KeyedTable(warehouse, f"{self.name}_ledger", ["feedback_id"], ROW_ORDER)
+        counts_nowhere = F.isnull("week_start") | F.isnull("plan")
+        self.ledger = KeyedTable(warehouse, f"{self.name}_ledger", ["feedback_id"], ROW_ORDER, counts_nowhere)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._lacks(self.ledger.name, batch_id):
             self.ledger.merge(self._placed(batch), batch_id=batch_id)
         if self._lacks(self.name, batch_id):
-            counted = self.ledger.last_changes().dropna(subset=["week_start", "plan"])
-            differences = counted.select(
+            differences = self.ledger.last_changes().select(
                 *_GROUP,
                 F.col("sign").alias("feedback_count"),
                 F.when(F.col("is_complaint"), F.col("sign")).otherwise(0).alias("complaints"),
@@ -62,7 +62,7 @@ class ComplaintAlerts(StreamJob):
         """The batch's versions with the group they count in; it has nulls if the date or the customer is unknown."""
         versions = CLEANING[FEEDBACKS].changes(batch)
         senders = KeyFilter(batch, "customer_id")(self.customers)
-        return lookup(versions, senders, ["customer_id"]).select(
+        return lookup(versions, senders, ["customer_id"], spread_by=ROW_ORDER).select(
             "feedback_id",
             ROW_ORDER,
             F.trunc("created_at", "week").alias("week_start"),

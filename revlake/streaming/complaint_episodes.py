@@ -21,7 +21,7 @@ class ComplaintEpisodes(StreamJob):
 
     Spark's session windows close behind a watermark, but here a report of any age may join two episodes. So the
     distinct reports are kept, and a batch redraws and recounts just the episodes that its reports reach. An episode
-    that was merged away stays behind with 0 reports, and readers skip it.
+    that was merged into an earlier one is deleted.
     """
 
     name = "complaint_episodes"
@@ -29,7 +29,7 @@ class ComplaintEpisodes(StreamJob):
     def __init__(self, warehouse: Warehouse, max_gap_days: int = 7):
         super().__init__(warehouse)
         self.max_gap_days = max_gap_days
-        self.episodes = KeyedTable(warehouse, self.name, ["customer_id", "first_date"], "batch_id")
+        self.episodes = KeyedTable(warehouse, self.name, ["customer_id", "first_date"], "batch_id", F.isnull("reports"))
         self.reports = KeyedTable(warehouse, f"{self.name}_reports", _REPORT, "created_at")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -41,16 +41,16 @@ class ComplaintEpisodes(StreamJob):
             self.episodes.merge_unique(revised, batch_id=batch_id)
 
     def read(self) -> DataFrame:
-        return _live(self.episodes.read())
+        return self.episodes.read().drop("batch_id")
 
     def _revised_episodes(self) -> DataFrame:
         of_touched_customers = self.reports.touched("customer_id")
         day = F.col("created_at")
         new_days = self.reports.last_merge().select("customer_id", day.alias("first_date"), day.alias("last_date"))
         pieces = new_days.distinct().withColumn("is_new", F.lit(True))
-        if self.warehouse.exists(self.name):
-            stored = _live(self.episodes.read(of_touched_customers))
-            pieces = pieces.unionByName(stored.drop("reports").withColumn("is_new", F.lit(False)))
+        if self.episodes.exists():
+            stored = self.episodes.read(of_touched_customers).drop("reports", "batch_id")
+            pieces = pieces.unionByName(stored.withColumn("is_new", F.lit(False)))
 
         island = Window.partitionBy("customer_id", "island_start")
         reached = (
@@ -64,13 +64,10 @@ class ComplaintEpisodes(StreamJob):
             .agg(F.max("last_date").alias("last_date"))
             .withColumn("created_at", F.explode(F.sequence("first_date", "last_date")))
         )
+        reports = of_touched_customers(self.reports.history())
         recounted = (
-            lookup(of_touched_customers(self.reports.history()), calendar, ["customer_id", "created_at"], "inner")
+            lookup(reports, calendar, ["customer_id", "created_at"], "inner")
             .groupBy("customer_id", "first_date", "last_date")
             .agg(F.count_distinct("feedback_id").alias("reports"))
         )
-        return union_all([recounted, merged_away.select("customer_id", "first_date", F.lit(0).alias("reports"))])
-
-
-def _live(episodes: DataFrame) -> DataFrame:
-    return episodes.where(F.col("reports") > 0).drop("batch_id")
+        return union_all([recounted, merged_away.select("customer_id", "first_date")])

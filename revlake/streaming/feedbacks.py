@@ -17,11 +17,11 @@ class CurrentFeedbacks(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.table = KeyedTable(warehouse, self.name, ["feedback_id"], ROW_ORDER)
+        self.table = KeyedTable(warehouse, self.name, ["feedback_id"], ROW_ORDER, CLEANING[FEEDBACKS].is_deletion())
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._lacks(self.name, batch_id):
             self.table.merge(CLEANING[FEEDBACKS].changes(batch), batch_id=batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().where(~CLEANING[FEEDBACKS].is_deletion()).drop(ROW_ORDER)
+        return self.table.read().drop(ROW_ORDER)

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from revlake.operators.grouping import add_up
 from revlake.sources.warehouse import Warehouse
 
+_BEFORE_FIRST_BATCH = -1
+
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that appear in the folder `inbox`."""
@@ -36,8 +38,10 @@ class StreamJob(ABC):
         return writer.option("checkpointLocation", f"{self.warehouse.root}/_checkpoints/{self.name}").start()
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Process all that has arrived, then stop."""
+        """Process all that has arrived, then stop. If nothing has ever arrived, the tables are created empty."""
         self.start(stream).awaitTermination()
+        if not self.warehouse.exists(self.name):
+            self.apply_batch(self.warehouse.spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
 
     def read(self) -> DataFrame:
         """The job's table after the last finished batch."""
@@ -48,7 +52,8 @@ class StreamJob(ABC):
         """Bring every table of the job up to this batch."""
 
     def _lacks(self, table: str, batch_id: int) -> bool:
-        return self.warehouse.notes(table).get("batch_id", -1) < batch_id
+        last_applied = self.warehouse.notes(table).get("batch_id")
+        return last_applied is None or last_applied < batch_id
 
     def _added_to_totals(self, differences: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The additive columns of the job's table, with `differences` added."""

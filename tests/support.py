@@ -2,17 +2,21 @@
 
 import math
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count, cycle
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from revlake.domain import CUSTOMERS, FEEDBACKS, SUBSCRIPTIONS, Source
+from revlake.sources.warehouse import TableVersion, Warehouse
 
 
 def _text(source: Source) -> list[tuple[str, pa.DataType]]:
@@ -32,6 +36,36 @@ SCHEMAS = {
 }
 
 
+class Outage(Exception):
+    """A staged stop of a job."""
+
+
+class FlakyWarehouse(Warehouse):
+    """While `is_flaky`, stops the job at every other commit, after the rows are written and before they count."""
+
+    is_flaky = False
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._fails_next = defaultdict(lambda: cycle([True, False]))
+
+    def commit(self, name: str, version: TableVersion) -> None:
+        if self.is_flaky and next(self._fails_next[name]):
+            raise Outage(name)
+        super().commit(name, version)
+
+
+def until_done(job: Callable[[], object]) -> int:
+    """Start `job` again after every staged stop, and return how many there were."""
+    for outages in count():
+        try:
+            job()
+            return outages
+        except (Outage, StreamingQueryException) as stop:
+            if "Outage" not in repr(stop) + str(stop) or outages > 50:
+                raise
+
+
 def sample_dir(scale: str) -> str:
     """The folder of the sample extracts at a scale such as 'sf0.01'."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -96,7 +130,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
