@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlake.analytics.revenue import active_revenue
-from revlake.functions.business import MAX_SCORE, is_open_problem, is_problem, latest_score
+from revlake.functions.business import MAX_SCORE, has_not_ended, is_open_problem, is_problem, latest_score, runs_on
 from revlake.functions.dates import RECENT_DAYS, age_in_days, is_recent
 from revlake.functions.numbers import or_zero, percent, total
 from revlake.functions.text import fold
@@ -79,6 +79,17 @@ def health_scores(customers: DataFrame, feedbacks: DataFrame, as_of: date) -> Da
     )
 
 
+def upcoming_renewals(subscriptions: DataFrame, health: DataFrame, as_of: date, days: int = RECENT_DAYS) -> DataFrame:
+    """The annual subscriptions that will renew within `days` days, with the `health_score` of known customers."""
+    this_year = (as_of.year - F.year("start_date")) * 12
+    anniversary, today = F.add_months("start_date", this_year), F.lit(as_of)
+    renewal = F.when(anniversary > today, anniversary).otherwise(F.add_months("start_date", this_year + 12))
+    is_due = (F.datediff(renewal, today) <= days) & has_not_ended(renewal)
+    annual = subscriptions.where(F.col("is_active") & (F.col("billing_cycle") == "annual") & runs_on(as_of) & is_due)
+    due = annual.select("subscription_id", "customer_id", "plan", "mrr", renewal.alias("renewal_date"))
+    return lookup(due, health.select("customer_id", "health_score"), ["customer_id"], spread_by="subscription_id")
+
+
 def mrr_at_risk(customers: DataFrame, subscriptions: DataFrame, feedbacks: DataFrame, as_of: date) -> DataFrame:
     """Per plan and segment, the part of active revenue paid by customers with a recent unresolved problem."""
     troubled = feedbacks.where(is_open_problem() & is_recent("created_at", as_of)).select("customer_id").distinct()

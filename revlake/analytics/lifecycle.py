@@ -14,6 +14,8 @@ from revlake.session import materialize
 
 LAPSED = "LAPSED"
 
+_DAYS_PER_MONTH = 365.25 / 12
+
 
 def service_spells(subscriptions: DataFrame) -> DataFrame:
     """Each customer's unbroken periods of service, with the days without service before each."""
@@ -66,6 +68,28 @@ def survival(subscriptions: DataFrame, as_of: date) -> DataFrame:
     return endings.withColumn("survival", surviving)
 
 
+def lifetime_value(subscriptions: DataFrame, as_of: date) -> DataFrame:
+    """Per plan and billing cycle, the revenue to expect from one subscription if endings keep their pace.
+
+    The expected life is all service given so far over the number of endings, so running subscriptions count too.
+    """
+    today = F.lit(as_of)
+    days = F.datediff(F.least("end_date", today), "start_date")
+    months, ended = F.sum(days) / _DAYS_PER_MONTH, F.count_if(F.col("end_date") <= today)
+    earned = total(F.col("mrr") * days) / _DAYS_PER_MONTH
+    return (
+        subscriptions.where(ever_runs() & (F.col("start_date") <= today))
+        .groupBy("plan", "billing_cycle")
+        .agg(
+            F.count("*").alias("subscriptions"),
+            ended.alias("ended"),
+            earned.alias("earned_revenue"),
+            ratio(months, ended).alias("expected_months"),
+            ratio(earned, ended).alias("lifetime_value"),
+        )
+    )
+
+
 def trial_conversion(subscriptions: DataFrame, feedbacks: DataFrame, as_of: date) -> DataFrame:
     """The conversion of customers' first finished trials, by plan and by whether they reported a problem during it."""
     start, end, today = F.col("start_date"), F.col("end_date"), F.lit(as_of)

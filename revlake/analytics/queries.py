@@ -48,6 +48,12 @@ def cohort_retention(spark: SparkSession, data_dir: str, as_of: date | None = No
     return revenue.cohort_retention(layers.subscriptions, closed_months(layers.as_of, HISTORY_MONTHS))
 
 
+def revenue_retention(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Net and gross revenue retention over twelve months, at each past month end."""
+    layers = open_layers(spark, data_dir, as_of)
+    return revenue.revenue_retention(layers.subscriptions, closed_months(layers.as_of, HISTORY_MONTHS - 12))
+
+
 def revenue_concentration(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """All paying customers from the largest down, with the cumulative share of revenue."""
     return revenue.revenue_concentration(open_layers(spark, data_dir, as_of).subscriptions)
@@ -69,6 +75,12 @@ def subscription_survival(spark: SparkSession, data_dir: str, as_of: date | None
     return lifecycle.survival(layers.subscriptions, layers.as_of)
 
 
+def lifetime_value(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """How long a subscription lasts and what it earns in that time, by plan and billing cycle."""
+    layers = open_layers(spark, data_dir, as_of)
+    return lifecycle.lifetime_value(layers.subscriptions, layers.as_of)
+
+
 def trial_conversion(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Whether trials with a bug report or a complaint turn into paid subscriptions less often."""
     layers = open_layers(spark, data_dir, as_of)
@@ -93,6 +105,13 @@ def customer_health_score(spark: SparkSession, data_dir: str, as_of: date | None
     return accounts.health_scores(layers.customers, layers.feedbacks, layers.as_of)
 
 
+def upcoming_renewals(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """The annual subscriptions that renew in the next 90 days, with their customers' health."""
+    layers = open_layers(spark, data_dir, as_of)
+    health = accounts.health_scores(layers.customers, layers.feedbacks, layers.as_of)
+    return accounts.upcoming_renewals(layers.subscriptions, health, layers.as_of)
+
+
 def mrr_at_risk(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The active revenue that comes from customers who are waiting for a recent problem to be resolved."""
     layers = open_layers(spark, data_dir, as_of)

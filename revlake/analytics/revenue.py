@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from revlake.functions.business import ever_runs
 from revlake.functions.dates import month_end, month_of
-from revlake.functions.numbers import count_total, exact, exact_sum, percent, total
+from revlake.functions.numbers import count_total, exact, exact_sum, or_zero, percent, total
 from revlake.layers.gold import MRR_DIMENSIONS
 from revlake.operators.grouping import padded
 from revlake.operators.joins import lookup
@@ -134,6 +134,47 @@ def cohort_retention(subscriptions: DataFrame, months: range) -> DataFrame:
     )
 
 
+def revenue_retention(subscriptions: DataFrame, months: range, lag: int = 12) -> DataFrame:
+    """At each month end, what is left of the revenue from the customers who paid `lag` months before.
+
+    Net retention counts what they pay now, growth included. Gross retention counts nobody above their former level.
+    """
+    steps = level_spans(subscriptions, ["customer_id"], range(months.start - lag, months.stop))
+    delay, level, former = F.col("delay"), F.col("level"), F.col("former")
+    in_order = Window.partitionBy("customer_id").orderBy("month", "delay")
+    spans = (
+        steps.select("customer_id", "month", "level", F.explode(F.lit([0, lag])).alias("delay"))
+        .withColumn("month", F.col("month") + delay)
+        .select(
+            F.greatest("month", F.lit(months.start)).alias("first"),
+            F.least(F.lead("month").over(in_order), F.lit(months.stop)).alias("until"),
+            or_zero(F.last(F.when(delay == 0, level), ignorenulls=True).over(in_order)).alias("level"),
+            F.last(F.when(delay == lag, level), ignorenulls=True).over(in_order).alias("former"),
+        )
+    )
+    alike = (
+        spans.where((former > 0) & (F.col("first") < F.col("until")))
+        .groupBy("first", "until")
+        .agg(
+            F.count("*").alias("customers"),
+            exact_sum(former).alias("former"),
+            exact_sum(level).alias("level"),
+            exact_sum(F.least(level, former)).alias("kept"),
+        )
+    )
+    return (
+        alike.withColumn("month", F.explode(F.sequence("first", F.col("until") - 1)))
+        .groupBy(month_end("month").alias("month_end"))
+        .agg(
+            F.sum("customers").alias("former_customers"),
+            total(former).alias("former_mrr"),
+            total(level).alias("current_mrr"),
+            percent(total(level), total(former)).alias("net_retention_pct"),
+            percent(total("kept"), total(former)).alias("gross_retention_pct"),
+        )
+    )
+
+
 def active_revenue(subscriptions: DataFrame, *keys: str) -> DataFrame:
     """The exact `active_mrr` of every customer with an active subscription, split further by `keys`."""
     return subscriptions.where("is_active").groupBy("customer_id", *keys).agg(exact_sum("mrr").alias("active_mrr"))

@@ -13,6 +13,8 @@ from revlake.domain import CUSTOMERS, FEEDBACKS, SOURCES, SUBSCRIPTIONS
 from revlake.incremental.customer_history import CustomerHistory
 from revlake.incremental.daily_mrr import DailyMrr
 from revlake.incremental.subscriptions import CurrentSubscriptions
+from revlake.landing import deliveries
+from revlake.landing.load import REFUSED_FILES, load_deliveries
 from revlake.layers.tables import MixedRefreshError, StoredLayers
 from revlake.plans import refresh
 from revlake.plans.analysis import save_reports
@@ -21,7 +23,7 @@ from revlake.quality.checks import OnError, QualityError
 from revlake.run import Run
 from revlake.session import build_session
 from revlake.sources.csv_export import RECORD_NO, ExportError
-from revlake.sources.extracts import LANDING_SCHEMA, raw_schema, read_updates, updates_schema
+from revlake.sources.extracts import LANDING_SCHEMA, raw_schema, read_landing_files, read_updates, updates_schema
 from revlake.sources.warehouse import MissingTableError, Warehouse
 from revlake.streaming.active_mrr import ActiveMrr, combine
 from revlake.streaming.complaint_alerts import ComplaintAlerts
@@ -53,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("revlake").setLevel(logging.INFO)
     try:
         result = options.run(build_session(), options)
-    except (ExportError, QualityError, MissingTableError, MixedRefreshError) as refusal:
+    except (ExportError, QualityError, deliveries.DeliveryError, MissingTableError, MixedRefreshError) as refusal:
         log.error("Stopped: %s", refusal)
         return 1
     if options.output:
@@ -82,17 +84,18 @@ def _parser() -> argparse.ArgumentParser:
     daily = command(_refresh, "source_dir", "warehouse", dated=True)
     ingest = command(_ingest, "source_dir", "warehouse", dated=True)
     transform = command(_transform, "warehouse", dated=True)
+    land = command(_land, "data_dir", "warehouse")
     ingest.add_argument("source", choices=_SOURCES)
     for job in (daily, ingest, transform):
         job.add_argument("--run-id", help="give an earlier id again to resume that run")
-    for job in (daily, ingest):
+    for job in (daily, ingest, land):
         job.add_argument("--on-error", type=OnError, choices=list(OnError), default=OnError.RAISE)
     for job in (daily, transform):
         job.add_argument("--repair-customer-ids", action="store_true", help="read 'CUST_1' in feedback as 'CUST-1'")
 
     command(_reports, "warehouse")
     command(_sql, "warehouse", "text")
-    command(_merge, "changes_dir", "warehouse")
+    command(_merge, "data_dir", "warehouse")
 
     stream = command(_stream, "inbox", "warehouse", dated=True)
     stream.add_argument("job", choices=_STREAMS)
@@ -153,6 +156,15 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return Warehouse(spark, options.warehouse).sql(options.text)
 
 
+def _land(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load the delivered CSV files into a bronze table per source, and list those that were refused."""
+    warehouse, files = Warehouse(spark, options.warehouse), read_landing_files(spark, options.data_dir)
+    if options.on_error is OnError.RAISE:
+        deliveries.require_ok(deliveries.inspect(files))
+    load_deliveries(warehouse, files, Run.start())
+    return warehouse.read(REFUSED_FILES)
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Apply new deliveries of changes to the current subscriptions, the customer history and the daily revenue."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -165,8 +177,8 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if not revenue.is_seeded():
         revenue.seed(layers.customers, layers.subscriptions)
 
-    customer_updates = read_updates(spark, options.changes_dir, CUSTOMERS)
-    subscription_updates = read_updates(spark, options.changes_dir, SUBSCRIPTIONS)
+    customer_updates = read_updates(spark, options.data_dir, CUSTOMERS)
+    subscription_updates = read_updates(spark, options.data_dir, SUBSCRIPTIONS)
     subscriptions.catch_up(subscription_updates)
     history.catch_up(customer_updates)
     revenue.publish(customer_updates, subscription_updates)
@@ -198,7 +210,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         job, stream = QualityMonitor(warehouse), arrivals("subscription_updates")
     else:
         layers = StoredLayers(warehouse)
-        job = ActiveMrr(warehouse, Run.start(options.as_of).as_of)
+        job = ActiveMrr(warehouse, options.as_of)
         job.seed(layers.customers, layers.subscriptions)
         stream = combine(arrivals("customer_updates"), arrivals("subscription_updates"))
     job.catch_up(stream)

@@ -16,9 +16,14 @@ PROBLEM_TYPES = ("bug", "complaint")
 PAID_STATUSES = ("active", "cancelled")
 
 
+def has_not_ended(day: date | Column) -> Column:
+    """Whether a subscription's end date, which is its first day without service, is missing or after `day`."""
+    return F.coalesce(F.col("end_date") > F.lit(day), F.lit(True))
+
+
 def is_active(as_of: date) -> Column:
     """Whether a subscription has status 'active' and has not ended by `as_of`."""
-    return (F.col("status") == "active") & F.coalesce(F.col("end_date") > F.lit(as_of), F.lit(True))
+    return (F.col("status") == "active") & has_not_ended(as_of)
 
 
 def is_paid() -> Column:
@@ -37,8 +42,7 @@ def ever_runs() -> Column:
 
 def runs_on(day: date | Column) -> Column:
     """Whether a subscription gives paid service on `day`."""
-    day = F.lit(day)
-    return ever_runs() & (F.col("start_date") <= day) & F.coalesce(F.col("end_date") > day, F.lit(True))
+    return ever_runs() & (F.col("start_date") <= F.lit(day)) & has_not_ended(day)
 
 
 def is_problem() -> Column:

@@ -1,5 +1,7 @@
 """Cleaning of categories, identifiers and messages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +15,6 @@ WHITE_SPACE = "".join(map(chr, _SPACES))
 MISSING_CATEGORY = "none"
 MISSING_COUNTRY = "UNKNOWN"
 
-_LETTER = r"[\p{L}\p{M}]"
-_WORD = f"{_LETTER}++"
-
 
 def trim(text: ColumnOrName) -> Column:
     """Remove Unicode white space at both ends. Spark's `trim` would leave tabs and no-break spaces."""
@@ -32,9 +31,13 @@ def fold(text: ColumnOrName) -> Column:
     return F.lower(trim(text))
 
 
-def normalize_category(text: ColumnOrName) -> Column:
-    """Fold a category. A missing one becomes 'none', which tells it apart from a failed lookup's null."""
-    return F.coalesce(fold(text), F.lit(MISSING_CATEGORY))
+def normalize_category(text: ColumnOrName, usual: Sequence[str] = ()) -> Column:
+    """Fold a category. A missing one becomes 'none', which tells it apart from a failed lookup's null.
+
+    The `usual` spellings are known to have no padding and skip the trimming, which is the costly part.
+    """
+    cleaned = F.coalesce(fold(text), F.lit(MISSING_CATEGORY))
+    return F.when(as_column(text).isin(*usual), F.lower(text)).otherwise(cleaned) if usual else cleaned
 
 
 def normalize_country(text: ColumnOrName) -> Column:
@@ -59,10 +62,4 @@ def phrase(message: ColumnOrName) -> Column:
 
 def words(message: ColumnOrName) -> Column:
     """The lower-cased runs of letters of a message; none for a missing message."""
-    return F.regexp_extract_all(F.lower(F.coalesce(message, F.lit(""))), F.lit(_WORD), 0)
-
-
-def word_pairs(message: ColumnOrName) -> Column:
-    """Every two lower-cased words of a message that only white space separates."""
-    overlapping_pair = rf"(?<!{_LETTER})(?=({_WORD} {_WORD})){_WORD}"
-    return F.regexp_extract_all(phrase(F.coalesce(message, F.lit(""))), F.lit(overlapping_pair), 1)
+    return F.regexp_extract_all(F.lower(F.coalesce(message, F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)

@@ -15,7 +15,7 @@ TRACKED = ("plan", "segment", "status")
 _EXPORT_BLOCK = -(2**63)
 
 
-def versions(states: DataFrame, block_bits: int = 20) -> DataFrame:
+def versions(states: DataFrame, block_bits: int = 14) -> DataFrame:
     """Collapse each customer's states, in `change_no` order, into numbered versions. States may come more than once.
 
     A customer's changes are cut into blocks of 2^`block_bits` change numbers. Blocks are collapsed in parallel and

@@ -54,7 +54,8 @@ class DailyMrr:
             self.warehouse.replace(f"{self.name}_{source.name}", cleaned[source].select(source.key, *_RELEVANT[source]))
 
         run_together(self.warehouse.spark, store, cleaned)
-        placed = lookup(_entries(_from_the_start(self._export(SUBSCRIPTIONS))), self._export(CUSTOMERS), ["customer_id"])
+        exported = _entries(_from_the_start(self._export(SUBSCRIPTIONS)))
+        placed = lookup(exported, self._export(CUSTOMERS), ["customer_id"])
         self.warehouse.replace(self._baseline, add_up(placed.drop("customer_id"), _MOVEMENT_KEYS))
 
     def publish(
@@ -73,9 +74,13 @@ class DailyMrr:
             self.warehouse.spark, lambda source: _replacements(source, self._export(source), updates[source]), updates
         )
         changed = _entries(replaced)
-        at_exported_place = lookup(changed, KeyFilter(replaced, "customer_id")(self._export(CUSTOMERS)), ["customer_id"])
-        exported = _entries(_from_the_start(KeyFilter(moves, "customer_id")(self._export(SUBSCRIPTIONS))))
-        movements = [self.warehouse.read(self._baseline), at_exported_place, _moved([exported, changed], moves)]
+        their_owners = KeyFilter(replaced, "customer_id")(self._export(CUSTOMERS))
+        of_movers = _entries(_from_the_start(KeyFilter(moves, "customer_id")(self._export(SUBSCRIPTIONS))))
+        movements = [
+            self.warehouse.read(self._baseline),
+            lookup(changed, their_owners, ["customer_id"]),
+            _moved(of_movers.unionByName(changed), moves),
+        ]
 
         figures = _figures(union_all(movements), days)
         if self.warehouse.exists(self.name):
@@ -133,13 +138,11 @@ def _entries(signed: DataFrame) -> DataFrame:
     return add_up(entries.select(*_ENTRY_KEYS, "subscriptions", "mrr"), _ENTRY_KEYS)
 
 
-def _moved(entries: Sequence[DataFrame], moves: DataFrame) -> DataFrame:
+def _moved(entries: DataFrame, moves: DataFrame) -> DataFrame:
     """Take a customer's entries out of the place they left and put them into the one they came to."""
-    moves = moves.withColumnRenamed("day", "moved_on")
-    signed = {
-        column: F.when(F.col("sign") > 0, F.col(column)).otherwise(-F.col(column)) for column in ("subscriptions", "mrr")
-    }
-    moved = lookup(union_all(entries), moves, ["customer_id"], "inner")
+    arrives = F.col("sign") > 0
+    signed = {name: F.when(arrives, F.col(name)).otherwise(-F.col(name)) for name in ("subscriptions", "mrr")}
+    moved = lookup(entries, moves.withColumnRenamed("day", "moved_on"), ["customer_id"], "inner")
     return moved.withColumns(signed | {"day": F.greatest("day", "moved_on")}).drop("moved_on", "sign")
 
 

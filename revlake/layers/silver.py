@@ -56,7 +56,7 @@ class Cleaning:
 
     def typed(self, rows: DataFrame) -> DataFrame:
         """The rows with their categories folded and their dates, numbers and flags read. Other columns pass through."""
-        categories = {column: normalize_category(column) for column in self.source.domains}
+        categories = {column: normalize_category(column, usual) for column, usual in self.source.domains.items()}
         return rows.withColumns(categories | self.conversions())
 
     def changes(self, rows: DataFrame) -> DataFrame:

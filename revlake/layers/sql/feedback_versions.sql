@@ -6,7 +6,7 @@ SELECT * REPLACE (
     CASE WHEN regexp_full_match(created_at, '\d{4}-\d\d-\d\d') THEN try_cast(created_at AS DATE) END AS created_at,
     CASE WHEN regexp_full_match(nps_score, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
         AND isfinite(try_cast(nps_score AS DOUBLE)) THEN try_cast(nps_score AS DOUBLE) END AS nps_score,
-    coalesce(lower(regexp_replace(resolved, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')) IN ('true', '1', 'yes'), false)
-        AS resolved
+    coalesce(lower(regexp_replace(resolved, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'))
+        IN ('true', '1', 'yes'), false) AS resolved
 )
 FROM raw_feedbacks

@@ -66,11 +66,11 @@ class StoredLayers(Layers):
         self.run_id = notes["run_id"]
 
     def _open(self, name: str) -> DataFrame:
-        rows = self.warehouse.read(name)
-        written_by = self.warehouse.notes(name).get("run_id")
+        version = self.warehouse.version(name)
+        written_by = version.notes.get("run_id")
         if written_by != self.run_id:
             raise MixedRefreshError(f"{name} is from run {written_by}, but the customers are from run {self.run_id}.")
-        return rows
+        return self.warehouse.read_parts(name, version)
 
 
 class DerivedLayers(Layers):

@@ -18,7 +18,7 @@ from revlake.session import materialize
 HORIZON_MONTHS = 6
 
 # Training examples are customers as they stood this many months before the cutoff.
-_SNAPSHOT_MONTHS = (6, 9, 12)
+_SNAPSHOT_MONTHS = (6, 12)
 
 
 def inputs(customers: DataFrame, subscriptions: DataFrame, feedbacks: DataFrame) -> list[DataFrame]:
@@ -106,7 +106,7 @@ def train(customers: DataFrame, subscriptions: DataFrame, feedbacks: DataFrame,
         F.col("churned").cast("double").alias("label"),
         array_to_vector(F.coalesce("features", F.array_repeat(F.lit(0.0), width))).alias("features"),
     )
-    return Pipeline(stages=[LogisticRegression(regParam=0.02, maxIter=30)]).fit(materialize(labelled))
+    return Pipeline(stages=[LogisticRegression(regParam=0.1, maxIter=30, tol=1e-4)]).fit(materialize(labelled))
 
 
 def score(model: PipelineModel, current: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The type of a feedback item from its message alone: naive Bayes over words and word pairs.
+"""The type of a feedback item from its message alone: naive Bayes over the words that occur in it.
 
 Fitting takes one pass, and hashing the terms fixes the model's size whatever the vocabulary.
 """
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from revlake.domain import FEEDBACK_TYPES
 from revlake.functions.numbers import percent
-from revlake.functions.text import word_pairs, words
+from revlake.functions.text import words
 from revlake.operators.grouping import padded
 
-_TERM_BUCKETS = 2**16
+_TERM_BUCKETS = 2**15
 
 
 def is_training_item(cutoff: date) -> Column:
@@ -26,7 +26,7 @@ def is_training_item(cutoff: date) -> Column:
 
 
 def _with_terms(items: DataFrame) -> DataFrame:
-    return items.withColumn("terms", F.concat(words("message"), word_pairs("message")))
+    return items.withColumn("terms", words("message"))
 
 
 def train(items: DataFrame) -> PipelineModel:

@@ -2,7 +2,7 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows with the
 logarithm of the longest chain, and the number of links never grows. No step gathers a node's neighbours: minima are
-aggregated before the shuffle, and the joins can be split however many links meet at one node.
+aggregated before the shuffle, and the joins salt the nodes at which many links meet.
 """
 
 from pyspark.sql import DataFrame
@@ -23,21 +23,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     downward = materialize(downward.distinct())
     while not _is_settled(downward):
-        downward = materialize(_small_star(_large_star(downward)))
+        downward = materialize(_small_star(materialize(_large_star(downward))))
     return downward
 
 
 def _large_star(downward: DataFrame) -> DataFrame:
     """Point every link at the lowest node that its lower end is linked to."""
     lowest = downward.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return lookup(downward, lowest, ["root"]).select("node", F.coalesce("lowest", "root").alias("root"))
+    linked = lookup(downward, lowest, ["root"], spread_by="node")
+    return linked.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(downward: DataFrame) -> DataFrame:
     """Leave each node its lowest link only, and link its other lower neighbours to that lowest one."""
     lowest = downward.groupBy("node").agg(F.min("root").alias("lowest"))
     upper_end = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return lookup(downward, lowest, ["node"]).select(upper_end.alias("node"), F.col("lowest").alias("root")).distinct()
+    linked = lookup(downward, lowest, ["node"], spread_by="root")
+    return linked.select(upper_end.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _is_settled(downward: DataFrame) -> bool:

@@ -1,13 +1,16 @@
 """Audits of the links between the three sources: broken, repairable and contradictory ones."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlake.domain import SUBSCRIPTIONS
+from revlake.functions.business import ever_runs
 from revlake.functions.numbers import count_total, exact_sum, total
 from revlake.functions.text import repair_customer_id
 from revlake.layers.silver import CLEANING
-from revlake.operators.grouping import union_all
+from revlake.operators.grouping import add_up, union_all
 from revlake.operators.joins import lookup
 from revlake.sources.extracts import ROW_ORDER
 
@@ -59,6 +62,30 @@ def id_conflicts(bronze: DataFrame, order: str = ROW_ORDER) -> DataFrame:
     return variants.where((F.col("spellings") > 1) | (F.col("customers") > 1))
 
 
+def double_billing(subscriptions: DataFrame, as_of: date) -> DataFrame:
+    """The customers who have paid for one plan more than once at the same time, on any day up to `as_of`.
+
+    Starts and endings are netted per day and swept in order, so subscriptions are never compared in pairs.
+    """
+    tomorrow = F.date_add(F.lit(as_of), 1)
+    paid = subscriptions.where(ever_runs() & (F.col("mrr") > 0) & (F.col("start_date") < tomorrow))
+    ends = F.create_map(F.lit(1), "start_date", F.lit(-1), F.least("end_date", tomorrow))
+    steps = paid.select("customer_id", "plan", F.explode(ends).alias("opened", "day"))
+    daily = add_up(steps, ["customer_id", "plan", "day"])
+    in_order = Window.partitionBy("customer_id", "plan").orderBy("day")
+    return (
+        daily.withColumns({"running": F.sum("opened").over(in_order), "until": F.lead("day").over(in_order)})
+        .where(F.col("running") > 1)
+        .groupBy("customer_id", "plan")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.date_sub(F.max("until"), 1).alias("last_day"),
+            F.sum(F.datediff("until", "day")).alias("overlap_days"),
+            F.max("running").alias("most_at_once"),
+        )
+    )
+
+
 def status_conflicts(customers: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The customers whose status or plan contradicts what they are billed for."""
     billed = (

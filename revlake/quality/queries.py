@@ -153,3 +153,9 @@ def customer_status_conflicts(spark: SparkSession, data_dir: str, as_of: date |
     """The customers on whom the account records and billing disagree."""
     layers = open_layers(spark, data_dir, as_of)
     return integrity.status_conflicts(layers.customers, layers.subscriptions)
+
+
+def double_billing(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """The customers billed twice for the same plan, as happens when both billing systems hold their subscription."""
+    layers = open_layers(spark, data_dir, as_of)
+    return integrity.double_billing(layers.subscriptions, layers.as_of)

@@ -21,6 +21,8 @@ from revlake.sources.files import Files
 
 RECORD_NO = "record_no"
 
+_POSITION = ("_file", "_split", "_place", "_offset")
+
 # Quotes are escaped by doubling them, no other character escapes anything, and padding is part of a value.
 _DIALECT = {
     "header": True,
@@ -100,7 +102,7 @@ class CsvExport:
             is_small = offsets.count() <= _MAX_BROADCAST_SPLITS
             placed = rows.join(F.broadcast(offsets) if is_small else offsets, ["_file", "_split"])
             numbered = placed.select((F.col("_place") + F.col("_offset")).alias(RECORD_NO), "*")
-            yield numbered.drop("_file", "_split", "_place", "_offset")
+            yield numbered.drop(*_POSITION)
 
     def _describe_files(self) -> DataFrame:
         """One row of a few numbers per file that has any text: no more than the listing that Spark itself keeps."""
@@ -169,7 +171,7 @@ def _literal_path(path: str) -> str:
 
 def _column_names(header: Sequence[str], expected: Sequence[str]) -> list[str]:
     """The header's names. An extra column that is unnamed, or named like another but for case, gets its position."""
-    taken = {"", RECORD_NO, *(name.lower() for name in expected)}
+    taken = {"", RECORD_NO, *_POSITION, *(name.lower() for name in expected)}
     names = []
     for position, name in enumerate(header, start=1):
         is_expected = name in expected and name not in names

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from revlake.operators.joins import KeyFilter
 from revlake.operators.ranking import keep_last
-from revlake.sources.warehouse import DELETED, TableVersion, Warehouse
+from revlake.sources.warehouse import DELETED, MAX_PARTS, TableVersion, Warehouse
 
 _IS_NEW = "_is_new"
 
@@ -17,7 +17,7 @@ class KeyedTable:
     """One current row per key: the one with the highest `sequence`, in whatever order the rows were merged.
 
     A merge stores only its own rows, so its cost does not depend on the table's size, and repeating it changes
-    nothing. Reading picks each key's winner. Once `max_parts` merges have piled up they are folded into one. A row
+    nothing. Reading picks each key's winner. Once `max_parts` merges have piled up they are compacted. A row
     that meets `deletes` removes its key if it wins; it stays on file, or a late older row would bring the key back.
     """
 
@@ -28,7 +28,7 @@ class KeyedTable:
         keys: Sequence[str],
         sequence: str,
         deletes: Column | bool = False,
-        max_parts: int = 16,
+        max_parts: int = MAX_PARTS,
     ):
         self.warehouse = warehouse
         self.name = name
@@ -54,17 +54,9 @@ class KeyedTable:
 
     def merge_unique(self, rows: DataFrame, **notes: Any) -> None:
         """`merge` for rows that are already unique by key, which saves a shuffle."""
-        if self.exists() and len(self.version().parts) >= self.max_parts:
-            self.compact()
+        self.warehouse.compact(self.name, self.max_parts, self._winners)
         self.warehouse.append(self.name, rows.withColumn(DELETED, self.deletes), keyed_by=self._keyed_by, **notes)
 
-    def compact(self) -> None:
-        """Fold the merges into one part. The large first part is rewritten only once they reach half its size."""
-        version = self.version()
-        first, *merges = version.parts
-        keep = [first] if 2 * sum(part.rows for part in merges) < first.rows else []
-        self.warehouse.write(self.name, self._winners(self.history(slice(len(keep), None))), keep, version.notes)
-
     def read(self, among: KeyFilter | None = None) -> DataFrame:
         """The current rows, of all keys or only of those that `among` selects by one of the key columns."""
         return self.warehouse.read(self.name) if among is None else self.version().current(among(self.history()))

@@ -13,7 +13,7 @@ has one writer at a time. Nothing is ever deleted; `unused_folders` lists what a
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -29,6 +29,7 @@ _TABLE_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 _VERSIONS = "_versions"
 
 DELETED = "_deleted"
+MAX_PARTS = 32
 
 
 class MissingTableError(LookupError):
@@ -75,9 +76,10 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark, self.root)
+        self._last_seen: dict[str, TableVersion] = {}
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
+    def at(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
         """The warehouse under `root` or, without one, a new and empty warehouse in the session's shared folder."""
         return cls(spark, root or scratch_path(spark, "warehouse"))
 
@@ -124,6 +126,23 @@ class Warehouse:
             rows = rows.to(StructType([*stored, *(field for field in rows.schema if field.name not in stored.names)]))
         return self.write(name, rows, keep=version.parts, notes=notes)
 
+    def compact(
+        self, name: str, max_parts: int = MAX_PARTS, fold: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """If the table has reached `max_parts`, rewrite its latest parts as one, passing their rows through `fold`.
+
+        An older part is taken in only once the newer ones have grown to half its size, so large parts are rarely
+        rewritten.
+        """
+        version = self._latest(name)
+        if version is None or len(version.parts) < max_parts:
+            return
+        keep, taken = list(version.parts), 0
+        while keep and (len(keep) > max_parts // 2 or keep[-1].rows <= 2 * taken):
+            taken += keep.pop().rows
+        rows = self.read_parts(name, version, slice(len(keep), None))
+        self.write(name, fold(rows) if fold else rows, keep, version.notes)
+
     def write(self, name: str, rows: DataFrame, keep: Sequence[Part], notes: dict[str, Any]) -> TableVersion:
         """Store the table's next version: the parts in `keep`, followed by `rows`."""
         previous = self._latest(name)
@@ -138,8 +157,7 @@ class Warehouse:
 
     def commit(self, name: str, version: TableVersion) -> None:
         """Make a fully written version the current one."""
-        path = f"{self._folder(name)}/{_VERSIONS}/{version.number:08d}.json"
-        self.files.publish_text(path, json.dumps(asdict(version)))
+        self.files.publish_text(self._version_file(name, version.number), json.dumps(asdict(version)))
 
     def sql(self, text: str) -> DataFrame:
         """Run Spark SQL in which every table of the warehouse goes by its own name."""
@@ -150,19 +168,27 @@ class Warehouse:
     def unused_folders(self, name: str) -> list[str]:
         """The folders of replaced versions and broken writes. A write that may still be running is not listed."""
         version = self.version(name)
-        in_use = {_VERSIONS, *(part.folder for part in version.parts)}
+        in_use = {part.folder for part in version.parts}
         unused = [folder for folder in self.files.names(self._folder(name)) if folder not in in_use]
-        return [f"{self._folder(name)}/{folder}" for folder in unused if folder < f"{version.number + 1:08d}"]
+        finished = [folder for folder in unused if folder[:8].isdigit() and int(folder[:8]) <= version.number]
+        return [f"{self._folder(name)}/{folder}" for folder in finished]
 
     def _folder(self, name: str) -> str:
         if not _TABLE_NAME.fullmatch(name):
             raise ValueError(f"A table name is a letter followed by letters, digits or underscores, not {name!r}.")
         return f"{self.root}/{name}"
 
+    def _version_file(self, name: str, number: int) -> str:
+        return f"{self._folder(name)}/{_VERSIONS}/{number:08d}.json"
+
     def _latest(self, name: str) -> TableVersion | None:
-        folder = f"{self._folder(name)}/{_VERSIONS}"
-        committed = [file for file in self.files.names(folder) if file.endswith(".json")]
-        if not committed:
-            return None
-        stored = json.loads(self.files.read_text(f"{folder}/{committed[-1]}"))
-        return TableVersion(**stored | {"parts": [Part(**part) for part in stored["parts"]]})
+        """Versions are numbered without gaps, so the last is found in a few probes and without listing them all."""
+        seen = self._last_seen[name].number if name in self._last_seen else 0
+        number, step = seen, 1
+        while step:
+            found = self.files.exists(self._version_file(name, number + step))
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        if number > seen:
+            stored = json.loads(self.files.read_text(self._version_file(name, number)))
+            self._last_seen[name] = TableVersion(**stored | {"parts": [Part(**part) for part in stored["parts"]]})
+        return self._last_seen.get(name)

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlake.domain import CUSTOMERS, SUBSCRIPTIONS, Source
-from revlake.functions.business import is_active
+from revlake.functions.business import has_not_ended
 from revlake.functions.numbers import exact_sum
 from revlake.incremental.deliveries import before_any_change
 from revlake.layers.silver import CLEANING
 from revlake.operators.grouping import add_up, union_all
 from revlake.operators.joins import KeyFilter
+from revlake.run import Run
 from revlake.session import cached, run_together
 from revlake.sources.keyed_table import KeyedTable
-from revlake.sources.warehouse import Warehouse
+from revlake.sources.warehouse import MissingTableError, Warehouse
 from revlake.streaming.job import StreamJob
 
-_GROUP = ("plan", "segment")
+_GROUP = ("plan", "segment", "end_date")
 
 
 def combine(customer_changes: DataFrame, subscription_changes: DataFrame) -> DataFrame:
@@ -27,24 +28,23 @@ def combine(customer_changes: DataFrame, subscription_changes: DataFrame) -> Dat
 
 
 class ActiveMrr(StreamJob):
-    """Keeps the subscriptions active on `as_of`, and their revenue, per plan and segment. Feed it with `combine`.
+    """Keeps the subscriptions active on `as_of`, by default today, and their revenue per plan and segment.
 
-    A batch revisits only the subscriptions that it changed or whose customer it changed: what they contributed before
-    is subtracted from the totals, and what they contribute now is added.
+    Feed it with `combine`. A batch revisits only the subscriptions that it changed or whose customer it changed: what
+    they contributed before is subtracted from the totals, and what they contribute now is added. The totals are kept
+    by end date, so a subscription that simply runs out needs no visit.
     """
 
     name = "active_mrr"
 
-    def __init__(self, warehouse: Warehouse, as_of: date):
+    def __init__(self, warehouse: Warehouse, as_of: date | None = None):
         super().__init__(warehouse)
         self.as_of = as_of
+        self.totals = f"{self.name}_by_end_date"
         self.state = {
             source: KeyedTable(warehouse, f"{self.name}_{source.name}", [source.key], "change_no", deletes)
             for source, deletes in ((CUSTOMERS, False), (SUBSCRIPTIONS, F.isnull("active_mrr")))
         }
-        seeded_for = warehouse.notes(self.name).get("as_of", as_of.isoformat())
-        if seeded_for != as_of.isoformat():
-            raise ValueError(f"{self.name} is kept as of {seeded_for}; another date needs a warehouse of its own.")
 
     def seed(self, customers: DataFrame, subscriptions: DataFrame) -> None:
         """Load the starting state from the silver tables of a full export, unless that was done before."""
@@ -53,34 +53,27 @@ class ActiveMrr(StreamJob):
         exports = {CUSTOMERS: customers, SUBSCRIPTIONS: subscriptions}
 
         def store(source: Source) -> DataFrame:
-            self.state[source].seed(self._narrowed(source, before_any_change(exports[source])))
+            self.state[source].seed(_narrowed(source, before_any_change(exports[source])))
             return self.state[source].read()
 
         revenue = _revenue(*run_together(self.warehouse.spark, store, exports))
-        self.warehouse.replace(self.name, add_up(revenue, _GROUP), as_of=self.as_of.isoformat())
+        self.warehouse.replace(self.totals, add_up(revenue, _GROUP))
+        self._publish()
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not self.warehouse.exists(self.name):
-            raise RuntimeError(f"Seed {self.name} before starting its stream.")
+            raise MissingTableError(f"Seed {self.name} before starting its stream.")
 
         def merge(source: Source) -> None:
             if self._lacks(self.state[source].name, batch_id):
                 changes = CLEANING[source].changes(batch.where(F.col("source_name") == source.name))
-                self.state[source].merge(self._narrowed(source, changes), batch_id=batch_id)
+                self.state[source].merge(_narrowed(source, changes), batch_id=batch_id)
 
         run_together(self.warehouse.spark, merge, self.state)
-        if self._lacks(self.name, batch_id):
+        if self._lacks(self.totals, batch_id):
             self._update_totals(batch_id)
-
-    def read(self) -> DataFrame:
-        return super().read().withColumn("active_mrr", F.col("active_mrr").cast("double"))
-
-    def _narrowed(self, source: Source, typed: DataFrame) -> DataFrame:
-        """The state worth keeping. A subscription's `active_mrr` is null unless it counts."""
-        if source is CUSTOMERS:
-            return typed.select("customer_id", "change_no", "segment")
-        active_mrr = F.when(is_active(self.as_of) & ~CLEANING[source].is_deletion(), F.col("mrr"))
-        return typed.select("subscription_id", "change_no", "customer_id", "plan", active_mrr.alias("active_mrr"))
+        if self._lacks(self.name, batch_id):
+            self._publish(batch_id)
 
     def _update_totals(self, batch_id: int) -> None:
         customers, subscriptions = self.state[CUSTOMERS], self.state[SUBSCRIPTIONS]
@@ -93,13 +86,28 @@ class ActiveMrr(StreamJob):
             owners = customers.before_and_after(KeyFilter(affected, "customer_id"))
             before = _revenue(owners.where("was_current"), affected.where("was_current"), sign=-1)
             after = _revenue(owners.where("is_current"), affected.where("is_current"))
-            totals = self._added_to_totals(before.unionByName(after), _GROUP).where(F.col("active_subscriptions") > 0)
-            self.warehouse.replace(self.name, totals, batch_id=batch_id, as_of=self.as_of.isoformat())
+            totals = self._added_to(self.totals, before.unionByName(after), _GROUP)
+            self.warehouse.replace(self.totals, totals.where(F.col("active_subscriptions") > 0), batch_id=batch_id)
+
+    def _publish(self, batch_id: int | None = None) -> None:
+        as_of = Run.start(self.as_of).as_of
+        running = self.warehouse.read(self.totals).where(has_not_ended(as_of)).drop("end_date")
+        figures = add_up(running, ["plan", "segment"]).withColumn("active_mrr", F.col("active_mrr").cast("double"))
+        self.warehouse.replace(self.name, figures, batch_id=batch_id, as_of=as_of.isoformat())
+
+
+def _narrowed(source: Source, typed: DataFrame) -> DataFrame:
+    """The state worth keeping. A subscription's `active_mrr` is null if it counts on no day."""
+    if source is CUSTOMERS:
+        return typed.select("customer_id", "change_no", "segment")
+    counts = (F.col("status") == "active") & ~CLEANING[source].is_deletion()
+    active_mrr = F.when(counts, F.col("mrr")).alias("active_mrr")
+    return typed.select("subscription_id", "change_no", "customer_id", "plan", "end_date", active_mrr)
 
 
 def _revenue(customers: DataFrame, subscriptions: DataFrame, sign: int = 1) -> DataFrame:
-    """Additive rows of `(plan, segment, active_subscriptions, active_mrr)`, summed per customer before the join."""
-    books = subscriptions.groupBy("customer_id", "plan").agg(
+    """The subscriptions' additive share of the totals, summed per customer before the join."""
+    books = subscriptions.groupBy("customer_id", "plan", "end_date").agg(
         (F.count("*") * sign).alias("active_subscriptions"), exact_sum(F.col("active_mrr") * sign).alias("active_mrr")
     )
     return books.join(customers.select("customer_id", "segment"), "customer_id", "left").drop("customer_id")

@@ -10,6 +10,7 @@ from revlake.domain import FEEDBACKS
 from revlake.functions.numbers import percent
 from revlake.layers.silver import CLEANING
 from revlake.operators.joins import KeyFilter, lookup
+from revlake.session import cached
 from revlake.sources.extracts import ROW_ORDER
 from revlake.sources.keyed_table import KeyedTable
 from revlake.sources.warehouse import Warehouse
@@ -45,32 +46,32 @@ class ComplaintAlerts(StreamJob):
         counts_nowhere = F.isnull("week_start") | F.isnull("plan")
         self.ledger = KeyedTable(warehouse, f"{self.name}_ledger", ["feedback_id"], ROW_ORDER, counts_nowhere)
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        versions = CLEANING[FEEDBACKS].changes(rows)
+        return versions.select(
+            "feedback_id",
+            ROW_ORDER,
+            "customer_id",
+            F.trunc("created_at", "week").alias("week_start"),
+            (F.col("type") == "complaint").alias("is_complaint"),
+        )
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._lacks(self.ledger.name, batch_id):
-            self.ledger.merge(self._placed(batch), batch_id=batch_id)
+            with cached(batch) as versions:
+                senders = KeyFilter(versions, "customer_id")(self.customers)
+                placed = lookup(versions, senders, ["customer_id"], spread_by=ROW_ORDER)
+                self.ledger.merge(placed.drop("customer_id"), batch_id=batch_id)
         if self._lacks(self.name, batch_id):
             differences = self.ledger.last_changes().select(
                 *_GROUP,
                 F.col("sign").alias("feedback_count"),
                 F.when(F.col("is_complaint"), F.col("sign")).otherwise(0).alias("complaints"),
             )
-            weeks = self._added_to_totals(differences, _GROUP).where(F.col("feedback_count") > 0)
+            weeks = self._added_to(self.name, differences, _GROUP).where(F.col("feedback_count") > 0)
             verdicts = {"complaint_pct": percent("complaints", "feedback_count"), "alert": self._alert()}
             self.warehouse.replace(self.name, weeks.withColumns(verdicts), batch_id=batch_id)
 
-    def _placed(self, batch: DataFrame) -> DataFrame:
-        """The batch's versions with the group they count in; it has nulls if the date or the customer is unknown."""
-        versions = CLEANING[FEEDBACKS].changes(batch)
-        senders = KeyFilter(batch, "customer_id")(self.customers)
-        return lookup(versions, senders, ["customer_id"], spread_by=ROW_ORDER).select(
-            "feedback_id",
-            ROW_ORDER,
-            F.trunc("created_at", "week").alias("week_start"),
-            "plan",
-            "segment",
-            (F.col("type") == "complaint").alias("is_complaint"),
-        )
-
     def _alert(self) -> Column:
         """Compared in decimals, so that a share exactly at its threshold raises no alert."""
         threshold = F.coalesce(

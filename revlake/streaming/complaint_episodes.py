@@ -32,10 +32,12 @@ class ComplaintEpisodes(StreamJob):
         self.episodes = KeyedTable(warehouse, self.name, ["customer_id", "first_date"], "batch_id", F.isnull("reports"))
         self.reports = KeyedTable(warehouse, f"{self.name}_reports", _REPORT, "created_at")
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return CLEANING[FEEDBACKS].changes(rows).where(is_problem()).select(*_REPORT).dropna()
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._lacks(self.reports.name, batch_id):
-            problems = CLEANING[FEEDBACKS].changes(batch).where(is_problem())
-            self.reports.merge(problems.select(*_REPORT).dropna(), batch_id=batch_id)
+            self.reports.merge(batch, batch_id=batch_id)
         if self._lacks(self.name, batch_id):
             revised = self._revised_episodes().withColumn("batch_id", F.lit(batch_id).cast("long"))
             self.episodes.merge_unique(revised, batch_id=batch_id)
@@ -66,7 +68,7 @@ class ComplaintEpisodes(StreamJob):
         )
         reports = of_touched_customers(self.reports.history())
         recounted = (
-            lookup(reports, calendar, ["customer_id", "created_at"], "inner")
+            lookup(reports, calendar, ["customer_id", "created_at"], "inner", spread_by="feedback_id")
             .groupBy("customer_id", "first_date", "last_date")
             .agg(F.count_distinct("feedback_id").alias("reports"))
         )

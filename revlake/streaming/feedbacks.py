@@ -19,9 +19,12 @@ class CurrentFeedbacks(StreamJob):
         super().__init__(warehouse)
         self.table = KeyedTable(warehouse, self.name, ["feedback_id"], ROW_ORDER, CLEANING[FEEDBACKS].is_deletion())
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return CLEANING[FEEDBACKS].changes(rows)
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._lacks(self.name, batch_id):
-            self.table.merge(CLEANING[FEEDBACKS].changes(batch), batch_id=batch_id)
+            self.table.merge(batch, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(ROW_ORDER)

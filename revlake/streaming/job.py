@@ -13,8 +13,8 @@ _BEFORE_FIRST_BATCH = -1
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that appear in the folder `inbox`."""
-    reader = spark.readStream.schema(schema)
+    """Stream the Parquet files that appear in the folder `inbox`, also those that were written long before."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
 
 
@@ -34,29 +34,34 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process `stream` from the saved progress: at an interval such as '1 minute', or until it is drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self.apply_batch).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.foreachBatch(self.apply_batch).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.warehouse.root}/_checkpoints/{self.name}").start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived, then stop. If nothing has ever arrived, the tables are created empty."""
         self.start(stream).awaitTermination()
         if not self.warehouse.exists(self.name):
-            self.apply_batch(self.warehouse.spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
+            nothing = self.warehouse.spark.createDataFrame([], stream.schema)
+            self.apply_batch(self.prepare(nothing), _BEFORE_FIRST_BATCH)
 
     def read(self) -> DataFrame:
         """The job's table after the last finished batch."""
         return self.warehouse.read(self.name)
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """The row-by-row steps. They are part of the streaming plan, so their filters and columns reach the scan."""
+        return rows
+
     @abstractmethod
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring every table of the job up to this batch."""
+        """Bring every table of the job up to this batch of prepared rows."""
 
     def _lacks(self, table: str, batch_id: int) -> bool:
         last_applied = self.warehouse.notes(table).get("batch_id")
         return last_applied is None or last_applied < batch_id
 
-    def _added_to_totals(self, differences: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The additive columns of the job's table, with `differences` added."""
-        if self.warehouse.exists(self.name):
-            differences = differences.unionByName(self.warehouse.read(self.name).select(differences.columns))
+    def _added_to(self, table: str, differences: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The additive columns of a table of totals, with `differences` added."""
+        if self.warehouse.exists(table):
+            differences = differences.unionByName(self.warehouse.read(table).select(differences.columns))
         return add_up(differences, keys)

@@ -21,13 +21,16 @@ class LandingIngest(StreamJob):
         self.name = f"bronze_streamed_{source.name}"
         self.refused_table = f"{self.name}_refused"
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("source_name") == self.source.name)
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        files = batch.where(F.col("source_name") == self.source.name)
         run = Run.start(run_id=f"stream_batch_{batch_id}")
-        additions = {self.name: bronze_rows(files, self.source, run), self.refused_table: refused(files)}
+        additions = {self.name: bronze_rows(batch, self.source, run), self.refused_table: refused(batch)}
 
         def append(table: str) -> None:
             if self._lacks(table, batch_id):
+                self.warehouse.compact(table)
                 self.warehouse.append(table, additions[table], batch_id=batch_id)
 
         run_together(self.warehouse.spark, append, additions)

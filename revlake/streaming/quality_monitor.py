@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from revlake.domain import BILLING_CYCLES, SUBSCRIPTIONS
 from revlake.functions.parsing import parse_number
+from revlake.operators.grouping import union_all
 from revlake.quality.checks import is_outside
 from revlake.sources.keyed_table import KeyedTable
 from revlake.sources.warehouse import Warehouse
@@ -25,20 +26,22 @@ class QualityMonitor(StreamJob):
         super().__init__(warehouse)
         self.seen = KeyedTable(warehouse, f"{self.name}_changes", ["change_no"], "change_no")
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.select(
+            "change_no",
+            "delivered_on",
+            F.greatest(*map(F.isnull, SUBSCRIPTIONS.required)).alias("missing_required"),
+            (parse_number("mrr") < 0).alias("negative_mrr"),
+            is_outside("billing_cycle", BILLING_CYCLES).alias("bad_billing_cycle"),
+        )
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._lacks(self.seen.name, batch_id):
-            findings = batch.groupBy(
-                "change_no",
-                "delivered_on",
-                F.greatest(*map(F.isnull, SUBSCRIPTIONS.required)).alias("missing_required"),
-                (parse_number("mrr") < 0).alias("negative_mrr"),
-                is_outside("billing_cycle", BILLING_CYCLES).alias("bad_billing_cycle"),
-            )
-            self.seen.merge_unique(findings.agg(F.count("*").alias("copies")), batch_id=batch_id)
+            self.seen.merge_unique(batch.groupBy(batch.columns).agg(F.count("*").alias("copies")), batch_id=batch_id)
         if self._lacks(self.name, batch_id):
             received = self.seen.last_merge().select("delivered_on", F.col("copies").alias("rows_received"))
             first_seen = self.seen.last_changes().groupBy("delivered_on")
             judged = first_seen.agg(F.count("*").alias("changes"), *(F.count_if(rule).alias(rule) for rule in _RULES))
-            days = self._added_to_totals(received.unionByName(judged, allowMissingColumns=True), ["delivered_on"])
+            days = self._added_to(self.name, union_all([received, judged]), ["delivered_on"])
             passed = (F.col("missing_required") == 0) & (F.col("negative_mrr") == 0)
             self.warehouse.replace(self.name, days.withColumn("passed", passed), batch_id=batch_id)

@@ -59,9 +59,17 @@ def test_an_option_that_a_query_lacks_is_refused(odd_dir, capsys):
     assert "column_profile takes no --as-of" in capsys.readouterr().err
 
 
+def test_land_stops_at_unfit_files_unless_told_to_report_them(odd_dir, warehouse):
+    assert main(["land", odd_dir, warehouse.root]) == 1
+    assert warehouse.tables() == []
+    assert main(["land", odd_dir, warehouse.root, "--on-error", "report"]) == 0
+    assert {"bronze_delivered_feedbacks", "refused_files"} < set(warehouse.tables())
+
+
 def test_merge_updates_its_three_tables(odd_dir, refreshed):
     assert main(["merge", odd_dir, refreshed.root]) == 0
-    assert [day for (day,) in rows_of(refreshed.sql("SELECT DISTINCT delivered_on FROM gold_mrr_by_day"))] == DELIVERY_DAYS
+    days = rows_of(refreshed.sql("SELECT DISTINCT delivered_on FROM gold_mrr_by_day"))
+    assert days == [(day,) for day in DELIVERY_DAYS]
     current = refreshed.sql("SELECT customer_id FROM customer_history WHERE is_current")
     assert current.count() == current.distinct().count()
     assert refreshed.sql("SELECT * FROM silver_subscriptions_current WHERE mrr < 0 OR mrr IS NULL").isEmpty()

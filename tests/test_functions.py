@@ -38,7 +38,6 @@ CASES = {
     text.is_blank: {"": True, " \t\xa0\n": True, " x ": False, None: None},
     text.phrase: {"\xa0Muito \r\n CARO, não? ": "muito caro, não?", None: None},
     text.words: {"Não abre: erro 500!": ["não", "abre", "erro"], None: []},
-    text.word_pairs: {"Não  abre mais. De novo": ["não abre", "abre mais", "de novo"], "só": [], None: []},
     parsing.parse_date: {"2024-02-29": date(2024, 2, 29), "9999-12-31": date(9999, 12, 31)}
     | dict.fromkeys(["2023-02-29", "2023-5-31", "2023-05", "20230531", " 2023-05-31", "2023-05-31\n", None])
     | dict.fromkeys(["2023-05-31 10:00:00", "0000-01-01", "31/05/2023", ""]),

@@ -43,13 +43,13 @@ def test_churn_rows_are_the_known_customers_who_paid_at_the_cutoff(spark, odd_di
     odd = open_layers(spark, odd_dir)
     periods = odd.subscriptions.where("mrr > 0 AND start_date IS NOT NULL").join(odd.customers, "customer_id", "semi")
 
+    def runs(row, day):
+        if row.end_date is None:
+            return row.status == "active" and row.start_date <= day
+        return row.status in ("active", "cancelled") and row.start_date <= day < row.end_date
+
     def paying_on(day):
-        return {
-            row.customer_id
-            for row in periods.collect()
-            if row.start_date <= day
-            and (row.end_date > day and row.status in ("active", "cancelled") if row.end_date else row.status == "active")
-        }
+        return {row.customer_id for row in periods.collect() if runs(row, day)}
 
     stayed = paying_on(date(2024, 1, 20))
     expected = sorted((customer, customer not in stayed) for customer in paying_on(date(2023, 7, 20)))
@@ -74,7 +74,8 @@ def test_feedback_types_are_recognised_by_the_saved_model(spark, warehouse):
     scores = queries.feedback_type_classifier(spark, sample_dir("sf0.01"), destination=warehouse.root).toPandas()
     typed = scores[scores.type.isin(FEEDBACK_TYPES)]
     assert (typed.type == typed.predicted_type).mean() >= 0.8
-    assert dict(rows_of(warehouse.read("feedback_types_quality"), "type", "items")) == typed.type.value_counts().to_dict()
+    reported = dict(rows_of(warehouse.read("feedback_types_quality"), "type", "items"))
+    assert reported == typed.type.value_counts().to_dict()
 
     # Made-up messages; the last has its only telling words at the end of a very long text.
     messages = ["não grava, trava ao salvar", "NÃO GRAVA, TRAVA AO SALVAR", "zzz " * 50_000 + "trava ao salvar"]
@@ -87,7 +88,8 @@ def test_feedback_types_are_recognised_by_the_saved_model(spark, warehouse):
 def test_estimated_scores_beat_the_mean(spark, warehouse):
     scores = queries.nps_score_estimation(spark, sample_dir("sf0.01"), destination=warehouse.root).toPandas()
     held_out, mean = scores[scores.role == "test"], scores[scores.role == "train"].nps_score.mean()
-    error, baseline = (np.sqrt(((held_out.nps_score - guess) ** 2).mean()) for guess in (held_out.estimated_score, mean))
+    error = np.sqrt(((held_out.nps_score - held_out.estimated_score) ** 2).mean())
+    baseline = np.sqrt(((held_out.nps_score - mean) ** 2).mean())
     assert error <= 0.85 * baseline
     assert warehouse.read("estimated_scores_quality").first() == pytest.approx((len(held_out), error, baseline))
 
@@ -147,8 +149,8 @@ def test_planted_themes_are_found_without_their_greetings(spark, tmp_path):
         customers.append({"customer_id": str(number), "plan": plan, "status": status})
         (gripe,) = random.choices(["o preço é alto", "relatório lento"], [4, 1] if plan == "starter" else [1, 4])
         for kind, text in (("complaint", gripe), ("praise", "equipe ótima")):
-            message = f"{random.choice(['Bom dia,', 'Prezados:'])} {text}. Obrigado!"
-            items.append({"feedback_id": f"{kind}{number}", "customer_id": str(number), "type": kind, "message": message})
+            item = {"feedback_id": f"{kind}{number}", "customer_id": str(number), "type": kind}
+            items.append(item | {"message": f"{random.choice(['Bom dia,', 'Prezados:'])} {text}. Obrigado!"})
 
     themes = queries.complaint_topics(spark, write_extracts(tmp_path, raw_customers=customers, raw_feedbacks=items))
     assert set(rows_of(themes, "theme")) == {("preço alto",), ("relatório lento",)}

@@ -21,7 +21,7 @@ from revlake.streaming.job import read_inbox
 from revlake.streaming.landing import LandingIngest
 from revlake.streaming.quality_monitor import QualityMonitor
 from tests.odd_extracts import odd_tables
-from tests.support import FlakyWarehouse, arrow_table, assert_same, frame, rows_of, run_sql, until_done
+from tests.support import FlakyWarehouse, arrow_table, assert_same, frame, rows_of, run_sql, until_done, write_extracts
 
 DEFINITIONS = Definitions()
 BATCHES = 3
@@ -56,6 +56,10 @@ def defined(odd_dir):
     return lambda name: run_sql(DEFINITIONS[name], odd_dir).to_pylist()
 
 
+def feed(job, rows, batch_id):
+    job.apply_batch(job.prepare(rows), batch_id)
+
+
 def run_with_stops(job, stream):
     """Also repeats the last batch, as Spark does when it stops between a batch's end and its own bookkeeping."""
     job.warehouse.is_flaky = True
@@ -108,7 +112,7 @@ def test_an_alert_needs_enough_items_and_a_share_above_its_plans_threshold(spark
     ]
     customers = spark.createDataFrame([(plan, plan, "smb") for plan in tallies], ["customer_id", "plan", "segment"])
     job = ComplaintAlerts(warehouse, customers, thresholds_pct={"at": 28.5, "above": 28.5})
-    job.apply_batch(frame(spark, "raw_feedbacks", [item | {"created_at": "2024-01-07"} for item in items]), 0)
+    feed(job, frame(spark, "raw_feedbacks", [item | {"created_at": "2024-01-07"} for item in items]), 0)
     alerts = rows_of(job.read().where("alert"), "week_start", "plan")
     assert alerts == [(date(2024, 1, 1), "above"), (date(2024, 1, 1), "other above")]
 
@@ -125,8 +129,18 @@ def test_active_mrr(spark, odd_dir, warehouse, arrivals, defined):
     revenue = run_with_stops(job, combine(arrivals("customer_updates"), arrivals("subscription_updates")))
     expected = [(*group, len(values), sum(values)) for group, values in amounts.items()]
     assert_same(revenue, spark.createDataFrame(expected, revenue.schema))
-    with pytest.raises(ValueError, match="is kept as of 2024-02-03"):
-        ActiveMrr(warehouse, DEFAULT_AS_OF)
+
+
+def test_active_mrr_drops_a_subscription_that_runs_out_without_a_change(spark, warehouse, tmp_path):
+    ending = {"customer_id": "C", "plan": "growth", "status": "active", "mrr": "79", "end_date": "2024-02-01"}
+    layers = open_layers(spark, write_extracts(tmp_path, raw_subscriptions=[ending]))
+    job = ActiveMrr(warehouse, date(2024, 1, 31))
+    job.seed(layers.customers, layers.subscriptions)
+    assert rows_of(job.read()) == [("growth", None, 1, 79)]
+
+    no_changes = combine(frame(spark, "customer_updates", []), frame(spark, "subscription_updates", []))
+    feed(ActiveMrr(warehouse, date(2024, 2, 1)), no_changes, 0)
+    assert job.read().isEmpty()
 
 
 def test_complaint_episodes(warehouse, arrivals, defined):
@@ -149,9 +163,9 @@ def test_a_late_report_joins_two_episodes_and_an_item_in_both_counts_once(spark,
         return frame(spark, "raw_feedbacks", [bug | {"feedback_id": item, "created_at": day} for item, day in items])
 
     job = ComplaintEpisodes(warehouse)
-    job.apply_batch(reports(("A", "2024-01-01"), ("A", "2024-01-09")), 0)
+    feed(job, reports(("A", "2024-01-01"), ("A", "2024-01-09")), 0)
     assert rows_of(job.read(), "first_date", "reports") == [(date(2024, 1, 1), 1), (date(2024, 1, 9), 1)]
-    job.apply_batch(reports(("B", "2024-01-08")), 1)
+    feed(job, reports(("B", "2024-01-08")), 1)
     assert rows_of(job.read()) == [("C", date(2024, 1, 1), date(2024, 1, 9), 2)]
 
 
@@ -170,7 +184,7 @@ def test_quality_monitor(warehouse, arrivals):
 
 def test_a_bad_billing_cycle_alone_does_not_fail_a_day(spark, warehouse):
     job, change = QualityMonitor(warehouse), dict.fromkeys(SUBSCRIPTIONS.required, "x")
-    job.apply_batch(frame(spark, "subscription_updates", [change | {"delivered_on": DEFAULT_AS_OF}]), 0)
+    feed(job, frame(spark, "subscription_updates", [change | {"delivered_on": DEFAULT_AS_OF}]), 0)
     assert rows_of(job.read()) == [(DEFAULT_AS_OF, 1, 1, 0, 0, 1, True)]
 
 
