@@ -1,3 +1,7 @@
 """Subscription analytics on PySpark: from CSV exports to revenue, churn and feedback tables."""
 
 __version__ = "0.1.0"
+
+
+class DataError(Exception):
+    """The data does not allow what was asked for. The message is meant for the person who runs the job."""

@@ -154,15 +154,10 @@ def nps_trend(
 def recurring_complaints(customers: DataFrame, feedbacks: DataFrame, size: int = 10) -> DataFrame:
     """In each plan, the `size` complaint texts sent by the most customers, whatever their case and spacing."""
     complaints = feedbacks.where((F.col("type") == "complaint") & ~is_blank("message"))
-    by_sender = tally_by_sender(
-        complaints.withColumn("phrase", phrase("message")),
-        customers.select("customer_id", "plan"),
-        ["phrase"],
-        F.count("*").alias("mentions"),
-        how="inner",
-    )
-    phrases = by_sender.groupBy("plan", "phrase").agg(
-        F.count("*").alias("customers"), F.sum("mentions").alias("mentions")
+    plans = customers.select("customer_id", "plan")
+    placed = lookup(complaints, plans, ["customer_id"], "inner", spread_by="feedback_id")
+    phrases = placed.groupBy("plan", phrase("message").alias("phrase")).agg(
+        F.count_distinct("customer_id").alias("customers"), F.count("*").alias("mentions")
     )
     top = top_per_group(phrases, ["plan"], [F.desc("customers"), F.desc("mentions"), "phrase"], size)
     return top.select("plan", "position", "phrase", "customers", "mentions")

@@ -196,5 +196,5 @@ def approx_feedback_reach(spark: SparkSession, data_dir: str, destination: str |
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers behind half a percent or more of the uncleaned feedback. This one needs the raw extracts."""
+    """The customers behind half a percent or more of the uncleaned feedback."""
     return estimates.heavy_senders(read_raw(spark, data_dir, FEEDBACKS))

@@ -6,8 +6,10 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from revlake import DataError
 from revlake.catalog import PACKAGES, named_queries, queries_of
 from revlake.domain import CUSTOMERS, FEEDBACKS, SOURCES, SUBSCRIPTIONS
 from revlake.incremental.customer_history import CustomerHistory
@@ -15,16 +17,16 @@ from revlake.incremental.daily_mrr import DailyMrr
 from revlake.incremental.subscriptions import CurrentSubscriptions
 from revlake.landing import deliveries
 from revlake.landing.load import REFUSED_FILES, load_deliveries
-from revlake.layers.tables import MixedRefreshError, StoredLayers
+from revlake.layers.tables import StoredLayers
 from revlake.plans import refresh
 from revlake.plans.analysis import save_reports
 from revlake.plans.control_totals import control_totals, refresh_summary
-from revlake.quality.checks import OnError, QualityError
+from revlake.quality.checks import OnError
 from revlake.run import Run
 from revlake.session import build_session
-from revlake.sources.csv_export import RECORD_NO, ExportError
+from revlake.sources.csv_export import RECORD_NO
 from revlake.sources.extracts import LANDING_SCHEMA, raw_schema, read_landing_files, read_updates, updates_schema
-from revlake.sources.warehouse import MissingTableError, Warehouse
+from revlake.sources.warehouse import Warehouse
 from revlake.streaming.active_mrr import ActiveMrr, combine
 from revlake.streaming.complaint_alerts import ComplaintAlerts
 from revlake.streaming.complaint_episodes import ComplaintEpisodes
@@ -54,15 +56,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("revlake").setLevel(logging.INFO)
     try:
-        result = options.run(build_session(), options)
-    except (ExportError, QualityError, deliveries.DeliveryError, MissingTableError, MixedRefreshError) as refusal:
+        _deliver(options.run(build_session(), options), options)
+    except (DataError, AnalysisException) as refusal:
         log.error("Stopped: %s", refusal)
         return 1
+    return 0
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    """Write or print a result. SQL and rankings bring their own order; anything else is printed sorted."""
     if options.output:
         result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=60)
-    return 0
+        return
+    has_order = options.command == "sql" or "position" in result.columns
+    sortable = [name for name, data_type in result.dtypes if not data_type.startswith("map")]
+    (result if has_order else result.orderBy(sortable)).show(options.rows, truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:

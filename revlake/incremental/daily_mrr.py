@@ -21,7 +21,7 @@ from revlake.functions.numbers import count_total, exact, exact_sum
 from revlake.layers.gold import MRR_DIMENSIONS, reported_mrr
 from revlake.layers.silver import CLEANING
 from revlake.operators.grouping import add_up, metrics_by_dimension, union_all
-from revlake.operators.joins import KeyFilter, lookup
+from revlake.operators.joins import KeyFilter
 from revlake.operators.ranking import keep_last
 from revlake.session import materialize, run_together
 from revlake.sources.warehouse import Warehouse
@@ -55,7 +55,7 @@ class DailyMrr:
 
         run_together(self.warehouse.spark, store, cleaned)
         exported = _entries(_from_the_start(self._export(SUBSCRIPTIONS)))
-        placed = lookup(exported, self._export(CUSTOMERS), ["customer_id"])
+        placed = exported.join(self._export(CUSTOMERS), "customer_id", "left")
         self.warehouse.replace(self._baseline, add_up(placed.drop("customer_id"), _MOVEMENT_KEYS))
 
     def publish(
@@ -78,7 +78,7 @@ class DailyMrr:
         of_movers = _entries(_from_the_start(KeyFilter(moves, "customer_id")(self._export(SUBSCRIPTIONS))))
         movements = [
             self.warehouse.read(self._baseline),
-            lookup(changed, their_owners, ["customer_id"]),
+            changed.join(their_owners, "customer_id", "left"),
             _moved(of_movers.unionByName(changed), moves),
         ]
 
@@ -127,7 +127,10 @@ def _replacements(source: Source, export: DataFrame, updates: DataFrame) -> Data
 
 
 def _entries(signed: DataFrame) -> DataFrame:
-    """Signed subscription versions as additive entries, which count from `day` and are active before `active_until`."""
+    """Signed subscription versions as additive entries, which count from `day` and are active before `active_until`.
+
+    Adding them up before any join bounds a customer's entries by the calendar, however many subscriptions they have.
+    """
     entries = signed.where(~CLEANING[SUBSCRIPTIONS].is_deletion()).withColumns(
         {
             "active_until": F.when(F.col("status") == "active", F.col("end_date")).otherwise(_earliest_day()),
@@ -142,7 +145,7 @@ def _moved(entries: DataFrame, moves: DataFrame) -> DataFrame:
     """Take a customer's entries out of the place they left and put them into the one they came to."""
     arrives = F.col("sign") > 0
     signed = {name: F.when(arrives, F.col(name)).otherwise(-F.col(name)) for name in ("subscriptions", "mrr")}
-    moved = lookup(entries, moves.withColumnRenamed("day", "moved_on"), ["customer_id"], "inner")
+    moved = entries.join(moves.withColumnRenamed("day", "moved_on"), "customer_id")
     return moved.withColumns(signed | {"day": F.greatest("day", "moved_on")}).drop("moved_on", "sign")
 
 

@@ -7,6 +7,7 @@ columns `file_id`, `source_name`, `file_name` and `content`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlake import DataError
 from revlake.domain import SOURCES, Source
 from revlake.functions import csv_text
 from revlake.functions.parsing import null_if_marker
@@ -18,7 +19,7 @@ OVERLONG_RECORD = "overlong_record"
 _FILES_NAMED_IN_ERROR = 20
 
 
-class DeliveryError(ValueError):
+class DeliveryError(DataError):
     """Some delivered files are not fit to load."""
 
 

@@ -87,7 +87,7 @@ def tally_by_sender(
 
     Aggregating first shrinks a customer who sent a third of all feedback to a few rows before the join.
     """
-    return lookup(feedbacks.groupBy("customer_id", *keys).agg(*tallies), senders, ["customer_id"], how)
+    return feedbacks.groupBy("customer_id", *keys).agg(*tallies).join(senders, "customer_id", how)
 
 
 def feedback_tallies() -> list[Column]:

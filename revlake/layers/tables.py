@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revlake import DataError
 from revlake.domain import CUSTOMERS, DEFAULT_AS_OF, FEEDBACKS, SUBSCRIPTIONS
 from revlake.layers import gold, silver
 from revlake.sources.extracts import read_raw
@@ -16,7 +17,7 @@ CHURN = "gold_churn_analysis"
 FEEDBACK_METRICS = "gold_feedback_metrics"
 
 
-class MixedRefreshError(RuntimeError):
+class MixedRefreshError(DataError):
     """The stored tables come from different runs, as they do while a refresh is under way or after it broke off."""
 
 
@@ -98,5 +99,5 @@ def open_layers(spark: SparkSession, data_dir: str, as_of: date | None = None) -
         return DerivedLayers(spark, data_dir, as_of or DEFAULT_AS_OF)
     layers = StoredLayers(warehouse)
     if as_of not in (None, layers.as_of):
-        raise ValueError(f"{data_dir} was refreshed as of {layers.as_of}, not {as_of}.")
+        raise DataError(f"{data_dir} was refreshed as of {layers.as_of}, not {as_of}.")
     return layers

@@ -84,7 +84,7 @@ def theme_cues(problems: DataFrame, vocabulary: DataFrame) -> DataFrame:
     pairs = problems.select(F.explode(F.array_distinct(_neighbours())).alias("cue")).groupBy("cue").count()
     for end, side in (("first", 1), ("second", -1)):
         pairs = pairs.withColumn(end, F.substring_index("cue", " ", side))
-        pairs = lookup(pairs, vocabulary.toDF(end, f"{end}_problems"), [end], "inner")
+        pairs = pairs.join(vocabulary.toDF(end, f"{end}_problems"), end)
     attachment = 2 * F.col("count") / (F.col("first_problems") + F.col("second_problems"))
     chained = materialize(pairs.where(attachment >= _MIN_ATTACHMENT).select("cue", "first", "second"))
 
@@ -113,7 +113,7 @@ def theme_shares(problems: DataFrame, cues: DataFrame) -> DataFrame:
     """
     candidates = problems.withColumn("cue", F.explode(F.array_union("terms", _neighbours()))).drop("terms")
     raised = (
-        lookup(candidates, cues, ["cue"], "inner")
+        candidates.join(cues, "cue")
         .groupBy("theme", "customer_id", "plan", "status")
         .agg(F.count_distinct("feedback_id").alias("reports"))
     )

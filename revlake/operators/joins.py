@@ -23,28 +23,19 @@ _MAX_SALTS = 4_000
 _KEY_HASH, _SALT, _SALTS = "_key_hash", "_salt", "_salts"
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", spread_by: str | None = None
-) -> DataFrame:
-    """Left or inner join of `rows` to a `table` with few rows per key. Spark measures `table` and may broadcast it.
-
-    If a key may be hot in `rows`, name a column that varies within a key, such as a row id, as `spread_by`. Each hot
-    key's rows are then dealt out over salts, and its rows in `table` repeated once per salt. Adaptive execution alone
-    finds such keys late, as it goes by bytes and their rows compress very well.
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, spread_by: str) -> DataFrame:
+    """Left or inner join of `rows`, in which keys may be hot, to a `table` with few rows per key.
 
-    The join includes the keys' hash. Both sides thus come straight from a shuffle whose partitioning no later step
-    relies on, which are the two conditions for adaptive execution to split any skew that is left.
+    A hot key's rows are dealt out over salts by `spread_by`, a column that varies within a key such as a row id, and
+    its rows in `table` are repeated once per salt. Adaptive execution alone finds such keys late, as it goes by bytes
+    and their rows compress very well. Spark still measures `table`, and broadcasts it if it is small.
     """
-    on = [_KEY_HASH, *keys]
     left, right = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, table))
-    if spread_by is not None:
-        hot, salts = F.broadcast(_hot_keys(left, spread_by)), F.coalesce(_SALTS, F.lit(1))
-        left, right = (side.join(hot, _KEY_HASH, "left") for side in (left, right))
-        left = left.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts)).drop(_SALTS)
-        right = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))).drop(_SALTS)
-        on.append(_SALT)
+    hot, salts = F.broadcast(_hot_keys(left, spread_by)), F.coalesce(_SALTS, F.lit(1))
+    left = left.join(hot, _KEY_HASH, "left").withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts))
+    right = right.join(hot, _KEY_HASH, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     added = [column for column in table.columns if column not in keys]
-    return left.join(right, on, how).select(*map(named, rows.columns + added))
+    return left.join(right, [_KEY_HASH, *keys, _SALT], how).select(*map(named, rows.columns + added))
 
 
 def _hot_keys(rows: DataFrame, spread_by: str) -> DataFrame:

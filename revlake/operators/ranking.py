@@ -11,10 +11,9 @@ from revlake.functions import ColumnOrName
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Keep each key's first row in `order`. Null keys form one group.
 
-    Spark applies the limit before the shuffle as well as after it, so a hot key sends one row per input task. The
-    leading hash gives the sort a prefix that tells keys apart; ids such as 'CUST-000...' all start alike.
+    Spark applies the limit before the shuffle as well as after it, so a hot key sends one row per input task.
     """
-    group = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    group = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn("_place", F.row_number().over(group)).where(F.col("_place") == 1).drop("_place")
 
 

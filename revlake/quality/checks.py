@@ -8,6 +8,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlake import DataError
 from revlake.functions.parsing import parse_number
 
 log = logging.getLogger(__name__)
@@ -26,7 +27,7 @@ class OnError(StrEnum):
     REPORT = "report"
 
 
-class QualityError(ValueError):
+class QualityError(DataError):
     """A check of severity 'error' has failed."""
 
 

@@ -1,4 +1,4 @@
-"""Named quality reports. Those on uncleaned rows read raw extracts; the others also accept a warehouse."""
+"""Named quality reports. `data_dir` is a refreshed warehouse or a folder of raw extracts."""
 
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -12,7 +12,7 @@ from revlake.operators.grouping import union_all
 from revlake.quality import checks, integrity, profiles, removals, suites
 from revlake.quality.checks import Check, run_checks
 from revlake.session import run_together
-from revlake.sources.extracts import ROW_ORDER, raw_path, read_raw
+from revlake.sources.extracts import ROW_ORDER, read_raw
 from revlake.sources.warehouse import Warehouse
 
 
@@ -47,7 +47,7 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each extract's files really have every expected column, and how many rows they hold."""
 
     def inspect(source: Source) -> DataFrame:
-        as_stored = spark.read.parquet(raw_path(data_dir, source))
+        as_stored = read_raw(spark, data_dir, source, as_stored=True)
         suite = [checks.row_count(), *(checks.has_column(as_stored, column) for column in source.columns)]
         return run_checks(as_stored, source.bronze_table, suite)
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from revlake import DataError
 from revlake.functions.csv_text import split_fields
 from revlake.functions.numbers import or_zero
 from revlake.functions.parsing import NULL_MARKERS, null_if_marker
@@ -36,7 +37,7 @@ _DIALECT = {
 _MAX_BROADCAST_SPLITS = 1_000_000
 
 
-class ExportError(ValueError):
+class ExportError(DataError):
     """The export cannot be loaded: it is missing, lacks a column or has no records."""
 
 

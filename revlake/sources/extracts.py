@@ -6,6 +6,8 @@ Business columns are text, as a CSV reader would deliver them. Schemas are decla
 from pyspark.sql import DataFrame, SparkSession
 
 from revlake.domain import CUSTOMERS, SUBSCRIPTIONS, Source
+from revlake.sources.csv_export import RECORD_NO
+from revlake.sources.warehouse import Warehouse
 
 ROW_ORDER = "row_order"
 LANDING_SCHEMA = "file_id bigint, delivered_on date, source_name string, file_name string, content string"
@@ -27,13 +29,17 @@ def updates_schema(source: Source) -> str:
     return f"change_no bigint, delivered_on date, {_text_columns(source)}"
 
 
-def raw_path(data_dir: str, source: Source) -> str:
-    return f"{data_dir}/{source.raw_table}.parquet"
+def read_raw(spark: SparkSession, data_dir: str, source: Source, as_stored: bool = False) -> DataFrame:
+    """Every version of every record of a source's export. If `data_dir` is a warehouse, its bronze table stands in.
 
-
-def read_raw(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    """Every version of every record of a source's export."""
-    return spark.read.schema(raw_schema(source)).parquet(raw_path(data_dir, source))
+    With `as_stored` the columns are those that the files really have, and not the declared ones.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.exists(source.bronze_table):
+        rows = warehouse.read(source.bronze_table).drop(ROW_ORDER).withColumnRenamed(RECORD_NO, ROW_ORDER)
+        return rows if as_stored else rows.select(ROW_ORDER, *source.columns)
+    reader = spark.read if as_stored else spark.read.schema(raw_schema(source))
+    return reader.parquet(f"{data_dir}/{source.raw_table}.parquet")
 
 
 def read_updates(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:

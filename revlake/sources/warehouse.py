@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from revlake import DataError
 from revlake.operators.ranking import keep_last
 from revlake.session import scratch_path
 from revlake.sources.files import Files
@@ -32,7 +33,7 @@ DELETED = "_deleted"
 MAX_PARTS = 32
 
 
-class MissingTableError(LookupError):
+class MissingTableError(DataError):
     """No write of the table has finished yet."""
 
 

@@ -1,4 +1,4 @@
-"""One named query per step. Each reads a folder of raw extracts and uses the very function that the layers use.
+"""One named query per step. Each uses the very function that the layers use.
 
 The cleaning steps return the raw text beside what it becomes, under the row's `row_order`.
 """

@@ -102,10 +102,9 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, (result.select(*columns) if columns else result).collect()), key=_sort_key)
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Require the same columns, types and rows, in any row order. Doubles may differ by `tolerance`."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert _columns(found) == _columns(wanted)
     assert found.num_rows == wanted.num_rows
     for found_row, wanted_row in zip(_sorted_rows(found), _sorted_rows(wanted)):

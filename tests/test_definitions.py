@@ -1,10 +1,12 @@
 """Every named query that has an SQL definition must return exactly what the definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from revlake.catalog import named_queries
 from revlake.definitions import Definitions
-from tests.support import assert_same, run_sql, sample_dir, settings
+from tests.support import assert_same, run_sql, sample_dir
 
 DEFINITIONS = Definitions()
 QUERIES = named_queries()
@@ -14,18 +16,33 @@ DEFINED = [name for name in QUERIES if name in DEFINITIONS]
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample_extracts(spark, name):
-    data_dir = sample_dir("sf0.001")
-    assert_same(QUERIES[name](spark, data_dir), run_sql(DEFINITIONS[name], data_dir))
+@pytest.fixture(scope="module")
+def data_dirs(odd_dir, empty_dir):
+    return {"sample": sample_dir("sf0.001"), "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dirs, request):
+    """The results that the selected tests need. They are computed several at a time, as each is mostly waiting."""
+    sessions = {data: spark.newSession() for data in data_dirs}
+    for key, value in AS_IF_LARGE.items():
+        sessions["odd"].conf.set(key, value)
+
+    def compute(name, data):
+        return QUERIES[name](sessions[data], data_dirs[data]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.function is test_query_meets_definition]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["data"]): pool.submit(compute, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_odd_extracts(spark, odd_dir, name):
-    expected = run_sql(DEFINITIONS[name], odd_dir)
-    assert expected.num_rows > 0
-    with settings(spark, AS_IF_LARGE):
-        assert_same(QUERIES[name](spark, odd_dir), expected)
+def test_query_meets_definition(results, data_dirs, name, data):
+    expected = run_sql(DEFINITIONS[name], data_dirs[data])
+    assert expected.num_rows > 0 or data != "odd"
+    assert_same(results[name, data].result(), expected)
 
 
 def test_every_query_says_what_it_is_for():

@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from revlake import DataError
 from revlake.analytics.queries import monthly_mrr
 from revlake.domain import DEFAULT_AS_OF, SOURCES
 from revlake.functions.parsing import NULL_MARKERS
@@ -13,6 +14,7 @@ from revlake.plans.analysis import save_reports
 from revlake.plans.control_totals import CONTROL_COLUMNS, control_totals, refresh_summary
 from revlake.plans.refresh import full_refresh
 from revlake.quality.checks import QualityError
+from revlake.quality.queries import row_accounting
 from revlake.reports.charts import REPORTS
 from revlake.sources.csv_export import ExportError
 from revlake.sources.warehouse import Warehouse
@@ -66,10 +68,11 @@ def test_bronze_keeps_every_record_and_its_quality_report(refreshed):
 def test_named_queries_and_reports_read_a_warehouse(spark, refreshed, as_loaded_dir):
     before = versions(refreshed)
     assert_same(monthly_mrr(spark, refreshed.root), monthly_mrr(spark, as_loaded_dir))
+    assert_same(row_accounting(spark, refreshed.root), row_accounting(spark, as_loaded_dir))
     assert save_reports(refreshed).count() == len(REPORTS) == 14
     assert_same(refreshed.read("mrr_ranking"), REPORTS["mrr_ranking"](open_layers(spark, as_loaded_dir)))
     assert versions(refreshed) == before
-    with pytest.raises(ValueError, match="was refreshed as of 2024-01-20"):
+    with pytest.raises(DataError, match="was refreshed as of 2024-01-20"):
         monthly_mrr(spark, refreshed.root, as_of=date(2024, 6, 1))
 
 
