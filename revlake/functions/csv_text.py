@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# A quote opens quoted text only at the start of a field; anywhere else it is an ordinary character.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,]*+'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n])"{_QUOTED_TEXT}"?+|")++'
 _BLANK_LINES = r"[\r\n]*+"
 _LINE_END = r"(?:\r\n|\n|\r)"
 
@@ -45,7 +46,8 @@ def is_header_only(content: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    respecting_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), respecting_quotes).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:

@@ -60,6 +60,7 @@ def phrase(message: ColumnOrName) -> Column:
     return F.lower(F.trim(F.regexp_replace(message, r"\p{IsWhite_Space}+", " ")))
 
 
-def words(message: ColumnOrName) -> Column:
+def words(message: ColumnOrName, min_letters: int = 1) -> Column:
     """The lower-cased runs of letters of a message; none for a missing message."""
-    return F.regexp_extract_all(F.lower(F.coalesce(message, F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
+    word = rf"[\p{{L}}\p{{M}}]{{{min_letters},}}"
+    return F.regexp_extract_all(F.lower(F.coalesce(message, F.lit(""))), F.lit(word), 0)

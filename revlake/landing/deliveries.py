@@ -91,36 +91,40 @@ def read(files: DataFrame, source: Source) -> DataFrame:
     is kept and the schema stays the same.
     """
     accepted = F.when(F.col("overlong") == 0, F.col("records"))
-    records = _one_row_per_record(split(_of_source(files, source)), accepted)
-    extra_names = F.array_except("header", F.lit(list(source.columns)))
-    extras = F.map_from_arrays(extra_names, F.transform(extra_names, _field))
-    return records.select(
-        "file_id",
-        "record_no",
-        *(_field(column).alias(column) for column in source.columns),
-        F.map_filter(extras, lambda _, value: value.isNotNull()).alias("extra_columns"),
-        "file_name",
-    )
+    return _bind(split(_of_source(files, source)), accepted, source)
 
 
 def preview(files: DataFrame, source: Source, size: int = 5) -> DataFrame:
     """The first `size` records of each of a source's files that is ok. Later records, good or bad, play no part."""
     texts = F.when(F.col("status") == OK, F.slice(csv_text.leading_records(F.col("content"), size + 1), 2, size))
-    records = _one_row_per_record(inspect(_of_source(files, source)), F.transform(texts, csv_text.split_fields))
-    return records.select("file_id", "record_no", *(_field(column).alias(column) for column in source.columns))
+    return _bind(inspect(_of_source(files, source)), F.transform(texts, csv_text.split_fields), source)
 
 
 def _of_source(files: DataFrame, source: Source) -> DataFrame:
     return files.where(F.col("source_name") == source.name)
 
 
-def _one_row_per_record(files: DataFrame, records: Column) -> DataFrame:
-    """Files are left out by making `records` null. A filter would be pushed down and have them parsed twice."""
-    exploded = files.select("file_id", "file_name", "header", F.posexplode(records).alias("place", "fields"))
-    return exploded.withColumn("record_no", F.col("place").cast("long") + 1)
+def _bind(files: DataFrame, records: Column, source: Source) -> DataFrame:
+    """One row per record, with its fields under their header names. Where each name stands is worked out per file.
+
+    Files are left out by making `records` null. A filter would be pushed down and have them parsed twice.
+    """
+    expected = F.lit(list(source.columns))
+    extra_names = F.array_except("header", expected)
 
+    def places(names: Column) -> Column:
+        return F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
 
-def _field(name: str | Column) -> Column:
-    """A record's value under a header name; null if the record is too short or the field marks a missing value."""
-    place = F.array_position("header", name).cast("int") - 1
-    return null_if_marker(csv_text.unquote(F.get("fields", place)))
+    def value_at(place: Column) -> Column:
+        return null_if_marker(csv_text.unquote(F.get("fields", place)))
+
+    layout = {"places": places(expected), "extra_places": F.map_from_arrays(extra_names, places(extra_names))}
+    exploded = files.withColumns(layout).select("*", F.posexplode(records).alias("at", "fields"))
+    extras = F.transform_values("extra_places", lambda _, place: value_at(place))
+    return exploded.select(
+        "file_id",
+        (F.col("at").cast("long") + 1).alias("record_no"),
+        *(value_at(F.col("places")[number]).alias(column) for number, column in enumerate(source.columns)),
+        F.map_filter(extras, lambda _, value: value.isNotNull()).alias("extra_columns"),
+        "file_name",
+    )

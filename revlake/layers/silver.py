@@ -7,6 +7,7 @@ rows all work from it, so they cannot drift apart.
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -56,8 +57,12 @@ class Cleaning:
 
     def typed(self, rows: DataFrame) -> DataFrame:
         """The rows with their categories folded and their dates, numbers and flags read. Other columns pass through."""
+        return rows.withColumns(self._typed_columns)
+
+    @cached_property
+    def _typed_columns(self) -> dict[str, Column]:
         categories = {column: normalize_category(column, usual) for column, usual in self.source.domains.items()}
-        return rows.withColumns(categories | self.conversions())
+        return categories | self.conversions()
 
     def changes(self, rows: DataFrame) -> DataFrame:
         """Typed versions, ready to be merged into a stored table."""

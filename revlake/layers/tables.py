@@ -1,5 +1,6 @@
 """Access to the seven silver and gold tables, whether they are stored or derived on demand."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import date
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revlake import DataError
 from revlake.domain import CUSTOMERS, DEFAULT_AS_OF, FEEDBACKS, SUBSCRIPTIONS
 from revlake.layers import gold, silver
+from revlake.session import materialize
 from revlake.sources.extracts import read_raw
 from revlake.sources.warehouse import Warehouse
 
@@ -21,7 +23,7 @@ class MixedRefreshError(DataError):
     """The stored tables come from different runs, as they do while a refresh is under way or after it broke off."""
 
 
-class Layers:
+class Layers(ABC):
     """The silver and gold tables as of one date. Each is opened when it is first asked for."""
 
     def __init__(self, as_of: date):
@@ -33,8 +35,13 @@ class Layers:
             self._opened[name] = self._open(name)
         return self._opened[name]
 
+    @abstractmethod
     def _open(self, name: str) -> DataFrame:
-        raise NotImplementedError
+        """Read or derive a table."""
+
+    def rereadable(self, rows: DataFrame) -> DataFrame:
+        """Some columns of a table, in a form that is cheap to read several times. A stored table already is."""
+        return rows
 
     @property
     def customers(self) -> DataFrame:
@@ -91,6 +98,9 @@ class DerivedLayers(Layers):
             return silver.feedbacks(read_raw(self.spark, self.data_dir, FEEDBACKS))
         return GOLD_TABLES[name](self)
 
+    def rereadable(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows)
+
 
 def open_layers(spark: SparkSession, data_dir: str, as_of: date | None = None) -> Layers:
     """Open `data_dir`, which is either a refreshed warehouse or a folder of raw extracts."""

@@ -29,7 +29,8 @@ def churn_prediction(
     """For the customers who paid six months ago, the chance of leaving as it looked then, and whether they left."""
     layers, warehouse = open_layers(spark, data_dir, as_of), Warehouse.at(spark, destination)
     cutoff = shift_months(layers.as_of, -churn.HORIZON_MONTHS)
-    history = run_together(spark, materialize, churn.inputs(layers.customers, layers.subscriptions, layers.feedbacks))
+    inputs = churn.inputs(layers.customers, layers.subscriptions, layers.feedbacks)
+    history = run_together(spark, layers.rereadable, inputs)
     current = churn.examples(*history, [cutoff])
     model = churn.train(*history, cutoff)
     scores = publish(warehouse, "churn_prediction", model, lambda saved: churn.score(saved, current))
@@ -42,7 +43,7 @@ def feedback_type_classifier(
 ) -> DataFrame:
     """The type that its message suggests for every item that is recent, undated or of no declared type."""
     layers, warehouse = open_layers(spark, data_dir, as_of), Warehouse.at(spark, destination)
-    items = materialize(layers.feedbacks.select("feedback_id", "type", "message", "created_at"))
+    items = layers.rereadable(layers.feedbacks.select("feedback_id", "type", "message", "created_at"))
     for_training = feedback_type.is_training_item(_start_of_holdout(layers.as_of))
     model, others = feedback_type.train(items.where(for_training)), items.where(~for_training)
     scores = publish(warehouse, "feedback_types", model, lambda saved: feedback_type.score(saved, others))
@@ -90,6 +91,6 @@ def complaint_topics(spark: SparkSession, data_dir: str, destination: str | None
     """What bugs and complaints are about, and which themes lead in each plan and among churned customers."""
     layers, warehouse = open_layers(spark, data_dir), Warehouse.at(spark, destination)
     items = materialize(topics.tokenized(layers.feedbacks, layers.customers))
-    problems = items.where("is_problem")
-    warehouse.replace("theme_cues", topics.theme_cues(problems, materialize(topics.telling_words(items))))
-    return topics.theme_shares(problems, warehouse.read("theme_cues"))
+    uses = materialize(topics.word_uses(items.where("is_problem"), topics.telling_words(items)))
+    warehouse.replace("theme_cues", topics.theme_cues(uses))
+    return topics.theme_shares(uses, warehouse.read("theme_cues"))

@@ -5,7 +5,7 @@ text for a topic model, so themes are found by counting, in a fixed number of pa
 
 1. Telling words are those whose use depends on whether an item is a problem, or on its sender's plan. Greetings and
    filler, which everybody uses alike, drop out without being listed anywhere.
-2. Telling words that mostly stand next to each other are chained into one theme; any other is a theme of its own.
+2. Telling words that mostly follow each other are chained into one theme; any other is a theme of its own.
 3. A problem mentions a theme if it has two chained words in a row, or the theme's only word. It can mention several.
 """
 
@@ -19,7 +19,7 @@ from revlake.functions.numbers import count_total, percent, ratio
 from revlake.functions.text import words
 from revlake.operators.components import connected_components
 from revlake.operators.grouping import totals_by_dimension
-from revlake.operators.joins import lookup
+from revlake.operators.joins import KeyFilter, lookup
 from revlake.operators.ranking import ranked, top_per_group
 from revlake.session import materialize
 
@@ -34,20 +34,20 @@ _WORDS_IN_NAME = 4
 
 
 def tokenized(feedbacks: DataFrame, customers: DataFrame, language: str = "portuguese") -> DataFrame:
-    """Every item's `terms`, its words other than stop words and single letters, and its sender's plan and status."""
+    """Every item's `terms`, its distinct words other than stop words, and its sender's plan and status."""
     remover = StopWordsRemover(
         inputCol="words", outputCol="terms", stopWords=StopWordsRemover.loadDefaultStopWords(language), locale="en_US"
     )
-    items = remover.transform(feedbacks.withColumn("words", F.filter(words("message"), lambda w: F.length(w) > 1)))
+    items = remover.transform(feedbacks.withColumn("words", F.array_distinct(words("message", min_letters=2))))
     items = items.select("feedback_id", "customer_id", is_problem().alias("is_problem"), "terms")
     return lookup(items, customers.select("customer_id", "plan", "status"), ["customer_id"], spread_by="feedback_id")
 
 
 def telling_words(items: DataFrame) -> DataFrame:
-    """Each telling `word`, and the number of `problems` it occurs in.
+    """The telling words.
 
-    Its chi-square over the groups of items must lie four standard deviations above chance. If there is just one group
-    there is nothing to compare with, and every frequent word counts.
+    A word's chi-square over the groups of items must lie four standard deviations above chance. If there is just one
+    group there is nothing to compare with, and every frequent word counts.
     """
     known_plan = F.when(F.col("plan").isin(*PLANS), F.col("plan")).otherwise("other")
     grouped, group = items.withColumn("plan", known_plan), ["is_problem", "plan"]
@@ -57,7 +57,7 @@ def telling_words(items: DataFrame) -> DataFrame:
         F.sum(F.count_if("is_problem")).over(everything).alias("all_problems"),
         (F.count("*").over(everything) - 1).alias("freedom"),
     )
-    uses = grouped.select(*group, F.explode(F.array_distinct("terms")).alias("word")).groupBy(*group, "word").count()
+    uses = grouped.select(*group, F.explode("terms").alias("word")).groupBy(*group, "word").count()
     usage = (
         uses.join(groups, group)
         .groupBy("word", "all_problems", "freedom")
@@ -70,50 +70,51 @@ def telling_words(items: DataFrame) -> DataFrame:
     freedom = F.col("freedom")
     needed = F.greatest(freedom + 4 * F.sqrt(2 * freedom), _MIN_CONTRAST * F.col("items"))
     is_frequent = F.col("problems") >= F.greatest(_MIN_SHARE * F.col("all_problems"), F.lit(2))
-    return usage.where(is_frequent & ((freedom == 0) | (F.col("chi_square") > needed))).select("word", "problems")
+    return usage.where(is_frequent & ((freedom == 0) | (F.col("chi_square") > needed))).select("word")
 
 
-def _neighbours() -> Column:
-    """Every two terms that follow each other, as one text."""
-    but_first = F.filter("terms", lambda _, place: place > 0)
-    return F.array_compact(F.zip_with("terms", but_first, lambda one, other: F.concat(one, F.lit(" "), other)))
+def word_uses(problems: DataFrame, telling: DataFrame) -> DataFrame:
+    """One row per problem and telling `word`, with its `place` in the message and the telling `next_word`."""
+    uses = problems.select("*", F.posexplode("terms").alias("place", "word")).drop("terms")
+    next_word = F.lead("word").over(Window.partitionBy("feedback_id").orderBy("place"))
+    return KeyFilter(materialize(telling), "word")(uses).withColumn("next_word", next_word)
 
 
-def theme_cues(problems: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each `cue`, a word or two words in a row, with the `theme` it stands for, which is named by its main words."""
-    pairs = problems.select(F.explode(F.array_distinct(_neighbours())).alias("cue")).groupBy("cue").count()
-    for end, side in (("first", 1), ("second", -1)):
-        pairs = pairs.withColumn(end, F.substring_index("cue", " ", side))
-        pairs = pairs.join(vocabulary.toDF(end, f"{end}_problems"), end)
-    attachment = 2 * F.col("count") / (F.col("first_problems") + F.col("second_problems"))
-    chained = materialize(pairs.where(attachment >= _MIN_ATTACHMENT).select("cue", "first", "second"))
+def theme_cues(uses: DataFrame) -> DataFrame:
+    """The `theme` that each `word` stands for: by itself or, if a `next_word` is given, when followed by that."""
+    vocabulary = materialize(uses.groupBy("word").agg(F.count("*").alias("problems"), F.avg("place").alias("place")))
+    pairs = (
+        uses.groupBy("word", "next_word")
+        .count()
+        .join(vocabulary, "word")
+        .join(vocabulary.select("word", "problems").toDF("next_word", "next_problems"), "next_word")
+    )
+    attachment = 2 * F.col("count") / (F.col("problems") + F.col("next_problems"))
+    chained = materialize(pairs.where(attachment >= _MIN_ATTACHMENT).select("word", "next_word"))
 
-    roots = connected_components(chained.select("first", "second")).withColumnRenamed("node", "word")
+    roots = connected_components(chained).withColumnRenamed("node", "word")
     members = vocabulary.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
-    chained_words = chained.select(F.explode(F.array("first", "second")).alias("word"))
-    lone_cues = members.join(chained_words, "word", "left_anti").select(F.col("word").alias("cue"), "root")
-    pair_cues = chained.withColumnRenamed("first", "word").join(members, "word").select("cue", "root")
-    return lone_cues.union(pair_cues).join(_names(problems, members), "root").drop("root")
+    only_follow = chained.select(F.col("next_word").alias("word")).subtract(chained.select("word"))
+    cues = members.join(only_follow, "word", "left_anti").join(chained, "word", "left")
+    return cues.join(_names(members), "root").select("word", "next_word", "theme")
 
 
-def _names(problems: DataFrame, members: DataFrame) -> DataFrame:
+def _names(members: DataFrame) -> DataFrame:
     """Name each theme by its most frequent words, in the order in which they tend to come."""
     leading = top_per_group(members, ["root"], [F.desc("problems"), "word"], _WORDS_IN_NAME)
-    occurrences = problems.select(F.posexplode(F.array_distinct("terms")).alias("place", "word"))
-    places = occurrences.groupBy("word").agg(F.avg("place").alias("place"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    return leading.join(places, "word").groupBy("root").agg(F.array_join(in_order, " ").alias("theme"))
+    return leading.groupBy("root").agg(F.array_join(in_order, " ").alias("theme"))
 
 
-def theme_shares(problems: DataFrame, cues: DataFrame) -> DataFrame:
+def theme_shares(uses: DataFrame, cues: DataFrame) -> DataFrame:
     """Rank the themes within each plan and each customer status by the customers who raised them.
 
     A customer counts once per theme, so a heavy sender cannot make one dominate. `share_pct` adds up to 100 in each
     group, and `lift` is that share over the theme's share among everyone.
     """
-    candidates = problems.withColumn("cue", F.explode(F.array_union("terms", _neighbours()))).drop("terms")
     raised = (
-        candidates.join(cues, "cue")
+        uses.join(cues.withColumnRenamed("next_word", "wanted_next"), "word")
+        .where(F.isnull("wanted_next") | (F.col("next_word") == F.col("wanted_next")))
         .groupBy("theme", "customer_id", "plan", "status")
         .agg(F.count_distinct("feedback_id").alias("reports"))
     )

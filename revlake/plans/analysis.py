@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from revlake.layers.tables import StoredLayers
 from revlake.operators.grouping import union_all
-from revlake.reports.charts import REPORTS
+from revlake.reports.charts import REPORTS, RESHAPED_REPORTS
 from revlake.session import run_together
 from revlake.sources.warehouse import Warehouse
 
@@ -17,8 +17,13 @@ def save_reports(warehouse: Warehouse) -> DataFrame:
     cannot make the reports disagree.
     """
     layers = StoredLayers(warehouse)
-    reports = {name: report(layers) for name, report in REPORTS.items()}
-    run_together(warehouse.spark, lambda name: warehouse.replace(name, reports[name], run_id=layers.run_id), reports)
+
+    def save(reports: dict[str, DataFrame]) -> None:
+        run_together(warehouse.spark, lambda named: warehouse.replace(*named, run_id=layers.run_id), reports.items())
+
+    save({name: report(layers) for name, report in REPORTS.items()})
+    save({name: reshape(warehouse.read(base)) for name, (reshape, base) in RESHAPED_REPORTS.items()})
     return union_all(
-        warehouse.read(name).agg(F.lit(name).alias("report_name"), F.count("*").alias("row_count")) for name in reports
+        warehouse.read(name).agg(F.lit(name).alias("report_name"), F.count("*").alias("row_count"))
+        for name in (*REPORTS, *RESHAPED_REPORTS)
     )

@@ -65,12 +65,12 @@ def feedback_by_type_and_status(layers: Layers) -> DataFrame:
     return ranked(_items_by_type(layers.feedbacks, layers.customers, "status"), F.asc("type"), F.asc("status"))
 
 
-def feedback_status_pivot(layers: Layers) -> DataFrame:
-    return pivot_counts(feedback_by_type_and_status(layers), "type", "status", CUSTOMER_STATUSES, "total")
+def feedback_status_pivot(by_type_and_status: DataFrame) -> DataFrame:
+    return pivot_counts(by_type_and_status, "type", "status", CUSTOMER_STATUSES, "total")
 
 
-def feedback_status_share(layers: Layers) -> DataFrame:
-    return row_percentages(feedback_status_pivot(layers), "type")
+def feedback_status_share(by_type_and_status: DataFrame) -> DataFrame:
+    return row_percentages(feedback_status_pivot(by_type_and_status), "type")
 
 
 def churned_feedback_by_plan(layers: Layers) -> DataFrame:
@@ -78,8 +78,8 @@ def churned_feedback_by_plan(layers: Layers) -> DataFrame:
     return ranked(_items_by_type(layers.feedbacks, churned, "plan", "status"), F.asc("plan"), F.desc("total"))
 
 
-def churned_feedback_pivot(layers: Layers) -> DataFrame:
-    return pivot_counts(churned_feedback_by_plan(layers), "type", "plan", sorted(PLANS), "total")
+def churned_feedback_pivot(churned_by_plan: DataFrame) -> DataFrame:
+    return pivot_counts(churned_by_plan, "type", "plan", sorted(PLANS), "total")
 
 
 def sentiment_by_channel(layers: Layers) -> DataFrame:
@@ -94,22 +94,24 @@ def nps_by_channel(layers: Layers) -> DataFrame:
     return _feedback_figures(layers, "channel", "avg_nps_score").where(F.col("avg_nps_score").isNotNull())
 
 
+# The reports that read the layers.
 REPORTS: dict[str, Callable[[Layers], DataFrame]] = {
-    report.__name__: report
-    for report in (
-        customers_by_status,
-        customers_by_plan,
-        customers_by_segment,
-        mrr_ranking,
-        churn_rate_ranking,
-        mrr_lost_ranking,
-        feedback_by_type_and_status,
-        feedback_status_pivot,
-        feedback_status_share,
-        churned_feedback_by_plan,
-        churned_feedback_pivot,
-        sentiment_by_channel,
-        resolution_by_type,
-        nps_by_channel,
-    )
+    "customers_by_status": customers_by_status,
+    "customers_by_plan": customers_by_plan,
+    "customers_by_segment": customers_by_segment,
+    "mrr_ranking": mrr_ranking,
+    "churn_rate_ranking": churn_rate_ranking,
+    "mrr_lost_ranking": mrr_lost_ranking,
+    "feedback_by_type_and_status": feedback_by_type_and_status,
+    "churned_feedback_by_plan": churned_feedback_by_plan,
+    "sentiment_by_channel": sentiment_by_channel,
+    "resolution_by_type": resolution_by_type,
+    "nps_by_channel": nps_by_channel,
+}
+
+# The reports that only reshape another, with that one's name.
+RESHAPED_REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
+    "feedback_status_pivot": (feedback_status_pivot, "feedback_by_type_and_status"),
+    "feedback_status_share": (feedback_status_share, "feedback_by_type_and_status"),
+    "churned_feedback_pivot": (churned_feedback_pivot, "churned_feedback_by_plan"),
 }

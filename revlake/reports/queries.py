@@ -45,12 +45,12 @@ def feedback_by_type_and_status(spark: SparkSession, data_dir: str) -> DataFrame
 
 def feedback_status_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feedback volume per type, with a column for each customer status."""
-    return charts.feedback_status_pivot(open_layers(spark, data_dir))
+    return charts.feedback_status_pivot(feedback_by_type_and_status(spark, data_dir))
 
 
 def feedback_status_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feedback type, the percentage that came from customers of each status."""
-    return charts.feedback_status_share(open_layers(spark, data_dir))
+    return charts.feedback_status_share(feedback_by_type_and_status(spark, data_dir))
 
 
 def churned_feedback_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def churned_feedback_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churned_feedback_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churned customers' feedback volume per type, with a column for each plan."""
-    return charts.churned_feedback_pivot(open_layers(spark, data_dir))
+    return charts.churned_feedback_pivot(churned_feedback_by_plan(spark, data_dir))
 
 
 def sentiment_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Headed UTF-8 CSV exports: one file, or a folder of files whose names give their order."""
 
 import csv
-import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -18,7 +17,7 @@ from revlake.functions.numbers import or_zero
 from revlake.functions.parsing import NULL_MARKERS, null_if_marker
 from revlake.operators.grouping import union_all
 from revlake.session import cached
-from revlake.sources.files import Files
+from revlake.sources.files import Files, literal_path
 
 RECORD_NO = "record_no"
 
@@ -80,7 +79,7 @@ class CsvExport:
         self.line_count = sum(file.lines - 1 for file in files)
         alike = defaultdict(list)
         for file in sorted(files):
-            alike[file.header_hash, file.has_quoted_line_breaks].append(_literal_path(unquote(file.path)))
+            alike[file.header_hash, file.has_quoted_line_breaks].append(literal_path(unquote(file.path)))
         self._layouts = [_Layout(self._header_line(paths[0]), breaks, paths) for (_, breaks), paths in alike.items()]
 
         headers = [layout.header for layout in self._layouts] or [[]]
@@ -108,7 +107,7 @@ class CsvExport:
     def _describe_files(self) -> DataFrame:
         """One row of a few numbers per file that has any text: no more than the listing that Spark itself keeps."""
         line = F.col("value")
-        lines = self.spark.read.text(_literal_path(self.path), lineSep="\n").select(
+        lines = self.spark.read.text(literal_path(self.path), lineSep="\n").select(
             F.col("_metadata.file_path").alias("path"),
             F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place"),
             line,
@@ -130,7 +129,7 @@ class CsvExport:
         fields = [f"_{position}" for position in range(len(layout.header))]
         schema = StructType([StructField(name, StringType()) for name in [*fields, "_uneven"]])
         reader = self.spark.read.schema(schema).options(**layout.options, columnNameOfCorruptRecord="_uneven")
-        rows = reader.csv(layout.paths if len(self._layouts) > 1 else _literal_path(self.path))
+        rows = reader.csv(layout.paths if len(self._layouts) > 1 else literal_path(self.path))
         file = F.col("_metadata.file_path")
         is_overlong = F.size(split_fields(F.btrim("_uneven", F.lit("\r\n")))) > len(fields)
         refusal = F.raise_error(F.concat(file, F.lit(" has a record with more fields than its header.")))
@@ -165,11 +164,6 @@ def _natural_order(path: str) -> Column:
     return F.regexp_replace(F.regexp_replace(path, "[0-9]+", "0" * 20 + "$0"), "0*([0-9]{20})", "$1")
 
 
-def _literal_path(path: str) -> str:
-    """Escape the characters that Spark would read as a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
 def _column_names(header: Sequence[str], expected: Sequence[str]) -> list[str]:
     """The header's names. An extra column that is unnamed, or named like another but for case, gets its position."""
     taken = {"", RECORD_NO, *_POSITION, *(name.lower() for name in expected)}

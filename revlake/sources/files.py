@@ -1,10 +1,16 @@
 """Small files and listings on any file system that Spark can reach: HDFS, object stores or local disks."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Files:
     """The file system that holds `root`, through the session's Hadoop configuration."""
 

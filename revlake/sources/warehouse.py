@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from revlake import DataError
 from revlake.operators.ranking import keep_last
 from revlake.session import scratch_path
-from revlake.sources.files import Files
+from revlake.sources.files import Files, literal_path
 
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
 _VERSIONS = "_versions"
@@ -110,7 +110,7 @@ class Warehouse:
     def read_parts(self, name: str, version: TableVersion, parts: slice = slice(None)) -> DataFrame:
         """All or some of a version's parts, just as they were written."""
         schema = StructType.fromJson(version.schema)
-        folders = [f"{self._folder(name)}/{part.folder}" for part in version.parts[parts]]
+        folders = [literal_path(f"{self._folder(name)}/{part.folder}") for part in version.parts[parts]]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.range(0).select().to(schema)
 
     def replace(self, name: str, rows: DataFrame, **notes: Any) -> TableVersion:

@@ -13,7 +13,7 @@ from revlake.layers.silver import CLEANING
 from revlake.operators.grouping import add_up, union_all
 from revlake.operators.joins import KeyFilter
 from revlake.run import Run
-from revlake.session import cached, run_together
+from revlake.session import materialize, run_together
 from revlake.sources.keyed_table import KeyedTable
 from revlake.sources.warehouse import MissingTableError, Warehouse
 from revlake.streaming.job import StreamJob
@@ -78,16 +78,14 @@ class ActiveMrr(StreamJob):
     def _update_totals(self, batch_id: int) -> None:
         customers, subscriptions = self.state[CUSTOMERS], self.state[SUBSCRIPTIONS]
         ever_theirs = customers.touched("customer_id")(subscriptions.history())
-        affected_ids = subscriptions.last_merge().unionByName(ever_theirs).select("subscription_id")
-        with (
-            cached(affected_ids) as ids,
-            cached(subscriptions.before_and_after(KeyFilter(ids, "subscription_id"))) as affected,
-        ):
-            owners = customers.before_and_after(KeyFilter(affected, "customer_id"))
-            before = _revenue(owners.where("was_current"), affected.where("was_current"), sign=-1)
-            after = _revenue(owners.where("is_current"), affected.where("is_current"))
-            totals = self._added_to(self.totals, before.unionByName(after), _GROUP)
-            self.warehouse.replace(self.totals, totals.where(F.col("active_subscriptions") > 0), batch_id=batch_id)
+        affected_ids = materialize(subscriptions.last_merge().unionByName(ever_theirs).select("subscription_id"))
+        affected = materialize(subscriptions.before_and_after(KeyFilter(affected_ids, "subscription_id")))
+        owners = customers.before_and_after(KeyFilter(affected, "customer_id"))
+
+        before = _revenue(owners.where("was_current"), affected.where("was_current"), sign=-1)
+        after = _revenue(owners.where("is_current"), affected.where("is_current"))
+        totals = self._added_to(self.totals, before.unionByName(after), _GROUP)
+        self.warehouse.replace(self.totals, totals.where(F.col("active_subscriptions") > 0), batch_id=batch_id)
 
     def _publish(self, batch_id: int | None = None) -> None:
         as_of = Run.start(self.as_of).as_of

@@ -49,6 +49,15 @@ def test_one_large_file_keeps_its_order_across_splits(spark, tmp_path, text):
         assert load(spark, path)[2] == [(number, str(number), text.strip('"')) for number in range(1, 301)]
 
 
+def test_numbers_hold_when_the_cached_scan_is_lost_and_the_cluster_resized(spark, tmp_path):
+    path = write(tmp_path / "x.csv", "id,text\n" + "".join(f"{number},x\n" for number in range(1, 301)))
+    with settings(spark, TINY_SPLITS), CsvExport(spark, str(path), ["id"]).records() as records:
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+            assert rows_of(records) == [(number, str(number), "x") for number in range(1, 301)]
+
+
 def test_files_come_in_natural_order_and_bind_by_their_own_headers(spark, tmp_path):
     folder = tmp_path / "day [1] 100%.csv"
     write(folder / "part 10.csv", 'text,sales.rep,id,ID\r\n"c\r\nd",Ana,3,x\r\n')

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlake.sources.keyed_table import KeyedTable
-from revlake.sources.warehouse import MissingTableError
+from revlake.sources.warehouse import MissingTableError, Warehouse
 from tests.support import rows_of
 
 
@@ -50,6 +51,20 @@ def test_empty_tables_and_ancient_dates_survive(spark, warehouse):
     assert rows_of(warehouse.read("ancient")) == [(date(202, 1, 5),)]
 
 
+def test_the_root_is_a_path_and_not_a_pattern(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/sales [eu] 100%/")
+    warehouse.replace("numbers", spark.range(2))
+    assert warehouse.read("numbers").count() == 2
+
+
+def test_the_latest_of_many_versions_is_found(spark, warehouse):
+    first = warehouse.replace("numbers", spark.range(1))
+    for number in range(2, 20):
+        warehouse.commit("numbers", replace(first, number=number))
+        assert Warehouse(spark, warehouse.root).version("numbers").number == number
+    assert warehouse.version("numbers").number == 19
+
+
 def test_sql_sees_the_current_version(spark, warehouse):
     for size in (2, 5):
         warehouse.replace("numbers", spark.range(size))
