@@ -29,6 +29,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     A hot key's rows are dealt out over salts by `spread_by`, a column that varies within a key such as a row id, and
     its rows in `table` are repeated once per salt. Adaptive execution alone finds such keys late, as it goes by bytes
     and their rows compress very well. Spark still measures `table`, and broadcasts it if it is small.
+
+    `rows` is read once more for a sample of its keys, so it must give the same rows every time.
     """
     left, right = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, table))
     hot, salts = F.broadcast(_hot_keys(left, spread_by)), F.coalesce(_SALTS, F.lit(1))
@@ -77,10 +79,15 @@ class KeyFilter:
     """
 
     def __init__(self, batch: DataFrame, key: str, at_most: int | None = None):
-        self._key = key
+        self._matches = F.xxhash64(key).eqNullSafe(F.col(_KEY_HASH))
         hashes = batch.select(F.xxhash64(key).alias(_KEY_HASH))
         size = batch.count() if at_most is None else at_most
         self._hashes = F.broadcast(hashes) if size <= MAX_BROADCAST_KEYS else hashes.distinct()
 
     def __call__(self, table: DataFrame) -> DataFrame:
-        return table.join(self._hashes, F.xxhash64(self._key).eqNullSafe(F.col(_KEY_HASH)), "left_semi")
+        """The rows of the batch's keys."""
+        return table.join(self._hashes, self._matches, "left_semi")
+
+    def others(self, table: DataFrame) -> DataFrame:
+        """All the remaining rows."""
+        return table.join(self._hashes, self._matches, "left_anti")

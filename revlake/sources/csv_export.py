@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from revlake import DataError
-from revlake.functions.csv_text import split_fields
+from revlake.functions import csv_text
 from revlake.functions.numbers import or_zero
 from revlake.functions.parsing import NULL_MARKERS, null_if_marker
 from revlake.operators.grouping import union_all
 from revlake.session import cached
+from revlake.sources.csv_lines import is_filled, join_lines, occurrences, position, read_lines
 from revlake.sources.files import Files, literal_path
 
 RECORD_NO = "record_no"
@@ -35,6 +36,9 @@ _DIALECT = {
 # A split's offset takes some 200 bytes with its path, so those of 128 TB in 128 MB splits can still be broadcast.
 _MAX_BROADCAST_SPLITS = 1_000_000
 
+# A file with line breaks inside quotes is left to one task up to this size.
+MAX_BYTES_PER_TASK = 2**30
+
 
 class ExportError(DataError):
     """The export cannot be loaded: it is missing, lacks a column or has no records."""
@@ -42,10 +46,11 @@ class ExportError(DataError):
 
 @dataclass(frozen=True)
 class _Layout:
-    """Files that can be read together, as they share a header and either do or do not quote line breaks."""
+    """Files that share a header and can be read in the same way."""
 
     header_line: str
     has_quoted_line_breaks: bool
+    is_large: bool
     paths: list[str]
 
     @property
@@ -79,8 +84,9 @@ class CsvExport:
         self.line_count = sum(file.lines - 1 for file in files)
         alike = defaultdict(list)
         for file in sorted(files):
-            alike[file.header_hash, file.has_quoted_line_breaks].append(literal_path(unquote(file.path)))
-        self._layouts = [_Layout(self._header_line(paths[0]), breaks, paths) for (_, breaks), paths in alike.items()]
+            is_large = file.has_quoted_line_breaks and file.size > MAX_BYTES_PER_TASK
+            alike[file.header_hash, file.has_quoted_line_breaks, is_large].append(literal_path(unquote(file.path)))
+        self._layouts = [_Layout(self._header_line(paths[0]), *kind, paths) for (_, *kind), paths in alike.items()]
 
         headers = [layout.header for layout in self._layouts] or [[]]
         missing = sorted({column for column in expected_columns for header in headers if column not in header})
@@ -106,49 +112,59 @@ class CsvExport:
 
     def _describe_files(self) -> DataFrame:
         """One row of a few numbers per file that has any text: no more than the listing that Spark itself keeps."""
-        line = F.col("value")
-        lines = self.spark.read.text(literal_path(self.path), lineSep="\n").select(
-            F.col("_metadata.file_path").alias("path"),
-            F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("place"),
-            line,
-        )
-        lone_returns = _occurrences(line, "\r") - line.endswith("\r").cast("int")
-        files = lines.groupBy("path").agg(
-            F.sum(1 + lone_returns).alias("lines"),
-            F.count_if(_is_filled(line)).alias("filled_lines"),
-            F.min_by(F.xxhash64(line), F.when(_is_filled(line), F.col("place"))).alias("header_hash"),
-            F.bool_or((_occurrences(line, '"') % 2 == 1) | (lone_returns > 0)).alias("has_quoted_line_breaks"),
+        lone_returns = occurrences("\r") - F.col("line").endswith("\r").cast("int")
+        place_in_first_split = F.when(is_filled() & (F.col("_split") == 0), F.col("_place"))
+        return (
+            read_lines(self.spark, literal_path(self.path))
+            .groupBy(F.col("_file").alias("path"))
+            .agg(
+                F.sum(F.octet_length("line")).alias("size"),
+                F.sum(1 + lone_returns).alias("lines"),
+                F.count_if(is_filled()).alias("filled_lines"),
+                F.min_by(F.xxhash64("line"), place_in_first_split).alias("header_hash"),
+                F.bool_or((occurrences('"') % 2 == 1) | (lone_returns > 0)).alias("has_quoted_line_breaks"),
+            )
+            .where(F.col("filled_lines") > 0)
         )
-        return files.where(F.col("filled_lines") > 0)
 
     def _header_line(self, path: str) -> str:
-        return self.spark.read.text(path, lineSep="\n").where(_is_filled(F.col("value"))).first().value
+        return read_lines(self.spark, path).where(is_filled() & (F.col("_split") == 0)).first().line
 
     def _scan(self, layout: _Layout, null_markers: Sequence[str]) -> DataFrame:
-        """Read files of one layout. Those that quote line breaks take a task each; all others are split by size."""
-        fields = [f"_{position}" for position in range(len(layout.header))]
-        schema = StructType([StructField(name, StringType()) for name in [*fields, "_uneven"]])
-        reader = self.spark.read.schema(schema).options(**layout.options, columnNameOfCorruptRecord="_uneven")
-        rows = reader.csv(layout.paths if len(self._layouts) > 1 else literal_path(self.path))
-        file = F.col("_metadata.file_path")
-        is_overlong = F.size(split_fields(F.btrim("_uneven", F.lit("\r\n")))) > len(fields)
-        refusal = F.raise_error(F.concat(file, F.lit(" has a record with more fields than its header.")))
+        """The records of one layout under their column names, with their position."""
+        paths = layout.paths if len(self._layouts) > 1 else literal_path(self.path)
+        fields = [f"_{place}" for place in range(len(layout.header))]
+        records = join_lines(read_lines(self.spark, paths)) if layout.is_large else None
+        rows = self._read_csv(paths, layout, fields) if records is None else _split_records(records, fields)
+
+        refusal = F.raise_error(F.concat("_file", F.lit(" has a record with more fields than its header.")))
         by_name = dict(zip(_column_names(layout.header, self.expected_columns), fields))
         names = [*self.expected_columns, *(name for name in by_name if name not in self.expected_columns)]
         return rows.select(
             *(null_if_marker(by_name[name], null_markers).alias(name) for name in names),
-            F.when(is_overlong, refusal).otherwise(file).alias("_file"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_place"),
+            F.when(F.col("_width") > len(fields), refusal).otherwise(F.col("_file")).alias("_file"),
+            "_split",
+            "_place",
         )
 
-
-def _is_filled(line: Column) -> Column:
-    return line.rlike(r"\S")
-
-
-def _occurrences(line: Column, character: str) -> Column:
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(character)))
+    def _read_csv(self, paths: str | list[str], layout: _Layout, fields: Sequence[str]) -> DataFrame:
+        """Spark's own reader. It hands over the text of each record that is wider or narrower than the header."""
+        schema = StructType([StructField(name, StringType()) for name in [*fields, "_uneven"]])
+        reader = self.spark.read.schema(schema).options(**layout.options, columnNameOfCorruptRecord="_uneven")
+        width = F.size(csv_text.split_fields(F.btrim("_uneven", F.lit("\r\n"))))
+        return reader.csv(paths).select(*fields, width.alias("_width"), *position())
+
+
+def _split_records(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The same columns as `_read_csv` gives, from records that are already numbered within their files."""
+    rows = records.where(F.col("number") > 1).withColumn("values", csv_text.split_fields(F.col("record")))
+    return rows.select(
+        *(csv_text.unquote(F.get("values", place)).alias(field) for place, field in enumerate(fields)),
+        F.size("values").alias("_width"),
+        "_file",
+        F.lit(0).alias("_split"),
+        F.col("number").alias("_place"),
+    )
 
 
 def _split_offsets(rows: DataFrame) -> DataFrame:

@@ -1,0 +1,75 @@
+"""Reading CSV files as lines, and putting lines back together into records.
+
+Spark gives a file with line breaks inside quotes to a single task, because a reader that starts in the middle cannot
+know whether it stands inside quotes. The number of quotes before that point tells it, and that is a running sum, which
+every split can work out for itself up to one carried bit.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from revlake.functions.csv_text import is_well_formed
+from revlake.functions.numbers import or_zero
+from revlake.session import materialize
+
+
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Each `line` up to its line feed, with its `position`."""
+    return spark.read.text(paths, lineSep="\n").select(F.col("value").alias("line"), *position())
+
+
+def position() -> list[Column]:
+    """Where a row of a file scan lies: its `_file`, that file's `_split`, and its `_place`, which counts up by one."""
+    return [
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_place"),
+    ]
+
+
+def is_filled() -> Column:
+    """Whether a line holds more than white space."""
+    return F.col("line").rlike(r"\S")
+
+
+def occurrences(character: str) -> Column:
+    """How often an ASCII character occurs in a line."""
+    return F.octet_length("line") - F.octet_length(F.replace("line", F.lit(character)))
+
+
+def join_lines(lines: DataFrame) -> DataFrame | None:
+    """Each file's records as `(_file, number, record)`, the header being number 1.
+
+    Counting quotes is only sound if all of them enclose fields. If any does not, there is no result.
+    """
+    flips = occurrences('"') % 2
+    in_split = Window.partitionBy("_file", "_split").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    # A split does not know yet whether it begins outside or inside quotes, so it counts record starts for both cases.
+    starts_so_far = {
+        name: F.count_if(is_filled() & (F.col("parity") == carry)).over(in_split)
+        for carry, name in enumerate(("starts_if_outside", "starts_if_inside"))
+    }
+    lines = lines.withColumns({"flips": flips, "parity": (F.sum(flips).over(in_split) - flips) % 2})
+    lines = materialize(lines.withColumns(starts_so_far))
+
+    starts = F.when(F.col("carry") == 0, F.col("starts_if_outside")).otherwise(F.col("starts_if_inside"))
+    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        lines.groupBy("_file", "_split")
+        .agg(F.sum("flips").alias("flips"), *(F.max(name).alias(name) for name in starts_so_far))
+        .withColumn("carry", or_zero(F.sum("flips").over(earlier)) % 2)
+        .select("_file", "_split", "carry", or_zero(F.sum(starts).over(earlier)).alias("earlier_starts"))
+    )
+    lines = lines.join(splits, ["_file", "_split"]).withColumn("number", F.col("earlier_starts") + starts)
+
+    begins_inside = F.col("parity") != F.col("carry")
+    ends_inside = begins_inside != (F.col("flips") == 1)
+    balanced = F.concat_ws("", F.when(begins_inside, '"'), "line", F.when(ends_inside, '"'))
+    if not lines.where(~is_well_formed(balanced)).isEmpty():
+        return None
+
+    in_order = F.sort_array(F.collect_list(F.struct("_split", "_place", "line")))["line"]
+    is_piece = begins_inside | ends_inside
+    joined = lines.where(is_piece).groupBy("_file", "number").agg(F.array_join(in_order, "\n").alias("line"))
+    records = lines.where(~is_piece & is_filled()).select(joined.columns).union(joined)
+    return records.select("_file", "number", F.rtrim("line", F.lit("\r")).alias("record"))

@@ -59,7 +59,9 @@ class KeyedTable:
 
     def read(self, among: KeyFilter | None = None) -> DataFrame:
         """The current rows, of all keys or only of those that `among` selects by one of the key columns."""
-        return self.warehouse.read(self.name) if among is None else self.version().current(among(self.history()))
+        if among is None:
+            return self.warehouse.read(self.name)
+        return self._winners(among(self.history())).where(~F.col(DELETED)).drop(DELETED)
 
     def history(self, parts: slice = slice(None)) -> DataFrame:
         """Every stored row, including deletes and the losers that are not yet folded away."""

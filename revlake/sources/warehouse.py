@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revlake import DataError
+from revlake.operators.joins import MAX_BROADCAST_KEYS, KeyFilter
 from revlake.operators.ranking import keep_last
 from revlake.session import scratch_path
 from revlake.sources.files import Files, literal_path
@@ -61,14 +62,6 @@ class TableVersion:
     def rows(self) -> int:
         return sum(part.rows for part in self.parts)
 
-    def current(self, stored: DataFrame) -> DataFrame:
-        """Of `stored` rows, those that count: all of them or, in a keyed table, the winners that are no deletes."""
-        keyed_by = self.notes.get("keyed_by")
-        if keyed_by is None:
-            return stored
-        winners = keep_last(stored, keyed_by["keys"], keyed_by["sequence"]) if len(self.parts) > 1 else stored
-        return winners.where(~F.col(DELETED)).drop(DELETED)
-
 
 class Warehouse:
     """The tables under `root`, which may be any path that Spark can write to."""
@@ -103,9 +96,24 @@ class Warehouse:
         return version.notes if version else {}
 
     def read(self, name: str) -> DataFrame:
-        """The table's current rows. Later writes do not affect the result."""
+        """The table's current rows: in a keyed table, each key's winner unless it is a delete.
+
+        Later writes do not affect the result. While the merges are small, the keys that they left alone are passed
+        on without a shuffle.
+        """
         version = self.version(name)
-        return version.current(self.read_parts(name, version))
+        rows, keyed_by = self.read_parts(name, version), version.notes.get("keyed_by")
+        if keyed_by is None:
+            return rows
+        keys, sequence = keyed_by["keys"], keyed_by["sequence"]
+        merged_rows = version.rows - version.parts[0].rows
+        if merged_rows > min(MAX_BROADCAST_KEYS, version.parts[0].rows):
+            rows = keep_last(rows, keys, sequence)
+        elif merged_rows:
+            touched = KeyFilter(self.read_parts(name, version, slice(1, None)), keys[0], at_most=merged_rows)
+            untouched = touched.others(self.read_parts(name, version, slice(1)))
+            rows = keep_last(touched(rows), keys, sequence).union(untouched)
+        return rows.where(~F.col(DELETED)).drop(DELETED)
 
     def read_parts(self, name: str, version: TableVersion, parts: slice = slice(None)) -> DataFrame:
         """All or some of a version's parts, just as they were written."""

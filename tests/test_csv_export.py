@@ -5,12 +5,21 @@ from random import Random
 import pytest
 
 from revlake.functions.parsing import NULL_MARKERS
+from revlake.sources import csv_export
 from revlake.sources.csv_export import CsvExport, ExportError, write_export
+from revlake.sources.csv_lines import join_lines, read_lines
 from tests.support import rows_of, settings
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "256", "spark.sql.files.openCostInBytes": "0"}
 
 
+@pytest.fixture(autouse=True, params=["small files", "large files"])
+def file_size(request, monkeypatch):
+    """Every test runs a second time as if its files were too large for one task."""
+    if request.param == "large files":
+        monkeypatch.setattr(csv_export, "MAX_BYTES_PER_TASK", 0)
+
+
 def load(spark, path, columns=("id", "text")):
     export = CsvExport(spark, str(path), columns)
     with export.records() as records:
@@ -49,6 +58,16 @@ def test_one_large_file_keeps_its_order_across_splits(spark, tmp_path, text):
         assert load(spark, path)[2] == [(number, str(number), text.strip('"')) for number in range(1, 301)]
 
 
+def test_records_are_put_together_across_splits_that_lie_wholly_inside_quotes(spark, tmp_path):
+    random = Random(9)
+    texts = ["".join(random.choices(["\n", "\r\n", '""', "7,x"], k=random.choice([0, 3, 400]))) for _ in range(40)]
+    records = ["id,text", *(f'{number},"{text}"' for number, text in enumerate(texts))]
+    with settings(spark, TINY_SPLITS):
+        lines = read_lines(spark, str(write(tmp_path / "x.csv", "\r\n\r\n".join(records))))
+        assert lines.select("_split").distinct().count() > 20
+        assert rows_of(join_lines(lines), "number", "record") == list(enumerate(records, 1))
+
+
 def test_numbers_hold_when_the_cached_scan_is_lost_and_the_cluster_resized(spark, tmp_path):
     path = write(tmp_path / "x.csv", "id,text\n" + "".join(f"{number},x\n" for number in range(1, 301)))
     with settings(spark, TINY_SPLITS), CsvExport(spark, str(path), ["id"]).records() as records:
