@@ -57,9 +57,10 @@ def split_fields(record: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The text of a field: the enclosing quotes go and doubled ones become single."""
-    inner = F.regexp_replace(field, f'^"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The text of a field: the enclosing quotes go, and doubled ones between them become single."""
+    inside = F.replace(F.regexp_extract(field, f'^"({_QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(field, f'^"{_QUOTED_TEXT}"?', "")
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
 def header_names(content: Column) -> Column:

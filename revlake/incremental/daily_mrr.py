@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from revlake.domain import CUSTOMERS, SUBSCRIPTIONS, Source
 from revlake.functions.numbers import count_total, exact, exact_sum
+from revlake.incremental.deliveries import delivery_days
 from revlake.layers.gold import MRR_DIMENSIONS, reported_mrr
 from revlake.layers.silver import CLEANING
-from revlake.operators.grouping import add_up, metrics_by_dimension, union_all
+from revlake.operators.grouping import add_up, totals_by_dimension, union_all
 from revlake.operators.joins import KeyFilter
 from revlake.operators.ranking import keep_last
 from revlake.session import materialize, run_together
@@ -61,14 +62,14 @@ class DailyMrr:
     def publish(
         self, customer_updates: DataFrame, subscription_updates: DataFrame, days: Sequence[date] | None = None
     ) -> None:
-        """Compute the figures of `days`, by default of every delivery day. Other stored days stay as they are.
+        """Compute the figures of `days`, by default the delivery days that have none. Other days stay as they are.
 
         The two tables must hold all changes since the export. Any number of days takes the same one pass over them.
         """
         updates = {CUSTOMERS: customer_updates, SUBSCRIPTIONS: subscription_updates}
         if days is None:
-            delivered = union_all(changes.select("delivered_on") for changes in updates.values()).distinct()
-            days = [row.delivered_on for row in delivered.collect()]
+            published = delivery_days(self.read()) if self.warehouse.exists(self.name) else set()
+            days = sorted(delivery_days(union_all(updates.values())) - published)
 
         moves, replaced = run_together(
             self.warehouse.spark, lambda source: _replacements(source, self._export(source), updates[source]), updates
@@ -84,7 +85,7 @@ class DailyMrr:
 
         figures = _figures(union_all(movements), days)
         if self.warehouse.exists(self.name):
-            figures = self.read().where(~F.col("delivered_on").isin(*days)).unionByName(figures)
+            figures = self.read().where(~F.col("delivered_on").isin(list(days))).unionByName(figures)
         self.warehouse.replace(self.name, figures)
 
     def read(self) -> DataFrame:
@@ -150,25 +151,30 @@ def _moved(entries: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def _figures(movements: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The reported figures on each of `days`, from all movements up to that day."""
-    totals = metrics_by_dimension(
-        movements,
+    """The reported figures on each of `days`, from all movements up to that day.
+
+    A movement enters the totals on its day and lapses when it stops being active; what has not lapsed is active.
+    """
+    lapses_on = F.when(F.col("active_until").isNotNull(), F.greatest("day", "active_until"))
+    stages = F.create_map(F.lit(False), "day", F.lit(True), lapses_on)
+    totals = totals_by_dimension(
+        movements.select("*", F.explode(stages).alias("has_lapsed", "since")),
         MRR_DIMENSIONS,
         F.sum("subscriptions").alias("subscriptions"),
         exact_sum("mrr").alias("mrr"),
-        within=["day", "active_until"],
+        within=["has_lapsed", "since"],
     )
-    report_day = F.col("delivered_on")
-    is_active = F.coalesce(F.col("active_until") > report_day, F.lit(True))
+    lapsed, entered = F.col("has_lapsed"), ~F.col("has_lapsed")
+    subscriptions = count_total("subscriptions", where=entered)
     figures = (
         totals.withColumn("delivered_on", F.explode(F.lit(sorted(set(days))).cast("array<date>")))
-        .where(F.col("day") <= report_day)
-        .groupBy(report_day, "dimension", "dimension_value")
+        .where(F.col("since") <= F.col("delivered_on"))
+        .groupBy("delivered_on", "dimension", "dimension_value")
         .agg(
-            exact_sum("mrr").alias("total_mrr"),
-            exact_sum("mrr", where=is_active).alias("active_mrr"),
-            count_total("subscriptions").alias("subscription_count"),
-            count_total("subscriptions", where=is_active).alias("active_subscription_count"),
+            exact_sum("mrr", where=entered).alias("total_mrr"),
+            (exact_sum("mrr", where=entered) - exact_sum("mrr", where=lapsed)).alias("active_mrr"),
+            subscriptions.alias("subscription_count"),
+            (subscriptions - count_total("subscriptions", where=lapsed)).alias("active_subscription_count"),
         )
     )
     return reported_mrr(figures.where(F.col("subscription_count") > 0))

@@ -14,6 +14,11 @@ def before_any_change(exported: DataFrame) -> DataFrame:
     return exported.withColumn("change_no", F.lit(None).cast("long"))
 
 
+def delivery_days(rows: DataFrame) -> set[date]:
+    """The days on which `rows` were delivered."""
+    return {row.delivered_on for row in rows.select("delivered_on").distinct().collect()}
+
+
 class DeliveryJob(ABC):
     """A job that merges deliveries into `table`.
 
@@ -31,8 +36,7 @@ class DeliveryJob(ABC):
 
     def catch_up(self, updates: DataFrame) -> list[date]:
         """Apply the deliveries in `updates` that are not applied yet, oldest first, and return their days."""
-        delivered = {row.delivered_on for row in updates.select("delivered_on").distinct().collect()}
-        pending = sorted(delivered - set(self.applied()))
+        pending = sorted(delivery_days(updates) - set(self.applied()))
         for day in pending:
             self.apply(updates, day)
         return pending

@@ -79,8 +79,8 @@ def test_revenue_published_day_by_day_and_one_day_again(spark, odd_dir, warehous
     layers, revenue = open_layers(spark, odd_dir), DailyMrr(warehouse)
     updates = [read_updates(spark, odd_dir, source) for source in (CUSTOMERS, SUBSCRIPTIONS)]
     revenue.seed(layers.customers, layers.subscriptions)
-    for day in DELIVERY_DAYS:
-        revenue.publish(*(changes.where(F.col("delivered_on") <= day) for changes in updates), days=[day])
+    for day in [*DELIVERY_DAYS, DELIVERY_DAYS[-1]]:
+        revenue.publish(*(changes.where(F.col("delivered_on") <= day) for changes in updates))
     published = revenue.read()
     assert_same(published, run_sql(DEFINITIONS["gold_mrr_incremental"], odd_dir))
 

@@ -2,6 +2,7 @@
 
 import csv
 import io
+from random import Random
 
 import pytest
 
@@ -51,6 +52,19 @@ def test_a_load_agrees_with_the_csv_module(spark, warehouse):
         assert not refused & {file_id for file_id, _ in found}
 
 
+def test_even_garbled_text_is_split_as_the_csv_module_splits_it(spark):
+    random = Random(10)
+    bodies = ["".join(random.choices(['"', '"', ",", "\n", "\r\n", "\r", "x", " ", "\\"], k=12)) for _ in range(1500)]
+    contents = [f"{HEADER}\n{body}" for body in bodies]
+    expected = {
+        (file_id, number): record
+        for file_id, content in enumerate(contents, 1)
+        for number, record in enumerate(read_with_python(content, SUBSCRIPTIONS) or [], 1)
+    }
+    found = deliveries.read(files(spark, *contents), SUBSCRIPTIONS).collect()
+    assert {row[:2]: {name: row[name] for name in SUBSCRIPTIONS.columns if row[name]} for row in found} == expected
+
+
 def test_each_refusal_has_its_reason(spark):
     delivered = files(spark, None, HEADER[16:-14], f"{HEADER}\r\n", f"{HEADER}\n{HEADER},", f"{HEADER}\n\n")
     assert rows_of(deliveries.refused(delivered), "file_id", "reason", "missing_columns") == [
