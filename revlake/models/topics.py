@@ -1,7 +1,7 @@
 """The themes of bug reports and complaints, discovered as key phrases.
 
 A message is a sentence or two that names a part of the product and a symptom, wrapped in greetings. That is too little
-text for a topic model, so themes are found by counting, in a fixed number of passes and with nothing random:
+text for a topic model, so themes are found by counting, with nothing random about it:
 
 1. Telling words are those whose use depends on whether an item is a problem, or on its sender's plan. Greetings and
    filler, which everybody uses alike, drop out without being listed anywhere.

@@ -10,30 +10,8 @@ from revlake.layers import gold, silver
 from revlake.layers.bronze import with_lineage
 from revlake.layers.store import store_silver
 from revlake.run import Run
-from tests.support import frame, rows_of
-
-AS_OF = date(2024, 1, 20)
-
-
-def raw_subscriptions(spark, *rows):
-    usual = {"customer_id": "C", "status": "active", "mrr": "10"}
-    return frame(spark, "raw_subscriptions", [{"subscription_id": str(n)} | usual | row for n, row in enumerate(rows)])
-
-
-def raw_feedbacks(spark, *rows):
-    return frame(spark, "raw_feedbacks", [{"feedback_id": str(n), "customer_id": "C"} | r for n, r in enumerate(rows)])
-
-
-def subscriptions(spark, *rows):
-    return silver.subscriptions(raw_subscriptions(spark, *rows), AS_OF)
-
-
-def feedbacks(spark, *rows):
-    return silver.feedbacks(raw_feedbacks(spark, *rows))
-
-
-def customers(spark, *rows):
-    return silver.customers(frame(spark, "raw_customers", [{"customer_id": "C"} | row for row in rows]), AS_OF)
+from tests.silver_rows import AS_OF, customers, feedbacks, raw_feedbacks, raw_subscriptions, subscriptions
+from tests.support import rows_of
 
 
 def test_a_customer_takes_all_values_from_their_last_row(spark):
