@@ -23,10 +23,17 @@ def without_byte_order_mark(content: Column) -> Column:
     return F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
 
 
+def occurrences(text: Column, part: str) -> Column:
+    """How often an ASCII text occurs. This is several times faster than `regexp_count`."""
+    removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part)))
+    return (removed / len(part)).cast("long")
+
+
 def line_count(content: Column) -> Column:
     """The number of physical lines. A line end inside quotes counts, and a final one starts no further line."""
+    line_ends = occurrences(content, "\n") + occurrences(content, "\r") - occurrences(content, "\r\n")
     is_terminated = content.endswith("\n") | content.endswith("\r") | (content == "")
-    return F.regexp_count(content, F.lit(_LINE_END)).cast("long") + (~is_terminated).cast("long")
+    return line_ends + (~is_terminated).cast("long")
 
 
 def split_records(content: Column) -> Column:

@@ -35,62 +35,76 @@ def _feedback_figures(layers: Layers, dimension: str, *figures: str) -> DataFram
 
 
 def customers_by_status(layers: Layers) -> DataFrame:
+    """Customers per status, with each status's percentage of all."""
     counts = value_counts(layers.customers, "status", "customers")
     share = percent("customers", F.sum("customers").over(Window.partitionBy()))
     return ranked(counts.withColumn("pct", share), F.desc("customers"))
 
 
 def customers_by_plan(layers: Layers) -> DataFrame:
+    """Customers per plan, the most common first."""
     return _customers_by(layers, "plan")
 
 
 def customers_by_segment(layers: Layers) -> DataFrame:
+    """Customers per segment, the most common first."""
     return _customers_by(layers, "segment")
 
 
 def mrr_ranking(layers: Layers) -> DataFrame:
+    """Plans, segments and billing cycles by active revenue. Countries are too many for the chart."""
     charted = layers[MRR].where(F.col("dimension").isin("plan", "segment", "billing_cycle"))
     return _ranking(charted, "total_mrr", "active_mrr")
 
 
 def churn_rate_ranking(layers: Layers) -> DataFrame:
+    """Plans and segments by churn rate."""
     return _ranking(layers[CHURN], "churn_rate_pct")
 
 
 def mrr_lost_ranking(layers: Layers) -> DataFrame:
+    """Plans and segments by the mean price of a cancelled subscription; those without any come last."""
     return _ranking(layers[CHURN], "avg_mrr_lost")
 
 
 def feedback_by_type_and_status(layers: Layers) -> DataFrame:
+    """Items per type and sender's status. Those of unknown customers are left out."""
     return ranked(_items_by_type(layers.feedbacks, layers.customers, "status"), F.asc("type"), F.asc("status"))
 
 
 def feedback_status_pivot(by_type_and_status: DataFrame) -> DataFrame:
+    """`feedback_by_type_and_status` with a column per status."""
     return pivot_counts(by_type_and_status, "type", "status", CUSTOMER_STATUSES, "total")
 
 
 def feedback_status_share(by_type_and_status: DataFrame) -> DataFrame:
+    """`feedback_status_pivot` in percentages of each type's items."""
     return row_percentages(feedback_status_pivot(by_type_and_status), "type")
 
 
 def churned_feedback_by_plan(layers: Layers) -> DataFrame:
+    """Churned customers' items per type and their plan."""
     churned = layers.customers.where(F.col("status") == "churned")
     return ranked(_items_by_type(layers.feedbacks, churned, "plan", "status"), F.asc("plan"), F.desc("total"))
 
 
 def churned_feedback_pivot(churned_by_plan: DataFrame) -> DataFrame:
+    """`churned_feedback_by_plan` with a column per plan."""
     return pivot_counts(churned_by_plan, "type", "plan", sorted(PLANS), "total")
 
 
 def sentiment_by_channel(layers: Layers) -> DataFrame:
+    """Each channel's positive and negative shares; the rest is neutral or unknown."""
     return _feedback_figures(layers, "channel", "positive_pct", "negative_pct")
 
 
 def resolution_by_type(layers: Layers) -> DataFrame:
+    """Feedback types by resolution rate, the lowest first."""
     return ranked(_feedback_figures(layers, "type", "resolution_rate_pct"), F.asc("resolution_rate_pct"))
 
 
 def nps_by_channel(layers: Layers) -> DataFrame:
+    """The mean score of each channel that has scores."""
     return _feedback_figures(layers, "channel", "avg_nps_score").where(F.col("avg_nps_score").isNotNull())
 
 

@@ -17,7 +17,7 @@ from revlake.functions.numbers import or_zero
 from revlake.functions.parsing import NULL_MARKERS, null_if_marker
 from revlake.operators.grouping import union_all
 from revlake.session import cached
-from revlake.sources.csv_lines import is_filled, join_lines, occurrences, position, read_lines
+from revlake.sources.csv_lines import is_filled, join_lines, position, read_lines
 from revlake.sources.files import Files, literal_path
 
 RECORD_NO = "record_no"
@@ -112,7 +112,9 @@ class CsvExport:
 
     def _describe_files(self) -> DataFrame:
         """One row of a few numbers per file that has any text: no more than the listing that Spark itself keeps."""
-        lone_returns = occurrences("\r") - F.col("line").endswith("\r").cast("int")
+        line = F.col("line")
+        lone_returns = csv_text.occurrences(line, "\r") - line.endswith("\r").cast("int")
+        has_open_quote = csv_text.occurrences(line, '"') % 2 == 1
         place_in_first_split = F.when(is_filled() & (F.col("_split") == 0), F.col("_place"))
         return (
             read_lines(self.spark, literal_path(self.path))
@@ -122,7 +124,7 @@ class CsvExport:
                 F.sum(1 + lone_returns).alias("lines"),
                 F.count_if(is_filled()).alias("filled_lines"),
                 F.min_by(F.xxhash64("line"), place_in_first_split).alias("header_hash"),
-                F.bool_or((occurrences('"') % 2 == 1) | (lone_returns > 0)).alias("has_quoted_line_breaks"),
+                F.bool_or(has_open_quote | (lone_returns > 0)).alias("has_quoted_line_breaks"),
             )
             .where(F.col("filled_lines") > 0)
         )

@@ -8,7 +8,7 @@ every split can work out for itself up to one carried bit.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revlake.functions.csv_text import is_well_formed
+from revlake.functions.csv_text import is_well_formed, occurrences
 from revlake.functions.numbers import or_zero
 from revlake.session import materialize
 
@@ -32,17 +32,12 @@ def is_filled() -> Column:
     return F.col("line").rlike(r"\S")
 
 
-def occurrences(character: str) -> Column:
-    """How often an ASCII character occurs in a line."""
-    return F.octet_length("line") - F.octet_length(F.replace("line", F.lit(character)))
-
-
 def join_lines(lines: DataFrame) -> DataFrame | None:
     """Each file's records as `(_file, number, record)`, the header being number 1.
 
     Counting quotes is only sound if all of them enclose fields. If any does not, there is no result.
     """
-    flips = occurrences('"') % 2
+    flips = occurrences(F.col("line"), '"') % 2
     in_split = Window.partitionBy("_file", "_split").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     # A split does not know yet whether it begins outside or inside quotes, so it counts record starts for both cases.
     starts_so_far = {

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from revlake import DataError
 from revlake.operators.grouping import add_up
 from revlake.sources.warehouse import Warehouse
 
@@ -57,7 +58,10 @@ class StreamJob(ABC):
         """Bring every table of the job up to this batch of prepared rows."""
 
     def _lacks(self, table: str, batch_id: int) -> bool:
+        """Whether a table has yet to take in a batch. Spark repeats only its latest batch, never an earlier one."""
         last_applied = self.warehouse.notes(table).get("batch_id")
+        if last_applied is not None and last_applied > batch_id:
+            raise DataError(f"{table} is at batch {last_applied} and the stream at {batch_id}: its checkpoint is lost.")
         return last_applied is None or last_applied < batch_id
 
     def _added_to(self, table: str, differences: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from revlake import DataError
 from revlake.definitions import Definitions
 from revlake.domain import CUSTOMERS, DEFAULT_AS_OF, DEFAULT_AS_OF_CHANGES, FEEDBACKS, SUBSCRIPTIONS
 from revlake.landing import deliveries
@@ -188,6 +189,13 @@ def test_a_bad_billing_cycle_alone_does_not_fail_a_day(spark, warehouse):
     assert rows_of(job.read()) == [(DEFAULT_AS_OF, 1, 1, 0, 0, 1, True)]
 
 
+def test_a_stream_that_has_lost_its_checkpoint_stops_and_skips_nothing_silently(spark, warehouse):
+    job, rows = CurrentFeedbacks(warehouse), frame(spark, "raw_feedbacks", [{"feedback_id": "F"}])
+    feed(job, rows, 5)
+    with pytest.raises(DataError, match="checkpoint is lost"):
+        feed(job, rows, 0)
+
+
 def test_a_job_that_starts_on_an_empty_inbox_picks_up_later_files(spark, warehouse, tmp_path):
     (inbox := tmp_path / "inbox").mkdir()
     job, stream = CurrentFeedbacks(warehouse), read_inbox(spark, str(inbox), raw_schema(FEEDBACKS))
