@@ -8,27 +8,40 @@ from revlake.functions import ColumnOrName, as_column
 # Ten decimal places and 26 whole digits. The two digits left to Spark's limit keep differences exact.
 EXACT = "decimal(36,10)"
 
+# From here on a double has no cents left to keep exact.
+_ABSURD = 10**15
+
 
 def exact(amount: ColumnOrName) -> Column:
     """An amount as a decimal. Sums of doubles depend on the row order, which can flip a tie or a rounding."""
     return as_column(amount).cast(EXACT)
 
 
+def _only(value: ColumnOrName, where: ColumnOrName | None) -> Column:
+    return as_column(value) if where is None else F.when(as_column(where), as_column(value))
+
+
 def exact_sum(amount: ColumnOrName, where: ColumnOrName | None = None) -> Column:
     """Aggregate: the decimal sum of `amount`, optionally over the rows meeting `where` only; 0 if there are none."""
-    value = exact(amount) if where is None else F.when(as_column(where), exact(amount))
-    return exact(F.coalesce(F.sum(value), F.lit(0)))
+    return exact(or_zero(F.sum(exact(_only(amount, where)))))
+
+
+def split_total(amount: ColumnOrName, where: ColumnOrName | None = None) -> tuple[Column, Column]:
+    """Aggregates: the exact sum of the ordinary amounts, and the double sum of the absurdly large ones."""
+    amount = _only(amount, where)
+    is_absurd = F.abs(amount) >= _ABSURD
+    return exact_sum(amount, ~is_absurd), or_zero(F.sum(_only(amount.cast("double"), is_absurd)))
 
 
 def total(amount: ColumnOrName, where: ColumnOrName | None = None) -> Column:
-    """Aggregate: `exact_sum` as a double, for figures that are reported and not added up again."""
-    return exact_sum(amount, where).cast("double")
+    """Aggregate: `exact_sum` as a double, for figures that are reported and not added up again. It cannot overflow."""
+    ordinary, absurd = split_total(amount, where)
+    return ordinary.cast("double") + absurd
 
 
 def count_total(count: ColumnOrName, where: ColumnOrName | None = None) -> Column:
     """Aggregate: the sum of partial counts, optionally over the rows meeting `where` only; 0 if there are none."""
-    value = as_column(count) if where is None else F.when(as_column(where), as_column(count))
-    return F.coalesce(F.sum(value), F.lit(0))
+    return or_zero(F.sum(_only(count, where)))
 
 
 def or_zero(value: ColumnOrName) -> Column:

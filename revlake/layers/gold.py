@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlake.functions.business import net_promoter_score, score_tallies
-from revlake.functions.numbers import exact_sum, ratio, round2, rounded_percent
+from revlake.functions.numbers import ratio, round2, rounded_percent, split_total, total
 from revlake.operators.grouping import metrics_by_dimension, present, sums_except, totals_by_dimension
 from revlake.operators.joins import lookup
 
@@ -35,15 +35,17 @@ def customer_subscription(subscriptions: DataFrame, customers: DataFrame) -> Dat
 
 def mrr_by_dimension(wide: DataFrame, dimensions: Sequence[str] = MRR_DIMENSIONS) -> DataFrame:
     """Total, active and mean monthly recurring revenue for each value of each dimension."""
+    amounts = {"total_mrr": split_total("mrr"), "active_mrr": split_total("mrr", where="is_active")}
     totals = totals_by_dimension(
         wide,
         dimensions,
-        exact_sum("mrr").alias("total_mrr"),
-        exact_sum("mrr", where="is_active").alias("active_mrr"),
+        *(ordinary.alias(name) for name, (ordinary, _) in amounts.items()),
+        *(absurd.alias(f"absurd_{name}") for name, (_, absurd) in amounts.items()),
         F.count("*").alias("subscription_count"),
         F.count_if("is_active").alias("active_subscription_count"),
     )
-    return reported_mrr(totals)
+    whole = totals.withColumns({name: F.col(name).cast("double") + F.col(f"absurd_{name}") for name in amounts})
+    return reported_mrr(whole.drop(*(f"absurd_{name}" for name in amounts)))
 
 
 def reported_mrr(totals: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def churn_analysis(
         churned.alias("churned_customers"),
         rounded_percent(churned, customers).alias("churn_rate_pct"),
         F.count_if(is_cancelled).alias("cancelled_subscriptions"),
-        round2(ratio(exact_sum("mrr", where=is_cancelled), F.count_if(is_cancelled))).alias("avg_mrr_lost"),
+        round2(ratio(total("mrr", where=is_cancelled), F.count_if(is_cancelled))).alias("avg_mrr_lost"),
     )
 
 

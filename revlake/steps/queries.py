@@ -183,7 +183,7 @@ def conditional_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.agg(
         numbers.total("mrr", where="is_active").alias("active_mrr"),
         F.count_if("is_active").alias("active_subscription_count"),
-        numbers.ratio(numbers.exact_sum("mrr", where=is_cancelled), F.count_if(is_cancelled)).alias("avg_mrr_lost"),
+        numbers.ratio(numbers.total("mrr", where=is_cancelled), F.count_if(is_cancelled)).alias("avg_mrr_lost"),
     )
 
 

@@ -94,6 +94,14 @@ def test_revenue_separates_unknown_customers_from_missing_values(spark):
     ]
 
 
+def test_an_absurd_amount_neither_stops_the_gold_tables_nor_blurs_other_groups(spark):
+    amounts = [("typo", "1e300"), ("growth", "0.1"), ("growth", "0.2")]
+    own = subscriptions(spark, *({"plan": plan, "mrr": mrr, "status": "cancelled"} for plan, mrr in amounts))
+    wide = gold.customer_subscription(own, customers(spark, {}))
+    assert rows_of(gold.mrr_by_dimension(wide, ["plan"]), "total_mrr") == [(0.3,), (pytest.approx(1e300),)]
+    assert rows_of(gold.churn_analysis(wide, ["plan"]), "avg_mrr_lost") == [(0.15,), (pytest.approx(1e300),)]
+
+
 @pytest.mark.parametrize("distinct, churned, rate", [(False, 2, 200.0), (True, 1, 100.0)])
 def test_churn_of_one_customer_with_two_subscriptions(spark, distinct, churned, rate):
     own = subscriptions(spark, {}, {"status": "canceled"})
