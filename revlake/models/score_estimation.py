@@ -1,23 +1,27 @@
 """The recommendation score that a feedback item would have carried: a ridge regression on its categories.
 
-The categories are hashed into few enough columns for the normal equations, so fitting takes one pass and an unseen
-category needs no special care. The message is left out: its words add nothing to its type and sentiment.
+Items with the same categories get the same estimate, so the model is fitted on each combination's mean score, weighted
+by its items. The message is left out: its words add nothing to its type and sentiment.
 """
 
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlake.functions.business import MAX_SCORE, MIN_SCORE, on_scale
+from revlake.functions.numbers import or_zero
 from revlake.operators.grouping import padded
 from revlake.operators.joins import lookup
+from revlake.session import materialize
 
 _CATEGORIES = ("type", "channel", "sentiment", "resolved", "plan", "segment")
-_BUCKETS = 2**10
+
+# The number of weights, which bounds the normal equations. The most widespread values get one.
+_MAX_FACTS = 1000
 
 
 def with_roles(feedbacks: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
@@ -29,24 +33,31 @@ def with_roles(feedbacks: DataFrame, customers: DataFrame, cutoff: date) -> Data
     return items.select("feedback_id", role.alias("role"), "nps_score", *_CATEGORIES)
 
 
-def _with_facts(items: DataFrame) -> DataFrame:
-    facts = [F.concat_ws("=", F.lit(column), F.col(column).cast("string")) for column in _CATEGORIES]
-    return items.withColumn("facts", F.array(*facts))
+def _fact(column: str) -> Column:
+    """A category with its value, such as 'type=bug'; just the category's name if the value is null."""
+    return F.concat_ws("=", F.lit(column), F.col(column).cast("string"))
 
 
 def train(items: DataFrame) -> PipelineModel:
     """Fit on the items with role 'train'. Both ends of the scale are added, so there is always something to fit."""
     training = padded(items.where(F.col("role") == "train"), "nps_score", [MIN_SCORE, MAX_SCORE])
-    hashing = HashingTF(inputCol="facts", outputCol="features", numFeatures=_BUCKETS)
-    regression = LinearRegression(labelCol="nps_score", solver="normal", regParam=0.02, standardization=False)
-    return Pipeline(stages=[hashing, regression]).fit(_with_facts(training))
+    combinations = training.groupBy(*_CATEGORIES).agg(F.avg("nps_score").alias("label"), F.count("*").alias("items"))
+    indicators = CountVectorizer(inputCol="facts", outputCol="features", vocabSize=_MAX_FACTS)
+    regression = LinearRegression(weightCol="items", solver="normal", regParam=0.02, standardization=False)
+    facts = materialize(combinations.withColumn("facts", F.array(*map(_fact, _CATEGORIES))))
+    return Pipeline(stages=[indicators, regression]).fit(facts)
 
 
 def score(model: PipelineModel, items: DataFrame) -> DataFrame:
-    """Each item's `estimated_score`, held to the scale."""
-    estimate = F.greatest(F.least("prediction", F.lit(MAX_SCORE)), F.lit(MIN_SCORE))
-    scored = model.transform(_with_facts(items))
-    return scored.select("feedback_id", "role", "nps_score", estimate.alias("estimated_score"))
+    """Each item's `estimated_score`, held to the scale. A value that the model has no weight for adds nothing."""
+    indicators, regression = model.stages
+    weights = dict(zip(indicators.vocabulary, map(float, regression.coefficients)))
+    estimate = F.lit(regression.intercept)
+    for column in _CATEGORIES:
+        own = [F.lit(part) for fact in weights.items() if fact[0].partition("=")[0] == column for part in fact]
+        estimate += or_zero(F.create_map(*own).cast("map<string,double>")[_fact(column)])
+    on_the_scale = F.greatest(F.least(estimate, F.lit(MAX_SCORE)), F.lit(MIN_SCORE))
+    return items.select("feedback_id", "role", "nps_score", on_the_scale.alias("estimated_score"))
 
 
 def quality(scores: DataFrame) -> DataFrame:
