@@ -8,24 +8,46 @@ from revlake.llm.decontamination import find_contamination
 from revlake.llm.html_text import extract_main_text
 from revlake.llm.jaccard.filters import Similarity
 from revlake.llm.jaccard.join import similar_groups
+from revlake.llm.kneser_ney import train_kneser_ney
+from revlake.llm.lm_scoring import score_texts, train_language_model
+from revlake.llm.quality import classify_quality, trusted_texts
 from revlake.llm.secret_scan import DETECTORS, scan_secrets
 from revlake.llm.tables import read_table
+from revlake.llm.toxicity import fit_toxicity, score_toxicity
 from revlake.session import scratch_path
 
 SHARDS = 8
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
-def in_fold(remainder: int, folds: int) -> Column:
-    """Whether the CRC-32 of a document's id, as text, leaves this remainder. A null id is in no fold."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == remainder, F.lit(False))
-
-
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, without markup and without what surrounds it."""
     return extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A third of the documents are `held_out`: nothing is learned from their labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 3)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a trigram model of documents labelled as good, and whether to keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    return classify_quality(docs, train_kneser_ney(trusted_texts(docs, read_table(spark, data_dir, "labels"))))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability under a model of the corpus. A seventh of it is `held_out` from training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 7)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents link if their sets of three-word shingles are 90% alike."""
     groups = similar_groups(read_table(spark, data_dir, "documents"), Similarity(width=3, percent=90))
@@ -79,3 +101,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that contain a benchmark item, one row for each item that they contain."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark).drop("row_hash")
+
+
+def _in_fold(remainder: int, folds: int) -> Column:
+    """Whether the CRC-32 of a document's id, as text, leaves this remainder. A null id is in no fold."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == remainder, F.lit(False))
