@@ -1,6 +1,6 @@
 """Column expressions. All are built from Spark's own functions, so no row is handed to Python."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -14,3 +14,11 @@ def as_column(value: ColumnOrName) -> Column:
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def spare_names(rows: DataFrame, *names: str) -> list[str]:
+    """Names for working columns that cannot clash with any column of `rows`."""
+    prefix = "_"
+    while any(column.startswith(prefix) for column in rows.columns):
+        prefix += "_"
+    return [prefix + name for name in names]

@@ -1,16 +1,22 @@
 """Joins of large tables in which one key may own a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlake.functions import named
+from revlake.functions import named, spare_names
 from revlake.operators.ranking import keep_last
 
 # At eight bytes a key, the largest key set that is sent to every executor holds 32 MB.
 MAX_BROADCAST_KEYS = 4_000_000
 
+# The most keys that are named in a scan's condition, in lists that are short enough to be pushed down value by value.
+MAX_PUSHED_KEYS = 200
+_SHORT_LIST = 10
+
 # Hot keys are looked for in one of this many rows, and are split into pieces of about this many rows.
 _SAMPLE_ONE_IN = 100
 _ROWS_PER_SALT = 5_000
@@ -20,7 +26,7 @@ _ROWS_PER_SALT = 5_000
 _MAX_SALTED_KEYS = 200
 _MAX_SALTS = 4_000
 
-_KEY_HASH, _SALT, _SALTS = "_key_hash", "_salt", "_salts"
+_KEY_HASH = "_key_hash"
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, spread_by: str) -> DataFrame:
@@ -32,23 +38,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     `rows` is read once more for a sample of its keys, so it must give the same rows every time.
     """
-    left, right = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, table))
-    hot, salts = F.broadcast(_hot_keys(left, spread_by)), F.coalesce(_SALTS, F.lit(1))
-    left = left.join(hot, _KEY_HASH, "left").withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts))
-    right = right.join(hot, _KEY_HASH, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    key_hash, salt, salts = spare_names(rows, "key_hash", "salt", "salts")
+    left, right = (side.withColumn(key_hash, F.xxhash64(*keys)) for side in (rows, table))
+    hot, count = F.broadcast(_hot_keys(rows, keys, spread_by).toDF(key_hash, salts)), F.coalesce(salts, F.lit(1))
+    left = left.join(hot, key_hash, "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), count))
+    right = right.join(hot, key_hash, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1)))
     added = [column for column in table.columns if column not in keys]
-    return left.join(right, [_KEY_HASH, *keys, _SALT], how).select(*map(named, rows.columns + added))
+    return left.join(right, [key_hash, *keys, salt], how).select(*map(named, rows.columns + added))
 
 
-def _hot_keys(rows: DataFrame, spread_by: str) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """The hashes of the keys that need more than one salt, and how many. This decides the speed, never the result.
 
     Drawing by a hash, unlike `sample`, is repeatable when a task is retried, and is pushed down towards the scan.
     """
     drawn = rows.where(F.pmod(F.xxhash64(spread_by), F.lit(_SAMPLE_ONE_IN)) == 0)
     salts = F.least(F.ceil(F.count("*") * _SAMPLE_ONE_IN / _ROWS_PER_SALT), F.lit(_MAX_SALTS))
-    needs = drawn.groupBy(_KEY_HASH).agg(salts.alias(_SALTS)).where(F.col(_SALTS) > 1)
-    return needs.orderBy(F.desc(_SALTS), _KEY_HASH).limit(_MAX_SALTED_KEYS)
+    needs = drawn.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(salts.alias("salts")).where(F.col("salts") > 1)
+    return needs.orderBy(F.desc("salts"), "key_hash").limit(_MAX_SALTED_KEYS)
 
 
 def as_of_join(
@@ -73,21 +80,38 @@ def as_of_join(
 class KeyFilter:
     """Narrows large tables to the keys that a batch of changes touches.
 
-    Up to `MAX_BROADCAST_KEYS` keys are broadcast, and the large table is only scanned. More keys are joined through a
-    shuffle. Keys travel as 64-bit hashes, which bounds the broadcast's size; the price is that, very rarely, all rows
-    of a key that was not asked for come along. `at_most` saves counting `batch` when a bound is already known.
+    Up to `MAX_PUSHED_KEYS` keys become a condition on the key itself, so that of a Parquet table sorted by it only the
+    pages that hold them are read. Up to `MAX_BROADCAST_KEYS` are broadcast, and the table is scanned but not shuffled.
+    More are joined through a shuffle. In joins, keys travel as 64-bit hashes, which bounds the broadcast's size; the
+    price is that, very rarely, all rows of a key that was not asked for come along.
+
+    `at_most` saves counting `batch` when a bound is already known. Without `push`, no key is read beforehand.
     """
 
-    def __init__(self, batch: DataFrame, key: str, at_most: int | None = None):
+    def __init__(self, batch: DataFrame, key: str, at_most: int | None = None, push: bool = True):
+        size = batch.count() if at_most is None else at_most
+        self._condition = None
+        if push and size <= MAX_PUSHED_KEYS:
+            self._condition = _is_among(key, {value for (value,) in batch.select(key).collect()})
         self._matches = F.xxhash64(key).eqNullSafe(F.col(_KEY_HASH))
         hashes = batch.select(F.xxhash64(key).alias(_KEY_HASH))
-        size = batch.count() if at_most is None else at_most
         self._hashes = F.broadcast(hashes) if size <= MAX_BROADCAST_KEYS else hashes.distinct()
 
     def __call__(self, table: DataFrame) -> DataFrame:
         """The rows of the batch's keys."""
+        if self._condition is not None:
+            return table.where(self._condition)
         return table.join(self._hashes, self._matches, "left_semi")
 
     def others(self, table: DataFrame) -> DataFrame:
         """All the remaining rows."""
+        if self._condition is not None:
+            return table.where(~F.coalesce(self._condition, F.lit(False)))
         return table.join(self._hashes, self._matches, "left_anti")
+
+
+def _is_among(key: str, values: set) -> Column:
+    """Parquet skips pages by each value of a short list, but only by the range of a long one; hence the many lists."""
+    known = sorted(values - {None})
+    lists = (F.col(key).isin(known[start : start + _SHORT_LIST]) for start in range(0, len(known), _SHORT_LIST))
+    return reduce(or_, lists, F.isnull(key) if None in values else F.lit(False))
