@@ -7,29 +7,42 @@ from html.parser import HTMLParser
 
 # HTML elements by the part they play in a page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas datalist iframe noscript object script select style svg template textarea "
-                    "title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
+)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | frozenset("address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary table "
-                               "tbody td tfoot th thead tr ul".split())
+_PROSE = _HEADINGS | frozenset(
+    "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary table tbody tfoot th thead tr "
+    "ul".split()
+)
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_CONTAINERS = _FURNITURE | frozenset("article center details div fieldset main section".split())
+_CONTAINERS = _FURNITURE | frozenset("article center details div fieldset main section td".split())
 _BLOCKS = _PROSE | _CONTAINERS
 
 # The open elements that a start tag ends without saying so.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"},
-         "tr": {"td", "th", "tr"}, "a": {"a"}}
+_ENDS = {
+    "a": {"a"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "li": {"li"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words by which classes, ids and roles commonly name what surrounds an article.
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion footer gdpr masthead menu "
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr header masthead menu "
     "modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply share "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Beyond eight digits a number names no character, and beyond some thousand the parser refuses to read it.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -68,7 +81,7 @@ class Line:
 def read_lines(html: str) -> list[Line]:
     """The visible lines of a page, with character references decoded and white space collapsed."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_LONG_NUMBER.sub(r"&#\1", html))
     reader.close()
     return reader.lines
 
@@ -114,6 +127,10 @@ class _LineReader(HTMLParser):
                 self._line_in = self._line_in or around
                 self._link_chars += around.in_link * len(data.strip())
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Browsers take `<![…>` for a comment, where the base class gives up on the page."""
+        return self.parse_bogus_comment(start, report)
+
     def close(self) -> None:
         super().close()
         self._end_line()
@@ -158,4 +175,5 @@ def _container_of(element: Element) -> Element:
 
 
 def _is_hidden(attrs: dict[str, str | None]) -> bool:
-    return "hidden" in attrs or attrs.get("aria-hidden") == "true" or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
+    has_hiding_style = _HIDING_STYLE.search(attrs.get("style") or "") is not None
+    return has_hiding_style or "hidden" in attrs or attrs.get("aria-hidden") == "true"

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from revlake.llm.html_lines import Element, Line, read_lines
 
 _RUNNING_TEXT = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_HEADLINE_FACTOR = 8
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -66,24 +67,27 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 
 def _furniture(lines: Sequence[Line]) -> list[bool]:
-    """Which lines lie in menus, notices, comments and the like.
+    """Which lines lie in menus, notices, comments and the like, or outside what the page declares as its content.
 
-    A wrapper that holds the headline and most of the page is none, whatever it is called, and an article's own header
-    keeps its headline.
+    A wrapper that holds the content and most of the page is no furniture, whatever it is called, and neither is an
+    article's headline.
     """
     chars = [0, *accumulate(len(line.text) - line.link_chars for line in lines)]
     headlines = [0, *accumulate(line.block == "h1" for line in lines)]
+    declares_content = any(line.article and line.block == "h1" for line in lines)
 
     def is_wrapper(element: Element) -> bool:
         holds_most = 2 * (chars[element.end] - chars[element.first]) > chars[-1]
-        may_wrap = element.tag not in ("aside", "footer", "header", "nav")
-        return may_wrap and holds_most and headlines[element.end] > headlines[element.first]
+        holds_content = element.article is element or headlines[element.end] > headlines[element.first]
+        return holds_most and holds_content and element.tag not in ("aside", "footer", "header", "nav")
 
     def is_furniture(line: Line) -> bool:
         aside = line.aside
-        if aside and aside.tag == "header" and aside.article and line.block == "h1":
+        if aside and aside.article and line.block == "h1":
             aside = aside.outer_aside
-        return aside is not None and not is_wrapper(aside)
+        while aside and is_wrapper(aside):
+            aside = aside.outer_aside
+        return aside is not None or (declares_content and line.article is None)
 
     return [is_furniture(line) for line in lines]
 
@@ -92,33 +96,42 @@ def _is_menu(line: Line) -> bool:
     return line.block not in _RUNNING_TEXT and 3 * line.link_chars > 2 * len(line.text)
 
 
-def _region(lines: Sequence[Line], dense_chars: np.ndarray) -> Sequence[int]:
-    """The lines of the element with the most dense text, and of its dense siblings of the same kind.
+def _region(lines: Sequence[Line], dense_chars: np.ndarray) -> list[int]:
+    """The lines of the element with the most dense text, where the one with the headline counts several times.
 
-    An article is taken whole. Elsewhere the region runs from the first dense line to the last, and beyond them takes
-    only the element's own blocks, not the boxes that stand before and after the text.
+    An article is taken whole, but for the articles inside it, which are comments.
     """
-    homes = [_home(line) for line in lines]
-    mass = Counter()
+    homes, mass = [_home(line) for line in lines], Counter()
+    headed = {home for home, line in zip(homes, lines) if line.block == "h1"}
     for place in np.flatnonzero(dense_chars):
         mass[homes[place]] += dense_chars[place]
-    headed = {home for home, line in zip(homes, lines) if line.block == "h1"}
-    best = max(mass, key=lambda home: (home.article is not None and home in headed, mass[home]))
+    best = max(mass, key=lambda home: mass[home] * (_HEADLINE_FACTOR if home in headed and home.container else 1))
     if best.article is best and best.tag != "main":
-        return range(best.first, best.end)
-    parts = {home for home in mass if (home.container, home.tag, home.kind) == (best.container, best.tag, best.kind)}
-    dense = [place for place in np.flatnonzero(dense_chars) if homes[place] in parts]
-    styles = Counter()
+        inside = range(best.first, best.end)
+        return [place for place in inside if homes[place] is best or homes[place].tag != "article"]
+
+    # A text may come in several like boxes. Boxes without a class are alike only under a common headline.
+    parent = best.container
+    shares_headline = best not in headed and parent in headed and parent.container is not None
+    parts = {best}
+    if best.kind or best.tag == "section" or shares_headline:
+        parts = {home for home in mass if (home.container, home.tag, home.kind) == (parent, best.tag, best.kind)}
+    return _own_lines(lines, homes, dense_chars, parts, parent if shares_headline or len(parts) > 1 else best)
+
+
+def _own_lines(
+    lines: Sequence[Line], homes: Sequence[Element], dense_chars: np.ndarray, parts: set[Element], around: Element
+) -> list[int]:
+    """The lines of `around` without the boxes in it that differ from those which hold the dense text of `parts`."""
+    dense, styles = [place for place in np.flatnonzero(dense_chars) if homes[place] in parts], Counter()
     for place in dense:
         styles[lines[place].container.tag, lines[place].container.kind] += dense_chars[place]
-    ((style, _),) = styles.most_common(1)
-    around = best.container if len(parts) > 1 else best
+    ((usual, _),) = styles.most_common(1)
 
     def belongs(place: int) -> bool:
-        container = lines[place].container
-        is_sibling = around is not best and homes[place] is around
-        is_own = container is around or ((container.tag, container.kind) == style and (homes[place] in parts or is_sibling))
-        return is_own or (dense[0] < place < dense[-1] and lines[place].block in _RUNNING_TEXT)
+        box, is_at_home = lines[place].container, homes[place] in parts or homes[place] is around
+        is_between = dense[0] < place < dense[-1] and lines[place].block in _RUNNING_TEXT
+        return box is around or is_between or (is_at_home and ((box.tag, box.kind) == usual or box.tag == "td"))
 
     return [place for place in range(around.first, around.end) if belongs(place)]
 
