@@ -39,11 +39,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 5, pe
     texts = texts_of(docs, row_hash().alias("row_hash"))
     candidates = store(_candidates(texts, items, width), "contamination-candidates")
 
-    suspects = KeyFilter(candidates, "row_hash")(texts).distinct().select("doc_id", "row_hash", _words().alias("words"))
+    suspects = KeyFilter(candidates, "row_hash", push=False)(texts).distinct().withColumn("words", _words())
     suspects = suspects.select("doc_id", "row_hash", _shingles(width, _spelled).alias("found"))
     sought = lookup(candidates, items.select("item", "item_id", "shingles", "needed"), ["item"], spread_by="row_hash")
-    sought = sought.select("row_hash", "item", "item_id", "needed", F.explode("shingles").alias("shingle"),
-                           F.size("shingles").cast("long").alias("item_shingles"))
+    sought = sought.withColumn("item_shingles", F.size("shingles").cast("long"))
+    sought = sought.withColumn("shingle", F.explode("shingles")).drop("shingles")
     return (
         suspects.select("doc_id", "row_hash", F.explode(F.array_distinct("found")).alias("shingle"))
         .join(sought, ["row_hash", "shingle"])
@@ -77,7 +77,8 @@ def _shingles(width: int, combine: Callable[..., Column]) -> Column:
 
 def _signed(benchmark: DataFrame, width: int, percent: int) -> DataFrame:
     """Each `item` with its `shingles`, the number `needed`, its `partition`, `signature` and `matches` needed."""
-    items = benchmark.select("item_id", F.col("text").cast("string")).distinct().select("item_id", _words().alias("words"))
+    items = benchmark.select("item_id", F.col("text").cast("string")).distinct()
+    items = items.select("item_id", _words().alias("words"))
     items = items.where(F.size("words") >= width).select(
         F.monotonically_increasing_id().alias("item"),
         "item_id",
@@ -101,9 +102,10 @@ def _candidates(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
     )
     lowest = F.lit(-(2**63))
     ceilings = (F.when(F.size("words") - width + 1 >= needed, ceiling) for _, needed, ceiling, _ in partitions)
+    highest = F.greatest(lowest, lowest, *ceilings).alias("ceiling")
     sketches = (
         texts.select("row_hash", _words().alias("words"))
-        .select("row_hash", F.greatest(lowest, lowest, *ceilings).alias("ceiling"), _shingles(width, F.xxhash64).alias("all"))
+        .select("row_hash", highest, _shingles(width, F.xxhash64).alias("all"))
         .select("row_hash", "ceiling", F.explode_outer("all").alias("hash"))
         .where(F.col("hash") <= F.col("ceiling"))
         .drop("ceiling")

@@ -138,7 +138,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch({"set_key": _set_keys(sets), "tokens": tokens})
 
     wanted = store(wanted, "screened-sets")
-    texts = KeyFilter(wanted, "row_hash")(texts_of(docs, row_hash().alias("row_hash"))).select("text")
+    texts = KeyFilter(wanted, "row_hash", push=False)(texts_of(docs, row_hash().alias("row_hash"))).select("text")
     sets = texts.mapInArrow(shingle, "set_key binary, tokens array<long>").dropDuplicates(["set_key"])
     return sets.join(wanted.drop("row_hash"), "set_key").withColumns(
         {"set_id": F.monotonically_increasing_id(), "size": F.size("tokens").cast("long")}

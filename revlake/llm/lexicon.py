@@ -31,7 +31,8 @@ def fold(text: str) -> str:
 def _as_letters(match: re.Match) -> str:
     """Numbers stay numbers, and `@name`, `word!` and `$$$` keep their usual meaning."""
     run, text = match[0].replace("$$$", " "), match.string
-    follows_letter, precedes_letter = text[match.start() - 1 : match.start()].isalpha(), text[match.end() : match.end() + 1].isalpha()
+    start, end = match.span()
+    follows_letter, precedes_letter = text[start - 1 : start].isalpha(), text[end : end + 1].isalpha()
     if not follows_letter and not precedes_letter:
         return run
     run = run if follows_letter else run.lstrip("@!")

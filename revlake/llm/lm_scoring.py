@@ -122,6 +122,7 @@ def _count_tokens(texts: DataFrame, endings: int) -> DataFrame:
 
 def _train_step(texts: DataFrame, classes: WordClasses, network: LogBilinear, step: int) -> np.ndarray:
     """The mean of the parameters that the tasks reach, weighted by their tokens."""
+    names = ["place", "value", "tokens"]
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local, tokens = copy.deepcopy(network), 0
@@ -132,7 +133,7 @@ def _train_step(texts: DataFrame, classes: WordClasses, network: LogBilinear, st
             tokens += len(targets)
         if tokens:
             size = len(local.parameters)
-            yield pa.record_batch({"place": np.arange(size), "value": local.parameters, "tokens": np.full(size, tokens)})
+            yield pa.record_batch([np.arange(size), local.parameters, np.full(size, tokens)], names)
 
     trained = texts.select("text").mapInArrow(train, "place long, value float, tokens long")
     mean = (F.sum(F.col("value").cast("double") * F.col("tokens")) / F.sum("tokens")).alias("value")

@@ -23,7 +23,8 @@ class LogBilinear:
     def __init__(self, frequencies: np.ndarray, context: int = 2, dimensions: int = 16, seed: int = 0):
         self.prior = frequencies / frequencies.sum()
         self.context, self.dimensions, self.start = context, dimensions, len(frequencies)
-        self._shapes = [(self.start + 1, dimensions), (context, dimensions, dimensions), (self.start, dimensions), (self.start,)]
+        symbols = len(frequencies)
+        self._shapes = [(symbols + 1, dimensions), (context, dimensions, dimensions), (symbols, dimensions), (symbols,)]
         self.parameters = np.zeros(sum(map(math.prod, self._shapes)), np.float32)
         inputs, positions, _, _ = self._parts(self.parameters)
         inputs[:] = np.random.default_rng(seed).normal(0, 0.1, inputs.shape)
@@ -64,7 +65,8 @@ class LogBilinear:
         by_input, by_position, by_output, by_bias = self._parts(gradient)
         by_output += _sum_by(targets, true_errors[:, None] * predicted, self.start)
         by_output += _sum_by(noise, noise_errors.T @ predicted, self.start)
-        by_bias += np.bincount(targets, true_errors, self.start) + np.bincount(noise, noise_errors.sum(axis=0), self.start)
+        by_bias += np.bincount(targets, true_errors, self.start)
+        by_bias += np.bincount(noise, noise_errors.sum(axis=0), self.start)
         by_prediction = true_errors[:, None] * true_vectors + noise_errors @ outputs[noise]
         for position, symbols in enumerate(contexts):
             by_symbol = _sum_by(symbols, by_prediction, self.start + 1)

@@ -74,8 +74,9 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     lacks is removed or added whole. Moving a paragraph changes the root but is no edit. Rows without an id cannot be
     matched and are left out, and of the rows that share one, the tree with the highest root counts.
     """
+    tree = F.max(F.col("tree").dropFields("phrases"))
     old, new = (
-        side.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(F.col("tree").dropFields("phrases")).alias(name))
+        side.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(tree.alias(name))
         for side, name in ((before, "removed"), (after, "added"))
     )
     changed = old.join(new, "doc_id", "full").where(~F.col("removed.root").eqNullSafe(F.col("added.root")))
@@ -85,7 +86,7 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("doc_id", "change").orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum(F.size("node.paragraphs")).over(earlier), F.lit(0))
     sections = _unmatched(sections.select("doc_id", "change", "section", "node.*", offset.alias("offset")), "section")
-    leaves = sections.select("doc_id", "change", "section", "offset", F.posexplode("paragraphs").alias("place", "digest"))
+    leaves = sections.drop("digest").select("*", F.posexplode("paragraphs").alias("place", "digest"))
     leaves = _unmatched(leaves.withColumn("paragraph", F.col("offset") + F.col("place")), "paragraph")
     return leaves.select("doc_id", "change", "section", "paragraph")
 

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlake.functions import named
+from revlake.functions import named, spare_names
 from revlake.llm.prefix_sums import hash_range, sum_before
-from revlake.llm.tables import row_hash, spare_names, store
+from revlake.llm.tables import row_hash, store
 from revlake.llm.words import WORD_PATTERN
 from revlake.operators.joins import lookup
 from revlake.operators.sequences import running_totals
@@ -43,7 +43,7 @@ def with_cycling_weights(sources: DataFrame, weights: Sequence[float]) -> DataFr
 
 
 def with_targets(sources: DataFrame, share: float = 1.0, max_epochs: float = 3.0) -> DataFrame:
-    """Add `target`: each source's part of `share` times all words, by `weight`, from columns `source_size` and `weight`.
+    """Add `target`: each source's part, by its `weight`, of `share` times the sum of `source_size`.
 
     No target is above `max_epochs` times the source's size; the excess is shared out again until none is. The number
     of sources is not limited, as each step is one aggregate over them. A null weight counts as 0.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revlake.llm.tables import spare_names
+from revlake.functions import spare_names
 
 
 def hash_range(spark: SparkSession, hashed: Column) -> Column:
@@ -26,7 +26,8 @@ def sum_before(rows: DataFrame, group: str, order: Sequence[str], value: str, in
     if not coarse:
         return summed
     (carried,) = spare_names(summed, "carried")
-    blocks = sum_before(rows.groupBy(group, *coarse).agg(F.sum(value).alias(value)), group, coarse, value, carried)
     exact = rows.schema[value].dataType
+    totals = rows.groupBy(group, *coarse).agg(F.sum(value).cast(exact).alias(value))
+    blocks = sum_before(totals, group, coarse, value, carried)
     total = F.col(into).cast(exact) + F.col(carried).cast(exact)
     return summed.join(blocks.drop(value), [group, *coarse]).withColumn(into, total.cast(exact)).drop(carried)

@@ -76,7 +76,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     targets = mixing.with_targets(mixing.with_cycling_weights(mixing.source_sizes(docs), SOURCE_WEIGHTS))
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return mixing.with_copies(docs, targets).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    drawn = mixing.with_copies(docs, targets)
+    return drawn.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spans = F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(spans, ",")
 
     return scan_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",

@@ -65,8 +65,15 @@ _SCOPE_END = re.compile(r"\n[ \t\r]*(?=\n|\[[\w .-]+\])")
 
 _PART = "struct<start: long, rank: int, end: long, kind: string, role: string, is_strong: boolean, scope: long>"
 _ARROW_PART = pa.struct(
-    {"start": pa.int64(), "rank": pa.int32(), "end": pa.int64(), "kind": pa.string(), "role": pa.string(),
-     "is_strong": pa.bool_(), "scope": pa.int64()}
+    {
+        "start": pa.int64(),
+        "rank": pa.int32(),
+        "end": pa.int64(),
+        "kind": pa.string(),
+        "role": pa.string(),
+        "is_strong": pa.bool_(),
+        "scope": pa.int64(),
+    }
 )
 
 
@@ -87,7 +94,7 @@ def scan_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, max
 
     scanned = texts_of(docs).mapInArrow(detect, f"doc_id long, parts array<{_PART}>")
     scanned = store(scanned.withColumn("row", F.monotonically_increasing_id()), "secret-candidates")
-    parts = _with_links(scanned.select("row", F.inline("parts")), max_gap).where(F.col("is_strong") | F.col("is_linked"))
+    parts = _with_links(scanned.select("row", F.inline("parts")), max_gap).where("is_strong OR is_linked")
     ordered = F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind", "role", "is_linked")))
     found = parts.groupBy("row").agg(F.transform(ordered, lambda part: part.dropFields("rank")).alias("findings"))
     return scanned.join(found, "row", "left").select("doc_id", F.coalesce("findings", F.array()).alias("findings"))
@@ -108,7 +115,8 @@ def _parts(text: str, detectors: Sequence[Detector]) -> Iterator[tuple]:
             start, end = match.span(match.re.groups)
             if end - start >= detector.min_length and (detector.is_strong or not is_taken[start:end].all()):
                 is_taken[start:end] = True
-                yield start, rank, end, detector.kind, detector.role, detector.is_strong, bisect_right(scope_ends, start)
+                scope = bisect_right(scope_ends, start)
+                yield start, rank, end, detector.kind, detector.role, detector.is_strong, scope
 
 
 def _with_links(parts: DataFrame, max_gap: int) -> DataFrame:

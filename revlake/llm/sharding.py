@@ -13,9 +13,9 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlake.functions import named
+from revlake.functions import named, spare_names
 from revlake.llm.prefix_sums import hash_range, sum_before
-from revlake.llm.tables import row_hash, spare_names
+from revlake.llm.tables import row_hash
 from revlake.sources.files import Files
 
 
@@ -115,7 +115,7 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write assigned rows to a new `folder` as `shard=N/…`. A shard's files, in order of name, follow its positions."""
+    """Write assigned rows to a new `folder` as `shard=N/…`. A shard's files, by name, follow its positions."""
     ranges = assigned.repartitionByRange("shard", "position").sortWithinPartitions("shard", "position")
     ranges.write.partitionBy("shard").parquet(folder)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlake.functions import spare_names
 from revlake.session import scratch_path
 from revlake.sources.files import literal_path
 
@@ -41,14 +42,6 @@ def row_hash() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
-def spare_names(rows: DataFrame, *names: str) -> list[str]:
-    """Names for working columns that none of the columns of `rows` begins with."""
-    prefix = "_"
-    while any(column.startswith(prefix) for column in rows.columns):
-        prefix += "_"
-    return [prefix + name for name in names]
-
-
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, that `unwanted` does not name by `doc_id` and `row_hash`."""
     other_id, other_hash = spare_names(docs, "doc_id", "row_hash")

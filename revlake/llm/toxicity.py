@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlake.functions import named
+from revlake.functions import named, spare_names
 from revlake.llm.lexicon import Matcher, fold
-from revlake.llm.tables import sample_labelled, spare_names, store, texts_of
+from revlake.llm.tables import sample_labelled, store, texts_of
 
 THRESHOLD = 0.7
 
@@ -89,7 +89,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     measured = texts_of(docs).select("doc_id", model.measure(F.col("text")).alias("measured"))
     score = model.score(F.col("measured"))
-    return measured.select("doc_id", score.alias("score"), (score >= THRESHOLD).cast("int").alias("predicted"), "measured.*")
+    predicted = (score >= THRESHOLD).cast("int")
+    return measured.select("doc_id", score.alias("score"), predicted.alias("predicted"), "measured.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -112,7 +113,7 @@ def fit_toxicity(
     labels are ignored, and an id with both labels is toxic. Without examples of both kinds, `start` is returned.
     """
     start = start or ToxicityModel.of()
-    known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    known = labels.groupBy("doc_id").agg(F.bool_or(F.col("toxic") == 1).alias("toxic")).dropna()
     examples = store(_folded(sample_labelled(docs, known, max_labelled)), "toxicity-examples")
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
@@ -141,7 +142,8 @@ def fit_toxicity(
     # An example is measured with the weights that the other examples give, as a new text would be.
     toxic = examples.where("toxic").select("toxic", lexicon(without_toxic=1).measure(F.col("text")).alias("measured"))
     clean = examples.where("NOT toxic").select("toxic", lexicon(without_clean=1).measure(F.col("text")))
-    measured = toxic.union(clean).groupBy("toxic", F.round("measured.weight", 3).alias("weight"), "measured.words").count()
+    weight = F.round("measured.weight", 3).alias("weight")
+    measured = toxic.union(clean).groupBy("toxic", weight, "measured.words").count()
     return _calibrated(lexicon(), measured.toArrow().sort_by([(name, "ascending") for name in measured.columns]))
 
 
@@ -160,8 +162,8 @@ def _sightings(examples: DataFrame) -> DataFrame:
     different words seen before it, or after it.
     """
     words = F.col("words")
-    in_context = F.arrays_zip(F.array_prepend(words, "").alias("before"), words.alias("word"),
-                              F.slice(words, F.lit(2), F.size(words)).alias("after"))
+    before, after = F.array_prepend(words, ""), F.slice(words, F.lit(2), F.size(words))
+    in_context = F.arrays_zip(before.alias("before"), words.alias("word"), after.alias("after"))
     split = examples.select("toxic", F.xxhash64("text").alias("example"), F.split("text", " ").alias("words"))
     variety = F.least(*(F.count_distinct(F.xxhash64(column)) for column in ("example", "before", "after")))
     toxic = split.where("toxic").select("example", F.inline(in_context)).groupBy("word").agg(variety.alias("in_toxic"))

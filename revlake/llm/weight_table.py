@@ -36,8 +36,8 @@ def sum_weights(
     """
     is_hot = _is_hot(entries, max_hot)
     hot = entries.where(is_hot).select("key", "weight").toArrow()
-    context = texts.sparkSession.sparkContext
-    summaries = context.broadcast((hot["key"].to_numpy(), hot["weight"].to_numpy(), _bloom_filter(entries.where(~is_hot))))
+    arrays = hot["key"].to_numpy(), hot["weight"].to_numpy(), _bloom_filter(entries.where(~is_hot))
+    summaries = texts.sparkSession.sparkContext.broadcast(arrays)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot_keys, hot_weights, bloom = summaries.value
@@ -57,7 +57,8 @@ def sum_weights(
             }
             yield pa.record_batch({name: batch[name] for name in batch.column_names if name != "text"} | columns)
 
-    schema = f"{texts.drop('text').schema.toNullable().toDDL()}, {described}, weight double, found long, pending array<long>"
+    passed_on = texts.drop("text").schema.toNullable().toDDL()
+    schema = f"{passed_on}, {described}, weight double, found long, pending array<long>"
     scanned = store(texts.mapInArrow(scan, schema).withColumn("row", F.monotonically_increasing_id()), "pending-keys")
     postings = scanned.select("row", F.explode("pending").alias("key"))
     joined = lookup(postings, entries.where(~is_hot).select("key", "weight"), ["key"], "inner", spread_by="row")
