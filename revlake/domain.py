@@ -9,6 +9,15 @@ from datetime import date
 DEFAULT_AS_OF = date(2024, 1, 20)
 DEFAULT_AS_OF_CHANGES = date(2024, 2, 3)
 
+# The CSV field values that stand for a missing value in every export, and the further ones of the customer export.
+NULL_MARKERS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
+SPREADSHEET_NULL_MARKERS = (
+    "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+
+# How dates are written, unless a run is told otherwise.
+DATE_FORMATS = ("yyyy-MM-dd",)
+
 # The declared values of the category columns, spelled as the source systems send them.
 PLANS = ("starter", "growth", "enterprise")
 SEGMENTS = ("SMB", "Mid-Market", "Enterprise")
@@ -28,6 +37,7 @@ class Source:
     columns: tuple[str, ...]
     optional: tuple[str, ...]
     domains: Mapping[str, tuple[str, ...]]
+    null_markers: tuple[str, ...] = NULL_MARKERS
 
     @property
     def key(self) -> str:
@@ -59,6 +69,7 @@ CUSTOMERS = Source(
     columns=("customer_id", "name", "email", "plan", "segment", "status", "created_at", "country"),
     optional=("country",),
     domains={"plan": PLANS, "segment": SEGMENTS, "status": CUSTOMER_STATUSES},
+    null_markers=NULL_MARKERS + SPREADSHEET_NULL_MARKERS,
 )
 SUBSCRIPTIONS = Source(
     name="subscriptions",

@@ -51,12 +51,6 @@ def is_header_only(content: Column) -> Column:
     return content.rlike(rf"^{_BLANK_LINES}{_RECORD}{_LINE_END}?+\z")
 
 
-def is_well_formed(record: Column) -> Column:
-    """Whether all quotes of a record enclose whole fields or are doubled within them."""
-    field = rf'(?:"{_QUOTED_TEXT}"|[^",\r]*+)'
-    return record.rlike(rf"^{field}(?:,{field})*+\r?\z")
-
-
 def split_fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
     respecting_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

@@ -33,6 +33,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A private copy of the session that cuts files into the same tasks every time, even if the cluster is resized."""
+    private = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    if not private.conf.get("spark.sql.files.minPartitionNum", None):
+        private.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    return private
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under `spark.checkpoint.dir`, which every executor can reach.
 

@@ -1,9 +1,11 @@
-"""Headed UTF-8 CSV exports: one file, or a folder of files whose names give their order."""
+"""Headed UTF-8 CSV exports: one file, or a folder of files whose names give their order.
+
+Spark's own reader parses them, whatever their size. It splits a file between tasks unless the file has line breaks
+inside quotes, so a large export of such text should come as a folder. Records may end in LF or CRLF, also mixed.
+"""
 
 import csv
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -12,17 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from revlake import DataError
+from revlake.domain import NULL_MARKERS
 from revlake.functions import csv_text
 from revlake.functions.numbers import or_zero
-from revlake.functions.parsing import NULL_MARKERS, null_if_marker
+from revlake.functions.parsing import null_if_marker
 from revlake.operators.grouping import union_all
-from revlake.session import cached
-from revlake.sources.csv_lines import is_filled, join_lines, position, read_lines
+from revlake.session import materialize, run_together, with_fixed_splits
 from revlake.sources.files import Files, literal_path
 
 RECORD_NO = "record_no"
 
-_POSITION = ("_file", "_split", "_place", "_offset")
+_POSITION = ("_file", "_split", "_place", "_first_place", "_size", "_before")
 
 # Quotes are escaped by doubling them, no other character escapes anything, and padding is part of a value.
 _DIALECT = {
@@ -33,12 +35,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A split's offset takes some 200 bytes with its path, so those of 128 TB in 128 MB splits can still be broadcast.
+# A split's figures take some 200 bytes with its path, so those of 128 TB in 128 MB splits can still be broadcast.
 _MAX_BROADCAST_SPLITS = 1_000_000
 
-# A file with line breaks inside quotes is left to one task up to this size.
-MAX_BYTES_PER_TASK = 2**30
-
 
 class ExportError(DataError):
     """The export cannot be loaded: it is missing, lacks a column or has no records."""
@@ -48,21 +47,11 @@ class ExportError(DataError):
 class _Layout:
     """Files that share a header and can be read in the same way."""
 
-    header_line: str
+    header: list[str]
     has_quoted_line_breaks: bool
-    is_large: bool
+    has_quoted_final_returns: bool
     paths: list[str]
 
-    @property
-    def header(self) -> list[str]:
-        return next(csv.reader([self.header_line.partition("\r")[0]]))
-
-    @property
-    def options(self) -> dict[str, str | bool]:
-        """Naming the line end keeps the reader from rewriting those that stand inside quotes."""
-        line_end = "\r\n" if self.header_line.endswith("\r") else "\n"
-        return _DIALECT | ({"multiLine": True, "lineSep": line_end} if self.has_quoted_line_breaks else {})
-
 
 def write_export(rows: DataFrame, path: str, order: str) -> None:
     """Write `rows` as a new export, sorted by the column `order`, which is left out. Each task writes one range."""
@@ -73,108 +62,134 @@ class CsvExport:
     """An export that was found fit to load. Opening it takes one pass over its lines, which counts them too."""
 
     def __init__(self, spark: SparkSession, path: str, expected_columns: Sequence[str]):
-        self.spark = spark
+        self.spark = with_fixed_splits(spark)
         self.path = path.rstrip("/")
         self.name = self.path.rsplit("/", 1)[-1]
         self.expected_columns = expected_columns
         if not Files(spark, self.path).exists(self.path):
             raise ExportError(f"{self.path} does not exist.")
 
-        files = self._describe_files().collect()
-        self.line_count = sum(file.lines - 1 for file in files)
-        alike = defaultdict(list)
-        for file in sorted(files):
-            is_large = file.has_quoted_line_breaks and file.size > MAX_BYTES_PER_TASK
-            alike[file.header_hash, file.has_quoted_line_breaks, is_large].append(literal_path(unquote(file.path)))
-        self._layouts = [_Layout(self._header_line(paths[0]), *kind, paths) for (_, *kind), paths in alike.items()]
+        kinds = sorted(self._describe_files().collect(), key=lambda kind: kind.paths)
+        self.line_count = sum(kind.lines for kind in kinds)
+        self._layouts = run_together(spark, self._layout, kinds)
 
         headers = [layout.header for layout in self._layouts] or [[]]
         missing = sorted({column for column in expected_columns for header in headers if column not in header})
         if missing:
             raise ExportError(f"{self.path} lacks the columns {', '.join(missing)}.")
-        if all(file.filled_lines == 1 for file in files):
+        if not any(kind.has_records for kind in kinds):
             raise ExportError(f"{self.path} has no records.")
 
-    @contextmanager
-    def records(self, null_markers: Sequence[str] = NULL_MARKERS) -> Iterator[DataFrame]:
-        """Provide the records as text columns bound by each file's header, numbered from 1 in `record_no`.
+    def records(self, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
+        """The records as text columns bound by each file's header, numbered from 1 in `record_no`.
 
-        A record's number is its place in its split plus the sizes of all earlier splits, so no record is shuffled.
-        The scan is cached while the block lasts: sizes and places must come from the same splits, also when a lost
-        executor's share is read again. A record with more fields than its header fails the job that reads it.
+        A record's number is its place in its split plus the sizes of all earlier splits, which are counted first. No
+        record is shuffled or cached: the splits are fixed, so every later read finds the same ones. Empty fields are
+        always null. A record with more fields than its header fails the job that reads it.
         """
-        scan = union_all(self._scan(layout, null_markers) for layout in self._layouts)
-        with cached(scan) as rows, cached(_split_offsets(rows)) as offsets:
-            is_small = offsets.count() <= _MAX_BROADCAST_SPLITS
-            placed = rows.join(F.broadcast(offsets) if is_small else offsets, ["_file", "_split"])
-            numbered = placed.select((F.col("_place") + F.col("_offset")).alias(RECORD_NO), "*")
-            yield numbered.drop(*_POSITION)
+        markers = ["", *null_markers]
+        splits = materialize(_split_sizes(union_all(self._read(layout) for layout in self._layouts)))
+        rows = union_all(self._named(layout, markers) for layout in self._layouts)
+        is_small = splits.count() <= _MAX_BROADCAST_SPLITS
+        placed = rows.join(F.broadcast(splits) if is_small else splits, ["_file", "_split"], "left")
+
+        in_split = F.col("_place") - F.col("_first_place") + 1
+        changed = F.raise_error(F.concat("_file", F.lit(" changed while it was being loaded.")))
+        number = F.when(in_split.between(1, F.col("_size")), F.col("_before") + in_split).otherwise(changed)
+        return placed.select(number.alias(RECORD_NO), "*").drop(*_POSITION)
+
+    def _lines(self, path: str) -> DataFrame:
+        return self.spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"), *_position())
 
     def _describe_files(self) -> DataFrame:
-        """One row of a few numbers per file that has any text: no more than the listing that Spark itself keeps."""
-        line = F.col("line")
+        """One row for each kind of file that has any text, with the `paths` that the reader must be given."""
+        line, is_filled = F.col("line"), _is_filled("line")
         lone_returns = csv_text.occurrences(line, "\r") - line.endswith("\r").cast("int")
         has_open_quote = csv_text.occurrences(line, '"') % 2 == 1
-        place_in_first_split = F.when(is_filled() & (F.col("_split") == 0), F.col("_place"))
+        place_in_first_split = F.when(is_filled & (F.col("_split") == 0), F.col("_place"))
         return (
-            read_lines(self.spark, literal_path(self.path))
-            .groupBy(F.col("_file").alias("path"))
+            self._lines(literal_path(self.path))
+            .groupBy("_file")
             .agg(
-                F.sum(F.octet_length("line")).alias("size"),
                 F.sum(1 + lone_returns).alias("lines"),
-                F.count_if(is_filled()).alias("filled_lines"),
+                F.count_if(is_filled).alias("filled_lines"),
                 F.min_by(F.xxhash64("line"), place_in_first_split).alias("header_hash"),
                 F.bool_or(has_open_quote | (lone_returns > 0)).alias("has_quoted_line_breaks"),
+                F.bool_or(line.endswith('\r"') | line.endswith('\r"\r')).alias("has_quoted_final_returns"),
             )
             .where(F.col("filled_lines") > 0)
+            .groupBy("header_hash", "has_quoted_line_breaks", "has_quoted_final_returns")
+            .agg(
+                F.sum(F.col("lines") - 1).alias("lines"),
+                F.bool_or(F.col("filled_lines") > 1).alias("has_records"),
+                F.sort_array(F.collect_list("_file")).alias("paths"),
+            )
         )
 
-    def _header_line(self, path: str) -> str:
-        return read_lines(self.spark, path).where(is_filled() & (F.col("_split") == 0)).first().line
+    def _layout(self, kind) -> _Layout:
+        paths = [literal_path(unquote(path)) for path in kind.paths]
+        first = self._lines(paths[0]).where(_is_filled("line") & (F.col("_split") == 0)).first().line
+        header = next(csv.reader([first.partition("\r")[0]]))
+        return _Layout(header, kind.has_quoted_line_breaks, kind.has_quoted_final_returns, paths)
 
-    def _scan(self, layout: _Layout, null_markers: Sequence[str]) -> DataFrame:
-        """The records of one layout under their column names, with their position."""
+    def _read(self, layout: _Layout) -> DataFrame:
+        """A layout's fields as `_0`, `_1` and so on, with their position and, if it is uneven, the record's `_text`.
+
+        Where only the text tells a quoted carriage return from a line end, a spare column makes all records uneven.
+        """
+        names = [f"_{place}" for place in range(len(layout.header) + layout.has_quoted_final_returns)]
+        schema = StructType([StructField(name, StringType()) for name in [*names, "_text"]])
+        reader = self.spark.read.schema(schema).options(**_DIALECT, columnNameOfCorruptRecord="_text")
         paths = layout.paths if len(self._layouts) > 1 else literal_path(self.path)
-        fields = [f"_{place}" for place in range(len(layout.header))]
-        records = join_lines(read_lines(self.spark, paths)) if layout.is_large else None
-        rows = self._read_csv(paths, layout, fields) if records is None else _split_records(records, fields)
+        if not layout.has_quoted_line_breaks:
+            return reader.csv(paths).select("*", *_position())
+        is_blank_line = F.col("_text").isNotNull() & ~_is_filled(F.concat_ws("", "_0", "_text"))
+        return reader.csv(paths, multiLine=True, lineSep="\n").where(~is_blank_line).select("*", *_position())
+
+    def _named(self, layout: _Layout, null_markers: Sequence[str]) -> DataFrame:
+        """The records of one layout under their column names, with their position."""
+        text, columns = F.btrim("_text", F.lit("\r\n")), len(layout.header)
+        width = F.coalesce(F.array_size(csv_text.split_fields(text)), F.lit(columns + layout.has_quoted_final_returns))
+        ends_quoted = F.coalesce(text.endswith('\r"'), F.lit(False))
+
+        def value(place: int) -> Column:
+            """A reader that follows quotes across lines leaves the first half of a CRLF on the last field."""
+            field = F.col(f"_{place}")
+            if layout.has_quoted_line_breaks:
+                holds_line_end = field.endswith("\r") & (F.col("_width") == place + 1) & ~ends_quoted
+                field = F.when(holds_line_end, F.left(field, F.length(field) - 1)).otherwise(field)
+            return null_if_marker(field, null_markers)
 
         refusal = F.raise_error(F.concat("_file", F.lit(" has a record with more fields than its header.")))
-        by_name = dict(zip(_column_names(layout.header, self.expected_columns), fields))
-        names = [*self.expected_columns, *(name for name in by_name if name not in self.expected_columns)]
+        places = {name: place for place, name in enumerate(_column_names(layout.header, self.expected_columns))}
+        names = [*self.expected_columns, *(name for name in places if name not in self.expected_columns)]
+        rows = self._read(layout).withColumn("_width", width)
         return rows.select(
-            *(null_if_marker(by_name[name], null_markers).alias(name) for name in names),
-            F.when(F.col("_width") > len(fields), refusal).otherwise(F.col("_file")).alias("_file"),
+            *(value(places[name]).alias(name) for name in names),
+            F.when(F.col("_width") > columns, refusal).otherwise(F.col("_file")).alias("_file"),
             "_split",
             "_place",
         )
 
-    def _read_csv(self, paths: str | list[str], layout: _Layout, fields: Sequence[str]) -> DataFrame:
-        """Spark's own reader. It hands over the text of each record that is wider or narrower than the header."""
-        schema = StructType([StructField(name, StringType()) for name in [*fields, "_uneven"]])
-        reader = self.spark.read.schema(schema).options(**layout.options, columnNameOfCorruptRecord="_uneven")
-        width = F.size(csv_text.split_fields(F.btrim("_uneven", F.lit("\r\n"))))
-        return reader.csv(paths).select(*fields, width.alias("_width"), *position())
-
-
-def _split_records(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The same columns as `_read_csv` gives, from records that are already numbered within their files."""
-    rows = records.where(F.col("number") > 1).withColumn("values", csv_text.split_fields(F.col("record")))
-    return rows.select(
-        *(csv_text.unquote(F.get("values", place)).alias(field) for place, field in enumerate(fields)),
-        F.size("values").alias("_width"),
-        "_file",
-        F.lit(0).alias("_split"),
-        F.col("number").alias("_place"),
-    )
-
-
-def _split_offsets(rows: DataFrame) -> DataFrame:
-    """For each split, what to add to a row's `_place` to get its record number."""
-    splits = rows.groupBy("_file", "_split").agg(F.count("*").alias("size"), F.min("_place").alias("first_place"))
+
+def _position() -> list[Column]:
+    """Where a row of a file scan lies: its `_file`, that file's `_split`, and its `_place`, which counts up by one."""
+    return [
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_place"),
+    ]
+
+
+def _is_filled(text: str | Column) -> Column:
+    return F.rlike(text, F.lit(r"[^\x00-\x20]"))
+
+
+def _split_sizes(rows: DataFrame) -> DataFrame:
+    """Each split's `_first_place`, its `_size` in records, and the records `_before` it."""
+    splits = rows.groupBy("_file", "_split").agg(F.count("*").alias("_size"), F.min("_place").alias("_first_place"))
     earlier = Window.orderBy(_natural_order("_file"), "_file", "_split").rowsBetween(Window.unboundedPreceding, -1)
-    offset = or_zero(F.sum("size").over(earlier)) + 1 - F.col("first_place")
-    return splits.select("_file", "_split", offset.alias("_offset"))
+    return splits.withColumn("_before", or_zero(F.sum("_size").over(earlier)))
 
 
 def _natural_order(path: str) -> Column:

@@ -4,26 +4,17 @@ from random import Random
 
 import pytest
 
-from revlake.functions.parsing import NULL_MARKERS
-from revlake.sources import csv_export
+from revlake.domain import NULL_MARKERS
 from revlake.sources.csv_export import CsvExport, ExportError, write_export
-from revlake.sources.csv_lines import join_lines, read_lines
 from tests.support import rows_of, settings
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "256", "spark.sql.files.openCostInBytes": "0"}
 
 
-@pytest.fixture(autouse=True, params=["small files", "large files"])
-def file_size(request, monkeypatch):
-    """Every test runs a second time as if its files were too large for one task."""
-    if request.param == "large files":
-        monkeypatch.setattr(csv_export, "MAX_BYTES_PER_TASK", 0)
-
-
 def load(spark, path, columns=("id", "text")):
     export = CsvExport(spark, str(path), columns)
-    with export.records() as records:
-        return export, records.columns, rows_of(records)
+    records = export.records()
+    return export, records.columns, rows_of(records)
 
 
 def write(path, content):
@@ -58,23 +49,44 @@ def test_one_large_file_keeps_its_order_across_splits(spark, tmp_path, text):
         assert load(spark, path)[2] == [(number, str(number), text.strip('"')) for number in range(1, 301)]
 
 
-def test_records_are_put_together_across_splits_that_lie_wholly_inside_quotes(spark, tmp_path):
+def test_quoted_text_may_span_many_splits(spark, tmp_path):
     random = Random(9)
     texts = ["".join(random.choices(["\n", "\r\n", '""', "7,x"], k=random.choice([0, 3, 400]))) for _ in range(40)]
-    records = ["id,text", *(f'{number},"{text}"' for number, text in enumerate(texts))]
+    records = ["id,text", *(f'{number},"{text}"' for number, text in enumerate(texts, 1))]
     with settings(spark, TINY_SPLITS):
-        lines = read_lines(spark, str(write(tmp_path / "x.csv", "\r\n\r\n".join(records))))
-        assert lines.select("_split").distinct().count() > 20
-        assert rows_of(join_lines(lines), "number", "record") == list(enumerate(records, 1))
+        rows = load(spark, write(tmp_path / "x.csv", "\r\n\r\n".join(records)))[2]
+    assert rows == [(number, str(number), text.replace('""', '"') or None) for number, text in enumerate(texts, 1)]
+
+
+@pytest.mark.parametrize(
+    "content, texts",
+    [
+        ('id,text\n1,"a\nb"\r\n2,c\r\n3,NA\r\n', ["a\nb", "c", None]),
+        ('id,text\r\n1,"a\nb"\n2,c\n3,d\n', ["a\nb", "c", "d"]),
+        ('id,text\n1,"a\nb"\n  \n2,c\n', ["a\nb", "c"]),
+        ("id,text\n1,a\r\n  \n2,c\n", ["a", "c"]),
+        ('id,text\r\n1,"a\r"\r\n2,b\r\n3,"c\r"\n4\r\n5,\r\n', ["a\r", "b", "c\r", None, None]),
+    ],
+)
+def test_line_ends_may_be_mixed_and_blank_lines_are_no_records(spark, tmp_path, content, texts):
+    expected = [(number, str(number), text) for number, text in enumerate(texts, 1)]
+    assert load(spark, write(tmp_path / "x.csv", content))[2] == expected
 
 
-def test_numbers_hold_when_the_cached_scan_is_lost_and_the_cluster_resized(spark, tmp_path):
+def test_nothing_is_cached_and_numbers_hold_when_the_export_is_read_again_on_a_resized_cluster(spark, tmp_path):
     path = write(tmp_path / "x.csv", "id,text\n" + "".join(f"{number},x\n" for number in range(1, 301)))
-    with settings(spark, TINY_SPLITS), CsvExport(spark, str(path), ["id"]).records() as records:
-        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
-            blocks.unpersist(True)
-        with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-            assert rows_of(records) == [(number, str(number), "x") for number in range(1, 301)]
+    by_cluster_size = {"spark.sql.files.openCostInBytes": "0"}
+    with settings(spark, by_cluster_size):
+        records = CsvExport(spark, str(path), ["id"]).records()
+    assert "InMemoryTableScan" not in records._jdf.queryExecution().executedPlan().toString()
+    for cores in ("3", "50"):
+        records.sparkSession.conf.set("spark.sql.leafNodeDefaultParallelism", cores)
+        assert rows_of(records, *records.columns) == [(number, str(number), "x") for number in range(1, 301)]
+
+
+def test_null_markers_can_be_chosen(spark, tmp_path):
+    export = CsvExport(spark, str(write(tmp_path / "x.csv", 'id,text\nNA,-\n"",\n')), ["id"])
+    assert rows_of(export.records(["-"])) == [(1, "NA", None), (2, None, None)]
 
 
 def test_files_come_in_natural_order_and_bind_by_their_own_headers(spark, tmp_path):
@@ -110,7 +122,7 @@ def test_unfit_exports_are_refused(spark, tmp_path, content, complaint):
         load(spark, path)
 
 
-@pytest.mark.parametrize("first", ["a", '"a\nb"'])
+@pytest.mark.parametrize("first", ["a", '"a\nb"', '"a\r"'])
 def test_a_record_with_too_many_fields_fails_the_load(spark, tmp_path, first):
     with pytest.raises(Exception, match="more fields than its header"):
         load(spark, write(tmp_path / "x.csv", f"id,text\n1,{first}\n2,b,surplus\n"))
