@@ -137,9 +137,7 @@ def bug_queue(customers: DataFrame, subscriptions: DataFrame, feedbacks: DataFra
     paying = active_revenue(subscriptions).where(F.col("active_mrr") > 0)
     candidates = bugs.join(paying, "customer_id").join(customers, "customer_id")
     queue = top_per_group(candidates, ["segment"], [F.desc("active_mrr"), F.desc("open_bugs"), "customer_id"], size)
-    return queue.select(
-        "segment", "position", "customer_id", F.col("active_mrr").cast("double"), "open_bugs", "oldest_bug_date"
-    )
+    return queue.select("segment", "position", "customer_id", "active_mrr", "open_bugs", "oldest_bug_date")
 
 
 def companies(customers: DataFrame) -> DataFrame:

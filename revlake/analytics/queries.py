@@ -150,7 +150,8 @@ def feedback_before_cancellation(spark: SparkSession, data_dir: str) -> DataFram
 def feedback_plan_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feedback item with the plan that its sender had then, which need not be the plan they have now."""
     layers = open_layers(spark, data_dir)
-    return feedback.plan_at_time(layers.subscriptions, layers.feedbacks)
+    items = layers.rereadable(layers.feedbacks.select("feedback_id", "customer_id", "created_at"))
+    return feedback.plan_at_time(layers.subscriptions, items)
 
 
 def resolution_gap(spark: SparkSession, data_dir: str) -> DataFrame:

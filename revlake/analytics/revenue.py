@@ -6,12 +6,12 @@ Months are the running numbers of `month_of`, and every figure is taken on a mon
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from revlake.functions.business import ever_runs
 from revlake.functions.dates import month_end, month_of
-from revlake.functions.numbers import count_total, exact, exact_sum, or_zero, percent, total
+from revlake.functions.numbers import as_parts, count_total, from_parts, or_zero, part_names, percent, signed, total
 from revlake.layers.gold import MRR_DIMENSIONS
 from revlake.operators.grouping import padded
 from revlake.operators.joins import lookup
@@ -22,41 +22,45 @@ from revlake.session import materialize
 def level_spans(subscriptions: DataFrame, keys: Sequence[str], months: range) -> DataFrame:
     """Each key's revenue as a step function: from `month` until before `until` it runs at `level`.
 
-    `change` is the step taken in `month`, and `subscriptions` the number running. A subscription adds one step up and
-    at most one down, so the work does not grow with the number of months, and a key's window has a row per month at
-    most, however many subscriptions it owns.
+    The parts of `change` are the step taken in `month`, and `subscriptions` is the number running. A subscription adds
+    one step up and at most one down, so the work does not grow with the number of months, and a key's window has a row
+    per month at most, however many subscriptions it owns.
     """
     periods = subscriptions.where(ever_runs()).select(
         *keys,
-        exact("mrr").alias("mrr"),
+        *(part.alias(name) for name, part in as_parts("change", "mrr").items()),
         F.greatest(month_of("start_date"), F.lit(months.start)).alias("first"),
         F.least(month_of("end_date"), F.lit(months.stop)).alias("stop"),
     )
-    up = F.struct(F.col("first").alias("month"), F.col("mrr").alias("change"), F.lit(1).alias("opened"))
-    down = F.struct(F.col("stop").alias("month"), (-F.col("mrr")).alias("change"), F.lit(-1).alias("opened"))
+    ends, changes = F.create_map(F.lit(1), "first", F.lit(-1), "stop"), part_names("change")
     steps = (
         periods.where(F.col("first") < F.col("stop"))
-        .select(*keys, F.inline(F.array(up, down)))
+        .select(*keys, *changes, F.explode(ends).alias("opened", "month"))
         .where(F.col("month") < months.stop)
         .groupBy(*keys, "month")
-        .agg(exact_sum("change").alias("change"), F.sum("opened").alias("opened"))
+        .agg(*(F.sum(signed(part, F.col("opened"))).alias(part) for part in changes), F.sum("opened").alias("opened"))
     )
     in_order = Window.partitionBy(*keys).orderBy("month")
-    return steps.select(
+    return steps.withColumns(_running("level", in_order)).select(
         *keys,
         "month",
         F.lead("month", default=months.stop).over(in_order).alias("until"),
-        "change",
-        exact(F.sum("change").over(in_order)).alias("level"),
+        *changes,
+        from_parts("level").alias("level"),
         F.sum("opened").over(in_order).alias("subscriptions"),
     )
 
 
+def _running(name: str, window: WindowSpec) -> dict[str, Column]:
+    """The parts of `change`, summed over a window as those of `name`."""
+    return {into: F.sum(part).over(window) for into, part in zip(part_names(name), part_names("change"))}
+
+
 def monthly_mrr(subscriptions: DataFrame, months: range) -> DataFrame:
     """Revenue, running subscriptions and their customers for each month end and plan."""
     spans = level_spans(subscriptions, ["customer_id", "plan"], months).where(F.col("subscriptions") > 0)
     alike = spans.groupBy("plan", "month", "until").agg(
-        exact_sum("level").alias("mrr"), F.sum("subscriptions").alias("subscriptions"), F.count("*").alias("customers")
+        total("level").alias("mrr"), F.sum("subscriptions").alias("subscriptions"), F.count("*").alias("customers")
     )
     return (
         alike.withColumn("month", F.explode(F.sequence("month", F.col("until") - 1)))
@@ -72,32 +76,34 @@ def monthly_mrr(subscriptions: DataFrame, months: range) -> DataFrame:
 def mrr_movements(subscriptions: DataFrame, months: range) -> DataFrame:
     """The bridge from each month's opening to its closing revenue, judged customer by customer."""
     with_opening = range(months.start - 1, months.stop)
-    level, change = F.col("level"), F.col("change")
+    level, change = F.col("level"), F.col("change").cast("double") + F.col("change_rest")
     earlier = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     kind = (
-        F.when(level == change, F.when(F.max(level).over(earlier) > 0, "reactivated").otherwise("new"))
+        F.when(or_zero(F.max(level).over(earlier)) == 0, "new")
+        .when(F.last(level).over(earlier) == 0, "reactivated")
         .when(level == 0, "churned")
         .when(change > 0, "expansion")
         .otherwise("contraction")
     )
-    moves = level_spans(subscriptions, ["customer_id"], with_opening).where(change != 0)
-    moves = padded(moves.select("month", "change", kind.alias("kind")), "month", with_opening)
+    moves = level_spans(subscriptions, ["customer_id"], with_opening)
+    moves = moves.select("month", *part_names("change"), F.when(change != 0, kind).alias("kind"))
+    moves = padded(moves, "month", with_opening)
 
     kinds = ("new", "reactivated", "expansion", "contraction", "churned")
     monthly = moves.groupBy("month").agg(
         *(total(F.abs(change), where=F.col("kind") == kind).alias(f"{kind}_mrr") for kind in kinds),
-        exact_sum(change).alias("change"),
+        *(F.sum(part).alias(part) for part in part_names("change")),
         F.count_if(F.col("kind").isin("new", "reactivated")).alias("won_customers"),
         F.count_if(F.col("kind") == "churned").alias("lost_customers"),
     )
     so_far = Window.orderBy("month")
     before = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    bridge = monthly.select(
+    bridge = monthly.withColumns(_running("opening", before) | _running("closing", so_far)).select(
         "month",
         month_end("month").alias("month_end"),
-        F.sum(change).over(before).cast("double").alias("opening_mrr"),
+        or_zero(from_parts("opening")).alias("opening_mrr"),
         *(f"{kind}_mrr" for kind in kinds),
-        F.sum(change).over(so_far).cast("double").alias("closing_mrr"),
+        or_zero(from_parts("closing")).alias("closing_mrr"),
         F.sum(F.col("won_customers") - F.col("lost_customers")).over(before).alias("opening_customers"),
         "lost_customers",
     )
@@ -110,7 +116,7 @@ def cohort_retention(subscriptions: DataFrame, months: range) -> DataFrame:
     alike = (
         paying.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
         .groupBy("cohort", "month", "until")
-        .agg(F.count("*").alias("customers"), exact_sum("level").alias("level"))
+        .agg(F.count("*").alias("customers"), total("level").alias("level"))
     )
     in_span = (F.col("cohort") + F.col("months_since")).between(F.col("month"), F.col("until") - 1)
     cells = (
@@ -157,9 +163,9 @@ def revenue_retention(subscriptions: DataFrame, months: range, lag: int = 12) ->
         .groupBy("first", "until")
         .agg(
             F.count("*").alias("customers"),
-            exact_sum(former).alias("former"),
-            exact_sum(level).alias("level"),
-            exact_sum(F.least(level, former)).alias("kept"),
+            total(former).alias("former"),
+            total(level).alias("level"),
+            total(F.least(level, former)).alias("kept"),
         )
     )
     return (
@@ -176,8 +182,8 @@ def revenue_retention(subscriptions: DataFrame, months: range, lag: int = 12) ->
 
 
 def active_revenue(subscriptions: DataFrame, *keys: str) -> DataFrame:
-    """The exact `active_mrr` of every customer with an active subscription, split further by `keys`."""
-    return subscriptions.where("is_active").groupBy("customer_id", *keys).agg(exact_sum("mrr").alias("active_mrr"))
+    """The `active_mrr` of every customer with an active subscription, split further by `keys`."""
+    return subscriptions.where("is_active").groupBy("customer_id", *keys).agg(total("mrr").alias("active_mrr"))
 
 
 def revenue_concentration(subscriptions: DataFrame) -> DataFrame:
@@ -186,14 +192,15 @@ def revenue_concentration(subscriptions: DataFrame) -> DataFrame:
     Ranks are worked out per distinct amount and joined back, since very many customers pay the same list price.
     """
     paying = materialize(active_revenue(subscriptions).where(F.col("active_mrr") > 0))
-    amounts = paying.groupBy("active_mrr").agg(F.count("*").alias("customers"), exact_sum("active_mrr").alias("mrr"))
-    standings = running_totals(amounts, [F.desc("active_mrr")], ["customers", "mrr"]).select(
+    sums = (F.sum(part).alias(name) for name, part in as_parts("mrr", "active_mrr").items())
+    amounts = paying.groupBy("active_mrr").agg(F.count("*").alias("customers"), *sums)
+    so_far, overall = (F.col(f"mrr_{span}") + F.col(f"mrr_rest_{span}") for span in ("so_far", "overall"))
+    standings = running_totals(amounts, [F.desc("active_mrr")], ["customers", "mrr", "mrr_rest"]).select(
         "active_mrr",
         (F.col("customers_so_far") - F.col("customers") + 1).alias("position"),
-        percent("mrr_so_far", "mrr_overall").alias("cumulative_pct"),
+        percent(so_far, overall).alias("cumulative_pct"),
     )
-    placed = lookup(paying, standings, ["active_mrr"], spread_by="customer_id")
-    return placed.withColumn("active_mrr", F.col("active_mrr").cast("double"))
+    return lookup(paying, standings, ["active_mrr"], spread_by="customer_id")
 
 
 def mrr_cube(wide: DataFrame) -> DataFrame:
@@ -216,8 +223,8 @@ def mrr_cube(wide: DataFrame) -> DataFrame:
         of_customer,
         F.count("*").alias("subscription_count"),
         F.count_distinct("customer_id").alias("customers"),
-        exact_sum("mrr").alias("total_mrr"),
-        exact_sum("mrr", where="is_active").alias("active_mrr"),
+        total("mrr").alias("total_mrr"),
+        total("mrr", where="is_active").alias("active_mrr"),
     )
     totals = cube(
         cells,

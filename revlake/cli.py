@@ -11,21 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlake import DataError
 from revlake.catalog import PACKAGES, named_queries, queries_of
-from revlake.domain import CUSTOMERS, FEEDBACKS, SOURCES, SUBSCRIPTIONS
+from revlake.domain import CUSTOMERS, DATE_FORMATS, FEEDBACKS, SOURCES, SUBSCRIPTIONS
+from revlake.functions.parsing import date_format
 from revlake.incremental.customer_history import CustomerHistory
 from revlake.incremental.daily_mrr import DailyMrr
 from revlake.incremental.subscriptions import CurrentSubscriptions
-from revlake.landing import deliveries
-from revlake.landing.load import REFUSED_FILES, load_deliveries
+from revlake.landing.load import REFUSED_FILES, load_deliveries, require_fit
+from revlake.landing.merge import DeliveredLayers
 from revlake.layers.tables import StoredLayers
 from revlake.plans import refresh
 from revlake.plans.analysis import save_reports
 from revlake.plans.control_totals import control_totals, refresh_summary
+from revlake.plans.differences import differences
 from revlake.quality.checks import OnError
 from revlake.run import Run
 from revlake.session import build_session
 from revlake.sources.csv_export import RECORD_NO
-from revlake.sources.extracts import LANDING_SCHEMA, raw_schema, read_landing_files, read_updates, updates_schema
+from revlake.sources.extracts import (
+    LANDING_SCHEMA,
+    raw_schema,
+    read_exports,
+    read_landing_files,
+    read_updates,
+    updates_schema,
+)
 from revlake.sources.warehouse import Warehouse
 from revlake.streaming.active_mrr import ActiveMrr, combine
 from revlake.streaming.complaint_alerts import ComplaintAlerts
@@ -100,10 +109,18 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--on-error", type=OnError, choices=list(OnError), default=OnError.RAISE)
     for job in (daily, transform):
         job.add_argument("--repair-customer-ids", action="store_true", help="read 'CUST_1' in feedback as 'CUST-1'")
+        job.add_argument(
+            "--date-formats", nargs="+", type=date_format, default=DATE_FORMATS, help="such as 'dd/MM/yyyy HH:mm:ss'"
+        )
+    for job in (daily, ingest):
+        job.add_argument("--null-markers", nargs="*", help="the values that mean 'missing', besides an empty field")
 
     command(_reports, "warehouse")
     command(_sql, "warehouse", "text")
     command(_merge, "data_dir", "warehouse")
+    command(_absorb, "data_dir", "warehouse", dated=True)
+    command(_diff, "earlier", "later")
+    command(_unused, "warehouse")
 
     stream = command(_stream, "inbox", "warehouse", dated=True)
     stream.add_argument("job", choices=_STREAMS)
@@ -135,6 +152,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.run_id,
         options.on_error,
         repair_customer_ids=options.repair_customer_ids,
+        null_markers=options.null_markers,
+        date_formats=options.date_formats,
     )
     return refresh_summary(warehouse)
 
@@ -142,7 +161,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load one CSV export into bronze and validate it."""
     warehouse, run = Warehouse(spark, options.warehouse), Run.start(options.as_of, options.run_id)
-    return refresh.ingest(options.source_dir, warehouse, _SOURCES[options.source], run, options.on_error)
+    source = _SOURCES[options.source]
+    return refresh.ingest(options.source_dir, warehouse, source, run, options.on_error, options.null_markers)
 
 
 def _transform(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -150,7 +170,7 @@ def _transform(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.warehouse)
     loaded = {source: warehouse.read(source.bronze_table) for source in SOURCES}
     run = refresh.begin_attempt(warehouse, Run.start(options.as_of, options.run_id))
-    refresh.transform(loaded, warehouse, run, RECORD_NO, options.repair_customer_ids)
+    refresh.transform(loaded, warehouse, run, RECORD_NO, options.repair_customer_ids, options.date_formats)
     return control_totals(warehouse)
 
 
@@ -167,12 +187,37 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _land(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the delivered CSV files into a bronze table per source, and list those that were refused."""
     warehouse, files = Warehouse(spark, options.warehouse), read_landing_files(spark, options.data_dir)
+    run = Run.start()
     if options.on_error is OnError.RAISE:
-        deliveries.require_ok(deliveries.inspect(files))
-    load_deliveries(warehouse, files, Run.start())
+        require_fit(warehouse, files, run)
+    load_deliveries(warehouse, files, run)
     return warehouse.read(REFUSED_FILES)
 
 
+def _absorb(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge new delivered files into silver tables that start from the exports, and rebuild gold from those."""
+    warehouse = Warehouse(spark, options.warehouse)
+    seeded_on = StoredLayers(warehouse).as_of if warehouse.exists(CUSTOMERS.silver_table) else None
+    layers = DeliveredLayers(warehouse, Run.daily(Run.start(options.as_of or seeded_on).as_of))
+    if not layers.is_seeded():
+        layers.seed(read_exports(spark, options.data_dir))
+    layers.load(read_landing_files(spark, options.data_dir))
+    layers.publish()
+    return layers.summary()
+
+
+def _diff(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the customers and subscriptions that differ between two refreshed warehouses."""
+    return differences(*(StoredLayers(Warehouse(spark, root)) for root in (options.earlier, options.later)))
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the folders of replaced table versions and broken writes, which a retention job may remove."""
+    warehouse = Warehouse(spark, options.warehouse)
+    folders = [(name, folder) for name in warehouse.tables() for folder in warehouse.unused_folders(name)]
+    return spark.createDataFrame(folders, "table_name string, folder string")
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Apply new deliveries of changes to the current subscriptions, the customer history and the daily revenue."""
     warehouse = Warehouse(spark, options.warehouse)

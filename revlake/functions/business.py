@@ -21,7 +21,7 @@ def has_not_ended(day: date | Column) -> Column:
     return F.coalesce(F.col("end_date") > F.lit(day), F.lit(True))
 
 
-def is_active(as_of: date) -> Column:
+def is_active(as_of: date | Column) -> Column:
     """Whether a subscription has status 'active' and has not ended by `as_of`."""
     return (F.col("status") == "active") & has_not_ended(as_of)
 

@@ -1,42 +1,55 @@
-"""Sums, shares and rounding that give the same answer however the rows are partitioned."""
+"""Sums, shares and rounding that give the same answer however the rows are partitioned.
+
+Sums of doubles depend on the row order, which can flip a tie or a rounding. So every amount of money is added up in
+two parts: a decimal with ten places, and as a double whatever that decimal cannot hold. An ordinary amount has no such
+rest and sums exactly. One of 10^15 or more, or with finer digits, is neither refused nor cut.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from revlake.functions import ColumnOrName, as_column
 
-# Ten decimal places and 26 whole digits. The two digits left to Spark's limit keep differences exact.
-EXACT = "decimal(36,10)"
-
-# From here on a double has no cents left to keep exact.
-_ABSURD = 10**15
+# The decimal part of one amount, and the wider type that leaves room for its sums.
+_AMOUNT, _SUM = "decimal(25,10)", "decimal(36,10)"
 
 
-def exact(amount: ColumnOrName) -> Column:
-    """An amount as a decimal. Sums of doubles depend on the row order, which can flip a tie or a rounding."""
-    return as_column(amount).cast(EXACT)
+def _split(amount: Column) -> tuple[Column, Column]:
+    exact = amount.try_cast(_AMOUNT)
+    return exact.cast(_SUM), amount.cast("double") - or_zero(exact.cast("double"))
 
 
 def _only(value: ColumnOrName, where: ColumnOrName | None) -> Column:
     return as_column(value) if where is None else F.when(as_column(where), as_column(value))
 
 
-def exact_sum(amount: ColumnOrName, where: ColumnOrName | None = None) -> Column:
-    """Aggregate: the decimal sum of `amount`, optionally over the rows meeting `where` only; 0 if there are none."""
-    return exact(or_zero(F.sum(exact(_only(amount, where)))))
+def total(amount: ColumnOrName, where: ColumnOrName | None = None) -> Column:
+    """Aggregate: the sum of `amount` as a double, over the rows meeting `where` if given; 0 if there are none."""
+    exact, rest = _split(_only(amount, where))
+    return or_zero(F.sum(exact).cast("double")) + or_zero(F.sum(rest))
 
 
-def split_total(amount: ColumnOrName, where: ColumnOrName | None = None) -> tuple[Column, Column]:
-    """Aggregates: the exact sum of the ordinary amounts, and the double sum of the absurdly large ones."""
-    amount = _only(amount, where)
-    is_absurd = F.abs(amount) >= _ABSURD
-    return exact_sum(amount, ~is_absurd), or_zero(F.sum(_only(amount.cast("double"), is_absurd)))
+def part_names(name: str) -> list[str]:
+    """The columns that hold an amount's decimal part, its rest, and the number of amounts that have a rest."""
+    return [name, f"{name}_rest", f"{name}_rests"]
 
 
-def total(amount: ColumnOrName, where: ColumnOrName | None = None) -> Column:
-    """Aggregate: `exact_sum` as a double, for figures that are reported and not added up again. It cannot overflow."""
-    ordinary, absurd = split_total(amount, where)
-    return ordinary.cast("double") + absurd
+def as_parts(name: str, amount: ColumnOrName, sign: Column | int = 1) -> dict[str, Column]:
+    """An amount as columns that are summed one by one, for totals that it may be taken out of again with `sign` -1."""
+    exact, rest = _split(as_column(amount))
+    parts = [or_zero(exact), rest, (rest != 0).cast("long")]
+    return {column: signed(part, sign) for column, part in zip(part_names(name), parts)}
+
+
+def from_parts(name: str) -> Column:
+    """The total that summed parts stand for. Once all rests are taken out again, their rounding errors go too."""
+    exact, rest, rests = map(F.col, part_names(name))
+    return exact.cast("double") + F.when(rests != 0, rest).otherwise(0.0)
+
+
+def signed(value: ColumnOrName, sign: Column | int) -> Column:
+    """The value or its negative. Multiplying would cost a wide decimal its last places."""
+    return F.when(F.lit(sign) > 0, as_column(value)).otherwise(-as_column(value))
 
 
 def count_total(count: ColumnOrName, where: ColumnOrName | None = None) -> Column:

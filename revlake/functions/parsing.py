@@ -1,25 +1,62 @@
 """Strict readers of text values. Unreadable text gives null and never an error."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from revlake.domain import DATE_FORMATS, NULL_MARKERS
 from revlake.functions import ColumnOrName, as_column
 from revlake.functions.text import fold
 
-# The CSV field values that stand for a missing value, and the words that stand for true.
-NULL_MARKERS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
+# The words that stand for true.
 TRUE_WORDS = ("true", "1", "yes")
 
-_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# The fields of a date format, and the digits that each allows.
+_DAY_FIELDS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
+_TIME_FIELDS = {"HH": "(?:[01][0-9]|2[0-3])", "mm": "[0-5][0-9]", "ss": "[0-5][0-9]"}
+
 _NUMERAL = r"^\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 
 
-def parse_date(text: ColumnOrName) -> Column:
-    """Read exactly `yyyy-MM-dd`. A plain cast would also take '2023-05', padding and times of day."""
+def date_format(pattern: str) -> str:
+    """Check a format: `yyyy`, `MM` and `dd`, perhaps `HH`, `mm` and `ss`, and between them any text as it stands."""
+    if not all((field in _DAY_FIELDS) <= pattern.count(field) <= 1 for field in _DAY_FIELDS | _TIME_FIELDS):
+        raise ValueError(f"A date format has yyyy, MM and dd once, and HH, mm and ss at most once, unlike {pattern!r}.")
+    return pattern
+
+
+def parse_date(text: ColumnOrName, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """The day of a text that fits one of `formats` digit for digit; the first that names a real day counts.
+
+    A plain cast would also take '2023-05' and padding, and Spark's own formats depend on the session's time zone.
+    """
+    return F.coalesce(*(_day(as_column(text), pattern) for pattern in formats))
+
+
+def is_past_midnight(text: ColumnOrName, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """Whether the text that `parse_date` reads has a time of day other than 00:00:00."""
     text = as_column(text)
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    if not any(field in pattern for pattern in formats for field in _TIME_FIELDS):
+        return F.lit(False)
+    times = (
+        F.when(_day(text, pattern).isNotNull(), F.concat_ws("", *_fields(text, pattern, _TIME_FIELDS)))
+        for pattern in formats
+    )
+    return F.coalesce(*times, F.lit("")).rlike("[1-9]")
+
+
+def _fields(text: Column, pattern: str, names: Sequence[str]) -> list[Column]:
+    return [F.substring(text, pattern.index(name) + 1, len(name)) for name in names if name in pattern]
+
+
+def _day(text: Column, pattern: str) -> Column:
+    digits = _DAY_FIELDS | _TIME_FIELDS
+    pieces = re.split(f"({'|'.join(digits)})", date_format(pattern))
+    fits = text.rlike("^" + "".join(digits.get(piece) or re.escape(piece) for piece in pieces) + r"\z")
+    in_order = text if pattern == "yyyy-MM-dd" else F.concat_ws("-", *_fields(text, pattern, _DAY_FIELDS))
+    return F.when(fits, in_order.try_cast("date"))
 
 
 def parse_number(text: ColumnOrName) -> Column:

@@ -7,6 +7,8 @@ from revlake.domain import CUSTOMERS
 from revlake.functions.numbers import or_zero
 from revlake.incremental.deliveries import DeliveryJob, before_any_change
 from revlake.layers.silver import CLEANING
+from revlake.operators.joins import lookup
+from revlake.session import materialize
 from revlake.sources.keyed_table import KeyedTable
 from revlake.sources.warehouse import Warehouse
 
@@ -19,10 +21,12 @@ def versions(states: DataFrame, block_bits: int = 14) -> DataFrame:
     """Collapse each customer's states, in `change_no` order, into numbered versions. States may come more than once.
 
     A customer's changes are cut into blocks of 2^`block_bits` change numbers. Blocks are collapsed in parallel and
-    then stitched together from one row each, so a customer who makes most of the changes overloads no task.
+    then stitched together from one row each, so a customer who makes most of the changes overloads no task. If
+    there is a column `kept_versions`, a customer's numbers go on from there.
     """
     blocked = states.select(
         "customer_id",
+        "kept_versions" if "kept_versions" in states.columns else F.lit(0).alias("kept_versions"),
         F.coalesce(F.shiftright("change_no", block_bits), F.lit(_EXPORT_BLOCK)).alias("block"),
         "change_no",
         F.struct(*TRACKED).alias("state"),
@@ -56,7 +60,7 @@ def versions(states: DataFrame, block_bits: int = 14) -> DataFrame:
     stitched = openers.join(seams, ["customer_id", "block"]).where(F.col("place") > F.col("skipped"))
     return stitched.select(
         "customer_id",
-        (F.col("earlier_versions") + F.col("place") - F.col("skipped")).alias("version_no"),
+        (F.col("kept_versions") + F.col("earlier_versions") + F.col("place") - F.col("skipped")).alias("version_no"),
         "state.*",
         F.col("change_no").alias("from_change_no"),
         to_change_no.alias("to_change_no"),
@@ -68,12 +72,14 @@ class CustomerHistory(DeliveryJob):
     """The history table, and beside it every state received.
 
     States that changed nothing are kept too: a late change may land just before one and turn it into a new version.
-    A delivery rewrites the versions of the customers it names, and of no others.
+    A delivery rewrites the versions of the customers it names, from the one in force at their earliest change on.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "customer_history"):
-        self.table = KeyedTable(warehouse, name, ["customer_id", "version_no"], "revision")
-        self.states = KeyedTable(warehouse, f"{name}_states", ["customer_id", "change_no"], "change_no")
+        self.table = KeyedTable(warehouse, name, ["customer_id", "version_no"], "revision", sorted_by_key=True)
+        self.states = KeyedTable(
+            warehouse, f"{name}_states", ["customer_id", "change_no"], "change_no", sorted_by_key=True
+        )
 
     def seed(self, customers: DataFrame) -> None:
         """Start from the silver customers of a full export, each with one open version."""
@@ -92,10 +98,38 @@ class CustomerHistory(DeliveryJob):
         """One row per customer and version, with the changes that opened and closed it."""
         return self.table.read().drop("revision")
 
-    def _merge(self, delivery: DataFrame, applied: list[str]) -> None:
+    def _merge(self, delivery: DataFrame, applied: dict[str, int]) -> None:
         self.states.merge(CLEANING[CUSTOMERS].changes(delivery).select("customer_id", *TRACKED, "change_no"))
-        of_touched_customers = self.states.touched("customer_id")
-        rewritten = versions(of_touched_customers(self.states.history()))
+        new, of_its_customers = self.states.last_merge(), self.states.touched("customer_id")
+        lowest = F.lit(new.agg(F.min("change_no")).first()[0]).cast("long")
+        recent = self.table.history().where(F.isnull("to_change_no") | (F.col("to_change_no") >= lowest))
+        anchors = materialize(_anchors(new, of_its_customers(recent)))
+
+        later = of_its_customers(self.states.history().where(F.col("change_no") >= lowest))
+        later = lookup(later, anchors.drop("anchor"), ["customer_id"], "inner", spread_by="change_no")
+        resumed = anchors.where(F.col("anchor").isNotNull()).select("customer_id", "kept_versions", "anchor.*")
+        states = resumed.unionByName(later.where(F.col("change_no") >= F.col("earliest")).select(resumed.columns))
         revision = self.table.version().number
         # A further state never lowers a customer's number of versions, so there is nothing to delete.
-        self.table.merge_unique(rewritten.withColumn("revision", F.lit(revision)), applied=applied)
+        self.table.merge_unique(versions(states).withColumn("revision", F.lit(revision)), applied=applied)
+
+
+def _anchors(new_states: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each customer's `earliest` new change, the state that opened the version in force then, and the versions before.
+
+    Every revision covers a customer's history from some point to its end, so the latest one that covers a change is
+    the current one.
+    """
+    had_begun = F.isnull("from_change_no") | (F.col("from_change_no") < F.col("earliest"))
+    had_not_ended = F.isnull("to_change_no") | (F.col("to_change_no") >= F.col("earliest"))
+    revision = F.when(had_begun & had_not_ended, F.col("revision"))
+    return (
+        new_states.groupBy("customer_id")
+        .agg(F.min("change_no").alias("earliest"))
+        .join(stored, "customer_id", "left")
+        .groupBy("customer_id", "earliest")
+        .agg(
+            F.max_by(F.struct(*TRACKED, F.col("from_change_no").alias("change_no")), revision).alias("anchor"),
+            or_zero(F.max_by("version_no", revision) - 1).alias("kept_versions"),
+        )
+    )

@@ -3,11 +3,11 @@
 Revenue by dimension is a sum over subscriptions joined to customers. Written as signed rows, a change takes its
 record's old version out of that sum and puts the new one in, and the join splits into three terms:
 
-    exported subscriptions x exported customers     computed and stored once, as the baseline
-    subscription changes   x exported customers
-    all subscription rows  x customer changes
+    known subscriptions   x known customers     stored by earlier calls, as movements
+    subscription changes  x known customers
+    all subscription rows x customer changes
 
-The last two grow with the changes only. The stored exports are scanned for the keys concerned, never cleaned again.
+The last two grow with the new deliveries only, which are cleaned once. What is known lies in tables sorted by key.
 """
 
 from collections.abc import Sequence
@@ -16,9 +16,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlake import DataError
 from revlake.domain import CUSTOMERS, SUBSCRIPTIONS, Source
-from revlake.functions.numbers import count_total, exact, exact_sum
-from revlake.incremental.deliveries import delivery_days
+from revlake.functions.numbers import as_parts, part_names, signed
+from revlake.incremental.deliveries import rows_by_day
 from revlake.layers.gold import MRR_DIMENSIONS, reported_mrr
 from revlake.layers.silver import CLEANING
 from revlake.operators.grouping import add_up, totals_by_dimension, union_all
@@ -34,147 +35,183 @@ _RELEVANT = {
 }
 _ENTRY_KEYS = ("customer_id", "plan", "billing_cycle", "day", "active_until")
 _MOVEMENT_KEYS = (*MRR_DIMENSIONS, "day", "active_until")
+_ADDITIVE = ("subscriptions", *part_names("mrr"))
 
 
 class DailyMrr:
-    """The table `name`, with a set of revenue figures per delivery day, and the stored exports it is derived from."""
+    """The table `name`, with a set of revenue figures per delivery day, and the tables it is derived from.
+
+    Those hold the versions of each source, each customer's entries and all movements, every row dated by its `day`.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str = "gold_mrr_by_day"):
         self.warehouse = warehouse
         self.name = name
-        self._baseline = f"{name}_baseline"
 
     def is_seeded(self) -> bool:
-        return self.warehouse.exists(self._baseline)
+        return self.warehouse.exists(f"{self.name}_movements")
 
     def seed(self, customers: DataFrame, subscriptions: DataFrame) -> None:
-        """Store what is needed of the silver tables of a full export, and their baseline figures."""
+        """Store what is needed of the silver tables of a full export, and their figures as the first movements."""
         cleaned = {CUSTOMERS: customers, SUBSCRIPTIONS: subscriptions}
 
         def store(source: Source) -> None:
-            self.warehouse.replace(f"{self.name}_{source.name}", cleaned[source].select(source.key, *_RELEVANT[source]))
+            exported = cleaned[source].withColumns({"day": _earliest_day(), "change_no": F.lit(None).cast("long")})
+            self.warehouse.replace(f"{self.name}_{source.name}", _versions(source, exported).orderBy(source.key))
 
         run_together(self.warehouse.spark, store, cleaned)
-        exported = _entries(_from_the_start(self._export(SUBSCRIPTIONS)))
-        placed = exported.join(self._export(CUSTOMERS), "customer_id", "left")
-        self.warehouse.replace(self._baseline, add_up(placed.drop("customer_id"), _MOVEMENT_KEYS))
+        entries = _entries(self._state(SUBSCRIPTIONS.name).select("day", "version.*", F.lit(1).alias("sign")))
+        self.warehouse.replace(f"{self.name}_entries", entries.orderBy("customer_id"))
+        placed = _placed(self._state("entries"), self._state(CUSTOMERS.name))
+        self.warehouse.replace(f"{self.name}_movements", _movements([placed]))
 
     def publish(
         self, customer_updates: DataFrame, subscription_updates: DataFrame, days: Sequence[date] | None = None
     ) -> None:
-        """Compute the figures of `days`, by default the delivery days that have none. Other days stay as they are.
+        """Compute the figures of `days`. Other days stay as they are.
 
-        The two tables must hold all changes since the export. Any number of days takes the same one pass over them.
+        By default these are the first day that is new or has another number of rows than before, and all after it.
+        The two tables must hold every delivery from the first of the days on; earlier ones are not needed.
         """
         updates = {CUSTOMERS: customer_updates, SUBSCRIPTIONS: subscription_updates}
-        if days is None:
-            published = delivery_days(self.read()) if self.warehouse.exists(self.name) else set()
-            days = sorted(delivery_days(union_all(updates.values())) - published)
-
-        moves, replaced = run_together(
-            self.warehouse.spark, lambda source: _replacements(source, self._export(source), updates[source]), updates
-        )
-        changed = _entries(replaced)
-        their_owners = KeyFilter(replaced, "customer_id")(self._export(CUSTOMERS))
-        of_movers = _entries(_from_the_start(KeyFilter(moves, "customer_id")(self._export(SUBSCRIPTIONS))))
-        movements = [
-            self.warehouse.read(self._baseline),
-            changed.join(their_owners, "customer_id", "left"),
-            _moved(of_movers.unionByName(changed), moves),
-        ]
-
-        figures = _figures(union_all(movements), days)
+        delivered = rows_by_day(union_all(updates.values()))
+        applied = self.warehouse.notes(self.name).get("applied", {})
+        days = _days_to_publish(delivered, applied) if days is None else sorted(days)
+        if days:
+            self._take_in(updates, days[0], through=max([days[-1].isoformat(), *delivered]))
+            start = days[0].isoformat()
+            applied = {day: rows for day, rows in applied.items() if day < start}
+            applied |= {day: rows for day, rows in delivered.items() if day >= start}
+        elif self.warehouse.exists(self.name):
+            return
+
+        figures = _figures(self._state("movements"), days)
         if self.warehouse.exists(self.name):
-            figures = self.read().where(~F.col("delivered_on").isin(list(days))).unionByName(figures)
-        self.warehouse.replace(self.name, figures)
+            figures = self.read().where(~F.col("delivered_on").isin(days)).unionByName(figures)
+        self.warehouse.replace(self.name, figures, applied=applied)
 
     def read(self) -> DataFrame:
         """The figures of every published day."""
         return self.warehouse.read(self.name)
 
-    def _export(self, source: Source) -> DataFrame:
-        return self.warehouse.read(f"{self.name}_{source.name}")
+    def _take_in(self, updates: dict[Source, DataFrame], start: date, through: str) -> None:
+        """Make the deliveries from `start` on the stored tables' only rows of those days."""
+
+        def before(table: str) -> DataFrame:
+            return self._state(table).where(F.col("day") < start)
+
+        def known(source: Source, rows: DataFrame) -> DataFrame:
+            return keep_last(KeyFilter(rows, source.key)(before(source.name)), [source.key], "change_no")
+
+        def extend(table: str, rows: DataFrame, key: str) -> None:
+            name = f"{self.name}_{table}"
+            if self.warehouse.notes(name).get("through", "") >= start.isoformat():
+                self.warehouse.replace(name, before(table).unionByName(rows).orderBy(key), through=through)
+            else:
+                self.warehouse.compact(name, fold=lambda parts: parts.orderBy(key))
+                self.warehouse.append(name, rows.orderBy(key), through=through)
+
+        def clean(source: Source) -> DataFrame:
+            new = CLEANING[source].changes(updates[source].where(F.col("delivered_on") >= start))
+            new = _versions(source, new.withColumnRenamed("delivered_on", "day"))
+            daily = materialize(keep_last(new, [source.key, "day"], "change_no"))
+            extend(source.name, daily, source.key)
+            return materialize(_replacements(source.key, known(source, daily).drop("day"), daily))
+
+        moves, replaced = run_together(self.warehouse.spark, clean, updates)
+        changed = _entries(replaced)
+        of_movers = KeyFilter(moves, "customer_id")(before("entries")).unionByName(changed)
+        movements = _movements([_placed(changed, known(CUSTOMERS, replaced)), _moved(of_movers, moves)])
+        additions = [("entries", changed, "customer_id"), ("movements", movements, "day")]
+        run_together(self.warehouse.spark, lambda addition: extend(*addition), additions)
+
+    def _state(self, table: str) -> DataFrame:
+        return self.warehouse.read(f"{self.name}_{table}")
+
+
+def _days_to_publish(delivered: dict[str, int], applied: dict[str, int]) -> list[date]:
+    start = min((day for day, rows in delivered.items() if applied.get(day) != rows), default=None)
+    if start is None:
+        return []
+    if absent := sorted(day for day in applied if day > start and day not in delivered):
+        raise DataError(f"The delivery of {start} has changed, so those of {', '.join(absent)} are needed again.")
+    return [date.fromisoformat(day) for day in sorted(delivered) if day >= start]
 
 
 def _earliest_day() -> Column:
     return F.lit(date.min.isoformat()).cast("date")
 
 
-def _from_the_start(exported: DataFrame) -> DataFrame:
-    return exported.withColumns({"day": _earliest_day(), "sign": F.lit(1)})
+def _versions(source: Source, rows: DataFrame) -> DataFrame:
+    return rows.select(source.key, "day", "change_no", F.struct(*_RELEVANT[source]).alias("version"))
 
 
-def _replacements(source: Source, export: DataFrame, updates: DataFrame) -> DataFrame:
+def _replacements(key: str, known: DataFrame, daily: DataFrame) -> DataFrame:
     """For each `day` on which a record changed, its new version with `sign` 1 and its former one with `sign` -1.
 
     The former version of a record that was unknown is all nulls. A change delivered after a newer one has no effect.
     """
-    key, version = source.key, F.struct(*_RELEVANT[source]).alias("version")
-    changes = CLEANING[source].changes(updates).select(key, F.col("delivered_on").alias("day"), "change_no", version)
-    daily = materialize(keep_last(changes, [key, "day"], "change_no"))
-    timeline = union_all([daily, KeyFilter(daily, key)(export).select(key, version)])
-
     by_day = Window.partitionBy(key).orderBy("day")
     is_newest = F.col("change_no").eqNullSafe(F.max("change_no").over(by_day))
     effective = (
-        timeline.withColumn("is_newest", is_newest)
+        union_all([daily, known])
+        .withColumn("is_newest", is_newest)
         .where("is_newest")
         .withColumn("former", F.lag("version").over(by_day))
         .where(F.col("day").isNotNull() & ~F.col("version").eqNullSafe(F.col("former")))
     )
-    both = F.create_map(F.lit(1), "version", F.lit(-1), "former")
-    signed = effective.select(key, "day", F.explode(both).alias("sign", "version"))
-    return materialize(signed.select(key, "day", "sign", "version.*"))
+    both = F.explode(F.create_map(F.lit(1), "version", F.lit(-1), "former")).alias("sign", "version")
+    return effective.select(key, "day", both).select(key, "day", "sign", "version.*")
 
 
-def _entries(signed: DataFrame) -> DataFrame:
+def _entries(versions: DataFrame) -> DataFrame:
     """Signed subscription versions as additive entries, which count from `day` and are active before `active_until`.
 
     Adding them up before any join bounds a customer's entries by the calendar, however many subscriptions they have.
     """
-    entries = signed.where(~CLEANING[SUBSCRIPTIONS].is_deletion()).withColumns(
+    entries = versions.where(~CLEANING[SUBSCRIPTIONS].is_deletion()).withColumns(
         {
             "active_until": F.when(F.col("status") == "active", F.col("end_date")).otherwise(_earliest_day()),
             "subscriptions": F.col("sign"),
-            "mrr": exact(F.col("mrr") * F.col("sign")),
+            **as_parts("mrr", "mrr", F.col("sign")),
         }
     )
-    return add_up(entries.select(*_ENTRY_KEYS, "subscriptions", "mrr"), _ENTRY_KEYS)
+    return add_up(entries.select(*_ENTRY_KEYS, *_ADDITIVE), _ENTRY_KEYS)
+
+
+def _placed(entries: DataFrame, customers: DataFrame) -> DataFrame:
+    return entries.join(customers.select("customer_id", "version.*"), "customer_id", "left")
 
 
 def _moved(entries: DataFrame, moves: DataFrame) -> DataFrame:
     """Take a customer's entries out of the place they left and put them into the one they came to."""
-    arrives = F.col("sign") > 0
-    signed = {name: F.when(arrives, F.col(name)).otherwise(-F.col(name)) for name in ("subscriptions", "mrr")}
+    amounts = {name: signed(name, F.col("sign")) for name in _ADDITIVE}
     moved = entries.join(moves.withColumnRenamed("day", "moved_on"), "customer_id")
-    return moved.withColumns(signed | {"day": F.greatest("day", "moved_on")}).drop("moved_on", "sign")
+    return moved.withColumns(amounts | {"day": F.greatest("day", "moved_on")})
+
+
+def _movements(placed: Sequence[DataFrame]) -> DataFrame:
+    return add_up(union_all(placed).select(*_MOVEMENT_KEYS, *_ADDITIVE), _MOVEMENT_KEYS)
 
 
 def _figures(movements: DataFrame, days: Sequence[date]) -> DataFrame:
     """The reported figures on each of `days`, from all movements up to that day.
 
-    A movement enters the totals on its day and lapses when it stops being active; what has not lapsed is active.
+    A movement enters the totals on its day. When it lapses it leaves the active figures, and only those.
     """
     lapses_on = F.when(F.col("active_until").isNotNull(), F.greatest("day", "active_until"))
-    stages = F.create_map(F.lit(False), "day", F.lit(True), lapses_on)
+    stages, sign = F.create_map(F.lit(1), "day", F.lit(-1), lapses_on), F.col("sign")
+    overall = zip(["subscription_count", *part_names("total_mrr")], _ADDITIVE)
+    active = zip(["active_subscription_count", *part_names("active_mrr")], _ADDITIVE)
+    steps = {name: F.when(sign > 0, F.col(part)) for name, part in overall}
+    steps |= {name: signed(part, sign) for name, part in active}
     totals = totals_by_dimension(
-        movements.select("*", F.explode(stages).alias("has_lapsed", "since")),
+        movements.select("*", F.explode(stages).alias("sign", "since")),
         MRR_DIMENSIONS,
-        F.sum("subscriptions").alias("subscriptions"),
-        exact_sum("mrr").alias("mrr"),
-        within=["has_lapsed", "since"],
-    )
-    lapsed, entered = F.col("has_lapsed"), ~F.col("has_lapsed")
-    subscriptions = count_total("subscriptions", where=entered)
-    figures = (
-        totals.withColumn("delivered_on", F.explode(F.lit(sorted(set(days))).cast("array<date>")))
-        .where(F.col("since") <= F.col("delivered_on"))
-        .groupBy("delivered_on", "dimension", "dimension_value")
-        .agg(
-            exact_sum("mrr", where=entered).alias("total_mrr"),
-            (exact_sum("mrr", where=entered) - exact_sum("mrr", where=lapsed)).alias("active_mrr"),
-            subscriptions.alias("subscription_count"),
-            (subscriptions - count_total("subscriptions", where=lapsed)).alias("active_subscription_count"),
-        )
+        *(F.sum(step).alias(name) for name, step in steps.items()),
+        within=["since"],
     )
-    return reported_mrr(figures.where(F.col("subscription_count") > 0))
+    keys = ["delivered_on", "dimension", "dimension_value"]
+    dated = totals.withColumn("delivered_on", F.explode(F.lit(sorted(set(days))).cast("array<date>")))
+    figures = add_up(dated.where(F.col("since") <= F.col("delivered_on")).drop("since"), keys)
+    return figures.where(F.col("subscription_count") > 0).select(*keys, *reported_mrr())

@@ -14,15 +14,16 @@ def before_any_change(exported: DataFrame) -> DataFrame:
     return exported.withColumn("change_no", F.lit(None).cast("long"))
 
 
-def delivery_days(rows: DataFrame) -> set[date]:
-    """The days on which `rows` were delivered."""
-    return {row.delivered_on for row in rows.select("delivered_on").distinct().collect()}
+def rows_by_day(rows: DataFrame) -> dict[str, int]:
+    """How many rows were delivered on each day, with the days as ISO text."""
+    return {day.isoformat(): count for day, count in rows.groupBy("delivered_on").count().collect()}
 
 
 class DeliveryJob(ABC):
     """A job that merges deliveries into `table`.
 
-    The applied days are noted in the same commit as the rows, so a job that stops at any point resumes exactly.
+    The applied days and their row counts are noted in the same commit as the rows. So a job that stops at any point
+    resumes exactly, and a day that has received further rows is applied again.
     """
 
     table: KeyedTable
@@ -32,20 +33,24 @@ class DeliveryJob(ABC):
 
     def applied(self) -> list[date]:
         """The days whose deliveries are in the table."""
-        return [date.fromisoformat(day) for day in self.table.version().notes.get("applied", [])]
+        return sorted(map(date.fromisoformat, self._applied_rows()))
 
     def catch_up(self, updates: DataFrame) -> list[date]:
-        """Apply the deliveries in `updates` that are not applied yet, oldest first, and return their days."""
-        pending = sorted(delivery_days(updates) - set(self.applied()))
+        """Apply the deliveries in `updates` that are new or have changed in size, oldest first; return their days."""
+        applied, delivered = self._applied_rows(), rows_by_day(updates)
+        pending = sorted(date.fromisoformat(day) for day, rows in delivered.items() if applied.get(day) != rows)
         for day in pending:
-            self.apply(updates, day)
+            self.apply(updates, day, delivered[day.isoformat()])
         return pending
 
-    def apply(self, updates: DataFrame, day: date) -> None:
-        """Apply one day's delivery. Doing so again changes nothing."""
-        applied = sorted({known.isoformat() for known in [*self.applied(), day]})
-        self._merge(updates.where(F.col("delivered_on") == day).drop("delivered_on"), applied)
+    def apply(self, updates: DataFrame, day: date, rows: int | None = None) -> None:
+        """Apply one day's delivery, of so many `rows` if that is known. Doing so again changes nothing."""
+        delivery = updates.where(F.col("delivered_on") == day).drop("delivered_on")
+        self._merge(delivery, self._applied_rows() | {day.isoformat(): rows or delivery.count()})
+
+    def _applied_rows(self) -> dict[str, int]:
+        return self.table.version().notes.get("applied", {})
 
     @abstractmethod
-    def _merge(self, delivery: DataFrame, applied: list[str]) -> None:
+    def _merge(self, delivery: DataFrame, applied: dict[str, int]) -> None:
         """Merge uncleaned changes, noting `applied` with the last write, which must be to `table`."""

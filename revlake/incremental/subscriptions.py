@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from revlake.domain import SUBSCRIPTIONS
 from revlake.incremental.deliveries import DeliveryJob, before_any_change
-from revlake.layers.silver import CLEANING, with_standing
+from revlake.layers.silver import CLEANING, standing_of
 from revlake.sources.keyed_table import KeyedTable
 from revlake.sources.warehouse import Warehouse
 
@@ -25,7 +25,7 @@ class CurrentSubscriptions(DeliveryJob):
 
     def read(self, as_of: date) -> DataFrame:
         """The table as it stands on `as_of`. Activity and age are derived here, as they change without any change."""
-        return with_standing(self.table.read().drop("change_no"), as_of)
+        return self.table.read().drop("change_no").withColumns(standing_of(SUBSCRIPTIONS, as_of))
 
-    def _merge(self, delivery: DataFrame, applied: list[str]) -> None:
+    def _merge(self, delivery: DataFrame, applied: dict[str, int]) -> None:
         self.table.merge(_CLEANING.changes(delivery), applied=applied)

@@ -4,6 +4,8 @@ Every step works row by row, with no shuffle, and a broken file yields a status
 columns `file_id`, `source_name`, `file_name` and `content`.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +13,13 @@ from revlake import DataError
 from revlake.domain import SOURCES, Source
 from revlake.functions import csv_text
 from revlake.functions.parsing import null_if_marker
+from revlake.operators.grouping import union_all
 
 OK = "ok"
 MISSING_COLUMNS = "missing_columns"
 OVERLONG_RECORD = "overlong_record"
 
-_FILES_NAMED_IN_ERROR = 20
+_FILES_NAMED_IN_ERROR = 5
 
 
 class DeliveryError(DataError):
@@ -46,13 +49,23 @@ def inspect(files: DataFrame) -> DataFrame:
     return headed.withColumns({"status": status, MISSING_COLUMNS: listed}).drop("absent")
 
 
-def require_ok(inspected: DataFrame) -> None:
-    """The gate: raise unless every file is fit to load. The error counts the others and describes the first few."""
-    unfit = inspected.where(F.col("status") != OK).select("file_id", "status", MISSING_COLUMNS)
-    first = unfit.orderBy("file_id").take(_FILES_NAMED_IN_ERROR)
+def unfit(files: DataFrame) -> DataFrame:
+    """Every file whose status is not ok, with what it lacks."""
+    faulty = inspect(files).where(F.col("status") != OK)
+    return faulty.select("file_id", "source_name", "file_name", "status", MISSING_COLUMNS)
+
+
+def require_ok(inspected: DataFrame, listed_in: str | None = None) -> None:
+    """The gate: raise unless every file is fit to load.
+
+    The error counts the others, describes the first few, and points to the table that they are all `listed_in`.
+    """
+    faulty = inspected.where(F.col("status") != OK).select("file_id", "status", MISSING_COLUMNS)
+    first = faulty.orderBy("file_id").take(_FILES_NAMED_IN_ERROR)
     if first:
         findings = (f"file {file.file_id}: {file.status} {file.missing_columns or ''}".strip() for file in first)
-        raise DeliveryError(f"{unfit.count()} files cannot be loaded: {'; '.join(findings)}")
+        pointer = f" (all are in the table {listed_in})" if listed_in else ""
+        raise DeliveryError(f"{faulty.count()} files cannot be loaded{pointer}: {'; '.join(findings)}")
 
 
 def split(files: DataFrame) -> DataFrame:
@@ -63,13 +76,18 @@ def split(files: DataFrame) -> DataFrame:
     return inspect(files).withColumn("records", records).withColumn("overlong", F.array_size(overlong))
 
 
-def refused(files: DataFrame) -> DataFrame:
-    """The files that a load leaves out, each with its `reason`. One record with too many fields refuses its file."""
-    reason = F.when(F.col("status") != OK, F.col("status")).when(F.col("overlong") > 0, OVERLONG_RECORD)
-    verdicts = split(files).select(
+def left_out(files: DataFrame, loaded: Iterable[DataFrame]) -> DataFrame:
+    """The files that a load refused, each with its `reason`, given the records that `read` has `loaded` from them.
+
+    No file is parsed again: one that is ok and has a record, yet gave none, has a record with too many fields.
+    """
+    has_record = F.size(csv_text.leading_records(F.col("content"), 2)) > 1
+    reason = F.when(F.col("status") != OK, F.col("status")).when(has_record, OVERLONG_RECORD)
+    suspects = inspect(files).select(
         "file_id", "source_name", "file_name", F.explode(F.array(reason)).alias("reason"), MISSING_COLUMNS
     )
-    return verdicts.where(F.col("reason").isNotNull())
+    accepted = union_all(records.where(F.col("record_no") == 1).select("file_id") for records in loaded)
+    return suspects.where(F.col("reason").isNotNull()).join(accepted, "file_id", "anti")
 
 
 def line_counts(files: DataFrame) -> DataFrame:

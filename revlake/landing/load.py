@@ -16,6 +16,7 @@ from revlake.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 REFUSED_FILES = "refused_files"
+UNFIT_FILES = "unfit_files"
 
 
 def delivered_table(source: Source) -> str:
@@ -28,10 +29,22 @@ def bronze_rows(files: DataFrame, source: Source, run: Run) -> DataFrame:
     return with_lineage(deliveries.read(files, source), F.col("file_name"), run).drop("file_name")
 
 
+def require_fit(warehouse: Warehouse, files: DataFrame, run: Run) -> None:
+    """Replace `unfit_files` by all files that are missing, lack columns or are empty; then raise if there is any."""
+    warehouse.replace(UNFIT_FILES, deliveries.unfit(files), **run.notes)
+    deliveries.require_ok(warehouse.read(UNFIT_FILES), listed_in=UNFIT_FILES)
+
+
 def load_deliveries(warehouse: Warehouse, files: DataFrame, run: Run, sources: Sequence[Source] = SOURCES) -> None:
     """Replace one bronze table per source by the records in `files`, and `refused_files` by the files left out."""
-    tables = {delivered_table(source): bronze_rows(files, source, run) for source in sources}
-    tables[REFUSED_FILES] = deliveries.refused(files)
-    run_together(warehouse.spark, lambda name: warehouse.replace(name, tables[name], **run.notes), tables)
+
+    def load(source: Source) -> DataFrame:
+        warehouse.replace(delivered_table(source), bronze_rows(files, source, run), **run.notes)
+        return warehouse.read(delivered_table(source))
+
+    is_for_another_load = F.col("source_name").isin([source.name for source in SOURCES if source not in sources])
+    own = files.where(~F.coalesce(is_for_another_load, F.lit(False)))
+    loaded = run_together(warehouse.spark, load, sources)
+    warehouse.replace(REFUSED_FILES, deliveries.left_out(own, loaded), **run.notes)
     if refused := warehouse.version(REFUSED_FILES).rows:
         log.warning("%d delivered files could not be read; the table %s says why", refused, REFUSED_FILES)

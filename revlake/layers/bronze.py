@@ -1,13 +1,16 @@
 """Bronze: every record of an export as text, with where and when it came from."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlake.domain import Source
 from revlake.quality.suites import validate
+from revlake.quality.warnings import unknown_categories
 from revlake.run import Run
+from revlake.session import run_together
 from revlake.sources.csv_export import CsvExport
 from revlake.sources.warehouse import Warehouse
 
@@ -28,15 +31,34 @@ def quality_table(source: Source) -> str:
     return f"quality_{source.bronze_table}"
 
 
-def load(warehouse: Warehouse, source: Source, export_path: str, run: Run) -> None:
-    """Replace a source's bronze table by its export. An export unfit to load raises before anything is written."""
+def warnings_table(source: Source) -> str:
+    """The table that names the values behind that report's domain warnings."""
+    return f"warnings_{source.bronze_table}"
+
+
+def load(
+    warehouse: Warehouse, source: Source, export_path: str, run: Run, null_markers: Sequence[str] | None = None
+) -> None:
+    """Replace a source's bronze table by its export. An export unfit to load raises before anything is written.
+
+    `null_markers` take the place of the source's usual ones.
+    """
     export = CsvExport(warehouse.spark, export_path, source.columns)
-    with export.records() as records:
-        rows = with_lineage(records, export.name, run)
-        version = warehouse.replace(source.bronze_table, rows, **run.notes, source_lines=export.line_count)
+    rows = with_lineage(export.records(source.null_markers if null_markers is None else null_markers), export.name, run)
+    version = warehouse.replace(source.bronze_table, rows, **run.notes, source_lines=export.line_count)
     log.info("%s: %d source lines, %d rows loaded", source.bronze_table, export.line_count, version.rows)
 
 
-def check(warehouse: Warehouse, source: Source, run: Run) -> None:
-    """Run a source's quality suite on its stored bronze table and keep the report beside it."""
-    warehouse.replace(quality_table(source), validate(warehouse.read(source.bronze_table), source), **run.notes)
+def check(warehouse: Warehouse, source: Source, run: Run, is_gated: bool = False) -> None:
+    """Keep beside a stored bronze table its quality report and its unknown categories, unless they are up to date.
+
+    `is_gated` is noted with them: whether a failed error check stops this run.
+    """
+    rows, checked = warehouse.read(source.bronze_table), warehouse.version(source.bronze_table).number
+    reports = {quality_table(source): validate, warnings_table(source): unknown_categories}
+
+    def store(name: str) -> None:
+        if warehouse.notes(name).get("checked") != checked:
+            warehouse.replace(name, reports[name](rows, source), **run.notes, checked=checked, is_gated=is_gated)
+
+    run_together(warehouse.spark, store, reports)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlake.functions.business import net_promoter_score, score_tallies
-from revlake.functions.numbers import ratio, round2, rounded_percent, split_total, total
+from revlake.functions.numbers import as_parts, from_parts, ratio, round2, rounded_percent, total
 from revlake.operators.grouping import metrics_by_dimension, present, sums_except, totals_by_dimension
 from revlake.operators.joins import lookup
 
@@ -35,28 +35,26 @@ def customer_subscription(subscriptions: DataFrame, customers: DataFrame) -> Dat
 
 def mrr_by_dimension(wide: DataFrame, dimensions: Sequence[str] = MRR_DIMENSIONS) -> DataFrame:
     """Total, active and mean monthly recurring revenue for each value of each dimension."""
-    amounts = {"total_mrr": split_total("mrr"), "active_mrr": split_total("mrr", where="is_active")}
+    parts = as_parts("total_mrr", "mrr") | as_parts("active_mrr", F.when(F.col("is_active"), F.col("mrr")))
     totals = totals_by_dimension(
         wide,
         dimensions,
-        *(ordinary.alias(name) for name, (ordinary, _) in amounts.items()),
-        *(absurd.alias(f"absurd_{name}") for name, (_, absurd) in amounts.items()),
+        *(F.sum(part).alias(name) for name, part in parts.items()),
         F.count("*").alias("subscription_count"),
         F.count_if("is_active").alias("active_subscription_count"),
     )
-    whole = totals.withColumns({name: F.col(name).cast("double") + F.col(f"absurd_{name}") for name in amounts})
-    return reported_mrr(whole.drop(*(f"absurd_{name}" for name in amounts)))
-
-
-def reported_mrr(totals: DataFrame) -> DataFrame:
-    """Round exact revenue totals to cents and add the mean, which is taken before rounding."""
-    return totals.withColumns(
-        {
-            "total_mrr": round2("total_mrr"),
-            "active_mrr": round2("active_mrr"),
-            "avg_mrr": round2(ratio("total_mrr", "subscription_count")),
-        }
-    )
+    return totals.select("dimension", "dimension_value", *reported_mrr())
+
+
+def reported_mrr() -> list[Column]:
+    """From summed parts of revenue and counts, the totals in cents and the mean, which is taken before rounding."""
+    return [
+        round2(from_parts("total_mrr")).alias("total_mrr"),
+        round2(from_parts("active_mrr")).alias("active_mrr"),
+        F.col("subscription_count"),
+        F.col("active_subscription_count"),
+        round2(ratio(from_parts("total_mrr"), "subscription_count")).alias("avg_mrr"),
+    ]
 
 
 def churn_analysis(

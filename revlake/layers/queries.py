@@ -1,7 +1,7 @@
 """Named jobs that each rebuild one silver or gold table from raw extracts.
 
 Each stores its table in the warehouse at `destination`, by default a new one in the session's shared folder, and
-returns the stored rows without their audit stamp.
+returns its business columns. Audit stamps, lineage and extra columns are in the stored table only.
 """
 
 from datetime import date
@@ -9,17 +9,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from revlake.domain import CUSTOMERS, DEFAULT_AS_OF, FEEDBACKS, SUBSCRIPTIONS, Source
-from revlake.layers.store import GENERATED_AT, PROCESSED_AT, store_gold, store_silver
+from revlake.layers.store import GENERATED_AT, store_gold, store_silver
 from revlake.layers.tables import CHURN, FEEDBACK_METRICS, GOLD_TABLES, MRR, WIDE, DerivedLayers
 from revlake.run import Run
 from revlake.sources.extracts import read_raw
 from revlake.sources.warehouse import Warehouse
 
+# The columns that cleaning adds to each source's own.
+_DERIVED = {CUSTOMERS: ("customer_age_days",), SUBSCRIPTIONS: ("is_active", "subscription_age_days"), FEEDBACKS: ()}
+
 
 def _silver(spark: SparkSession, data_dir: str, source: Source, as_of: date, destination: str | None) -> DataFrame:
     warehouse = Warehouse.at(spark, destination)
-    store_silver(warehouse, source, read_raw(spark, data_dir, source), Run.daily(as_of))
-    return warehouse.read(source.silver_table).drop(PROCESSED_AT)
+    store_silver(warehouse, source, read_raw(spark, data_dir, source, as_stored=True), Run.daily(as_of))
+    return warehouse.read(source.silver_table).select(*source.columns, *_DERIVED[source])
 
 
 def _gold(spark: SparkSession, data_dir: str, name: str, as_of: date, destination: str | None) -> DataFrame:

@@ -4,22 +4,30 @@ Each source's rules are stated once, as a `Cleaning`. The daily run, the merges,
 rows all work from it, so they cannot drift apart.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from revlake.domain import CUSTOMERS, FEEDBACKS, SUBSCRIPTIONS, Source
+from revlake.domain import CUSTOMERS, DATE_FORMATS, FEEDBACKS, SUBSCRIPTIONS, Source
 from revlake.functions.business import checked_score, is_active
 from revlake.functions.dates import age_in_days
-from revlake.functions.parsing import parse_boolean, parse_date, parse_number
+from revlake.functions.parsing import is_past_midnight, parse_boolean, parse_date, parse_number
 from revlake.functions.text import normalize_category, normalize_country, normalize_subscription_id, repair_customer_id
 from revlake.operators.ranking import keep_last
 from revlake.sources.extracts import ROW_ORDER
 
+# The columns whose values cleaning may lose, and where their text is kept meanwhile.
+_AS_SENT = {column: f"_{column}_as_sent" for column in ("created_at", "start_date", "end_date", "nps_score")}
+
+
+def as_sent(column: str) -> Column:
+    """A date or score before it was cleaned, in the result of `Cleaning.traced`."""
+    return F.col(_AS_SENT[column])
+
 
 @dataclass(frozen=True)
 class Removal:
@@ -42,10 +50,16 @@ class Cleaning:
     """
 
     source: Source
+    dates: tuple[str, ...]
     conversions: Callable[[], dict[str, Column]]
     on_arrival: Removal
     on_last_version: Removal | None = None
     normalize_key: Callable[[str], Column] = F.col
+    date_formats: tuple[str, ...] = DATE_FORMATS
+
+    def reading(self, date_formats: Sequence[str]) -> "Cleaning":
+        """The same rules for an export whose dates come in these formats."""
+        return self if tuple(date_formats) == self.date_formats else replace(self, date_formats=tuple(date_formats))
 
     def identified(self, rows: DataFrame) -> DataFrame:
         """All rows, with the key spelled so that the versions of one record agree."""
@@ -62,7 +76,8 @@ class Cleaning:
     @cached_property
     def _typed_columns(self) -> dict[str, Column]:
         categories = {column: normalize_category(column, usual) for column, usual in self.source.domains.items()}
-        return categories | self.conversions()
+        dates = {column: parse_date(column, self.date_formats) for column in self.dates}
+        return categories | dates | self.conversions()
 
     def changes(self, rows: DataFrame) -> DataFrame:
         """Typed versions, ready to be merged into a stored table."""
@@ -72,13 +87,22 @@ class Cleaning:
         """Whether a typed row removes its record when it is the last version."""
         return self.on_last_version.applies() if self.on_last_version else F.lit(False)
 
-    def clean(self, rows: DataFrame, order: str, deletions: Observation | None = None) -> DataFrame:
-        """Each record's typed last version by `order`. `deletions` learns how many records that version removed."""
-        last_versions = self.typed(keep_last(self.versions(rows), [self.source.key], order).drop(order))
+    def traced(self, rows: DataFrame, order: str, deletions: Observation | None = None) -> DataFrame:
+        """Each record's typed last version by `order`, with its dates and scores `as_sent`.
+
+        `deletions` learns how many records their last version removed.
+        """
+        last_versions = keep_last(self.versions(rows), [self.source.key], order).drop(order)
+        texts = {kept: F.col(column) for column, kept in _AS_SENT.items() if column in self.source.columns}
+        last_versions = self.typed(last_versions.withColumns(texts))
         if deletions is not None:
             last_versions = last_versions.observe(deletions, F.count_if(self.is_deletion()).alias("rows"))
         return last_versions.where(~self.is_deletion())
 
+    def clean(self, rows: DataFrame, order: str) -> DataFrame:
+        """Each record's typed last version by `order`."""
+        return self.traced(rows, order).drop(*_AS_SENT.values())
+
 
 def is_bad_amount(mrr: Column) -> Column:
     """Whether a parsed amount is missing or negative. Zero is a valid price."""
@@ -88,24 +112,22 @@ def is_bad_amount(mrr: Column) -> Column:
 CLEANING = {
     CUSTOMERS: Cleaning(
         CUSTOMERS,
-        lambda: {"created_at": parse_date("created_at"), "country": normalize_country("country")},
+        ("created_at",),
+        lambda: {"country": normalize_country("country")},
         on_arrival=Removal("null_id", "customer_id"),
     ),
     SUBSCRIPTIONS: Cleaning(
         SUBSCRIPTIONS,
-        lambda: {
-            "mrr": parse_number("mrr"),
-            "start_date": parse_date("start_date"),
-            "end_date": parse_date("end_date"),
-        },
+        ("start_date", "end_date"),
+        lambda: {"mrr": parse_number("mrr")},
         on_arrival=Removal("no_customer", "customer_id"),
         on_last_version=Removal("bad_mrr", "mrr", is_bad_amount),
         normalize_key=normalize_subscription_id,
     ),
     FEEDBACKS: Cleaning(
         FEEDBACKS,
+        ("created_at",),
         lambda: {
-            "created_at": parse_date("created_at"),
             "nps_score": checked_score(parse_number("nps_score"), normalize_category("channel")),
             "resolved": parse_boolean("resolved"),
         },
@@ -115,27 +137,53 @@ CLEANING = {
 }
 
 
-def customers(bronze: DataFrame, as_of: date, order: str = ROW_ORDER) -> DataFrame:
-    """One row per customer id, with the account's age on `as_of`."""
-    cleaned = CLEANING[CUSTOMERS].clean(bronze, order)
-    return cleaned.withColumn("customer_age_days", age_in_days("created_at", as_of))
+def customers(
+    bronze: DataFrame, as_of: date, order: str = ROW_ORDER, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
+    """One row per customer id, with the account's age in whole days at the start of `as_of`."""
+    cleaned = CLEANING[CUSTOMERS].reading(date_formats).traced(bronze, order)
+    return cleaned.withColumn("customer_age_days", _age("created_at", as_of, date_formats)).drop(*_AS_SENT.values())
 
 
-def subscriptions(bronze: DataFrame, as_of: date, order: str = ROW_ORDER) -> DataFrame:
-    """One row per normalised subscription id that has a customer and a valid amount, as it stands on `as_of`."""
-    return with_standing(CLEANING[SUBSCRIPTIONS].clean(bronze, order), as_of)
+def subscriptions(
+    bronze: DataFrame, as_of: date, order: str = ROW_ORDER, date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
+    """One row per normalised subscription id that has a customer and a valid amount, at the start of `as_of`."""
+    cleaned = CLEANING[SUBSCRIPTIONS].reading(date_formats).traced(bronze, order)
+    ends_later_that_day = is_past_midnight(as_sent("end_date"), date_formats).cast("int")
+    standing = {
+        "is_active": is_active(F.date_sub(F.lit(as_of), ends_later_that_day)),
+        "subscription_age_days": _age("start_date", as_of, date_formats),
+    }
+    return cleaned.withColumns(standing).drop(*_AS_SENT.values())
 
 
-def with_standing(cleaned: DataFrame, as_of: date) -> DataFrame:
-    """Add to cleaned subscriptions the two columns that change as time passes."""
-    return cleaned.withColumns(
-        {"is_active": is_active(as_of), "subscription_age_days": age_in_days("start_date", as_of)}
-    )
+def standing_of(source: Source, as_of: date) -> dict[str, Column]:
+    """The columns of a source's cleaned rows that change as time passes."""
+    if source is SUBSCRIPTIONS:
+        return {"is_active": is_active(as_of), "subscription_age_days": age_in_days("start_date", as_of)}
+    return {"customer_age_days": age_in_days("created_at", as_of)} if source is CUSTOMERS else {}
 
 
 def feedbacks(
-    bronze: DataFrame, order: str = ROW_ORDER, repair_customer_ids: bool = False, deletions: Observation | None = None
+    bronze: DataFrame,
+    order: str = ROW_ORDER,
+    repair_customer_ids: bool = False,
+    date_formats: Sequence[str] = DATE_FORMATS,
+    deletions: Observation | None = None,
+    discarded_scores: Observation | None = None,
 ) -> DataFrame:
-    """One row per feedback id that names a customer. Mistyped customer ids stay unless their repair is asked for."""
-    cleaned = CLEANING[FEEDBACKS].clean(bronze, order, deletions)
+    """One row per feedback id that names a customer. Mistyped customer ids stay unless their repair is asked for.
+
+    `discarded_scores` learns how many scores were made null for being off the scale.
+    """
+    cleaned = CLEANING[FEEDBACKS].reading(date_formats).traced(bronze, order, deletions)
+    if discarded_scores is not None:
+        is_discarded = F.isnull("nps_score") & parse_number(as_sent("nps_score")).isNotNull()
+        cleaned = cleaned.observe(discarded_scores, F.count_if(is_discarded).alias("rows"))
+    cleaned = cleaned.drop(*_AS_SENT.values())
     return cleaned.withColumn("customer_id", repair_customer_id("customer_id")) if repair_customer_ids else cleaned
+
+
+def _age(column: str, as_of: date, date_formats: Sequence[str]) -> Column:
+    return age_in_days(column, as_of) - is_past_midnight(as_sent(column), date_formats).cast("int")

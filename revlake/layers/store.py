@@ -1,13 +1,16 @@
 """The jobs that replace silver and gold tables in the warehouse, stamping the rows and reporting their number."""
 
 import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from revlake.domain import CUSTOMERS, SUBSCRIPTIONS, Source
+from revlake.domain import CUSTOMERS, DATE_FORMATS, SUBSCRIPTIONS, Source
 from revlake.layers import silver
 from revlake.layers.bronze import RUN_ID
+from revlake.operators.grouping import union_all
+from revlake.quality.warnings import discarded_values
 from revlake.run import Run
 from revlake.sources.extracts import ROW_ORDER
 from revlake.sources.warehouse import Warehouse
@@ -17,6 +20,8 @@ log = logging.getLogger(__name__)
 PROCESSED_AT = "_processed_at"
 GENERATED_AT = "_gold_generated_at"
 
+SILVER_WARNINGS = "warnings_silver"
+
 
 def store_silver(
     warehouse: Warehouse,
@@ -25,6 +30,7 @@ def store_silver(
     run: Run,
     order: str = ROW_ORDER,
     repair_customer_ids: bool = False,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> dict[str, int]:
     """Replace a source's silver table, keeping lineage and extra columns except the run id.
 
@@ -32,14 +38,14 @@ def store_silver(
     """
     counters = {}
     if source is CUSTOMERS:
-        rows = silver.customers(bronze, run.as_of, order)
+        rows = silver.customers(bronze, run.as_of, order, date_formats)
     elif source is SUBSCRIPTIONS:
         counters["active_rows"] = Observation()
-        rows = silver.subscriptions(bronze, run.as_of, order)
+        rows = silver.subscriptions(bronze, run.as_of, order, date_formats)
         rows = rows.observe(counters["active_rows"], F.count_if("is_active").alias("rows"))
     else:
-        counters["no_customer"] = Observation()
-        rows = silver.feedbacks(bronze, order, repair_customer_ids, counters["no_customer"])
+        counters = {"no_customer": Observation(), "scores_out_of_range": Observation()}
+        rows = silver.feedbacks(bronze, order, repair_customer_ids, date_formats, *counters.values())
 
     stamped = rows.drop(RUN_ID).withColumn(PROCESSED_AT, F.lit(run.started_at))
     written = warehouse.replace(source.silver_table, stamped, **run.notes).rows
@@ -49,6 +55,21 @@ def store_silver(
     return counts
 
 
+def store_warnings(
+    warehouse: Warehouse,
+    loaded: Mapping[Source, DataFrame],
+    run: Run,
+    order: str = ROW_ORDER,
+    date_formats: Sequence[str] = DATE_FORMATS,
+) -> None:
+    """Replace the list of the dates and scores that cleaning discards, and log how many each column loses."""
+    discarded = union_all(discarded_values(bronze, source, order, date_formats) for source, bronze in loaded.items())
+    if warehouse.replace(SILVER_WARNINGS, discarded, **run.notes).rows and log.isEnabledFor(logging.WARNING):
+        columns = warehouse.read(SILVER_WARNINGS).groupBy("table_name", "column_name", "warning").sum("row_count")
+        for finding in sorted(columns.collect()):
+            log.warning("%s.%s: %s in %d rows", *finding)
+
+
 def store_gold(warehouse: Warehouse, name: str, rows: DataFrame, run: Run) -> dict[str, int]:
     """Replace a gold table and return the row count of the job."""
     stamped = rows.withColumn(GENERATED_AT, F.lit(run.started_at))

@@ -78,7 +78,7 @@ class StoredLayers(Layers):
         written_by = version.notes.get("run_id")
         if written_by != self.run_id:
             raise MixedRefreshError(f"{name} is from run {written_by}, but the customers are from run {self.run_id}.")
-        return self.warehouse.read_parts(name, version)
+        return self.warehouse.read(name, version)
 
 
 class DerivedLayers(Layers):

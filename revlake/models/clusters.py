@@ -18,7 +18,7 @@ _SEEDS = [range(first, first + 3) for first in range(0, 12, 3)]
 
 def behaviour(customers: DataFrame, subscriptions: DataFrame, feedbacks: DataFrame) -> DataFrame:
     """Every customer's three traits, which are 0 where there is nothing to count."""
-    revenue = active_revenue(subscriptions).withColumn("active_mrr", F.col("active_mrr").cast("double"))
+    revenue = active_revenue(subscriptions)
     voice = feedbacks.groupBy("customer_id").agg(
         F.count("*").alias("feedback_count"),
         ratio(F.count_if(F.col("sentiment") == "negative"), F.count("*")).alias("negative_share"),

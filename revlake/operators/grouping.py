@@ -10,7 +10,11 @@ from revlake.functions.numbers import count_total, percent
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """Append tables by column name, keeping repeated rows. A column that a table lacks is null for its rows."""
+    """Append tables by column name, keeping repeated rows. A column that a table lacks is null for its rows.
+
+    No tables give a table without rows or columns.
+    """
+    tables = list(tables) or [SparkSession.active().range(0).select()]
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 

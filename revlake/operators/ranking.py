@@ -32,3 +32,13 @@ def ranked(summary: DataFrame, *order: Column, within: Sequence[str] = ()) -> Da
     """Sort a summary of one row per category and add its `position`; ties share one."""
     position = F.rank().over(Window.partitionBy(*within).orderBy(*order)).cast("long")
     return summary.withColumn("position", position).orderBy(*within, "position")
+
+
+def ranked_by_count(counts: DataFrame, count: str) -> DataFrame:
+    """`ranked` by a count, highest first, for any number of categories.
+
+    Only the distinct counts meet in one task and are broadcast: of n counted rows, fewer than the root of 2n.
+    """
+    higher = Window.orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
+    places = counts.groupBy(count).agg((F.coalesce(F.sum(F.count("*")).over(higher), F.lit(0)) + 1).alias("position"))
+    return counts.join(F.broadcast(places), count).select(*counts.columns, "position").orderBy("position")

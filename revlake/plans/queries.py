@@ -1,15 +1,22 @@
 """Named runs from raw extracts into the warehouse at `destination`, by default a new one in the shared folder."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revlake.domain import DEFAULT_AS_OF, SOURCES, SUBSCRIPTIONS
+from revlake.domain import CUSTOMERS, DEFAULT_AS_OF, DEFAULT_AS_OF_CHANGES, FEEDBACKS, SOURCES, SUBSCRIPTIONS, Source
+from revlake.layers.store import store_silver, store_warnings
+from revlake.layers.tables import StoredLayers
+from revlake.operators.grouping import union_all
 from revlake.plans.analysis import save_reports
 from revlake.plans.control_totals import control_totals
+from revlake.plans.differences import DIFFERENCES, differences
 from revlake.plans.refresh import transform
 from revlake.run import Run
-from revlake.sources.extracts import ROW_ORDER, read_raw, read_updates
+from revlake.session import run_together
+from revlake.sources.extracts import ROW_ORDER, read_exports, read_raw, read_updates
 from revlake.sources.warehouse import Warehouse
 
 # Spark SQL across three layer tables. Feedback is counted per customer before the join, which tames heavy senders.
@@ -25,10 +32,13 @@ COUNTRY_OVERVIEW = """
     FROM countries LEFT JOIN gold_mrr_by_dimension ON dimension = 'country' AND dimension_value = country
 """
 
+# The ways in which the source systems have been seen to write dates.
+SEEN_DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy", "yyyyMMdd")
+
 
 def _transformed(spark: SparkSession, data_dir: str, as_of: date, destination: str | None) -> Warehouse:
     warehouse = Warehouse.at(spark, destination)
-    transform({source: read_raw(spark, data_dir, source) for source in SOURCES}, warehouse, Run.start(as_of), ROW_ORDER)
+    transform(read_exports(spark, data_dir), warehouse, Run.start(as_of), ROW_ORDER, warn=False)
     return warehouse
 
 
@@ -64,3 +74,55 @@ def table_overwrite(spark: SparkSession, data_dir: str, destination: str | None
     for load in (export, changes, changes):
         warehouse.replace("staged_subscriptions", load)
     return warehouse.read("staged_subscriptions")
+
+
+def mixed_date_formats(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    destination: str | None = None,
+    date_formats: Sequence[str] = SEEN_DATE_FORMATS,
+) -> DataFrame:
+    """Store silver from dates in several formats, warn of those left unread, and return each record's dates and age."""
+    warehouse, exports, run = Warehouse.at(spark, destination), read_exports(spark, data_dir), Run.start(as_of)
+
+    def store(source: Source) -> None:
+        store_silver(warehouse, source, exports[source], run, date_formats=date_formats)
+
+    run_together(spark, store, SOURCES)
+    store_warnings(warehouse, exports, run, date_formats=date_formats)
+    dated = {
+        SUBSCRIPTIONS: ["start_date AS first_date", "end_date", "subscription_age_days AS age_days", "is_active"],
+        CUSTOMERS: ["created_at AS first_date", "customer_age_days AS age_days"],
+        FEEDBACKS: ["created_at AS first_date"],
+    }
+    return union_all(
+        warehouse.read(source.silver_table).selectExpr(
+            f"'{source.silver_table}' AS table_name", f"{source.key} AS record_id", *columns
+        )
+        for source, columns in dated.items()
+    )
+
+
+def refresh_diff(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF_CHANGES,
+    destination: str | None = None,
+    since: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """The customers and subscriptions that differ between a refresh of the exports and one with all later changes."""
+    later = Warehouse.at(spark, destination)
+    earlier = Warehouse(spark, f"{later.root}/_as_of_{since}")
+    first_run, second_run = Run.start(since), Run.start(as_of)
+
+    def refresh_both(source: Source) -> None:
+        export = read_raw(spark, data_dir, source)
+        versions = union_all([export, read_updates(spark, data_dir, source)])
+        versions = versions.select(*source.columns, F.struct("change_no", ROW_ORDER).alias("version"))
+        store_silver(earlier, source, export, first_run)
+        store_silver(later, source, versions, second_run, "version")
+
+    run_together(spark, refresh_both, [CUSTOMERS, SUBSCRIPTIONS])
+    later.replace(DIFFERENCES, differences(StoredLayers(earlier), StoredLayers(later)), since=since.isoformat())
+    return later.read(DIFFERENCES)

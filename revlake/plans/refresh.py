@@ -4,18 +4,19 @@ Each table records the run that wrote it. Starting again under the same run id t
 finished, while a new run id rebuilds everything.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
-from revlake.domain import SOURCES, Source
+from revlake.domain import DATE_FORMATS, SOURCES, Source
 from revlake.layers import bronze
-from revlake.layers.store import store_gold, store_silver
+from revlake.layers.store import SILVER_WARNINGS, store_gold, store_silver, store_warnings
 from revlake.layers.tables import CHURN, FEEDBACK_METRICS, GOLD_TABLES, MRR, WIDE, StoredLayers
-from revlake.quality.checks import OnError, enforce
+from revlake.operators.grouping import union_all
+from revlake.quality.checks import OnError, enforce, is_failed_error
 from revlake.run import Run
 from revlake.session import run_together
 from revlake.sources.csv_export import RECORD_NO
@@ -30,17 +31,22 @@ def full_refresh(
     on_error: OnError = OnError.RAISE,
     started_at: datetime | None = None,
     repair_customer_ids: bool = False,
+    null_markers: Sequence[str] | None = None,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> Run:
     """Load, validate and transform `customers.csv`, `subscriptions.csv` and `feedbacks.csv` from `source_dir`.
 
     `as_of` defaults to today in UTC. Unless `on_error` is 'report', a failed error check stops the run before any
-    silver table is touched.
+    silver table is touched. `null_markers` replace the usual spellings of a missing value; an empty field always is
+    one. `date_formats` may be mixed within a column.
     """
     on_error = OnError(on_error)
     run = begin_attempt(warehouse, Run.start(as_of, run_id, started_at))
-    run_together(warehouse.spark, lambda source: ingest(source_dir, warehouse, source, run, on_error), SOURCES)
+    run_together(
+        warehouse.spark, lambda source: ingest(source_dir, warehouse, source, run, on_error, null_markers), SOURCES
+    )
     loaded = {source: warehouse.read(source.bronze_table) for source in SOURCES}
-    transform(loaded, warehouse, run, RECORD_NO, repair_customer_ids)
+    transform(loaded, warehouse, run, RECORD_NO, repair_customer_ids, date_formats)
     return run
 
 
@@ -53,35 +59,71 @@ def begin_attempt(warehouse: Warehouse, run: Run) -> Run:
 
 
 def ingest(
-    source_dir: str, warehouse: Warehouse, source: Source, run: Run, on_error: OnError = OnError.RAISE
+    source_dir: str,
+    warehouse: Warehouse,
+    source: Source,
+    run: Run,
+    on_error: OnError = OnError.RAISE,
+    null_markers: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Check one export, load it into bronze and validate the stored table. Returns the report, once past the gate."""
-    must_load = not run.wrote(warehouse.notes(source.bronze_table))
-    if must_load:
-        bronze.load(warehouse, source, f"{source_dir}/{source.export_name}", run)
-    if must_load or not run.wrote(warehouse.notes(bronze.quality_table(source))):
-        bronze.check(warehouse, source, run)
-    report = warehouse.read(bronze.quality_table(source))
-    enforce(report, on_error)
-    return report
+    """Check one export, load it into bronze and validate the stored table. Returns the report, once past the gate.
+
+    An export that the gate has stopped, or would stop, is loaded again on a retry: it may have been corrected.
+    """
+    is_gated, report = OnError(on_error) is OnError.RAISE, bronze.quality_table(source)
+
+    def is_stopped() -> bool:
+        gates = warehouse.exists(report) and (is_gated or warehouse.notes(report).get("is_gated"))
+        return gates and not warehouse.read(report).where(is_failed_error()).isEmpty()
+
+    if not run.wrote(warehouse.notes(source.bronze_table)) or is_stopped():
+        bronze.load(warehouse, source, f"{source_dir}/{source.export_name}", run, null_markers)
+    bronze.check(warehouse, source, run, is_gated)
+    enforce(warehouse.read(report), on_error)
+    return warehouse.read(report)
 
 
 def transform(
-    loaded: Mapping[Source, DataFrame], warehouse: Warehouse, run: Run, order: str, repair_customer_ids: bool = False
+    loaded: Mapping[Source, DataFrame],
+    warehouse: Warehouse,
+    run: Run,
+    order: str,
+    repair_customer_ids: bool = False,
+    date_formats: Sequence[str] = DATE_FORMATS,
+    warn: bool = True,
 ) -> None:
     """Store the silver and gold tables from bronze rows whose column `order` tells later versions from earlier ones.
 
-    Every gold table is computed from stored tables, so the cleaning and the wide join happen once.
+    Every gold table is computed from stored tables, so the cleaning and the wide join happen once. With `warn`, the
+    values that cleaning discards are listed too.
     """
 
     def build_silver(source: Source) -> None:
         if not run.wrote(warehouse.notes(source.silver_table)):
-            store_silver(warehouse, source, loaded[source], run, order, repair_customer_ids)
+            store_silver(warehouse, source, loaded[source], run, order, repair_customer_ids, date_formats)
+
+    def build_layers() -> None:
+        run_together(warehouse.spark, build_silver, SOURCES)
+        build_gold(warehouse, run)
+
+    def list_warnings() -> None:
+        if warn and not run.wrote(warehouse.notes(SILVER_WARNINGS)):
+            store_warnings(warehouse, loaded, run, order, date_formats)
+
+    run_together(warehouse.spark, lambda job: job(), [build_layers, list_warnings])
 
-    def build_gold(name: str) -> None:
-        if not run.wrote(warehouse.notes(name)):
+
+def build_gold(warehouse: Warehouse, run: Run, again: bool = False) -> None:
+    """Store the gold tables that `run` has not finished or, with `again`, all four."""
+
+    def build(name: str) -> None:
+        if again or not run.wrote(warehouse.notes(name)):
             store_gold(warehouse, name, GOLD_TABLES[name](StoredLayers(warehouse)), run)
 
-    run_together(warehouse.spark, build_silver, SOURCES)
-    build_gold(WIDE)
-    run_together(warehouse.spark, build_gold, [MRR, CHURN, FEEDBACK_METRICS])
+    build(WIDE)
+    run_together(warehouse.spark, build, [MRR, CHURN, FEEDBACK_METRICS])
+
+
+def stored_warnings(warehouse: Warehouse) -> DataFrame:
+    """All values that the latest run warned about: unknown categories, unreadable dates and discarded scores."""
+    return union_all(map(warehouse.read, [*map(bronze.warnings_table, SOURCES), SILVER_WARNINGS]))

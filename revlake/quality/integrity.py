@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revlake.domain import SUBSCRIPTIONS
 from revlake.functions.business import ever_runs
-from revlake.functions.numbers import count_total, exact_sum, total
+from revlake.functions.numbers import count_total, total
 from revlake.functions.text import repair_customer_id
 from revlake.layers.silver import CLEANING
 from revlake.operators.grouping import add_up, union_all
@@ -91,7 +91,7 @@ def status_conflicts(customers: DataFrame, subscriptions: DataFrame) -> DataFram
     billed = (
         subscriptions.where("is_active")
         .groupBy("customer_id", F.col("plan").alias("billed_plan"))
-        .agg(F.count("*").alias("subscriptions"), exact_sum("mrr").alias("mrr"))
+        .agg(F.count("*").alias("subscriptions"), total("mrr").alias("mrr"))
     )
     accounts = (
         customers.join(billed, "customer_id", "left")

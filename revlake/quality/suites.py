@@ -10,6 +10,13 @@ from revlake.functions.business import MAX_SCORE, MIN_SCORE
 from revlake.quality import checks
 from revlake.quality.checks import Check
 
+# The category columns whose values the suites check.
+CHECKED_DOMAINS = {
+    CUSTOMERS: ("plan", "segment"),
+    SUBSCRIPTIONS: ("billing_cycle",),
+    FEEDBACKS: ("type", "channel", "sentiment"),
+}
+
 
 def required_values(source: Source) -> list[Check]:
     return [checks.not_null(column) for column in source.required]
@@ -19,8 +26,8 @@ def optional_values(source: Source) -> list[Check]:
     return [checks.null_count(column) for column in source.optional]
 
 
-def domains(source: Source, *columns: str) -> list[Check]:
-    return [checks.in_domain(column, source.domains[column]) for column in columns]
+def domains(source: Source) -> list[Check]:
+    return [checks.in_domain(column, source.domains[column]) for column in CHECKED_DOMAINS[source]]
 
 
 def id_formats() -> list[Check]:
@@ -45,14 +52,14 @@ def score_channels() -> list[Check]:
 
 
 _OWN_CHECKS = {
-    CUSTOMERS: lambda: domains(CUSTOMERS, "plan", "segment"),
+    CUSTOMERS: lambda: domains(CUSTOMERS),
     SUBSCRIPTIONS: lambda: [
         checks.non_negative("mrr"),
         *checks.number_profile("mrr"),
-        *domains(SUBSCRIPTIONS, "billing_cycle"),
+        *domains(SUBSCRIPTIONS),
         *id_formats(),
     ],
-    FEEDBACKS: lambda: [score_range(), *domains(FEEDBACKS, "type", "channel", "sentiment"), *score_channels()],
+    FEEDBACKS: lambda: [score_range(), *domains(FEEDBACKS), *score_channels()],
 }
 
 

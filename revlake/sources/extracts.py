@@ -5,7 +5,8 @@ Business columns are text, as a CSV reader would deliver them. Schemas are decla
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlake.domain import CUSTOMERS, SUBSCRIPTIONS, Source
+from revlake.domain import CUSTOMERS, SOURCES, SUBSCRIPTIONS, Source
+from revlake.session import run_together
 from revlake.sources.csv_export import RECORD_NO
 from revlake.sources.warehouse import Warehouse
 
@@ -42,6 +43,11 @@ def read_raw(spark: SparkSession, data_dir: str, source: Source, as_stored: bool
     return reader.parquet(f"{data_dir}/{source.raw_table}.parquet")
 
 
+def read_exports(spark: SparkSession, data_dir: str) -> dict[Source, DataFrame]:
+    """All three exports as they are stored, with any lineage and extra columns."""
+    return dict(zip(SOURCES, run_together(spark, lambda source: read_raw(spark, data_dir, source, True), SOURCES)))
+
+
 def read_updates(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     """The changes to customers or subscriptions since their export."""
     return spark.read.schema(updates_schema(source)).parquet(f"{data_dir}/{_UPDATE_TABLES[source]}.parquet")

@@ -1,12 +1,12 @@
 """A warehouse table that takes inserts, updates and deletes by key without being rewritten for each of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlake.operators.joins import KeyFilter
+from revlake.operators.joins import MAX_BROADCAST_KEYS, KeyFilter
 from revlake.operators.ranking import keep_last
 from revlake.sources.warehouse import DELETED, MAX_PARTS, TableVersion, Warehouse
 
@@ -19,6 +19,8 @@ class KeyedTable:
     A merge stores only its own rows, so its cost does not depend on the table's size, and repeating it changes
     nothing. Reading picks each key's winner. Once `max_parts` merges have piled up they are compacted. A row
     that meets `deletes` removes its key if it wins; it stays on file, or a late older row would bring the key back.
+
+    A table that is looked up by key should be `sorted_by_key`: a lookup of a few keys then reads a few pages.
     """
 
     def __init__(
@@ -29,6 +31,7 @@ class KeyedTable:
         sequence: str,
         deletes: Column | bool = False,
         max_parts: int = MAX_PARTS,
+        sorted_by_key: bool = False,
     ):
         self.warehouse = warehouse
         self.name = name
@@ -36,6 +39,7 @@ class KeyedTable:
         self.sequence = sequence
         self.deletes = F.lit(deletes)
         self.max_parts = max_parts
+        self.sorted_by_key = sorted_by_key
         self._keyed_by = {"keys": list(keys), "sequence": sequence}
 
     def exists(self) -> bool:
@@ -46,7 +50,7 @@ class KeyedTable:
 
     def seed(self, rows: DataFrame, **notes: Any) -> None:
         """Start the table afresh from rows that are already unique by key."""
-        self.warehouse.replace(self.name, rows.withColumn(DELETED, self.deletes), keyed_by=self._keyed_by, **notes)
+        self.warehouse.replace(self.name, self._to_store(rows), keyed_by=self._keyed_by, **notes)
 
     def merge(self, rows: DataFrame, **notes: Any) -> None:
         """Insert new keys, and update or delete known ones where the row's `sequence` is higher than the stored one."""
@@ -54,8 +58,14 @@ class KeyedTable:
 
     def merge_unique(self, rows: DataFrame, **notes: Any) -> None:
         """`merge` for rows that are already unique by key, which saves a shuffle."""
-        self.warehouse.compact(self.name, self.max_parts, self._winners)
-        self.warehouse.append(self.name, rows.withColumn(DELETED, self.deletes), keyed_by=self._keyed_by, **notes)
+        self.warehouse.compact(self.name, self.max_parts, self._folded)
+        self.warehouse.append(self.name, self._to_store(rows), keyed_by=self._keyed_by, **notes)
+
+    def settle(self, max_merged_rows: int = MAX_BROADCAST_KEYS) -> None:
+        """Fold all merges into one part if they have grown so large that every read would shuffle the whole table."""
+        version = self.version()
+        if version.rows - version.parts[0].rows > max_merged_rows:
+            self.warehouse.write(self.name, self._folded(self.history()), [], version.notes)
 
     def read(self, among: KeyFilter | None = None) -> DataFrame:
         """The current rows, of all keys or only of those that `among` selects by one of the key columns."""
@@ -75,7 +85,7 @@ class KeyedTable:
         """A filter for the values of `column` that occur in the latest merge."""
         return KeyFilter(self.last_merge(), column, at_most=self.version().parts[-1].rows)
 
-    def before_and_after(self, among: KeyFilter) -> DataFrame:
+    def before_and_after(self, among: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """For the keys that `among` selects, the rows that `was_current` before the latest merge or `is_current` now.
 
         A key has at most one row per part, which bounds its window. On a tie the row that was there first stays.
@@ -88,11 +98,23 @@ class KeyedTable:
         flags = {"was_current": is_old & (old_so_far == 1), "is_current": F.row_number().over(best_first) == 1}
         return rows.withColumns(flags).where(F.greatest(*flags) & ~F.col(DELETED)).drop(_IS_NEW, DELETED)
 
-    def last_changes(self) -> DataFrame:
-        """What the latest merge did: the rows it made current, with `sign` 1, and those it displaced, with -1."""
-        rows = self.before_and_after(self.touched(self.keys[0]))
+    def last_changes(self, among: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """What the latest merge did: the rows it made current, with `sign` 1, and those it displaced, with -1.
+
+        `among` is a cheaper way to find the merge's keys, if the caller knows one.
+        """
+        rows = self.before_and_after(among or self.touched(self.keys[0]))
         sign = F.col("is_current").cast("int") - F.col("was_current").cast("int")
         return rows.withColumn("sign", sign).where(F.col("sign") != 0).drop("was_current", "is_current")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return keep_last(rows, self.keys, self.sequence)
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self._in_order(self._winners(rows))
+
+    def _to_store(self, rows: DataFrame) -> DataFrame:
+        return self._in_order(rows.withColumn(DELETED, self.deletes))
+
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self.keys) if self.sorted_by_key else rows

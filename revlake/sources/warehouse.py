@@ -95,13 +95,13 @@ class Warehouse:
         version = self._latest(name)
         return version.notes if version else {}
 
-    def read(self, name: str) -> DataFrame:
-        """The table's current rows: in a keyed table, each key's winner unless it is a delete.
+    def read(self, name: str, version: TableVersion | None = None) -> DataFrame:
+        """The table's current rows, or a version's: in a keyed table, each key's winner unless it is a delete.
 
         Later writes do not affect the result. While the merges are small, the keys that they left alone are passed
         on without a shuffle.
         """
-        version = self.version(name)
+        version = version or self.version(name)
         rows, keyed_by = self.read_parts(name, version), version.notes.get("keyed_by")
         if keyed_by is None:
             return rows
@@ -110,7 +110,7 @@ class Warehouse:
         if merged_rows > min(MAX_BROADCAST_KEYS, version.parts[0].rows):
             rows = keep_last(rows, keys, sequence)
         elif merged_rows:
-            touched = KeyFilter(self.read_parts(name, version, slice(1, None)), keys[0], at_most=merged_rows)
+            touched = KeyFilter(self.read_parts(name, version, slice(1, None)), keys[0], merged_rows, push=False)
             untouched = touched.others(self.read_parts(name, version, slice(1)))
             rows = keep_last(touched(rows), keys, sequence).union(untouched)
         return rows.where(~F.col(DELETED)).drop(DELETED)
@@ -121,6 +121,10 @@ class Warehouse:
         folders = [literal_path(f"{self._folder(name)}/{part.folder}") for part in version.parts[parts]]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.range(0).select().to(schema)
 
+    def last_part(self, name: str) -> DataFrame:
+        """The rows of the table's latest write."""
+        return self.read_parts(name, self.version(name), slice(-1, None))
+
     def replace(self, name: str, rows: DataFrame, **notes: Any) -> TableVersion:
         """Make `rows` the table's only rows, and their schema its schema. They may be computed from the table."""
         return self.write(name, rows, keep=[], notes=notes)

@@ -16,7 +16,7 @@ from revlake.layers.store import PROCESSED_AT
 from revlake.layers.tables import WIDE, open_layers
 from revlake.operators import grouping
 from revlake.operators.joins import lookup
-from revlake.operators.ranking import keep_last, ranked
+from revlake.operators.ranking import keep_last, ranked, ranked_by_count
 from revlake.run import Run
 from revlake.sources.extracts import ROW_ORDER, read_raw, read_updates
 
@@ -30,7 +30,7 @@ def _traced(spark: SparkSession, data_dir: str, source: Source, *inputs: str, **
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscription export as it is stored."""
-    return read_raw(spark, data_dir, SUBSCRIPTIONS)
+    return read_raw(spark, data_dir, SUBSCRIPTIONS, as_stored=True)
 
 
 def ingest_lineage(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -200,7 +200,7 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a country in the export, the most frequent first."""
-    return ranked(grouping.value_counts(read_raw(spark, data_dir, CUSTOMERS), "country"), F.desc("row_count"))
+    return ranked_by_count(grouping.value_counts(read_raw(spark, data_dir, CUSTOMERS), "country"), "row_count")
 
 
 def metrics_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

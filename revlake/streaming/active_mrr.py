@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revlake.domain import CUSTOMERS, SUBSCRIPTIONS, Source
 from revlake.functions.business import has_not_ended
-from revlake.functions.numbers import exact_sum
+from revlake.functions.numbers import as_parts, from_parts, part_names, signed
 from revlake.incremental.deliveries import before_any_change
 from revlake.layers.silver import CLEANING
 from revlake.operators.grouping import add_up, union_all
@@ -19,6 +19,8 @@ from revlake.sources.warehouse import MissingTableError, Warehouse
 from revlake.streaming.job import StreamJob
 
 _GROUP = ("plan", "segment", "end_date")
+_BOOK = ("customer_id", "plan", "end_date")
+_ADDITIVE = ("active_subscriptions", *part_names("active_mrr"))
 
 
 def combine(customer_changes: DataFrame, subscription_changes: DataFrame) -> DataFrame:
@@ -30,9 +32,9 @@ def combine(customer_changes: DataFrame, subscription_changes: DataFrame) -> Dat
 class ActiveMrr(StreamJob):
     """Keeps the subscriptions active on `as_of`, by default today, and their revenue per plan and segment.
 
-    Feed it with `combine`. A batch revisits only the subscriptions that it changed or whose customer it changed: what
-    they contributed before is subtracted from the totals, and what they contribute now is added. The totals are kept
-    by end date, so a subscription that simply runs out needs no visit.
+    Feed it with `combine`. A batch looks up only the subscriptions that it changed: what they contributed before is
+    subtracted, and what they contribute now is added. Each customer's book holds these sums, so a customer changes
+    segment without a visit to their subscriptions. All is kept by end date, so one that runs out needs no visit either.
     """
 
     name = "active_mrr"
@@ -41,8 +43,11 @@ class ActiveMrr(StreamJob):
         super().__init__(warehouse)
         self.as_of = as_of
         self.totals = f"{self.name}_by_end_date"
+        self.books = f"{self.name}_books"
         self.state = {
-            source: KeyedTable(warehouse, f"{self.name}_{source.name}", [source.key], "change_no", deletes)
+            source: KeyedTable(
+                warehouse, f"{self.name}_{source.name}", [source.key], "change_no", deletes, sorted_by_key=True
+            )
             for source, deletes in ((CUSTOMERS, False), (SUBSCRIPTIONS, F.isnull("active_mrr")))
         }
 
@@ -56,8 +61,9 @@ class ActiveMrr(StreamJob):
             self.state[source].seed(_narrowed(source, before_any_change(exports[source])))
             return self.state[source].read()
 
-        revenue = _revenue(*run_together(self.warehouse.spark, store, exports))
-        self.warehouse.replace(self.totals, add_up(revenue, _GROUP))
+        owners, active = run_together(self.warehouse.spark, store, exports)
+        self.warehouse.replace(self.books, _entries(active.withColumn("sign", F.lit(1))))
+        self.warehouse.replace(self.totals, add_up(_placed(self.warehouse.read(self.books), owners), _GROUP))
         self._publish()
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -70,27 +76,32 @@ class ActiveMrr(StreamJob):
                 self.state[source].merge(_narrowed(source, changes), batch_id=batch_id)
 
         run_together(self.warehouse.spark, merge, self.state)
+        if self._lacks(self.books, batch_id):
+            self.warehouse.compact(self.books, fold=_by_customer)
+            self.warehouse.append(self.books, _entries(self.state[SUBSCRIPTIONS].last_changes()), batch_id=batch_id)
         if self._lacks(self.totals, batch_id):
             self._update_totals(batch_id)
         if self._lacks(self.name, batch_id):
             self._publish(batch_id)
 
     def _update_totals(self, batch_id: int) -> None:
-        customers, subscriptions = self.state[CUSTOMERS], self.state[SUBSCRIPTIONS]
-        ever_theirs = customers.touched("customer_id")(subscriptions.history())
-        affected_ids = materialize(subscriptions.last_merge().unionByName(ever_theirs).select("subscription_id"))
-        affected = materialize(subscriptions.before_and_after(KeyFilter(affected_ids, "subscription_id")))
-        owners = customers.before_and_after(KeyFilter(affected, "customer_id"))
-
-        before = _revenue(owners.where("was_current"), affected.where("was_current"), sign=-1)
-        after = _revenue(owners.where("is_current"), affected.where("is_current"))
-        totals = self._added_to(self.totals, before.unionByName(after), _GROUP)
+        """Place the batch's entries in their customers' present segments, and move the earlier ones of movers."""
+        customers, books = self.state[CUSTOMERS], self.warehouse.version(self.books)
+        entries = self.warehouse.last_part(self.books)
+        placed = _placed(entries, customers.read(KeyFilter(entries, "customer_id", books.parts[-1].rows)))
+
+        moves = materialize(_moves(customers.before_and_after(customers.touched("customer_id"))))
+        earlier = KeyFilter(moves, "customer_id")(self.warehouse.read_parts(self.books, books, slice(-1)))
+        amounts = (signed(name, F.col("sign")).alias(name) for name in _ADDITIVE)
+        moved = earlier.join(moves, "customer_id").select(*_GROUP, *amounts)
+        totals = self._added_to(self.totals, placed.unionByName(moved), _GROUP)
         self.warehouse.replace(self.totals, totals.where(F.col("active_subscriptions") > 0), batch_id=batch_id)
 
     def _publish(self, batch_id: int | None = None) -> None:
         as_of = Run.start(self.as_of).as_of
         running = self.warehouse.read(self.totals).where(has_not_ended(as_of)).drop("end_date")
-        figures = add_up(running, ["plan", "segment"]).withColumn("active_mrr", F.col("active_mrr").cast("double"))
+        sums = add_up(running, ["plan", "segment"])
+        figures = sums.select("plan", "segment", "active_subscriptions", from_parts("active_mrr").alias("active_mrr"))
         self.warehouse.replace(self.name, figures, batch_id=batch_id, as_of=as_of.isoformat())
 
 
@@ -103,9 +114,23 @@ def _narrowed(source: Source, typed: DataFrame) -> DataFrame:
     return typed.select("subscription_id", "change_no", "customer_id", "plan", "end_date", active_mrr)
 
 
-def _revenue(customers: DataFrame, subscriptions: DataFrame, sign: int = 1) -> DataFrame:
-    """The subscriptions' additive share of the totals, summed per customer before the join."""
-    books = subscriptions.groupBy("customer_id", "plan", "end_date").agg(
-        (F.count("*") * sign).alias("active_subscriptions"), exact_sum(F.col("active_mrr") * sign).alias("active_mrr")
-    )
-    return books.join(customers.select("customer_id", "segment"), "customer_id", "left").drop("customer_id")
+def _entries(subscriptions: DataFrame) -> DataFrame:
+    """What subscriptions with a `sign` add to their customers' books."""
+    amounts = {"active_subscriptions": F.col("sign")} | as_parts("active_mrr", "active_mrr", F.col("sign"))
+    return _by_customer(subscriptions.withColumns(amounts).select(*_BOOK, *_ADDITIVE))
+
+
+def _by_customer(entries: DataFrame) -> DataFrame:
+    return add_up(entries, _BOOK).orderBy("customer_id")
+
+
+def _placed(entries: DataFrame, customers: DataFrame) -> DataFrame:
+    return entries.join(customers.select("customer_id", "segment"), "customer_id", "left").select(*_GROUP, *_ADDITIVE)
+
+
+def _moves(versions: DataFrame) -> DataFrame:
+    """The `segment` that each mover left, with `sign` -1, and the one they came to. A new customer leaves null."""
+    old, new = (F.max(F.when(F.col(flag), F.col("segment"))) for flag in ("was_current", "is_current"))
+    segments = versions.groupBy("customer_id").agg(old.alias("old"), new.alias("new"))
+    both = F.explode(F.create_map(F.lit(-1), "old", F.lit(1), "new")).alias("sign", "segment")
+    return segments.where(~F.col("old").eqNullSafe(F.col("new"))).select("customer_id", both)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,15 @@ class ComplaintAlerts(StreamJob):
         self.other_threshold_pct = other_threshold_pct
         self.min_items = min_items
         counts_nowhere = F.isnull("week_start") | F.isnull("plan")
-        self.ledger = KeyedTable(warehouse, f"{self.name}_ledger", ["feedback_id"], ROW_ORDER, counts_nowhere)
+        self.ledger = KeyedTable(
+            warehouse, f"{self.name}_ledger", ["feedback_id"], ROW_ORDER, counts_nowhere, sorted_by_key=True
+        )
+
+    @cached_property
+    def _senders(self) -> DataFrame:
+        """The customers, stored in order of their ids once for each start of the job."""
+        self.warehouse.replace(f"{self.name}_senders", self.customers.orderBy("customer_id"))
+        return self.warehouse.read(f"{self.name}_senders")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         versions = CLEANING[FEEDBACKS].changes(rows)
@@ -59,7 +68,7 @@ class ComplaintAlerts(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._lacks(self.ledger.name, batch_id):
             with cached(batch) as versions:
-                senders = KeyFilter(versions, "customer_id")(self.customers)
+                senders = KeyFilter(versions, "customer_id")(self._senders)
                 placed = lookup(versions, senders, ["customer_id"], spread_by=ROW_ORDER)
                 self.ledger.merge(placed.drop("customer_id"), batch_id=batch_id)
         if self._lacks(self.name, batch_id):

@@ -5,23 +5,26 @@ from pyspark.sql import functions as F
 
 from revlake.domain import FEEDBACKS
 from revlake.functions.business import is_problem
+from revlake.functions.numbers import count_total
 from revlake.layers.silver import CLEANING
 from revlake.operators.grouping import union_all
-from revlake.operators.joins import lookup
+from revlake.operators.joins import KeyFilter, lookup
 from revlake.operators.sequences import label_islands
+from revlake.session import materialize
 from revlake.sources.keyed_table import KeyedTable
 from revlake.sources.warehouse import Warehouse
 from revlake.streaming.job import StreamJob
 
-_REPORT = ("customer_id", "created_at", "feedback_id")
+_REPORT = ("customer_id", "feedback_id", "created_at")
+_EPISODE = ("customer_id", "first_date")
 
 
 class ComplaintEpisodes(StreamJob):
     """Keeps one row per episode from a stream of raw feedback rows; `max_gap_days` apart is still the same episode.
 
     Spark's session windows close behind a watermark, but here a report of any age may join two episodes. So the
-    distinct reports are kept, and a batch redraws and recounts just the episodes that its reports reach. An episode
-    that was merged into an earlier one is deleted.
+    distinct reports are kept, and a batch redraws just the episodes that its reports reach. It adds its new items
+    to their counts, and recounts only where episodes merge. An episode that was merged into an earlier one is deleted.
     """
 
     name = "complaint_episodes"
@@ -29,8 +32,8 @@ class ComplaintEpisodes(StreamJob):
     def __init__(self, warehouse: Warehouse, max_gap_days: int = 7):
         super().__init__(warehouse)
         self.max_gap_days = max_gap_days
-        self.episodes = KeyedTable(warehouse, self.name, ["customer_id", "first_date"], "batch_id", F.isnull("reports"))
-        self.reports = KeyedTable(warehouse, f"{self.name}_reports", _REPORT, "created_at")
+        self.episodes = KeyedTable(warehouse, self.name, _EPISODE, "batch_id", F.isnull("reports"), sorted_by_key=True)
+        self.reports = KeyedTable(warehouse, f"{self.name}_reports", _REPORT, "created_at", sorted_by_key=True)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return CLEANING[FEEDBACKS].changes(rows).where(is_problem()).select(*_REPORT).dropna()
@@ -46,30 +49,38 @@ class ComplaintEpisodes(StreamJob):
         return self.episodes.read().drop("batch_id")
 
     def _revised_episodes(self) -> DataFrame:
-        of_touched_customers = self.reports.touched("customer_id")
+        of_its_customers = self.reports.touched("customer_id")
+        reached = materialize(self._reached(of_its_customers))
+        merged_away = reached.where(F.col("reports").isNotNull() & (F.col("first_date") != F.col("island_start")))
+        episodes = reached.groupBy("customer_id", F.col("island_start").alias("first_date")).agg(
+            F.max("last_date").alias("last_date"),
+            count_total("reports").alias("counted"),
+            (F.count("reports") > 1).alias("is_merger"),
+        )
+
+        earlier = self.reports.history(slice(-1)).withColumn("is_new", F.lit(False))
+        reports = [
+            self.reports.last_merge().withColumn("is_new", F.lit(True)),
+            self.reports.touched("feedback_id")(of_its_customers(earlier)),
+            KeyFilter(episodes.where("is_merger"), "customer_id")(earlier),
+        ]
+        calendar = episodes.withColumn("created_at", F.explode(F.sequence("first_date", "last_date")))
+        items = (
+            lookup(union_all(reports), calendar, ["customer_id", "created_at"], "inner", spread_by="feedback_id")
+            .groupBy(*episodes.columns, "feedback_id")
+            .agg(F.bool_and("is_new").alias("is_new"))
+        )
+        count = F.when(F.col("is_merger"), F.count("*")).otherwise(F.col("counted") + F.count_if("is_new"))
+        revised = items.groupBy(episodes.columns).agg(count.alias("reports")).drop("counted", "is_merger")
+        return union_all([revised, merged_away.select(*_EPISODE)])
+
+    def _reached(self, of_its_customers: KeyFilter) -> DataFrame:
+        """The batch's days, without `reports`, and the stored episodes that they chain with, by `island_start`."""
         day = F.col("created_at")
         new_days = self.reports.last_merge().select("customer_id", day.alias("first_date"), day.alias("last_date"))
-        pieces = new_days.distinct().withColumn("is_new", F.lit(True))
+        pieces = new_days.distinct().withColumn("reports", F.lit(None).cast("long"))
         if self.episodes.exists():
-            stored = self.episodes.read(of_touched_customers).drop("reports", "batch_id")
-            pieces = pieces.unionByName(stored.withColumn("is_new", F.lit(False)))
-
-        island = Window.partitionBy("customer_id", "island_start")
-        reached = (
-            label_islands(pieces, "customer_id", "first_date", "last_date", self.max_gap_days)
-            .withColumn("is_reached", F.bool_or("is_new").over(island))
-            .where("is_reached")
-        )
-        merged_away = reached.where(~F.col("is_new") & (F.col("first_date") != F.col("island_start")))
-        calendar = (
-            reached.groupBy("customer_id", F.col("island_start").alias("first_date"))
-            .agg(F.max("last_date").alias("last_date"))
-            .withColumn("created_at", F.explode(F.sequence("first_date", "last_date")))
-        )
-        reports = of_touched_customers(self.reports.history())
-        recounted = (
-            lookup(reports, calendar, ["customer_id", "created_at"], "inner", spread_by="feedback_id")
-            .groupBy("customer_id", "first_date", "last_date")
-            .agg(F.count_distinct("feedback_id").alias("reports"))
-        )
-        return union_all([recounted, merged_away.select("customer_id", "first_date")])
+            pieces = pieces.unionByName(self.episodes.read(of_its_customers).drop("batch_id"))
+        is_reached = F.bool_or(F.isnull("reports")).over(Window.partitionBy("customer_id", "island_start"))
+        islands = label_islands(pieces, "customer_id", "first_date", "last_date", self.max_gap_days)
+        return islands.withColumn("is_reached", is_reached).where("is_reached")

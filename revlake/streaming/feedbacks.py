@@ -26,5 +26,10 @@ class CurrentFeedbacks(StreamJob):
         if self._lacks(self.name, batch_id):
             self.table.merge(batch, batch_id=batch_id)
 
+    def catch_up(self, stream: DataFrame) -> None:
+        """Also spares the readers from resolving large merges again and again."""
+        super().catch_up(stream)
+        self.table.settle()
+
     def read(self) -> DataFrame:
         return self.table.read().drop(ROW_ORDER)

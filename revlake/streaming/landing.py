@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlake.domain import Source
-from revlake.landing.deliveries import refused
+from revlake.landing.deliveries import left_out
 from revlake.landing.load import bronze_rows
 from revlake.run import Run
-from revlake.session import run_together
 from revlake.sources.warehouse import Warehouse
 from revlake.streaming.job import StreamJob
 
@@ -25,12 +24,10 @@ class LandingIngest(StreamJob):
         return rows.where(F.col("source_name") == self.source.name)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        run = Run.start(run_id=f"stream_batch_{batch_id}")
-        additions = {self.name: bronze_rows(batch, self.source, run), self.refused_table: refused(batch)}
-
-        def append(table: str) -> None:
+        def append(table: str, rows: DataFrame) -> None:
             if self._lacks(table, batch_id):
                 self.warehouse.compact(table)
-                self.warehouse.append(table, additions[table], batch_id=batch_id)
+                self.warehouse.append(table, rows, batch_id=batch_id)
 
-        run_together(self.warehouse.spark, append, additions)
+        append(self.name, bronze_rows(batch, self.source, Run.start(run_id=f"stream_batch_{batch_id}")))
+        append(self.refused_table, left_out(batch, [self.warehouse.last_part(self.name)]))

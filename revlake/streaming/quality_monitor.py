@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from revlake.domain import BILLING_CYCLES, SUBSCRIPTIONS
 from revlake.functions.parsing import parse_number
 from revlake.operators.grouping import union_all
+from revlake.operators.joins import KeyFilter
 from revlake.quality.checks import is_outside
 from revlake.sources.keyed_table import KeyedTable
 from revlake.sources.warehouse import Warehouse
@@ -18,13 +19,15 @@ class QualityMonitor(StreamJob):
     """Keeps a verdict per delivery day from a stream of subscription changes. A failing day does not stop the stream.
 
     Copies of a change count as rows received, but break a rule only once, even if they come in different batches.
+    Since copies share their day, a batch is compared only with the stored changes of its own days.
     """
 
     name = "subscription_quality_by_day"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.seen = KeyedTable(warehouse, f"{self.name}_changes", ["change_no"], "change_no")
+        keys = ["delivered_on", "change_no"]
+        self.seen = KeyedTable(warehouse, f"{self.name}_changes", keys, "change_no", sorted_by_key=True)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.select(
@@ -40,7 +43,9 @@ class QualityMonitor(StreamJob):
             self.seen.merge_unique(batch.groupBy(batch.columns).agg(F.count("*").alias("copies")), batch_id=batch_id)
         if self._lacks(self.name, batch_id):
             received = self.seen.last_merge().select("delivered_on", F.col("copies").alias("rows_received"))
-            first_seen = self.seen.last_changes().groupBy("delivered_on")
+            of_its_days = KeyFilter(received.select("delivered_on").distinct(), "delivered_on")
+            of_its_numbers = self.seen.touched("change_no")
+            first_seen = self.seen.last_changes(lambda seen: of_its_numbers(of_its_days(seen))).groupBy("delivered_on")
             judged = first_seen.agg(F.count("*").alias("changes"), *(F.count_if(rule).alias(rule) for rule in _RULES))
             days = self._added_to(self.name, union_all([received, judged]), ["delivered_on"])
             passed = (F.col("missing_required") == 0) & (F.col("negative_mrr") == 0)

@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,7 +68,9 @@ def until_done(job: Callable[[], object]) -> int:
 
 
 def sample_dir(scale: str) -> str:
-    """The folder of the sample extracts at a scale such as 'sf0.01'."""
+    """The folder of the sample extracts at a scale such as 'sf0.01'. Without them, the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample extracts")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -1,4 +1,5 @@
 import shutil
+from datetime import date
 
 import pytest
 
@@ -61,7 +62,9 @@ def test_an_option_that_a_query_lacks_is_refused(odd_dir, capsys):
 
 def test_land_stops_at_unfit_files_unless_told_to_report_them(odd_dir, warehouse):
     assert main(["land", odd_dir, warehouse.root]) == 1
-    assert warehouse.tables() == []
+    assert warehouse.tables() == ["unfit_files"]
+    unfit = named_queries()["check_source"](warehouse.spark, odd_dir).where("status != 'ok'")
+    assert rows_of(warehouse.read("unfit_files"), *unfit.columns) == rows_of(unfit) and unfit.count() > 20
     assert main(["land", odd_dir, warehouse.root, "--on-error", "report"]) == 0
     assert {"bronze_delivered_feedbacks", "refused_files"} < set(warehouse.tables())
 
@@ -79,3 +82,16 @@ def test_merge_updates_its_three_tables(odd_dir, refreshed):
 def test_streams_drain_their_inbox(spark, inbox, refreshed, tmp_path, job):
     assert main(["stream", inbox, refreshed.root, job, "--output", f"{tmp_path}/result"]) == 0
     assert not spark.read.parquet(f"{tmp_path}/result").isEmpty()
+
+
+def test_null_markers_and_date_formats_reach_the_daily_run(sound_exports, refreshed, warehouse, capsys):
+    options = ["--null-markers", "br", "--date-formats", "yyyy-dd-MM"]
+    for _ in range(2):
+        assert main(["refresh", sound_exports, warehouse.root, *options]) == 0
+    assert rows_of(warehouse.read("silver_customers"), "country", "created_at") == [("UNKNOWN", date(2023, 5, 1))]
+
+    capsys.readouterr()
+    assert main(["unused", warehouse.root]) == 0
+    assert "silver_customers" in capsys.readouterr().out
+    assert main(["diff", refreshed.root, warehouse.root]) == 0
+    assert "deleted" in capsys.readouterr().out

@@ -4,6 +4,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from revlake import DataError
 from revlake.definitions import Definitions
 from revlake.domain import CUSTOMERS, DEFAULT_AS_OF, DEFAULT_AS_OF_CHANGES, SUBSCRIPTIONS
 from revlake.incremental.customer_history import CustomerHistory, versions
@@ -87,3 +88,49 @@ def test_revenue_published_day_by_day_and_one_day_again(spark, odd_dir, warehous
     revenue.publish(*(changes.limit(0) for changes in updates), days=DELIVERY_DAYS[1:2])
     differences = published.exceptAll(revenue.read()).union(revenue.read().exceptAll(published))
     assert rows_of(differences.select("delivered_on").distinct()) == [(DELIVERY_DAYS[1],)]
+
+
+def test_a_further_row_for_an_applied_day_is_merged(spark, odd_dir, warehouse):
+    layers = open_layers(spark, odd_dir)
+    subscriptions, history, revenue = CurrentSubscriptions(warehouse), CustomerHistory(warehouse), DailyMrr(warehouse)
+    subscriptions.seed(layers.subscriptions)
+    history.seed(layers.customers)
+    revenue.seed(layers.customers, layers.subscriptions)
+
+    is_late = (F.col("delivered_on") == DELIVERY_DAYS[1]) & (F.col("change_no") % 2 == 0)
+    for arrived, days in ((~is_late, DELIVERY_DAYS), (F.lit(True), DELIVERY_DAYS[1:2])):
+        updates = [read_updates(spark, odd_dir, source).where(arrived) for source in (CUSTOMERS, SUBSCRIPTIONS)]
+        assert history.catch_up(updates[0]) == subscriptions.catch_up(updates[1]) == days
+        revenue.publish(*updates)
+    assert_same(subscriptions.read(DEFAULT_AS_OF_CHANGES), run_sql(DEFINITIONS["silver_subscriptions_upsert"], odd_dir))
+    assert_same(history.read(), run_sql(DEFINITIONS["customer_history"], odd_dir))
+    assert_same(revenue.read(), run_sql(DEFINITIONS["gold_mrr_incremental"], odd_dir))
+
+
+def test_revenue_needs_only_the_new_deliveries_and_resumes_after_a_stop(spark, odd_dir, warehouse, monkeypatch):
+    layers, revenue = open_layers(spark, odd_dir), DailyMrr(warehouse)
+    revenue.seed(layers.customers, layers.subscriptions)
+
+    def publish(*days, also="true"):
+        updates = (read_updates(spark, odd_dir, source).where(also) for source in (CUSTOMERS, SUBSCRIPTIONS))
+        revenue.publish(*(changes.where(F.col("delivered_on").isin(*days)) for changes in updates))
+
+    publish(*DELIVERY_DAYS[:2])
+    with monkeypatch.context() as outage, pytest.raises(TypeError):
+        outage.setattr("revlake.incremental.daily_mrr._figures", None)
+        publish(*DELIVERY_DAYS[2:])
+    publish(*DELIVERY_DAYS[2:])
+    assert_same(revenue.read(), run_sql(DEFINITIONS["gold_mrr_incremental"], odd_dir))
+    with pytest.raises(DataError, match="needed again"):
+        publish(DELIVERY_DAYS[0], also="change_no % 2 = 0")
+
+
+def test_a_change_rewrites_only_the_versions_from_its_place_on(spark, warehouse):
+    usual = {"customer_id": "C", "delivered_on": DEFAULT_AS_OF}
+    changes = [usual | {"change_no": 2 * number, "plan": str(number)} for number in range(50)]
+    changes.append(usual | {"change_no": 95, "plan": "late", "delivered_on": DELIVERY_DAYS[0]})
+    history = CustomerHistory(warehouse)
+    history.seed(silver.customers(frame(spark, "raw_customers", []), DEFAULT_AS_OF))
+    history.catch_up(frame(spark, "customer_updates", changes))
+    rewritten = rows_of(history.table.last_merge(), "version_no", "plan", "to_change_no")
+    assert rewritten == [(48, "47", 95), (49, "late", 96), (50, "48", 98), (51, "49", None)]

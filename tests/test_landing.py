@@ -6,8 +6,7 @@ from random import Random
 
 import pytest
 
-from revlake.domain import SOURCES, SUBSCRIPTIONS
-from revlake.functions.parsing import NULL_MARKERS
+from revlake.domain import NULL_MARKERS, SOURCES, SUBSCRIPTIONS
 from revlake.landing import deliveries
 from revlake.landing.load import REFUSED_FILES, delivered_table, load_deliveries
 from revlake.run import Run
@@ -67,7 +66,8 @@ def test_even_garbled_text_is_split_as_the_csv_module_splits_it(spark):
 
 def test_each_refusal_has_its_reason(spark):
     delivered = files(spark, None, HEADER[16:-14], f"{HEADER}\r\n", f"{HEADER}\n{HEADER},", f"{HEADER}\n\n")
-    assert rows_of(deliveries.refused(delivered), "file_id", "reason", "missing_columns") == [
+    refused = deliveries.left_out(delivered, [deliveries.read(delivered, SUBSCRIPTIONS)])
+    assert rows_of(refused, "file_id", "reason", "missing_columns") == [
         (1, "missing", None),
         (2, "missing_columns", "billing_cycle,subscription_id"),
         (3, "empty", None),

@@ -95,6 +95,7 @@ def test_as_of_join(spark):
 @pytest.mark.parametrize("limit, join", [(10, "BroadcastHashJoin"), (2, "SortMergeJoin")])
 def test_key_filter_broadcasts_only_up_to_its_limit(spark, monkeypatch, capsys, limit, join):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", 0)
     table = spark.createDataFrame([("a",), ("a",), ("b",), (None,), ("",)], "key string")
     narrowed = joins.KeyFilter(spark.createDataFrame([("a",), ("a",), (None,)], "key string"), "key")(table)
     narrowed.explain()
@@ -102,6 +103,18 @@ def test_key_filter_broadcasts_only_up_to_its_limit(spark, monkeypatch, capsys,
     assert rows_of(narrowed) == [(None,), ("a",), ("a",)]
 
 
+def test_key_filter_names_a_few_keys_in_a_condition(spark):
+    table = spark.createDataFrame([(str(number),) for number in range(60)] + [(None,)], "key string")
+    for wanted in (table.where("key < '4'"), table.where("key IS NULL OR key = '7'"), table.limit(0)):
+        of_batch = joins.KeyFilter(wanted, "key")
+        assert rows_of(of_batch(table)) == rows_of(wanted)
+        assert rows_of(of_batch.others(table)) == rows_of(table.subtract(wanted))
+
+
+def test_the_union_of_no_tables_is_empty(spark):
+    assert (grouping.union_all([]).columns, grouping.union_all([]).count()) == ([], 0)
+
+
 def test_running_totals(spark):
     values = [Random(seed).randrange(60) for seed in range(300)]
     totals = running_totals(spark.createDataFrame([(v,) for v in values], "value int"), [F.desc("value")], ["value"])

@@ -1,5 +1,6 @@
 """The daily run, from CSV exports to stored tables."""
 
+import shutil
 from datetime import UTC, date, datetime
 
 import pytest
@@ -7,18 +8,22 @@ from pyspark.sql import functions as F
 
 from revlake import DataError
 from revlake.analytics.queries import monthly_mrr
-from revlake.domain import DEFAULT_AS_OF, SOURCES
-from revlake.functions.parsing import NULL_MARKERS
+from revlake.catalog import named_queries
+from revlake.domain import DEFAULT_AS_OF, FEEDBACKS, NULL_MARKERS, SOURCES
+from revlake.layers.store import SILVER_WARNINGS, store_silver
 from revlake.layers.tables import GOLD_TABLES, WIDE, MixedRefreshError, StoredLayers, open_layers
 from revlake.plans.analysis import save_reports
 from revlake.plans.control_totals import CONTROL_COLUMNS, control_totals, refresh_summary
-from revlake.plans.refresh import full_refresh
+from revlake.plans.refresh import full_refresh, stored_warnings
 from revlake.quality.checks import QualityError
 from revlake.quality.queries import row_accounting
 from revlake.reports.charts import REPORTS
+from revlake.run import Run
 from revlake.sources.csv_export import ExportError
+from revlake.sources.extracts import read_raw
 from revlake.sources.warehouse import Warehouse
 from tests.odd_extracts import odd_tables
+from tests.silver_rows import raw_feedbacks
 from tests.support import assert_same, rows_of, write_extracts
 
 
@@ -105,7 +110,7 @@ def test_a_failed_error_check_stops_the_run_before_silver_also_on_a_retry(odd_ex
     for _ in range(2):
         with pytest.raises(QualityError):
             full_refresh(odd_exports, warehouse, run_id="strict")
-    assert {name.split("_")[0] for name in warehouse.tables()} == {"bronze", "quality"}
+    assert {name.split("_")[0] for name in warehouse.tables()} == {"bronze", "quality", "warnings"}
 
 
 def test_sound_exports_pass_with_the_default_parameters(sound_exports, warehouse):
@@ -119,3 +124,81 @@ def test_a_missing_export_writes_no_table(tmp_path, warehouse):
     with pytest.raises(ExportError, match="customers.csv does not exist"):
         full_refresh(str(tmp_path), warehouse)
     assert warehouse.tables() == []
+
+
+def with_lines(exports, folder, **lines):
+    shutil.copytree(exports, folder, dirs_exist_ok=True)
+    for name, added in lines.items():
+        with open(folder / f"{name}.csv", "a", encoding="utf-8") as export:
+            export.write("\n".join([*added, ""]))
+    return str(folder)
+
+
+def test_a_corrected_export_is_loaded_under_the_same_run_id(sound_exports, tmp_path, warehouse):
+    with pytest.raises(QualityError):
+        full_refresh(with_lines(sound_exports, tmp_path / "in", customers=["CUST-2,#N/A"]), warehouse, run_id="same")
+    full_refresh(with_lines(sound_exports, tmp_path / "in"), warehouse, run_id="same")
+    assert rows_of(warehouse.read("silver_customers"), "customer_id") == [("CUST-1",)]
+    assert {name for name, number in versions(warehouse).items() if number > 1} == {"bronze_customers"}
+
+
+def test_warnings_name_the_values_and_replace_those_of_the_run_before(sound_exports, tmp_path, warehouse):
+    exports = with_lines(
+        sound_exports,
+        tmp_path / "in",
+        customers=["C2,a,b,Growth,SMB,odd,ontem,br", "C2,a,b,Growth,-,odd,31/05/2023,br"],
+        subscriptions=[",S2,C2,x,x,5,-,2023-02-29,yearly", ",S3,C2,x,x,-5,ontem,,annual"],
+        feedbacks=["F2,C2,bug,NPS,neutral,x,-,11,", "F3,C2,bug,email,neutral,x,-,11,", "F4,C2,bug,nps,neutral,x,,NaN,"],
+    )
+    full_refresh(exports, warehouse, on_error="report", null_markers=["-"])
+    assert rows_of(stored_warnings(warehouse)) == [
+        ("bronze_customers", "plan", "domain", "Growth", 2),
+        ("bronze_customers", "segment", "domain", None, 1),
+        ("bronze_feedbacks", "channel", "domain", "NPS", 1),
+        ("bronze_subscriptions", "billing_cycle", "domain", "yearly", 1),
+        ("silver_customers", "created_at", "unreadable_date", "31/05/2023", 1),
+        ("silver_feedbacks", "nps_score", "score_out_of_range", "11", 1),
+        ("silver_feedbacks", "nps_score", "unreadable_score", "NaN", 1),
+        ("silver_subscriptions", "end_date", "unreadable_date", "2023-02-29", 1),
+    ]
+    full_refresh(sound_exports, warehouse)
+    assert stored_warnings(warehouse).isEmpty()
+
+
+def test_the_scores_that_were_off_the_scale_are_counted(spark, warehouse):
+    scores = [("nps", "11"), ("nps", "-1"), ("nps", "10"), ("nps", "dez"), ("email", "11")]
+    items = raw_feedbacks(spark, *({"channel": channel, "nps_score": score} for channel, score in scores))
+    assert store_silver(warehouse, FEEDBACKS, items, Run.start())["scores_out_of_range"] == 2
+
+
+def test_dates_in_mixed_formats_give_ages_and_flags_by_the_second(spark, tmp_path, warehouse):
+    texts = ["2024-01-20 14:05:00", "2024-01-20 00:00:00", "19/01/2024", "20240121", "2024-01-18 23:59:59"]
+    texts += ["2024-01-18 24:00:00", "29/02/2023", "00000101", "2024-1-5", " 20240121", "２０２４0121"]
+    usual = {"customer_id": "C", "status": "active", "mrr": "1"}
+    rows = [usual | {"subscription_id": f"{n:02}", "start_date": day, "end_date": day} for n, day in enumerate(texts)]
+    data_dir = write_extracts(tmp_path, raw_subscriptions=rows)
+    dated = named_queries()["mixed_date_formats"](spark, data_dir, destination=warehouse.root)
+    assert [(day and day.day, age, is_active) for _, _, day, _, age, is_active in rows_of(dated)] == [
+        (20, -1, True),
+        (20, 0, False),
+        (19, 1, False),
+        (21, -1, True),
+        (18, 1, False),
+        *[(None, None, True)] * 6,
+    ]
+    unread = warehouse.read(SILVER_WARNINGS).groupBy("column_name").sum("row_count")
+    assert rows_of(unread) == [("end_date", 6), ("start_date", 6)]
+
+
+@pytest.mark.parametrize("name", [*(source.silver_table for source in SOURCES), "silver_gold_transform", "table_scan"])
+def test_named_jobs_store_lineage_and_extra_columns(spark, odd_dir, tmp_path, warehouse, name):
+    more = {"coupon": F.lit("X5"), "_source_file": F.lit("x.csv"), "_dag_run_id": F.lit("first")}
+    for source in SOURCES:
+        read_raw(spark, odd_dir, source).withColumns(more).write.parquet(f"{tmp_path}/{source.raw_table}.parquet")
+    query = named_queries()[name]
+    if name == "table_scan":
+        assert query(spark, str(tmp_path)).columns[-3:] == list(more)
+        return
+    assert_same(query(spark, str(tmp_path), destination=warehouse.root), query(spark, odd_dir))
+    stored = [warehouse.read(table) for table in warehouse.tables() if table.startswith("silver_")]
+    assert stored and all(more.keys() & rows.columns == {"coupon", "_source_file"} for rows in stored)

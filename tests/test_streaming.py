@@ -77,7 +77,7 @@ def test_landing_ingest(spark, odd_dir, warehouse, arrivals):
     files = read_landing_files(spark, odd_dir).where("source_name = 'subscriptions'")
     expected = deliveries.read(files, SUBSCRIPTIONS).withColumnRenamed("file_name", "_source_file")
     assert_same(loaded.drop("_ingested_at", "_dag_run_id"), expected)
-    assert_same(warehouse.read(job.refused_table), deliveries.refused(files))
+    assert_same(warehouse.read(job.refused_table), deliveries.left_out(files, [expected]))
     assert loaded.select("_ingested_at", "_dag_run_id").dropna().distinct().count() == BATCHES
 
 

@@ -105,3 +105,13 @@ def test_keyed_table_follows_a_dictionary_through_merges_and_compactions(spark,
         assert len(parts) <= 3 and parts[-1].rows <= len(batch)
         first_parts.add(parts[0])
     assert len(first_parts) == 2
+
+
+def test_large_merges_are_settled_into_one_part(spark, warehouse):
+    table = KeyedTable(warehouse, "keyed", ["key"], "sequence", deletes=F.col("sequence") == 9)
+    for batch in ([(1, 1), (2, 1)], [(1, 2), (2, 9), (3, 1)]):
+        table.merge(spark.createDataFrame(batch, "key int, sequence int"), batch_id=len(batch))
+    for limit, parts in ((3, 2), (2, 1)):
+        table.settle(limit)
+        assert (len(table.version().parts), table.version().notes["batch_id"]) == (parts, 3)
+        assert rows_of(table.read()) == [(1, 2), (3, 1)]
