@@ -161,7 +161,9 @@ def plan_mix_projection(subscriptions: DataFrame, months: range, horizon: int =
         F.coalesce("next_state", "state").alias("next_state"),
         F.when(is_last_month, stays_put).otherwise(or_zero(ratio("customers", departures))).alias("chance"),
     )
-    today, chances = materialize(today), materialize(chances)
+    # A step of no chance from every state to itself keeps a row for the states that nothing leads into.
+    staying = today.select("state", F.col("state").alias("next_state"), F.lit(0.0).alias("chance"))
+    today, chances = materialize(today), materialize(chances.unionByName(staying))
 
     outlook = today
     for _ in range(horizon):

@@ -95,6 +95,15 @@ def test_the_projection_keeps_its_total_and_a_new_plan_stays_put(spark):
     assert rows_of(outlook) == [(2, "LAPSED", 1.75), (2, "growth", 0.25), (2, "pro", 1)]
 
 
+def test_the_projection_keeps_a_state_that_nothing_leads_into(spark):
+    history = subscriptions(
+        spark, period("2022-01-01", "2023-01-15", plan="legacy"), period("2022-01-01", customer_id="D", plan="growth")
+    )
+    states = [("LAPSED", 1), ("growth", 1), ("legacy", 0)]
+    outlook = lifecycle.plan_mix_projection(history, closed_months(AS_OF, 13))
+    assert rows_of(outlook) == [(months_ahead, *state) for months_ahead in range(13) for state in states]
+
+
 def test_an_anniversary_of_a_leap_day_and_a_notice_before_renewal(spark):
     annual = {"billing_cycle": "annual", "status": "active"}
     history = subscriptions(spark, period("2020-02-29", **annual), period("2023-02-01", "2024-02-01", **annual))
