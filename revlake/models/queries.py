@@ -90,7 +90,6 @@ def mrr_forecast(
 def complaint_topics(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """What bugs and complaints are about, and which themes lead in each plan and among churned customers."""
     layers, warehouse = open_layers(spark, data_dir), Warehouse.at(spark, destination)
-    items = materialize(topics.tokenized(layers.feedbacks, layers.customers))
-    uses = materialize(topics.word_uses(items.where("is_problem"), topics.telling_words(items)))
-    warehouse.replace("theme_cues", topics.theme_cues(uses))
-    return topics.theme_shares(uses, warehouse.read("theme_cues"))
+    clauses = materialize(topics.clauses_of(layers.feedbacks, layers.customers))
+    warehouse.replace("theme_cues", topics.theme_cues(clauses))
+    return topics.theme_shares(clauses, warehouse.read("theme_cues"))

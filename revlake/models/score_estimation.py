@@ -7,21 +7,20 @@ by its items. The message is left out: its words add nothing to its type and sen
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlake.functions.business import MAX_SCORE, MIN_SCORE, on_scale
-from revlake.functions.numbers import or_zero
 from revlake.operators.grouping import padded
 from revlake.operators.joins import lookup
 from revlake.session import materialize
 
 _CATEGORIES = ("type", "channel", "sentiment", "resolved", "plan", "segment")
 
-# The number of weights, which bounds the normal equations. The most widespread values get one.
-_MAX_FACTS = 1000
+# Values are hashed to this many weights, which fixes the model's size however many values there are.
+_FACT_BUCKETS = 2**16
 
 
 def with_roles(feedbacks: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
@@ -38,26 +37,25 @@ def _fact(column: str) -> Column:
     return F.concat_ws("=", F.lit(column), F.col(column).cast("string"))
 
 
+def _with_facts(items: DataFrame) -> DataFrame:
+    return items.withColumn("facts", F.array(*map(_fact, _CATEGORIES)))
+
+
 def train(items: DataFrame) -> PipelineModel:
-    """Fit on the items with role 'train'. Both ends of the scale are added, so there is always something to fit."""
-    training = padded(items.where(F.col("role") == "train"), "nps_score", [MIN_SCORE, MAX_SCORE])
+    """Fit on all items with role 'train'. If there are none, the model answers with the middle of the scale."""
+    training = items.where(F.col("role") == "train")
+    if training.isEmpty():
+        training = padded(training, "nps_score", [MIN_SCORE, MAX_SCORE])
     combinations = training.groupBy(*_CATEGORIES).agg(F.avg("nps_score").alias("label"), F.count("*").alias("items"))
-    indicators = CountVectorizer(inputCol="facts", outputCol="features", vocabSize=_MAX_FACTS)
-    regression = LinearRegression(weightCol="items", solver="normal", regParam=0.02, standardization=False)
-    facts = materialize(combinations.withColumn("facts", F.array(*map(_fact, _CATEGORIES))))
-    return Pipeline(stages=[indicators, regression]).fit(facts)
+    indicators = HashingTF(inputCol="facts", outputCol="features", numFeatures=_FACT_BUCKETS)
+    regression = LinearRegression(weightCol="items", solver="l-bfgs", regParam=0.02, maxIter=40, tol=1e-5)
+    return Pipeline(stages=[indicators, regression]).fit(materialize(_with_facts(combinations).orderBy("facts")))
 
 
 def score(model: PipelineModel, items: DataFrame) -> DataFrame:
-    """Each item's `estimated_score`, held to the scale. A value that the model has no weight for adds nothing."""
-    indicators, regression = model.stages
-    weights = dict(zip(indicators.vocabulary, map(float, regression.coefficients)))
-    estimate = F.lit(regression.intercept)
-    for column in _CATEGORIES:
-        own = [F.lit(part) for fact in weights.items() if fact[0].partition("=")[0] == column for part in fact]
-        estimate += or_zero(F.create_map(*own).cast("map<string,double>")[_fact(column)])
-    on_the_scale = F.greatest(F.least(estimate, F.lit(MAX_SCORE)), F.lit(MIN_SCORE))
-    return items.select("feedback_id", "role", "nps_score", on_the_scale.alias("estimated_score"))
+    """Each item's `estimated_score`, held to the scale. A value that no training item had adds nothing."""
+    estimate = F.greatest(F.least("prediction", F.lit(MAX_SCORE)), F.lit(MIN_SCORE)).alias("estimated_score")
+    return model.transform(_with_facts(items)).select("feedback_id", "role", "nps_score", estimate)
 
 
 def quality(scores: DataFrame) -> DataFrame:

@@ -3,130 +3,148 @@
 A message is a sentence or two that names a part of the product and a symptom, wrapped in greetings. That is too little
 text for a topic model, so themes are found by counting, with nothing random about it:
 
-1. Telling words are those whose use depends on whether an item is a problem, or on its sender's plan. Greetings and
-   filler, which everybody uses alike, drop out without being listed anywhere.
-2. Telling words that mostly follow each other are chained into one theme; any other is a theme of its own.
-3. A problem mentions a theme if it has two chained words in a row, or the theme's only word. It can mention several.
+1. Words that mostly follow each other in problems are glued into phrases. Every phrase that recurs is a theme.
+2. A theme weighs more the more of a message its clause tends to fill, and the more its use depends on whether an item
+   is a problem or on its sender's plan. Greetings, short and used by everybody alike, weigh next to nothing.
+3. A problem counts under the themes of its weightiest clauses or, if it has no theme at all, as 'unassigned'.
 """
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlake.domain import PLANS
 from revlake.functions.business import is_problem
 from revlake.functions.numbers import count_total, percent, ratio
 from revlake.functions.text import words
-from revlake.operators.components import connected_components
-from revlake.operators.grouping import totals_by_dimension
-from revlake.operators.joins import KeyFilter, lookup
-from revlake.operators.ranking import ranked, top_per_group
+from revlake.operators.grouping import add_up, totals_by_dimension
+from revlake.operators.joins import lookup
+from revlake.operators.sequences import running_totals
 from revlake.session import materialize
 
-# A telling word is in at least this share of the problems, and has at least this chi-square per item that it is in.
-_MIN_SHARE = 0.005
-_MIN_CONTRAST = 0.05
+UNASSIGNED = "unassigned"
 
-# Two words are chained from this Dice coefficient: the items with both in a row over the mean items with either.
+_CLAUSE_END = r"[.,;:!?\r\n]+"
+
+# Two words are glued if they stand in a row more than once, and in this share of the uses of the rarer one.
 _MIN_ATTACHMENT = 0.5
 
-_WORDS_IN_NAME = 4
+# The contrast that a theme is credited with even if all groups use it alike.
+_BASE_CONTRAST = 0.02
+
+# A clause counts if it has this share of the weight of its message's weightiest one.
+_MIN_RELATIVE_WEIGHT = 0.5
 
 
-def tokenized(feedbacks: DataFrame, customers: DataFrame, language: str = "portuguese") -> DataFrame:
-    """Every item's `terms`, its distinct words other than stop words, and its sender's plan and status."""
+def clauses_of(feedbacks: DataFrame, customers: DataFrame, language: str = "portuguese") -> DataFrame:
+    """Every item's clauses, with its sender's plan and status. An item without any text has one empty clause.
+
+    `wording` is a clause's words other than stop words, and `prominence` its share of the message.
+    """
     remover = StopWordsRemover(
         inputCol="words", outputCol="terms", stopWords=StopWordsRemover.loadDefaultStopWords(language), locale="en_US"
     )
-    items = remover.transform(feedbacks.withColumn("words", F.array_distinct(words("message", min_letters=2))))
-    items = items.select("feedback_id", "customer_id", is_problem().alias("is_problem"), "terms")
-    return lookup(items, customers.select("customer_id", "plan", "status"), ["customer_id"], spread_by="feedback_id")
-
+    items = feedbacks.select("feedback_id", "customer_id", is_problem().alias("is_problem"), "message")
+    items = lookup(items, customers.select("customer_id", "plan", "status"), ["customer_id"], spread_by="feedback_id")
+    pieces = F.explode_outer(F.split("message", _CLAUSE_END))
+    clauses = items.withColumn("length", F.length("message")).withColumn("message", pieces)
+    return remover.transform(clauses.withColumn("words", words("message", min_letters=2))).select(
+        *items.drop("message").columns,
+        F.array_join("terms", " ").alias("wording"),
+        ratio(F.length("message"), "length").alias("prominence"),
+    )
 
-def telling_words(items: DataFrame) -> DataFrame:
-    """The telling words.
 
-    A word's chi-square over the groups of items must lie four standard deviations above chance. If there is just one
-    group there is nothing to compare with, and every frequent word counts.
-    """
-    known_plan = F.when(F.col("plan").isin(*PLANS), F.col("plan")).otherwise("other")
-    grouped, group = items.withColumn("plan", known_plan), ["is_problem", "plan"]
-    everything = Window.partitionBy()
-    groups = grouped.groupBy(*group).agg(
-        (F.count("*") / F.sum(F.count("*")).over(everything)).alias("weight"),
-        F.sum(F.count_if("is_problem")).over(everything).alias("all_problems"),
-        (F.count("*").over(everything) - 1).alias("freedom"),
-    )
-    uses = grouped.select(*group, F.explode("terms").alias("word")).groupBy(*group, "word").count()
-    usage = (
-        uses.join(groups, group)
-        .groupBy("word", "all_problems", "freedom")
+def theme_cues(clauses: DataFrame) -> DataFrame:
+    """For each `wording` of a problem that holds any theme, its `themes` and the `weight` of the weightiest."""
+    known_plan = F.when(F.col("plan").isin(*PLANS), F.col("plan"))
+    usage = materialize(
+        clauses.where(F.col("wording") != "")
+        .groupBy("wording", F.concat_ws(" ", "is_problem", known_plan).alias("group"))
         .agg(
-            F.sum("count").alias("items"),
-            count_total("count", where="is_problem").alias("problems"),
-            (F.sum(F.col("count") ** 2 / F.col("weight")) / F.sum("count") - F.sum("count")).alias("chi_square"),
+            F.count("*").alias("uses"),
+            F.count_if("is_problem").alias("problems"),
+            F.sum("prominence").alias("prominence"),
         )
     )
-    freedom = F.col("freedom")
-    needed = F.greatest(freedom + 4 * F.sqrt(2 * freedom), _MIN_CONTRAST * F.col("items"))
-    is_frequent = F.col("problems") >= F.greatest(_MIN_SHARE * F.col("all_problems"), F.lit(2))
-    return usage.where(is_frequent & ((freedom == 0) | (F.col("chi_square") > needed))).select("word")
-
-
-def word_uses(problems: DataFrame, telling: DataFrame) -> DataFrame:
-    """One row per problem and telling `word`, with its `place` in the message and the telling `next_word`."""
-    uses = problems.select("*", F.posexplode("terms").alias("place", "word")).drop("terms")
-    next_word = F.lead("word").over(Window.partitionBy("feedback_id").orderBy("place"))
-    return KeyFilter(materialize(telling), "word")(uses).withColumn("next_word", next_word)
-
-
-def theme_cues(uses: DataFrame) -> DataFrame:
-    """The `theme` that each `word` stands for: by itself or, if a `next_word` is given, when followed by that."""
-    vocabulary = materialize(uses.groupBy("word").agg(F.count("*").alias("problems"), F.avg("place").alias("place")))
-    pairs = (
-        uses.groupBy("word", "next_word")
-        .count()
-        .join(vocabulary, "word")
-        .join(vocabulary.select("word", "problems").toDF("next_word", "next_problems"), "next_word")
+    phrases = materialize(_phrases(usage.groupBy("wording").agg(F.sum("problems").alias("problems"))))
+    weights = _weights(phrases.drop("problems").join(usage, "wording"), usage.groupBy("group").sum("uses").collect())
+    themes = lookup(phrases.where(F.col("problems") > 0), weights, ["theme"], "inner", spread_by="wording")
+    return themes.groupBy("wording").agg(F.collect_set("theme").alias("themes"), F.max("weight").alias("weight"))
+
+
+def _phrases(wordings: DataFrame) -> DataFrame:
+    """Cut each wording into its runs of glued words, one row for each distinct `theme`."""
+    terms = F.split("wording", " ")
+    pairs = F.arrays_zip(F.array_prepend(terms, "").alias("previous"), terms.alias("word"))
+    keyed = wordings.withColumn("key", F.md5("wording"))
+    uses = keyed.select("key", "problems", F.posexplode(pairs).alias("place", "pair"))
+    uses = materialize(uses.select("key", "problems", "place", "pair.*").dropna())
+
+    counts = uses.groupBy("word").agg(F.sum("problems").alias("word_uses"))
+    together = uses.groupBy("previous", "word").agg(F.sum("problems").alias("together")).where(F.col("together") > 1)
+    glued = (
+        together.join(counts, "word")
+        .join(counts.toDF("previous", "previous_uses"), "previous")
+        .where(F.col("together") >= _MIN_ATTACHMENT * F.least("word_uses", "previous_uses"))
+        .select("previous", "word", F.lit(" ").alias("joint"))
     )
-    attachment = 2 * F.col("count") / (F.col("problems") + F.col("next_problems"))
-    chained = materialize(pairs.where(attachment >= _MIN_ATTACHMENT).select("word", "next_word"))
-
-    roots = connected_components(chained).withColumnRenamed("node", "word")
-    members = vocabulary.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
-    only_follow = chained.select(F.col("next_word").alias("word")).subtract(chained.select("word"))
-    cues = members.join(only_follow, "word", "left_anti").join(chained, "word", "left")
-    return cues.join(_names(members), "root").select("word", "next_word", "theme")
-
-
-def _names(members: DataFrame) -> DataFrame:
-    """Name each theme by its most frequent words, in the order in which they tend to come."""
-    leading = top_per_group(members, ["root"], [F.desc("problems"), "word"], _WORDS_IN_NAME)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    return leading.groupBy("root").agg(F.array_join(in_order, " ").alias("theme"))
-
-
-def theme_shares(uses: DataFrame, cues: DataFrame) -> DataFrame:
+    piece = F.concat(F.coalesce("joint", F.lit("|")), "word").alias("piece")
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("place", piece)))["piece"], "")
+    cut = lookup(uses, glued, ["previous", "word"], spread_by="key").groupBy("key").agg(in_order.alias("cut"))
+    themes = F.explode(F.array_distinct(F.regexp_extract_all("cut", F.lit("[^|]+"), 0)))
+    return keyed.join(cut, "key").select("wording", "problems", themes.alias("theme"))
+
+
+def _weights(uses: DataFrame, group_sizes: list) -> DataFrame:
+    """The `weight` of each phrase that recurs in problems. Its contrast is its chi-square per use, less chance."""
+    everything, freedom = sum(size for _, size in group_sizes), max(len(group_sizes) - 1, 0)
+    shares = (F.when(F.col("group") == group, size / everything) for group, size in group_sizes)
+    by_group = add_up(uses.drop("wording"), ["theme", "group"])
+    all_uses = F.sum("uses")
+    chi_square = F.sum(F.col("uses") ** 2 / F.coalesce(*shares, F.lit(1.0))) / all_uses - all_uses
+    contrast = F.greatest(chi_square - freedom - 3 * (2 * freedom) ** 0.5, F.lit(0)) / all_uses
+    weight = (F.sum("prominence") / all_uses) ** 2 * (_BASE_CONTRAST + contrast)
+    weighed = by_group.groupBy("theme").agg(count_total("problems").alias("problems"), weight.alias("weight"))
+    return weighed.where(F.col("problems") > 1).drop("problems")
+
+
+def theme_shares(clauses: DataFrame, cues: DataFrame) -> DataFrame:
     """Rank the themes within each plan and each customer status by the customers who raised them.
 
     A customer counts once per theme, so a heavy sender cannot make one dominate. `share_pct` adds up to 100 in each
     group, and `lift` is that share over the theme's share among everyone.
     """
+    weighed = lookup(clauses.where("is_problem"), cues, ["wording"], spread_by="feedback_id").fillna({"weight": 0.0})
     raised = (
-        uses.join(cues.withColumnRenamed("next_word", "wanted_next"), "word")
-        .where(F.isnull("wanted_next") | (F.col("next_word") == F.col("wanted_next")))
+        weighed.withColumn("weightiest", F.max("weight").over(Window.partitionBy("feedback_id")))
+        .where(F.col("weight") >= _MIN_RELATIVE_WEIGHT * F.col("weightiest"))
+        .withColumn("theme", F.explode(F.coalesce("themes", F.lit([UNASSIGNED]))))
         .groupBy("theme", "customer_id", "plan", "status")
         .agg(F.count_distinct("feedback_id").alias("reports"))
     )
     tallies = F.count("*").alias("customers"), F.sum("reports").alias("reports")
     counts = totals_by_dimension(raised, ["plan", "status"], *tallies, within=["theme"])
-
-    def customers_of(*keys: str) -> Column:
-        return F.sum("customers").over(Window.partitionBy("dimension", *keys))
-
-    share = percent("customers", customers_of("dimension_value"))
-    lift = ratio(share, percent(customers_of("theme"), customers_of()))
-    shares = counts.select(
-        "dimension", "dimension_value", "theme", "customers", "reports", share.alias("share_pct"), lift.alias("lift")
+    counts = counts.withColumns({"group": F.struct("dimension", "dimension_value"), "themes": F.lit(1)})
+    counts = running_totals(counts, [F.asc("group"), F.desc("customers"), F.asc("theme")], ["themes"])
+
+    groups = counts.groupBy("group").agg(F.sum("customers").alias("in_group"), F.min("themes_so_far").alias("first"))
+    themes = counts.groupBy("dimension", "theme").agg(F.sum("customers").alias("of_theme"))
+    everyone = counts.groupBy("dimension").agg(F.sum("customers").alias("overall"))
+    share = percent("customers", "in_group")
+    return (
+        counts.join(groups, "group")
+        .join(themes, ["dimension", "theme"])
+        .join(F.broadcast(everyone), "dimension")
+        .select(
+            "dimension",
+            "dimension_value",
+            "theme",
+            "customers",
+            "reports",
+            share.alias("share_pct"),
+            ratio(share, percent("of_theme", "overall")).alias("lift"),
+            (F.col("themes_so_far") - F.col("first") + 1).alias("position"),
+        )
+        .orderBy("dimension", "dimension_value", "position")
     )
-    return ranked(shares, F.desc("customers"), F.asc("theme"), within=["dimension", "dimension_value"])

@@ -162,6 +162,36 @@ def test_planted_themes_are_found_without_their_greetings(spark, tmp_path):
     ]
 
 
+def themes_of(spark, folder, complaints, others=()):
+    """The reports of each theme, in order of rank, when every made-up message has a sender of its own."""
+    items = [("complaint", text) for text in complaints] + [("support", text) for text in others]
+    senders = [{"customer_id": str(n), "plan": ["starter", "growth"][n % 2]} for n in range(len(items))]
+    rows = [dict(feedback_id=str(n), customer_id=str(n), type=kind, message=m) for n, (kind, m) in enumerate(items)]
+    themes = queries.complaint_topics(spark, write_extracts(folder, raw_customers=senders, raw_feedbacks=rows))
+    return [row[1:] for row in rows_of(themes.where("dimension = 'status'"), "position", "theme", "reports")]
+
+
+@pytest.mark.parametrize("others", [[], ["preço alto"] * 400], ids=["only complaints", "also in support"])
+def test_a_theme_leads_even_if_all_groups_raise_it_alike(spark, tmp_path, others):
+    complaints = ["preço alto"] * 320 + ["relatório lento"] * 80
+    assert themes_of(spark, tmp_path, complaints, others) == [("preço alto", 320), ("relatório lento", 80)]
+
+
+def test_every_problem_counts_and_a_repeated_word_stays_in_its_phrase(spark, tmp_path):
+    complaints = ["erro após erro"] * 900 + ["boleto vencido"] * 2 + ["inédito", "", None]
+    assert themes_of(spark, tmp_path, complaints) == [("erro após erro", 900), ("unassigned", 3), ("boleto vencido", 2)]
+
+
+def test_the_rarest_of_very_many_category_values_affects_its_estimate(spark):
+    scores = [(f"channel {n}", 5.0) for n in range(1200)] * 2 + [("rare", 10.0)]
+    items = spark.createDataFrame(scores, "channel string, nps_score double").withColumns(
+        {name: F.lit("train") for name in ("feedback_id", "role", "type", "sentiment", "resolved", "plan", "segment")}
+    )
+    estimates = score_estimation.score(score_estimation.train(items), items)
+    (_, usual), (_, rare) = rows_of(estimates.groupBy("nps_score").max("estimated_score"))
+    assert rare > usual + 1
+
+
 VALID_OUTPUT = {
     queries.churn_prediction: "churn_probability BETWEEN 0 AND 1",
     queries.feedback_type_classifier: f"confidence BETWEEN 0 AND 1 AND predicted_type IN {FEEDBACK_TYPES}",
