@@ -12,7 +12,7 @@ from revlake.llm.jaccard import join, sets
 from revlake.llm.jaccard.filters import Similarity, TokenSet, links
 from revlake.llm.jaccard.join import drop_near_duplicates, similar_groups
 from revlake.llm.words import shingle_sets
-from tests.llm.corpus import by_sql, documents, edited, prose, words_of
+from tests.llm.corpus import by_sql, documents, edited, odd_rows, prose, words_of
 from tests.support import assert_same, rows_of, sample_dir
 
 
@@ -92,7 +92,7 @@ def test_odd_rows_and_a_similarity_at_the_threshold(spark, odd_docs):
         (None, 0, None, 0),
         (None, 1, 4, 1),
         (None, 20, None, 0),
-        (-7, 5000, -7, 0),
+        (-7, len(shingles(odd_rows()[-1][1], 1)), -7, 0),
         (1, 0, 1, 0),
         (2, 0, 2, 0),
         (3, 0, 3, 0),
