@@ -16,6 +16,7 @@ from revlake.llm.words import as_lists, run_starts, shingle_sets, slices
 from revlake.operators.joins import KeyFilter, lookup
 
 _TOKENS_PER_SHARD = 1_000_000
+_PARCEL = "shard long, owners binary, values binary"
 
 # The owner of a token that several documents of one batch have.
 _SEVERAL = 0
@@ -85,8 +86,9 @@ def _screened(docs: DataFrame, members: DataFrame, similarity: Similarity) -> Da
 def _own_tokens(docs: DataFrame, width: int, share: float, shards: int) -> DataFrame:
     """By `row_hash`, how many tokens in the lowest `share` of the key space no other document has, at least.
 
-    A batch sends each token once, however many of its documents have it, so common tokens do not swell a shard.
-    Tokens travel packed and cut to 32 bits; those that become equal by that are merely not counted.
+    Tokens go to shards by their key, and the counts come back to shards by document, both packed into parcels. A batch
+    sends each token once, however many of its documents have it, so common tokens do not swell a shard. Tokens are cut
+    to 32 bits on the way; those that become equal by that are merely not counted.
     """
     keys_per_shard = math.ceil(share * 2**32 / shards)
 
@@ -99,33 +101,40 @@ def _own_tokens(docs: DataFrame, width: int, share: float, shards: int) -> DataF
             chosen = chosen[np.argsort(tokens[chosen])]
             first = run_starts(tokens[chosen])
             tokens, owners = tokens[chosen][first], np.where(np.roll(first, -1), owners[chosen], _SEVERAL)[first]
-            shard = ((tokens >> 32) // keys_per_shard).astype(np.int64)
-            order = np.lexsort((owners, shard))
-            starts = np.flatnonzero(run_starts(shard))
-            parcels = [order[start:end] for start, end in pairwise([*starts, len(order)])]
-            yield pa.record_batch(
-                {
-                    "shard": shard[starts],
-                    "tokens": pa.array([tokens[parcel].astype(np.uint32).tobytes() for parcel in parcels], pa.binary()),
-                    "owners": pa.array([owners[parcel].tobytes() for parcel in parcels], pa.binary()),
-                }
-            )
-
-    def count(shard: pa.Table) -> pa.Table:
-        tokens = np.frombuffer(b"".join(shard["tokens"].to_pylist()), np.uint32)
+            yield from _pack((tokens >> 32) // keys_per_shard, owners, tokens).to_batches()
+
+    def count(parcels: pa.Table) -> pa.Table:
+        owners, tokens = _unpack(parcels)
         order = np.argsort(tokens)
         first = run_starts(tokens[order])
-        owners = np.frombuffer(b"".join(shard["owners"].to_pylist()), np.int64)[order[first & np.roll(first, -1)]]
-        return pa.table(list(np.unique_counts(owners[owners != _SEVERAL])), ["row_hash", "own_tokens"])
-
-    return (
-        texts_of(docs, row_hash().alias("row_hash"))
-        .mapInArrow(deal, "shard long, tokens binary, owners binary")
-        .groupBy("shard")
-        .applyInArrow(count, "row_hash long, own_tokens long")
-        .groupBy("row_hash")
-        .agg(F.sum("own_tokens").alias("own_tokens"))
+        owners = owners[order[first & np.roll(first, -1)]]
+        owners, counts = np.unique_counts(owners[owners != _SEVERAL])
+        return _pack(owners % shards, owners, counts)
+
+    def add_up(parcels: pa.Table) -> pa.Table:
+        owners, counts = _unpack(parcels)
+        distinct, places = np.unique_inverse(owners)
+        return pa.table({"row_hash": distinct, "own_tokens": np.bincount(places, counts).astype(np.int64)})
+
+    dealt = texts_of(docs, row_hash().alias("row_hash")).mapInArrow(deal, _PARCEL)
+    counted = dealt.groupBy("shard").applyInArrow(count, _PARCEL)
+    return counted.groupBy("shard").applyInArrow(add_up, "row_hash long, own_tokens long")
+
+
+def _pack(shards: np.ndarray, owners: np.ndarray, values: np.ndarray) -> pa.Table:
+    """One parcel for each shard. Sorting by owner lets the shuffle compress their repeats."""
+    order = np.lexsort((owners, shards))
+    starts = np.flatnonzero(run_starts(shards[order]))
+    packed = (
+        pa.array([column[start:end].tobytes() for start, end in pairwise([*starts, len(order)])], pa.binary())
+        for column in (owners[order], values[order].astype(np.uint32))
     )
+    return pa.table([shards[order[starts]].astype(np.int64), *packed], ["shard", "owners", "values"])
+
+
+def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    owners, values = (b"".join(parcels[name].to_pylist()) for name in ("owners", "values"))
+    return np.frombuffer(owners, np.int64), np.frombuffer(values, np.uint32)
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
