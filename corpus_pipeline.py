@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. Its result is written
 to the shared folder and read back for the next one. All stages keep the columns they are given, whatever their names,
 and turn no rows into no rows. The operators say what becomes of nulls, ties and repeated rows.
+
+    python corpus_pipeline.py CORPUS_FOLDER NEW_FOLDER_FOR_THE_SHARDS
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from revlake.llm import mixing, sharding
@@ -13,7 +17,7 @@ from revlake.llm.jaccard.join import drop_near_duplicates
 from revlake.llm.queries import SHARDS, SOURCE_WEIGHTS
 from revlake.llm.tables import read_table, store
 from revlake.llm.toxicity import drop_toxic, fit_toxicity
-from revlake.session import scratch_path
+from revlake.session import build_session, scratch_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a corpus into a sharded training mix.")
+    parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("shards", help="the new folder to write the shards to")
+    options = parser.parse_args()
+    sharding.write_shards(run(build_session(), options.corpus), options.shards)
