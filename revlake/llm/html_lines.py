@@ -76,13 +76,22 @@ class Line:
     container: Element
     aside: Element | None
     article: Element | None
+    is_headline: bool = False
 
 
 def read_lines(html: str) -> list[Line]:
-    """The visible lines of a page, with character references decoded and white space collapsed."""
+    """The visible lines of a page, with character references decoded and white space collapsed.
+
+    The headline is the heading that makes up most of the page's title or, failing that, any first-level heading.
+    """
     reader = _LineReader()
     reader.feed(_LONG_NUMBER.sub(r"&#\1", html))
     reader.close()
+    title = " ".join(reader.title.split())
+    headings = [line for line in reader.lines if line.block in _HEADINGS]
+    quoted = [line for line in headings if 2 * len(line.text) > len(title) and line.text in title]
+    for line in quoted or [line for line in headings if line.block == "h1"]:
+        line.is_headline = True
     return reader.lines
 
 
@@ -92,6 +101,7 @@ class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
+        self.title = ""
         self._open, self._open_tags = [Element("")], Counter()
         self._pieces, self._link_chars, self._tags, self._line_in = [], 0, 0, None
 
@@ -121,7 +131,9 @@ class _LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         around = self._open[-1]
-        if not around.is_unseen:
+        if around.tag == "title":
+            self.title = self.title or data
+        elif not around.is_unseen:
             self._pieces.append(data)
             if not data.isspace():
                 self._line_in = self._line_in or around

@@ -3,7 +3,7 @@
 Each line's ratio of characters to tags is smoothed with a Gaussian, and two-means clustering finds the threshold
 between dense and sparse lines. The dense lines locate the content; its region is then widened to the element that holds
 them, so that headings and short paragraphs are not lost. Links and declared page furniture add no characters to a
-ratio, which keeps long comment threads from passing for the article.
+ratio, and the text that follows the headline counts several times, so long comment threads do not pass for the article.
 """
 
 from collections import Counter
@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from revlake.llm.html_lines import Element, Line, read_lines
 
 _RUNNING_TEXT = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+
+# How much more the elements count that hold the first few lines after the headline.
 _HEADLINE_FACTOR = 8
+_LEADING_LINES = 3
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -45,9 +48,12 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     chars = np.array([0 if aside else len(line.text) - line.link_chars for line, aside in zip(lines, is_furniture)])
     if not chars.any():
         return ""
+    homes = [_home(line) for line in lines]
+    leading = _leading(lines, homes, chars)
+    chars *= np.array([_HEADLINE_FACTOR if home in leading else 1 for home in homes])
     ratios = smooth(np.log1p(chars / np.array([max(line.tags, 1) for line in lines])), sigma)
     threshold = min(cluster_threshold(ratios), ratios[chars > 0].max())
-    region = _region(lines, np.where(ratios >= threshold, chars, 0))
+    region = _region(lines, homes, np.where(ratios >= threshold, chars, 0))
     return " ".join(lines[place].text for place in region if not is_furniture[place] and not _is_menu(lines[place]))
 
 
@@ -73,8 +79,8 @@ def _furniture(lines: Sequence[Line]) -> list[bool]:
     article's headline.
     """
     chars = [0, *accumulate(len(line.text) - line.link_chars for line in lines)]
-    headlines = [0, *accumulate(line.block == "h1" for line in lines)]
-    declares_content = any(line.article and line.block == "h1" for line in lines)
+    headlines = [0, *accumulate(line.is_headline for line in lines)]
+    declares_content = any(line.article and line.is_headline for line in lines)
 
     def is_wrapper(element: Element) -> bool:
         holds_most = 2 * (chars[element.end] - chars[element.first]) > chars[-1]
@@ -83,7 +89,7 @@ def _furniture(lines: Sequence[Line]) -> list[bool]:
 
     def is_furniture(line: Line) -> bool:
         aside = line.aside
-        if aside and aside.article and line.block == "h1":
+        if aside and aside.article and line.is_headline:
             aside = aside.outer_aside
         while aside and is_wrapper(aside):
             aside = aside.outer_aside
@@ -96,16 +102,24 @@ def _is_menu(line: Line) -> bool:
     return line.block not in _RUNNING_TEXT and 3 * line.link_chars > 2 * len(line.text)
 
 
-def _region(lines: Sequence[Line], dense_chars: np.ndarray) -> list[int]:
-    """The lines of the element with the most dense text, where the one with the headline counts several times.
+def _leading(lines: Sequence[Line], homes: Sequence[Element], chars: np.ndarray) -> set[Element]:
+    """The homes of the first lines of text after a headline, as far as the headline's own element reaches."""
+    places, leading = np.flatnonzero(chars), set()
+    for rank, place in enumerate(places, 1):
+        if lines[place].is_headline:
+            leading |= {homes[later] for later in places[rank : rank + _LEADING_LINES] if later < homes[place].end}
+    return leading
+
+
+def _region(lines: Sequence[Line], homes: Sequence[Element], dense_chars: np.ndarray) -> list[int]:
+    """The lines of the element with the most dense text.
 
     An article is taken whole, but for the articles inside it, which are comments.
     """
-    homes, mass = [_home(line) for line in lines], Counter()
-    headed = {home for home, line in zip(homes, lines) if line.block == "h1"}
+    mass, headed = Counter(), {home for home, line in zip(homes, lines) if line.is_headline}
     for place in np.flatnonzero(dense_chars):
         mass[homes[place]] += dense_chars[place]
-    best = max(mass, key=lambda home: mass[home] * (_HEADLINE_FACTOR if home in headed and home.container else 1))
+    ((best, _),) = mass.most_common(1)
     if best.article is best and best.tag != "main":
         inside = range(best.first, best.end)
         return [place for place in inside if homes[place] is best or homes[place].tag != "article"]
@@ -122,16 +136,18 @@ def _region(lines: Sequence[Line], dense_chars: np.ndarray) -> list[int]:
 def _own_lines(
     lines: Sequence[Line], homes: Sequence[Element], dense_chars: np.ndarray, parts: set[Element], around: Element
 ) -> list[int]:
-    """The lines of `around` without the boxes in it that differ from those which hold the dense text of `parts`."""
+    """The lines of `around` and `parts`, without the boxes in them unless the text itself comes in such boxes."""
     dense, styles = [place for place in np.flatnonzero(dense_chars) if homes[place] in parts], Counter()
-    for place in dense:
-        styles[lines[place].container.tag, lines[place].container.kind] += dense_chars[place]
-    ((usual, _),) = styles.most_common(1)
+    if not any(lines[place].block == "p" and lines[place].container in parts for place in dense):
+        for place in dense:
+            styles[lines[place].container.tag, lines[place].container.kind] += dense_chars[place]
+    usual = max(styles, key=styles.get, default=None)
 
     def belongs(place: int) -> bool:
         box, is_at_home = lines[place].container, homes[place] in parts or homes[place] is around
         is_between = dense[0] < place < dense[-1] and lines[place].block in _RUNNING_TEXT
-        return box is around or is_between or (is_at_home and ((box.tag, box.kind) == usual or box.tag == "td"))
+        is_usual = is_at_home and (box.tag == "td" or (box.tag, box.kind) == usual)
+        return box is around or box in parts or is_usual or is_between
 
     return [place for place in range(around.first, around.end) if belongs(place)]
 

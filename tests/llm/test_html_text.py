@@ -45,6 +45,13 @@ def test_the_article_and_nothing_else(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("body", ["{}", '<div class="k">{}</div>', "{}<div>Buy now</div>" + COMMENTS])
+def test_a_short_article_is_found_among_longer_texts_by_the_title(body):
+    story = f"<div><h2>The headline</h2>{body.format(f'<p>{BLOCKS[3]}<p>Short.</p>')}</div>"
+    page = f"<title>The headline | Site</title><div><h1>Site</h1>{NOISE}</div>{story}<div>{COMMENTS}</div>"
+    assert main_text(page) == f"The headline {BLOCKS[3]} Short."
+
+
 def test_markup_and_white_space():
     page = """<article><h1>A&amp;B</h1><script>var end = "</p>";</script><style>p {}</style><!-- note -->
         <p><b>un</b>broken &lt;i&gt;\n  caf&#xe9;<br>next <a href="/">link</a><ul><li>one<li>two</ul>
