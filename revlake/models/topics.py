@@ -56,7 +56,10 @@ def clauses_of(feedbacks: DataFrame, customers: DataFrame, language: str = "port
 
 
 def theme_cues(clauses: DataFrame) -> DataFrame:
-    """For each `wording` of a problem that holds any theme, its `themes` and the `weight` of the weightiest."""
+    """For each `wording` of a problem that holds any theme, its `themes` and the `weight` of the weightiest.
+
+    A theme of a single word, which is often mere filler, counts only where it is the weightiest.
+    """
     known_plan = F.when(F.col("plan").isin(*PLANS), F.col("plan"))
     usage = materialize(
         clauses.where(F.col("wording") != "")
@@ -70,7 +73,9 @@ def theme_cues(clauses: DataFrame) -> DataFrame:
     phrases = materialize(_phrases(usage.groupBy("wording").agg(F.sum("problems").alias("problems"))))
     weights = _weights(phrases.drop("problems").join(usage, "wording"), usage.groupBy("group").sum("uses").collect())
     themes = lookup(phrases.where(F.col("problems") > 0), weights, ["theme"], "inner", spread_by="wording")
-    return themes.groupBy("wording").agg(F.collect_set("theme").alias("themes"), F.max("weight").alias("weight"))
+    weightiest = F.array(F.max(F.struct("weight", "theme"))["theme"])
+    counted = F.array_union(F.collect_set(F.when(F.col("theme").contains(" "), F.col("theme"))), weightiest)
+    return themes.groupBy("wording").agg(counted.alias("themes"), F.max("weight").alias("weight"))
 
 
 def _phrases(wordings: DataFrame) -> DataFrame:
