@@ -44,7 +44,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     left = left.join(hot, key_hash, "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), count))
     right = right.join(hot, key_hash, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1)))
     added = [column for column in table.columns if column not in keys]
-    return left.join(right, [key_hash, *keys, salt], how).select(*map(named, rows.columns + added))
+    # Leading with the hash speeds up the sorting of text keys. To 64-bit keys it would only add bytes.
+    lead = [] if all(dict(rows.dtypes)[key] == "bigint" for key in keys) else [key_hash]
+    return left.join(right, [*lead, *keys, salt], how).select(*map(named, rows.columns + added))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
