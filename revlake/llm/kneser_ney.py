@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlake.llm.tables import store
+from revlake.llm.tables import passing_tables, store
 from revlake.llm.weight_table import MAX_HOT_ENTRIES, sum_weights
 from revlake.llm.words import END, START, Words, ngram_key, ngram_keys, slices
 from revlake.operators.joins import lookup
 
+_LEAST_HEAT = 2.0**-30
+
 
 @dataclass(frozen=True)
 class KneserNey:
@@ -38,41 +40,36 @@ def train_kneser_ney(texts: DataFrame, order: int = 3) -> KneserNey:
     """
     if not 1 <= order <= 8:
         raise ValueError("The order must lie between 1 and 8.")
-    counts = store(_counts(texts, order), "ngram-counts")
-    census = counts.groupBy("order", F.least("count", F.lit(5))).agg(F.count("*"), F.sum("count")).collect()
-    if not census:
-        return KneserNey(order, counts.selectExpr("key", "0d AS weight", "1d AS heat"), 0.0)
-    with_count = [{count: ngrams for n, count, ngrams, _ in census if n == level} for level in range(1, order + 1)]
-    by_order = [discounts(level) for level in with_count]
-
-    seen = sum(total for n, _, _, total in census if n == 1)
-    left_over = sum(by_order[0][min(count, 3) - 1] * words for count, words in with_count[0].items()) / seen
-    uniform = 1 / (sum(with_count[0].values()) + 1)
-
-    discount = F.get(F.get(F.lit(by_order), F.col("order") - 1), F.least("count", F.lit(3)).cast("int") - 1)
-    counts = counts.withColumn("discount", discount)
-    levels, entries = [], []
-    for n in range(1, order + 1):
-        grams = counts.where(F.col("order") == n)
-        if n == 1:
-            grams = grams.withColumns({"total": F.lit(seen), "left_over": F.lit(left_over), "lower": F.lit(uniform)})
-        else:
-            contexts = grams.groupBy("context").agg(
-                F.sum("count").alias("total"), (F.sum("discount") / F.sum("count")).alias("left_over")
-            )
-            shorter = levels[-1].select(F.col("key").alias("suffix"), F.col("probability").alias("lower"))
-            grams = lookup(lookup(grams, contexts, ["context"], spread_by="key"), shorter, ["suffix"], spread_by="key")
-            entries.append(contexts.select("context", F.log("left_over"), F.lit(0.0)))
-        backed_off = F.col("left_over") * F.col("lower")
-        probability = (F.col("count") - F.col("discount")) / F.col("total") + backed_off
-        expected_elsewhere = F.col("count") - 1 + F.col("total") * F.col("lower")
-        level = grams.select("key", probability, F.log(probability / backed_off), expected_elsewhere)
-        level = level.toDF("key", "probability", "weight", "heat")
-        levels.append(store(level, "ngram-probabilities") if 1 < n < order else level)
-        entries.append(levels[-1].drop("probability"))
-    heat = F.pow(2, F.floor(4 * F.log2(F.greatest(F.max("heat"), F.lit(1e-9)))) / 4)
-    merged = reduce(DataFrame.union, entries).groupBy("key").agg(F.sum("weight").alias("weight"), heat.alias("heat"))
-    return KneserNey(order, store(merged, "ngram-weights"), math.log(left_over * uniform))
+    words = [f"word_{place}" for place in range(order)]
+    with passing_tables(texts.sparkSession) as keep:
+        # The longest n-grams count their occurrences, and the others the different words that precede them.
+        counts = {order + 1: _occurrences(texts, words)}
+        for n in range(order, 0, -1):
+            counts[n] = keep(counts[n + 1].groupBy(*words[-n:]).count(), f"counts-{n}")
+
+        unigrams = _discounted(counts[1])
+        vocabulary, total, freed = unigrams.agg(F.count("*"), F.sum("count"), F.sum("discount")).first()
+        if not vocabulary:
+            return KneserNey(order, texts.sparkSession.range(0).selectExpr("id AS key", "0d weight", "1d heat"), 0.0)
+        constants = {"total": total, "left_over": freed / total, "lower": 1 / (vocabulary + 1)}
+        unigrams = unigrams.withColumns({name: F.lit(value) for name, value in constants.items()})
+        level, entries = _interpolated(unigrams, words[-1:]), []
+
+        for n in range(2, order + 1):
+            context, suffix = words[-n:-1], words[1 - n :]
+            grams = _discounted(counts[n])
+            left_over = (F.sum("discount") / F.sum("count")).alias("left_over")
+            contexts = keep(grams.groupBy(*context).agg(F.sum("count").alias("total"), left_over), f"contexts-{n}")
+            shorter = keep(level, f"level-{n - 1}")
+            as_contexts = contexts.select(ngram_key(context), F.log("left_over"), F.lit(_LEAST_HEAT))
+            both = _entries(shorter, suffix).union(as_contexts).groupBy("key")
+            entries.append(store(both.agg(F.sum("weight").alias("weight"), F.max("heat").alias("heat")), "ngrams"))
+
+            grams = keep(lookup(grams, contexts, context, spread_by=words[-1]), f"in-context-{n}")
+            lower = shorter.select(*suffix, F.col("probability").alias("lower"))
+            level = _interpolated(lookup(grams, lower, suffix, spread_by=words[-n]), words[-n:])
+        entries.append(store(_entries(level, words), "ngrams"))
+    return KneserNey(order, reduce(DataFrame.union, entries), math.log(constants["left_over"] * constants["lower"]))
 
 
 def perplexities(texts: DataFrame, model: KneserNey, max_hot: int = MAX_HOT_ENTRIES) -> DataFrame:
@@ -103,23 +100,35 @@ def discounts(with_count: dict[int, int]) -> list[float]:
     return [0.5, 1.0, 1.5]
 
 
-def _counts(texts: DataFrame, order: int) -> DataFrame:
-    """Every n-gram's `order`, `key` and `count`, and the keys of its `context` and of its shorter `suffix`.
-
-    The longest n-grams count their occurrences, and the others the different words that precede them.
-    """
-    names = [f"word_{place}" for place in range(order)]
+def _occurrences(texts: DataFrame, names: list[str]) -> DataFrame:
+    """One row for each token, with its key and those of the tokens before it in the columns `names`."""
 
-    def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = Words(batch["text"])
-            row, _, places = words.framed(words.keys, [START] * (order - 1), [END])
+            row, _, places = words.framed(words.keys, [START] * (len(names) - 1), [END])
             ends = np.flatnonzero(places >= 0)
-            yield pa.record_batch([row[ends - back] for back in reversed(range(order))], names)
-
-    grams, levels = texts.select("text").mapInArrow(longest, ", ".join(f"{name} long" for name in names)), []
-    for n in range(order, 0, -1):
-        words = names[-n:]
-        grams = grams.groupBy(*words).count()
-        levels.append(grams.select(F.lit(n), ngram_key(words), "count", ngram_key(words[:-1]), ngram_key(words[1:])))
-    return reduce(DataFrame.union, levels).toDF("order", "key", "count", "context", "suffix")
+            yield pa.record_batch([row[ends - back] for back in reversed(range(len(names)))], names)
+
+    return texts.select("text").mapInArrow(ngrams, ", ".join(f"{name} long" for name in names))
+
+
+def _discounted(counts: DataFrame) -> DataFrame:
+    """Add to the counts of one order their `discount`."""
+    once, twice, more = discounts(dict(counts.where(F.col("count") <= 4).groupBy("count").count().collect()))
+    discount = F.when(F.col("count") == 1, once).when(F.col("count") == 2, twice).otherwise(more)
+    return counts.withColumn("discount", discount)
+
+
+def _interpolated(grams: DataFrame, words: list[str]) -> DataFrame:
+    """Each n-gram's `probability`, its gain as `weight`, and as `heat` the count that other text would suggest."""
+    backed_off = F.col("left_over") * F.col("lower")
+    probability = (F.col("count") - F.col("discount")) / F.col("total") + backed_off
+    expected = F.greatest(F.col("count") - 1 + F.col("total") * F.col("lower"), F.lit(_LEAST_HEAT))
+    roughly = F.pow(2, F.floor(4 * F.log2(expected)) / 4)
+    figures = {"probability": probability, "weight": F.log(probability / backed_off), "heat": roughly}
+    return grams.withColumns(figures).select(*words, *figures)
+
+
+def _entries(level: DataFrame, words: list[str]) -> DataFrame:
+    return level.select(ngram_key(words).alias("key"), "weight", "heat")

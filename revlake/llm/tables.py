@@ -1,5 +1,8 @@
 """Reading a corpus, storing intermediate tables, and matching per-document results with their documents."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,20 +18,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees each query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to the shared folder and read them back, so that no lost executor can change or lose them.
 
-    Unlike a checkpoint, the table has a known size and can be read by column. Spark is told to release the shuffles
-    that led to it at once, as nothing reads them again.
+    Unlike a checkpoint, the table has a known size and can be read by column.
     """
-    spark = rows.sparkSession
-    path, before = scratch_path(spark, label), spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Provide a `store` for tables that are needed only within the block. They go to a new folder that goes with it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(scratch_path(spark, "passing"))
     try:
-        rows.write.parquet(path, compression="zstd")
+        yield lambda rows, label: _written(rows, f"{folder.toString()}/{label}")
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
