@@ -6,7 +6,7 @@ import pytest
 
 from revlake.llm import mixing, queries
 from tests.llm.corpus import documents, odd_rows, prose, words_of
-from tests.support import assert_same, rows_of, sample_dir, settings
+from tests.support import assert_same, sample_dir, settings
 
 
 def targets_of(docs):

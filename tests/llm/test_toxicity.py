@@ -20,7 +20,8 @@ def labels(spark, rows):
 
 
 @pytest.mark.parametrize(
-    "disguised", ["LOSER", "l0s3r", "1o$er", "lоѕеr", "ｌｏｓｅｒ", "𝐥𝐨𝐬𝐞𝐫", "lo\u200bser", "@loser!!", "loser$$$", "(loser)"]
+    "disguised",
+    ["LOSER", "l0s3r", "1o$er", "lоѕеr", "ｌｏｓｅｒ", "𝐥𝐨𝐬𝐞𝐫", "lo\u200bser", "@loser!!", "loser$$$", "(loser)"],
 )
 def test_disguises_are_folded_away(disguised):
     assert fold(disguised) == fold("loser")
