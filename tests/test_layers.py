@@ -69,12 +69,12 @@ def test_stored_silver_keeps_lineage_and_extra_columns_and_reports_its_rows(spar
 def test_stored_feedback_reports_the_items_without_a_customer(spark, warehouse):
     raw = raw_feedbacks(spark, {"feedback_id": "1", "customer_id": None}, {}, {"customer_id": None})
     counts = store_silver(warehouse, FEEDBACKS, raw, Run.daily(AS_OF))
-    assert counts == {"rows_read": 3, "rows_written": 1, "no_customer": 1}
+    assert counts == {"rows_read": 3, "rows_written": 1, "no_customer": 1, "scores_out_of_range": 0}
 
 
 def test_rows_are_reported_as_read_even_if_none_survives(spark, warehouse):
     counts = store_silver(warehouse, FEEDBACKS, raw_feedbacks(spark, {"feedback_id": None}), Run.daily(AS_OF))
-    assert counts == {"rows_read": 1, "rows_written": 0, "no_customer": 0}
+    assert counts == {"rows_read": 1, "rows_written": 0, "no_customer": 0, "scores_out_of_range": 0}
 
 
 def test_the_wide_table_tells_clashing_columns_apart(spark):
