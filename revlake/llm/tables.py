@@ -10,7 +10,11 @@ from revlake.functions import spare_names
 from revlake.session import scratch_path
 from revlake.sources.files import literal_path
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A query's shuffle files are freed when it ends, not at some later garbage collection, and Python gets small batches.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,14 +23,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark frees each query's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run the queries of a block with settings that spare the executors' disks and memory."""
+    before = {key: spark.conf.get(key) for key in _FRUGAL_SETTINGS}
     try:
+        for key, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -48,7 +54,7 @@ def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], D
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    with releasing_shuffles(rows.sparkSession):
+    with frugally(rows.sparkSession):
         rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 

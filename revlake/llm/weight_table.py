@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlake.llm.tables import releasing_shuffles, store
+from revlake.llm.tables import frugally, store
 from revlake.llm.words import as_lists, slices
 from revlake.operators.joins import lookup
 
@@ -82,7 +82,7 @@ def _bloom_filter(entries: DataFrame) -> np.ndarray:
     """A key's highest bits choose a 64-bit word, and its lowest ones four bits in that word."""
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _PROBE_SHIFTS))
     word = F.shiftrightunsigned("key", 64 - _FILTER_WORD_BITS).cast("int").alias("word")
-    with releasing_shuffles(entries.sparkSession):
+    with frugally(entries.sparkSession):
         filled = entries.groupBy(word).agg(F.bit_or(bits).alias("bits")).toArrow()
     bloom = np.zeros(1 << _FILTER_WORD_BITS, np.int64)
     bloom[filled["word"].to_numpy()] = filled["bits"].to_numpy()
