@@ -13,7 +13,7 @@ from revlake.operators.grouping import padded
 
 
 def backtest(
-    subscriptions: DataFrame, months: range, trend_months: int = 18, plans: Sequence[str] = PLANS
+    subscriptions: DataFrame, months: range, trend_months: int = 12, plans: Sequence[str] = PLANS
 ) -> DataFrame:
     """Forecast the ends of `months` from the `trend_months` month ends before them, beside what really happened.
 
