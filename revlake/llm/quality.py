@@ -10,7 +10,8 @@ from revlake.llm.kneser_ney import KneserNey, perplexities
 from revlake.llm.tables import row_hash, sample_labelled, store, texts_of
 from revlake.operators.joins import lookup
 
-# Quantiles come from a histogram of all documents, whose bins are this wide in the logarithm of the perplexity.
+# Quantiles come from a histogram of all documents, whose bins are this wide in the logarithm of the perplexity. A
+# language's window thus has some thousand rows, however many documents it has.
 _BIN_WIDTH = 0.002
 
 

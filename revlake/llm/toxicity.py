@@ -37,6 +37,9 @@ EXCEPTIONS = (
 _EXPECTED_INSULTS = 30
 _TOXIC_IF_INSULT = 0.95
 
+# A word that is less likely than this to be an insult is not one.
+_LEAST_WEIGHT = 1e-3
+
 # Keeps the logarithm of a text without any term finite.
 _LEAST_DENSITY = 0.02
 
@@ -101,16 +104,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    start: ToxicityModel | None = None,
-    max_labelled: int = 50_000,
-    max_terms: int = 20_000,
+    docs: DataFrame, labels: DataFrame, start: ToxicityModel | None = None, max_labelled: int = 50_000
 ) -> ToxicityModel:
     """Learn a model from at most `max_labelled` of the documents that `labels` marks with `toxic` 0 or 1.
 
-    The lexicon holds the terms of `start`, by default the built-in ones, and the `max_terms` most telling others. Null
-    labels are ignored, and an id with both labels is toxic. Without examples of both kinds, `start` is returned.
+    The lexicon holds the terms of `start`, by default the built-in ones, and every word that these examples give
+    any weight. Null labels are ignored, and an id with both labels is toxic. Without examples of both kinds, `start` is
+    returned.
     """
     start = start or ToxicityModel.of()
     known = labels.groupBy("doc_id").agg(F.bool_or(F.col("toxic") == 1).alias("toxic")).dropna()
@@ -123,11 +123,9 @@ def fit_toxicity(
     gain, loss = math.log(_TOXIC_IF_INSULT / base_rate), math.log((1 - base_rate) / (1 - _TOXIC_IF_INSULT))
     sightings = store(_sightings(examples), "toxicity-sightings")
     unlisted_odds = math.log(_EXPECTED_INSULTS / max(sightings.where("in_toxic > 0").count(), 100 * _EXPECTED_INSULTS))
-    is_listed = F.col("word").isin(*start.weights)
-    telling = sightings.where(is_listed | (F.col("in_toxic") > 1)).orderBy(
-        ~is_listed, loss * F.col("in_clean") - gain * F.col("in_toxic"), "word"
-    )
-    counts = telling.limit(max_terms + len(start.weights)).collect()
+    best_odds = unlisted_odds + gain * F.col("in_toxic") - loss * F.greatest(F.col("in_clean") - 1, F.lit(0))
+    is_telling = (F.col("in_toxic") > 1) & (best_odds > _logit(_LEAST_WEIGHT))
+    counts = sightings.where(is_telling | F.col("word").isin(*start.weights)).collect()
 
     def lexicon(without_toxic: int = 0, without_clean: int = 0) -> ToxicityModel:
         """Weigh each term by the chance that it is an insult, had it been seen in so many fewer examples."""
@@ -137,7 +135,7 @@ def fit_toxicity(
                 prior = _logit(start.weights[word]) if word in start.weights else unlisted_odds
                 odds = prior + gain * max(in_toxic - without_toxic, 0) - loss * max(in_clean - without_clean, 0)
                 weights[word] = float(_sigmoid(odds))
-        return replace(start, weights={word: weight for word, weight in weights.items() if weight > 1e-3})
+        return replace(start, weights={word: weight for word, weight in weights.items() if weight > _LEAST_WEIGHT})
 
     # An example is measured with the weights that the other examples give, as a new text would be.
     toxic = examples.where("toxic").select("toxic", lexicon(without_toxic=1).measure(F.col("text")).alias("measured"))
