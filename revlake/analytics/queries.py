@@ -13,6 +13,7 @@ from revlake.domain import FEEDBACKS
 from revlake.functions.dates import closed_months, shift_months
 from revlake.layers import gold
 from revlake.layers.tables import WIDE, open_layers
+from revlake.session import run_together
 from revlake.sources.extracts import read_raw
 from revlake.sources.warehouse import Warehouse
 
@@ -150,8 +151,9 @@ def feedback_before_cancellation(spark: SparkSession, data_dir: str) -> DataFram
 def feedback_plan_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feedback item with the plan that its sender had then, which need not be the plan they have now."""
     layers = open_layers(spark, data_dir)
-    items = layers.rereadable(layers.feedbacks.select("feedback_id", "customer_id", "created_at"))
-    return feedback.plan_at_time(layers.subscriptions, items)
+    plans = layers.subscriptions.select("customer_id", "subscription_id", "plan", "mrr", "start_date", "end_date")
+    items = layers.feedbacks.select("feedback_id", "customer_id", "created_at")
+    return feedback.plan_at_time(*run_together(spark, layers.rereadable, [plans, items]))
 
 
 def resolution_gap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from revlake.domain import CUSTOMERS
 from revlake.functions.numbers import or_zero
 from revlake.incremental.deliveries import DeliveryJob, before_any_change
 from revlake.layers.silver import CLEANING
-from revlake.operators.joins import lookup
+from revlake.operators.grouping import union_all
+from revlake.operators.ranking import keep_last
 from revlake.session import materialize
 from revlake.sources.keyed_table import KeyedTable
 from revlake.sources.warehouse import Warehouse
@@ -22,7 +23,7 @@ def versions(states: DataFrame, block_bits: int = 14) -> DataFrame:
 
     A customer's changes are cut into blocks of 2^`block_bits` change numbers. Blocks are collapsed in parallel and
     then stitched together from one row each, so a customer who makes most of the changes overloads no task. If
-    there is a column `kept_versions`, a customer's numbers go on from there.
+    a customer's first state has `kept_versions`, their numbers go on from there.
     """
     blocked = states.select(
         "customer_id",
@@ -48,11 +49,12 @@ def versions(states: DataFrame, block_bits: int = 14) -> DataFrame:
     later = of_customer.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     continues = F.lag("last_state").over(of_customer.orderBy("block")).eqNullSafe(F.col("state"))
     first_opener = F.when(F.col("skipped") == 0, F.col("change_no")).otherwise(F.col("next_in_block"))
+    kept = or_zero(F.max("kept_versions").over(of_customer.orderBy("block")))
     seams = heads.withColumn("skipped", continues.cast("int")).select(
         "customer_id",
         "block",
         "skipped",
-        or_zero(F.sum(F.col("size") - F.col("skipped")).over(earlier)).alias("earlier_versions"),
+        (kept + or_zero(F.sum(F.col("size") - F.col("skipped")).over(earlier))).alias("earlier_versions"),
         F.min(first_opener).over(later).alias("next_after_block"),
     )
 
@@ -60,7 +62,7 @@ def versions(states: DataFrame, block_bits: int = 14) -> DataFrame:
     stitched = openers.join(seams, ["customer_id", "block"]).where(F.col("place") > F.col("skipped"))
     return stitched.select(
         "customer_id",
-        (F.col("kept_versions") + F.col("earlier_versions") + F.col("place") - F.col("skipped")).alias("version_no"),
+        (F.col("earlier_versions") + F.col("place") - F.col("skipped")).alias("version_no"),
         "state.*",
         F.col("change_no").alias("from_change_no"),
         to_change_no.alias("to_change_no"),
@@ -72,7 +74,7 @@ class CustomerHistory(DeliveryJob):
     """The history table, and beside it every state received.
 
     States that changed nothing are kept too: a late change may land just before one and turn it into a new version.
-    A delivery rewrites the versions of the customers it names, from the one in force at their earliest change on.
+    A delivery rewrites the versions of the customers it names, from the one in force at its earliest change on.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "customer_history"):
@@ -100,36 +102,18 @@ class CustomerHistory(DeliveryJob):
 
     def _merge(self, delivery: DataFrame, applied: dict[str, int]) -> None:
         self.states.merge(CLEANING[CUSTOMERS].changes(delivery).select("customer_id", *TRACKED, "change_no"))
-        new, of_its_customers = self.states.last_merge(), self.states.touched("customer_id")
-        lowest = F.lit(new.agg(F.min("change_no")).first()[0]).cast("long")
-        recent = self.table.history().where(F.isnull("to_change_no") | (F.col("to_change_no") >= lowest))
-        anchors = materialize(_anchors(new, of_its_customers(recent)))
-
-        later = of_its_customers(self.states.history().where(F.col("change_no") >= lowest))
-        later = lookup(later, anchors.drop("anchor"), ["customer_id"], "inner", spread_by="change_no")
-        resumed = anchors.where(F.col("anchor").isNotNull()).select("customer_id", "kept_versions", "anchor.*")
-        states = resumed.unionByName(later.where(F.col("change_no") >= F.col("earliest")).select(resumed.columns))
-        revision = self.table.version().number
-        # A further state never lowers a customer's number of versions, so there is nothing to delete.
-        self.table.merge_unique(versions(states).withColumn("revision", F.lit(revision)), applied=applied)
-
-
-def _anchors(new_states: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each customer's `earliest` new change, the state that opened the version in force then, and the versions before.
-
-    Every revision covers a customer's history from some point to its end, so the latest one that covers a change is
-    the current one.
-    """
-    had_begun = F.isnull("from_change_no") | (F.col("from_change_no") < F.col("earliest"))
-    had_not_ended = F.isnull("to_change_no") | (F.col("to_change_no") >= F.col("earliest"))
-    revision = F.when(had_begun & had_not_ended, F.col("revision"))
-    return (
-        new_states.groupBy("customer_id")
-        .agg(F.min("change_no").alias("earliest"))
-        .join(stored, "customer_id", "left")
-        .groupBy("customer_id", "earliest")
-        .agg(
-            F.max_by(F.struct(*TRACKED, F.col("from_change_no").alias("change_no")), revision).alias("anchor"),
-            or_zero(F.max_by("version_no", revision) - 1).alias("kept_versions"),
+        of_its_customers = self.states.touched("customer_id")
+        first = self.states.last_merge().orderBy("change_no").first()
+        earliest = F.lit(first and first.change_no).cast("long")
+
+        # Each revision covers a customer's history from some point on, so the latest that covers a change is current.
+        had_begun = F.isnull("from_change_no") | (F.col("from_change_no") < earliest)
+        had_not_ended = F.isnull("to_change_no") | (F.col("to_change_no") >= earliest)
+        covering = of_its_customers(self.table.history().where(had_begun & had_not_ended))
+        in_force = keep_last(covering, ["customer_id"], "revision").selectExpr(
+            "customer_id", *TRACKED, "from_change_no AS change_no", "version_no - 1 AS kept_versions"
         )
-    )
+        since = of_its_customers(self.states.history().where(F.col("change_no") >= earliest))
+        rewritten = versions(materialize(union_all([in_force, since])))
+        # A further state never lowers a customer's number of versions, so there is nothing to delete.
+        self.table.merge_unique(rewritten.withColumn("revision", F.lit(self.table.version().number)), applied=applied)

@@ -50,7 +50,8 @@ class KeyedTable:
 
     def seed(self, rows: DataFrame, **notes: Any) -> None:
         """Start the table afresh from rows that are already unique by key."""
-        self.warehouse.replace(self.name, self._to_store(rows), keyed_by=self._keyed_by, **notes)
+        stored = self._in_order(rows.withColumn(DELETED, self.deletes))
+        self.warehouse.replace(self.name, stored, keyed_by=self._keyed_by, **notes)
 
     def merge(self, rows: DataFrame, **notes: Any) -> None:
         """Insert new keys, and update or delete known ones where the row's `sequence` is higher than the stored one."""
@@ -59,7 +60,8 @@ class KeyedTable:
     def merge_unique(self, rows: DataFrame, **notes: Any) -> None:
         """`merge` for rows that are already unique by key, which saves a shuffle."""
         self.warehouse.compact(self.name, self.max_parts, self._folded)
-        self.warehouse.append(self.name, self._to_store(rows), keyed_by=self._keyed_by, **notes)
+        stored = self._in_order(rows.withColumn(DELETED, self.deletes), across_files=not self.exists())
+        self.warehouse.append(self.name, stored, keyed_by=self._keyed_by, **notes)
 
     def settle(self, max_merged_rows: int = MAX_BROADCAST_KEYS) -> None:
         """Fold all merges into one part if they have grown so large that every read would shuffle the whole table."""
@@ -113,8 +115,8 @@ class KeyedTable:
     def _folded(self, rows: DataFrame) -> DataFrame:
         return self._in_order(self._winners(rows))
 
-    def _to_store(self, rows: DataFrame) -> DataFrame:
-        return self._in_order(rows.withColumn(DELETED, self.deletes))
-
-    def _in_order(self, rows: DataFrame) -> DataFrame:
-        return rows.orderBy(*self.keys) if self.sorted_by_key else rows
+    def _in_order(self, rows: DataFrame, across_files: bool = True) -> DataFrame:
+        """Later merges are sorted within their files only, which takes no shuffle; compaction does the rest."""
+        if not self.sorted_by_key:
+            return rows
+        return rows.orderBy(*self.keys) if across_files else rows.sortWithinPartitions(*self.keys)
