@@ -10,8 +10,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | frozenset(
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = HEADINGS | frozenset(
     "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary table tbody tfoot th thead tr "
     "ul".split()
 )
@@ -37,6 +37,10 @@ _FURNITURE_NAMES = frozenset(
     "modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply share "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+
+# Classes such as `with-sidebar`, `tag-social` and `comments-open` describe an element without naming what it is.
+_DESCRIPTION = re.compile(r"(?<!\S)((category|has|no|tag|with|without)[-_]\S*|\S*[-_](closed|enabled|free|open)(?!\S))")
+_ARTICLE_HEADER = re.compile(r"(article|entry|post|story)[-_]*header", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -64,6 +68,11 @@ class Element:
     in_link: bool = False
     block: str = ""
 
+    @property
+    def heads_article(self) -> bool:
+        """Whether its class calls it the header of an article, and not of the page."""
+        return _ARTICLE_HEADER.search(self.kind) is not None
+
 
 @dataclass(slots=True)
 class Line:
@@ -88,7 +97,7 @@ def read_lines(html: str) -> list[Line]:
     reader.feed(_LONG_NUMBER.sub(r"&#\1", html))
     reader.close()
     title = " ".join(reader.title.split())
-    headings = [line for line in reader.lines if line.block in _HEADINGS]
+    headings = [line for line in reader.lines if line.block in HEADINGS]
     quoted = [line for line in headings if 2 * len(line.text) > len(title) and line.text in title]
     for line in quoted or [line for line in headings if line.block == "h1"]:
         line.is_headline = True
@@ -156,8 +165,9 @@ class _LineReader(HTMLParser):
         element.block = tag if tag in _BLOCKS else parent.block
         element.in_link = parent.in_link or (tag == "a" and "href" in attrs)
         element.is_unseen = parent.is_unseen or tag in _UNSEEN or _is_hidden(attrs)
-        anchor = "" if tag in _HEADINGS else attrs.get("id") or ""
-        names = () if self._open_tags["pre"] else map(str.lower, _NAME_PARTS.findall(f"{kind} {anchor} {role}"))
+        anchor = "" if tag in HEADINGS else attrs.get("id") or ""
+        called = "" if self._open_tags["pre"] else _DESCRIPTION.sub("", f"{kind} {anchor} {role}")
+        names = map(str.lower, _NAME_PARTS.findall(called))
         if tag in _FURNITURE or not _FURNITURE_NAMES.isdisjoint(names):
             element.aside, element.outer_aside = element, parent.aside
         if tag in ("article", "main") or role in ("article", "main") or attrs.get("itemprop") == "articleBody":

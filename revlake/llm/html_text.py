@@ -2,22 +2,22 @@
 
 Each line's ratio of characters to tags is smoothed with a Gaussian, and two-means clustering finds the threshold
 between dense and sparse lines. The dense lines locate the content; its region is then widened to the element that holds
-them, so that headings and short paragraphs are not lost. Links and declared page furniture add no characters to a
-ratio, and the text that follows the headline counts several times, so long comment threads do not pass for the article.
+them, so that headings and short paragraphs are not lost. Links and page furniture add no characters to a ratio, and
+the text that follows the headline counts several times, so long comment threads do not pass for the article.
 """
 
 from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlake.llm.html_lines import Element, Line, read_lines
+from revlake.llm.html_furniture import furniture
+from revlake.llm.html_lines import HEADINGS, Element, Line, read_lines
 
-_RUNNING_TEXT = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_RUNNING_TEXT = HEADINGS | {"blockquote", "p", "pre"}
 
 # How much more the elements count that hold the first few lines after the headline.
 _HEADLINE_FACTOR = 8
@@ -44,7 +44,7 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The main text of one page."""
     lines = read_lines(html)
-    is_furniture = _furniture(lines)
+    is_furniture = furniture(lines)
     chars = np.array([0 if aside else len(line.text) - line.link_chars for line, aside in zip(lines, is_furniture)])
     if not chars.any():
         return ""
@@ -72,32 +72,6 @@ def cluster_threshold(values: np.ndarray) -> float:
     return ordered[np.argmax(between) + 1]
 
 
-def _furniture(lines: Sequence[Line]) -> list[bool]:
-    """Which lines lie in menus, notices, comments and the like, or outside what the page declares as its content.
-
-    A wrapper that holds the content and most of the page is no furniture, whatever it is called, and neither is an
-    article's headline.
-    """
-    chars = [0, *accumulate(len(line.text) - line.link_chars for line in lines)]
-    headlines = [0, *accumulate(line.is_headline for line in lines)]
-    declares_content = any(line.article and line.is_headline for line in lines)
-
-    def is_wrapper(element: Element) -> bool:
-        holds_most = 2 * (chars[element.end] - chars[element.first]) > chars[-1]
-        holds_content = element.article is element or headlines[element.end] > headlines[element.first]
-        return holds_most and holds_content and element.tag not in ("aside", "footer", "header", "nav")
-
-    def is_furniture(line: Line) -> bool:
-        aside = line.aside
-        if aside and aside.article and line.is_headline:
-            aside = aside.outer_aside
-        while aside and is_wrapper(aside):
-            aside = aside.outer_aside
-        return aside is not None or (declares_content and line.article is None)
-
-    return [is_furniture(line) for line in lines]
-
-
 def _is_menu(line: Line) -> bool:
     return line.block not in _RUNNING_TEXT and 3 * line.link_chars > 2 * len(line.text)
 
@@ -114,22 +88,27 @@ def _leading(lines: Sequence[Line], homes: Sequence[Element], chars: np.ndarray)
 def _region(lines: Sequence[Line], homes: Sequence[Element], dense_chars: np.ndarray) -> list[int]:
     """The lines of the element with the most dense text.
 
-    An article is taken whole, but for the articles inside it, which are comments.
+    An article is taken whole, with a headline just before it, but without the articles inside it, which are comments.
     """
     mass, headed = Counter(), {home for home, line in zip(homes, lines) if line.is_headline}
     for place in np.flatnonzero(dense_chars):
         mass[homes[place]] += dense_chars[place]
     ((best, _),) = mass.most_common(1)
     if best.article is best and best.tag != "main":
-        inside = range(best.first, best.end)
+        above = lines[max(best.first - 1, 0)]
+        inside = range(best.first - (best not in headed and above.is_headline), best.end)
         return [place for place in inside if homes[place] is best or homes[place].tag != "article"]
 
-    # A text may come in several like boxes. Boxes without a class are alike only under a common headline.
+    # A text may come in several like boxes, and have a lead in another. Boxes without a class are alike only under a
+    # common headline.
     parent = best.container
     shares_headline = best not in headed and parent in headed and parent.container is not None
     parts = {best}
     if best.kind or best.tag == "section" or shares_headline:
         parts = {home for home in mass if (home.container, home.tag, home.kind) == (parent, best.tag, best.kind)}
+    if shares_headline:
+        headline = next(place for place in range(parent.first, parent.end) if lines[place].is_headline)
+        parts |= {home for home in mass if home.container is parent and headline < home.first < best.first}
     return _own_lines(lines, homes, dense_chars, parts, parent if shares_headline or len(parts) > 1 else best)
 
 
@@ -140,14 +119,16 @@ def _own_lines(
     dense, styles = [place for place in np.flatnonzero(dense_chars) if homes[place] in parts], Counter()
     if not any(lines[place].block == "p" and lines[place].container in parts for place in dense):
         for place in dense:
-            styles[lines[place].container.tag, lines[place].container.kind] += dense_chars[place]
-    usual = max(styles, key=styles.get, default=None)
+            box = lines[place].container
+            styles[box.tag, box.kind, lines[place].block] += dense_chars[place]
+    tag, kind, block = max(styles, key=styles.get, default=(None, None, None))
 
     def belongs(place: int) -> bool:
         box, is_at_home = lines[place].container, homes[place] in parts or homes[place] is around
         is_between = dense[0] < place < dense[-1] and lines[place].block in _RUNNING_TEXT
-        is_usual = is_at_home and (box.tag == "td" or (box.tag, box.kind) == usual)
-        return box is around or box in parts or is_usual or is_between
+        is_alike = box.tag == tag and (box.kind == kind or lines[place].block == block == "p")
+        is_usual = is_at_home and (box.tag == "td" or is_alike)
+        return box is around or box in parts or is_usual or is_between or lines[place].is_headline
 
     return [place for place in range(around.first, around.end) if belongs(place)]
 

@@ -37,6 +37,26 @@ LAYOUTS = {
     f'<div class="p"><p>{"<p>".join(BLOCKS[2:])}</div></div><div>{NOISE}</div>',
     "wrapped": f'<form><div class="has-sidebar"><nav>{MENU}</nav><div><h1>Headline</h1>{PARAGRAPHS}</div></div></form>',
     "bare": f"<title>Tab</title>{MENU}<h1>Headline</h1>{PARAGRAPHS}<div>Buy now</div><p hidden>{NOISE}</p>",
+    "described": f'<div class="post tag-social comments-open"><h1>Headline</h1>{PARAGRAPHS}</div>'
+    f'<div id="comments">{COMMENTS}</div>',
+    "misnamed": f'<article class="share"><h1>Headline</h1>{PARAGRAPHS}</article><div id="comments">{COMMENTS}</div>',
+    "headline above": f"<main><h1>Headline</h1><article>{PARAGRAPHS}</article><section>{COMMENTS}</section></main>",
+    "own header": f'{MENU}<div><div class="post-header"><h1>Headline</h1></div><div>{PARAGRAPHS}</div></div>',
+    "thread inside": f"<article><h1>Headline</h1>{PARAGRAPHS}<div>{COMMENTS}</div></article>",
+    "links inside": f"<article><h1>Headline</h1><div><p><a href=/ad>Buy now</a></div>{PARAGRAPHS}"
+    f"<div><h3>Read on</h3>{MENU}</div></article>",
+    "announced": f"<div><h1>Headline</h1>{PARAGRAPHS}</div><div><h3>90 Comments</h3>{f'<p>{NOISE}' * 90}</div>",
+    "unlike boxes": f"{MENU}<div><h1>Headline</h1>"
+    + "".join(f'<div class="k{place}"><p>{block}</div>' for place, block in enumerate(BLOCKS)),
+    "lead": f'{MENU}<div><h1>Headline</h1><div class="lead"><p>{BLOCKS[0]}<p>{BLOCKS[1]}</div>'
+    f'<div class="body"><p>{"<p>".join(BLOCKS[2:])}</div></div>{MENU}',
+}
+
+WITHOUT_HEADLINE = {
+    "described": f'<div class="with-sidebar"><div>{PARAGRAPHS}</div><div class="sidebar">{NOISE}</div></div>{MENU}',
+    "in a form": f"<form><nav>{MENU}</nav><div>{PARAGRAPHS}</div><footer>Ours</footer></form>",
+    "declared": f"<header><h1>Site</h1></header><article>{PARAGRAPHS}</article><div>{f'<p>{NOISE}' * 20}</div>",
+    "long thread": f"<div>{PARAGRAPHS}</div><div>{f'<div><b>Reader</b><p>{NOISE * 9}</div>' * 3}</div>",
 }
 
 
@@ -45,6 +65,17 @@ def test_the_article_and_nothing_else(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("layout", WITHOUT_HEADLINE)
+def test_an_article_needs_no_headline(layout):
+    assert main_text(WITHOUT_HEADLINE[layout]) == " ".join(BLOCKS)
+
+
+@pytest.mark.parametrize("introduction, title", [("", "<b>Part</b>"), (BLOCKS[3], "<h2>Part</h2>")])
+def test_the_sections_of_an_article_are_no_thread(introduction, title):
+    page = f"<article><h1>Headline</h1><p>{introduction}</p>{f'<div>{title}<p>{BLOCKS[0]}</div>' * 3}</article>"
+    assert main_text(page).split() == f"Headline {introduction} {f'Part {BLOCKS[0]} ' * 3}".split()
+
+
 @pytest.mark.parametrize("body", ["{}", '<div class="k">{}</div>', "{}<div>Buy now</div>" + COMMENTS])
 def test_a_short_article_is_found_among_longer_texts_by_the_title(body):
     story = f"<div><h2>The headline</h2>{body.format(f'<p>{BLOCKS[3]}<p>Short.</p>')}</div>"
