@@ -23,8 +23,8 @@ from revlake.sources.files import Files
 class SlotMap:
     """`owners` holds the shard of each slot.
 
-    A document's slot follows from its text, so equal texts stay together. The slots in `spread` are too heavy for
-    that; their documents are dealt out over all slots by id.
+    A document's slot follows from its text, so equal texts stay together. `spread` holds the hashes of the texts that
+    have too many copies for that; these copies alone are dealt out over all slots by id.
     """
 
     version: int
@@ -34,9 +34,8 @@ class SlotMap:
 
     def slot(self) -> Column:
         """A document's slot."""
-        slots = F.lit(len(self.owners))
-        by_text = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), slots)
-        return F.when(by_text.isin(*self.spread), F.pmod(row_hash(), slots)).otherwise(by_text).cast("int")
+        hashed = F.when(_text_hash().isin(*self.spread), row_hash()).otherwise(_text_hash())
+        return F.pmod(hashed, F.lit(len(self.owners))).cast("int")
 
     def shard(self, slot: Column) -> Column:
         """The owner of a slot."""
@@ -76,8 +75,8 @@ def rebalance(docs: DataFrame, maps: SlotMaps, shards: int, slots: int = 4096, t
     """Return a map under which `docs` fill `shards` shards evenly, publishing it if it differs from the latest one.
 
     Slots move only while the shards' bytes differ by more than `tolerance` of their mean. If a shard stays too heavy
-    because of a large group of copies, that group's slot is spread. `slots` counts for the first version only. Shards
-    may stay uneven where a single document, or one row and its repeats, outweighs a shard.
+    because of a large group of copies, that group is spread. `slots` counts for the first version only. Shards may
+    stay uneven where a single document, or one row and its repeats, outweighs a shard.
     """
     latest = maps.latest()
     draft = latest or SlotMap(0, 0, (-1,) * slots)
@@ -87,8 +86,9 @@ def rebalance(docs: DataFrame, maps: SlotMaps, shards: int, slots: int = 4096, t
         sizes = _slot_sizes(docs, draft)
         slack = tolerance * sum(sizes) / shards
         owners, loads = _balance(sizes, draft.owners, shards, slack)
-        too_heavy = [shard for shard, load in enumerate(loads) if load > sum(sizes) / shards + slack]
-        culprits = {slot for slot, owner in enumerate(owners) if owner in too_heavy and sizes[slot] > slack}
+        most, large = sum(sizes) / shards + slack, max(slack, sum(sizes) / len(sizes))
+        heavy = [slot for slot, owner in enumerate(owners) if loads[owner] > most and sizes[slot] > large]
+        culprits = _groups_above(docs.where(draft.slot().isin(heavy)), large) if heavy else set()
         if culprits <= set(draft.spread):
             break
         draft = replace(draft, spread=tuple(sorted(culprits.union(draft.spread))))
@@ -120,6 +120,16 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     ranges.write.partitionBy("shard").parquet(folder)
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def _groups_above(docs: DataFrame, size: float) -> set[int]:
+    """The hashes of the texts whose copies exceed `size` bytes: fewer than there are slots, from a mean slot's on."""
+    groups = docs.groupBy(_text_hash()).agg(F.sum(stored_size()).alias("size"), F.count("*").alias("copies"))
+    return {text_hash for text_hash, *_ in groups.where((F.col("size") > size) & (F.col("copies") > 1)).collect()}
+
+
 def _slot_sizes(docs: DataFrame, slot_map: SlotMap) -> list[int]:
     filled = dict(docs.groupBy(slot_map.slot()).agg(F.sum(stored_size())).collect())
     return [filled.get(slot, 0) for slot in range(len(slot_map.owners))]

@@ -56,6 +56,14 @@ def test_a_group_of_copies_that_outweighs_a_shard_is_spread(spark, maps, texts):
     assert_even_and_gapless(assign_shards(docs, plan).collect(), 8)
 
 
+def test_small_groups_stay_together_even_in_the_slot_of_a_spread_one(spark, maps, texts):
+    hot = "the same again " * 9
+    docs = documents(spark, enumerate(texts * 2 + [hot] * 3000))
+    rows = assign_shards(docs, rebalance(docs, maps, 8, slots=256)).collect()
+    assert len({row.shard for row in rows if row.text == hot}) == 8
+    assert len({(row.text, row.shard) for row in rows if row.text != hot}) == len(set(texts))
+
+
 def test_written_shards_hold_every_row_in_order_however_the_input_is_split(spark, maps, texts, tmp_path):
     docs = documents(spark, enumerate(texts))
     plan = rebalance(docs, maps, 2)
