@@ -75,12 +75,13 @@ def _screened(docs: DataFrame, members: DataFrame, similarity: Similarity) -> Da
     tokens = members.agg(F.sum("n_shingles")).first()[0] or 0
     own = _own_tokens(docs, similarity.width, share, shards=math.ceil(tokens * share / _TOKENS_PER_SHARD) or 1)
     could_share = F.col("n_shingles") - F.coalesce("own_tokens", F.lit(0))
-    return (
-        members.join(own, "row_hash", "left")
-        .where((F.col("n_shingles") > 0) & (could_share >= similarity.least_overlap(F.col("n_shingles"))))
-        .groupBy("set_key")
+    distinct = (
+        members.where(F.col("n_shingles") > 0)
+        .groupBy("set_key", "n_shingles")
         .agg(F.min("row_hash").alias("row_hash"), F.count("*").alias("copies"))
     )
+    may_link = could_share >= similarity.least_overlap(F.col("n_shingles"))
+    return distinct.join(own, "row_hash", "left").where(may_link).select("set_key", "row_hash", "copies")
 
 
 def _own_tokens(docs: DataFrame, width: int, share: float, shards: int) -> DataFrame:

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from revlake.llm import queries
 from revlake.llm.jaccard import join, sets
@@ -111,6 +112,15 @@ def test_one_of_repeated_rows_stays_with_all_its_columns(odd_docs):
     assert_same(drop_near_duplicates(odd_docs), odd_docs.distinct())
 
 
+def test_repeats_go_before_the_shuffle_and_wordless_rows_stay_spread(spark, capsys):
+    text = F.element_at(F.array(F.lit("one row again and again"), F.lit(None)), (F.col("id") % 2 + 1).cast("int"))
+    docs = spark.range(0, 4000, 1, 4).select(F.lit(None).cast("long").alias("doc_id"), text.alias("text"))
+    kept = drop_near_duplicates(docs)
+    assert rows_of(kept.groupBy(F.spark_partition_id()).count(), "count") == [(1,), *[(500,)] * 4]
+    kept.explain()
+    assert "partial_first(text" in capsys.readouterr().out
+
+
 def test_no_documents(no_docs):
     assert_same(drop_near_duplicates(no_docs), no_docs)
 
