@@ -4,10 +4,11 @@ Each stage takes a session, the documents that the stage before it kept, and the
 to the shared folder and read back for the next one. All stages keep the columns they are given, whatever their names,
 and turn no rows into no rows. The operators say what becomes of nulls, ties and repeated rows.
 
-    python corpus_pipeline.py CORPUS_FOLDER NEW_FOLDER_FOR_THE_SHARDS
+    python corpus_pipeline.py CORPUS_FOLDER NEW_FOLDER_FOR_THE_SHARDS [--work-dir FOLDER]
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +16,12 @@ from revlake.llm import mixing, sharding
 from revlake.llm.decontamination import decontaminate
 from revlake.llm.jaccard.join import drop_near_duplicates
 from revlake.llm.queries import SHARDS, SOURCE_WEIGHTS
-from revlake.llm.tables import read_table, store
+from revlake.llm.tables import frugally, read_table
 from revlake.llm.toxicity import drop_toxic, fit_toxicity
 from revlake.session import build_session, scratch_path
+from revlake.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +60,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the table `documents`: cleaned, deduplicated, decontaminated, mixed and sharded."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The training mix of the table `documents`: cleaned, deduplicated, decontaminated, mixed and sharded.
+
+    Each stage's result is a table under `work_dir`, by default a new folder in the session's shared one. A run that
+    is started again with the same two folders goes on after its last finished stage. If the files of the corpus have
+    changed since, it needs a new `work_dir`.
+    """
+    results = Warehouse.at(spark, work_dir)
+    docs, made_from = read_table(spark, sf_dir, "documents"), str(sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        if results.notes(name).get("made_from") != made_from:
+            with frugally(spark):
+                results.replace(name, stage(spark, docs, sf_dir), made_from=made_from)
+        (written,) = results.version(name).parts
+        log.info("%s: %d rows", name, written.rows)
+        docs, made_from = results.read(name), written.folder
     return docs
 
 
@@ -68,5 +83,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn a corpus into a sharded training mix.")
     parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("shards", help="the new folder to write the shards to")
+    parser.add_argument("--work-dir", help="where to keep each stage's result, so that a stopped run can go on")
     options = parser.parse_args()
-    sharding.write_shards(run(build_session(), options.corpus), options.shards)
+    logging.basicConfig(level=logging.INFO, format="%(message)s")
+    sharding.write_shards(run(build_session(), options.corpus, options.work_dir), options.shards)

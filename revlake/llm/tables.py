@@ -14,6 +14,7 @@ from revlake.sources.files import literal_path
 _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
@@ -55,7 +56,7 @@ def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], D
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
     with frugally(rows.sparkSession):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 

@@ -2,9 +2,12 @@
 
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from revlake.llm.tables import read_table, store
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashing_columns
+from tests.support import Outage, assert_same
 
 
 def write_corpus(spark, folder, rows, items):
@@ -40,6 +43,29 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert len({(row.shard, row.position) for row in kept["sharding"]}) == len(kept["mixing"])
 
 
+def test_a_stopped_run_goes_on_after_its_last_stage_unless_the_corpus_is_another(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name):
+        def passing_on(spark, docs, sf_dir):
+            started.append(name)
+            if started == ["first", "second"]:
+                raise Outage
+            return docs
+
+        return name, passing_on
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    folder, work_dir = write_corpus(spark, tmp_path / "one", odd_rows(), []), f"{tmp_path}/work"
+    with pytest.raises(Outage):
+        corpus_pipeline.run(spark, folder, work_dir)
+    assert_same(corpus_pipeline.run(spark, folder, work_dir), read_table(spark, folder, "documents"))
+    assert started == ["first", "second", "second"]
+
+    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path / "other", [], []), work_dir).isEmpty()
+    assert started[3:] == ["first", "second"]
+
+
 def test_a_run_over_empty_tables(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))
     assert result.isEmpty() and result.columns[-3:] == ["virtual_slot", "shard", "position"]
