@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlake.llm.jaccard.filters import Similarity
-from revlake.llm.tables import row_hash, store, texts_of
+from revlake.llm.tables import Store, passing_tables, row_hash, texts_of
 from revlake.llm.words import as_lists, run_starts, shingle_sets, slices
 from revlake.operators.joins import KeyFilter, lookup
 
@@ -35,13 +35,20 @@ def memberships(docs: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(digest, "doc_id long, row_hash long, n_shingles long, set_key binary")
 
 
-def linkable_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct sets that share enough tokens with others to have a link, stored.
+def linkable_sets(docs: DataFrame, members: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """The distinct sets that share enough tokens with others to have a link, written by `store`.
 
     Columns: `set_id`, `set_key`, `copies` (its documents), `size`, `tokens` (the shared ones, rarest first) and
     `centrality`, which is highest for the set that most resembles the majority of its near copies.
     """
-    sets = store(_sets_of(docs, _screened(docs, members, similarity), similarity.width), "shingle-sets")
+    with passing_tables(docs.sparkSession) as keep:
+        wanted = keep(_screened(docs, members, similarity), "screened-sets")
+        sets = keep(_sets_of(docs, wanted, similarity.width), "shingle-sets")
+        return store(_by_rarity(sets, similarity), "linkable-sets")
+
+
+def _by_rarity(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave each set its shared tokens, rarest first, and add its `centrality`. Sets that share too few go."""
     postings = sets.select("set_id", F.explode("tokens").alias("token"))
     shared = postings.groupBy("token").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     ranked = (
@@ -58,7 +65,7 @@ def linkable_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -
         .where(F.size("ranked") >= similarity.least_overlap(F.col("size")))
         .withColumns({"tokens": F.col("ranked.token"), "centrality": votes - F.col("size") * F.col("usual") / 2})
     )
-    return store(linkable.drop("ranked", "usual"), "linkable-sets")
+    return linkable.drop("ranked", "usual")
 
 
 def _set_keys(sets: list[np.ndarray]) -> pa.Array:
@@ -147,7 +154,6 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             tokens = as_lists(np.concatenate(sets), [len(one) for one in sets])
             yield pa.record_batch({"set_key": _set_keys(sets), "tokens": tokens})
 
-    wanted = store(wanted, "screened-sets")
     texts = KeyFilter(wanted, "row_hash", push=False)(texts_of(docs, row_hash().alias("row_hash"))).select("text")
     sets = texts.mapInArrow(shingle, "set_key binary, tokens array<long>").dropDuplicates(["set_key"])
     return sets.join(wanted.drop("row_hash"), "set_key").withColumns(

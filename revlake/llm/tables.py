@@ -10,13 +10,16 @@ from revlake.functions import spare_names
 from revlake.session import scratch_path
 from revlake.sources.files import literal_path
 
-# A query's shuffle files are freed when it ends, not at some later garbage collection, and Python gets small batches.
+# A query's shuffle files are freed when it ends, Python gets small batches, and tables are compressed tightly.
 _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# Writes rows under a label and reads them back.
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a corpus folder."""
@@ -45,7 +48,7 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+def passing_tables(spark: SparkSession) -> Iterator[Store]:
     """Provide a `store` for tables that are needed only within the block. They go to a new folder that goes with it."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(scratch_path(spark, "passing"))
     try:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from revlake.functions import named, spare_names
 from revlake.llm.lexicon import Matcher, fold
-from revlake.llm.tables import sample_labelled, store, texts_of
+from revlake.llm.tables import passing_tables, sample_labelled, texts_of
 
 THRESHOLD = 0.7
 
@@ -114,14 +114,18 @@ def fit_toxicity(
     """
     start = start or ToxicityModel.of()
     known = labels.groupBy("doc_id").agg(F.bool_or(F.col("toxic") == 1).alias("toxic")).dropna()
-    examples = store(_folded(sample_labelled(docs, known, max_labelled)), "toxicity-examples")
-    sizes = dict(examples.groupBy("toxic").count().collect())
-    if len(sizes) < 2:
-        return start
+    with passing_tables(docs.sparkSession) as keep:
+        examples = keep(_folded(sample_labelled(docs, known, max_labelled)), "examples")
+        sizes = dict(examples.groupBy("toxic").count().collect())
+        if len(sizes) < 2:
+            return start
+        base_rate = min(sizes[True] / sum(sizes.values()), 0.5)
+        return _learned(start, examples, keep(_sightings(examples), "sightings"), base_rate)
 
-    base_rate = min(sizes[True] / sum(sizes.values()), 0.5)
+
+def _learned(start: ToxicityModel, examples: DataFrame, sightings: DataFrame, base_rate: float) -> ToxicityModel:
+    """Weigh the words by their `sightings` among `examples` of which `base_rate` are toxic, and then fit the curve."""
     gain, loss = math.log(_TOXIC_IF_INSULT / base_rate), math.log((1 - base_rate) / (1 - _TOXIC_IF_INSULT))
-    sightings = store(_sightings(examples), "toxicity-sightings")
     unlisted_odds = math.log(_EXPECTED_INSULTS / max(sightings.where("in_toxic > 0").count(), 100 * _EXPECTED_INSULTS))
     best_odds = unlisted_odds + gain * F.col("in_toxic") - loss * F.greatest(F.col("in_clean") - 1, F.lit(0))
     is_telling = (F.col("in_toxic") > 1) & (best_odds > _logit(_LEAST_WEIGHT))
