@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlake.domain import SUBSCRIPTIONS, Source
+from revlake.functions import named
 from revlake.functions.business import is_active
 from revlake.functions.numbers import count_total
 from revlake.layers.silver import CLEANING
+from revlake.operators.grouping import union_all
 from revlake.operators.joins import lookup
+from revlake.operators.repeats import split_repeats
 from revlake.sources.extracts import ROW_ORDER
 from revlake.sources.warehouse import Warehouse
 
@@ -47,15 +50,17 @@ def account_for_rows(bronze: DataFrame, source: Source, as_of: date, order: str
 def rejected_rows(bronze: DataFrame, source: Source, order: str = ROW_ORDER) -> DataFrame:
     """The bronze rows that do not reach silver, unchanged, with the `reason` and the row they were `superseded_by`.
 
-    Each record's last place is aggregated and joined back. A window would send all versions of a hot id to one task.
-    The key is wrapped in a struct, so that null ids match each other.
+    A record's only version is judged where it is read. For the other records, the last place is aggregated and joined
+    back; a window would send all versions of a hot id to one task. The key is wrapped in a struct, so that null ids
+    match each other.
     """
     cleaning = CLEANING[source]
-    record = F.struct(source.key)
-    contested = cleaning.versions(bronze).groupBy(record.alias("_record"))
-    winners = contested.agg(F.max(order).alias("_winner"), F.count("*").alias("_rows")).where(F.col("_rows") > 1)
-    rows = cleaning.typed(cleaning.identified(bronze.withColumn("_original", F.struct("*"))))
-    rows = lookup(rows.withColumn("_record", record), winners, ["_record"], spread_by=order)
+    record = F.struct(cleaning.normalize_key(source.key).alias(source.key))
+    single, repeated = split_repeats(bronze.withColumn("_record", record), ["_record"])
+    contested = repeated.where(~cleaning.on_arrival.applies()).groupBy("_record")
+    repeated = lookup(repeated, contested.agg(F.max(order).alias("_winner")), ["_record"], spread_by=order)
+    rows = union_all([single, repeated]).withColumn("_original", F.struct(*map(named, bronze.columns)))
+    rows = cleaning.typed(rows)
 
     reason = F.when(cleaning.on_arrival.applies(), cleaning.on_arrival.reason)
     reason = reason.when(F.col(order) < F.col("_winner"), SUPERSEDED)

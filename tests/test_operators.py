@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from revlake.operators import components, grouping, joins
+from revlake.operators import components, grouping, joins, repeats
 from revlake.operators.ranking import keep_last, ranked, top_per_group
 from revlake.operators.sequences import consecutive_pairs, label_islands, running_totals
 from tests.support import assert_same, rows_of, settings
@@ -162,3 +162,14 @@ def test_connected_components_take_few_passes(spark, monkeypatch, graph):
     roots = components.connected_components(spark.createDataFrame(GRAPHS[graph], "one int, other int"))
     assert rows_of(roots) == lowest_reachable(GRAPHS[graph])
     assert len(passes) <= 9
+
+
+@pytest.mark.parametrize("words, fewest_single", [(1, 0), (16, 300), (500_000, 990)])
+def test_a_crowded_filter_never_takes_a_repeated_key_for_a_single_one(spark, monkeypatch, words, fewest_single):
+    monkeypatch.setattr(repeats, "_WORDS", words)
+    once, twice = [f"once {number}" for number in range(1000)], [None, *map(str, range(200))]
+    rows = spark.createDataFrame(list(enumerate(twice + once + twice)), "_word long, key string")
+    single, rest = repeats.split_repeats(rows, ["key"])
+    assert_same(single.union(rest), rows)
+    single_keys = {key for _, key in single.collect()}
+    assert single_keys <= set(once) and len(single_keys) >= fewest_single

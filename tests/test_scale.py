@@ -1,6 +1,8 @@
 """The properties of the plans that decide whether they hold up on very large and very skewed tables."""
 
 import re
+from contextlib import suppress
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,10 +11,10 @@ from pyspark.sql import functions as F
 from revlake.catalog import named_queries, queries_of
 from revlake.domain import CUSTOMERS, FEEDBACKS, SUBSCRIPTIONS
 from revlake.layers.tables import MRR, WIDE, open_layers
-from revlake.quality.removals import rejected_rows
+from revlake.quality.removals import quarantine, rejected_rows
 from revlake.session import shared_folder
 from revlake.sources.extracts import read_raw
-from tests.support import settings
+from tests.support import rows_of, settings
 
 QUERIES = named_queries()
 
@@ -91,6 +93,44 @@ def test_a_hot_key_is_split_over_tasks(spark, skewed_dir, join):
     assert max(loads) < 0.3 * sum(loads)
 
 
+LONG_ROWS, LONG_BYTES = 10_000, 512
+
+
+@pytest.fixture(scope="module")
+def long_feedback(spark):
+    """Feedback whose messages do not compress. Of every hundred rows, one corrects another and one has no customer."""
+    number = F.col("id")
+    values = {
+        "feedback_id": F.when(number % 100 == 50, number - 50).otherwise(number),
+        "customer_id": F.when(number % 100 != 7, number),
+        "message": F.concat(*(F.sha2((number * 4 + part).cast("string"), 512) for part in range(4))),
+    }
+    columns = [values.get(name, F.lit(None)).cast("string").alias(name) for name in FEEDBACKS.columns]
+    return spark.range(0, LONG_ROWS, 1, 4).select(number.alias("row_order"), *columns)
+
+
+def shuffled_by(spark, work):
+    """The bytes of the shuffle files that `work` writes when no table is small enough to be broadcast unasked."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def sizes():
+        for path in (path for folder in folders for path in Path(folder.getPath()).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                yield path, path.stat().st_size
+
+    before = dict(sizes())
+    with settings(spark, UNAIDED):
+        work()
+    return sum(size for path, size in sizes() if path not in before)
+
+
+def test_quarantine_does_not_shuffle_the_records_that_have_one_version(spark, warehouse, long_feedback):
+    assert shuffled_by(spark, lambda: quarantine(warehouse, long_feedback, FEEDBACKS)) < 0.2 * LONG_ROWS * LONG_BYTES
+    expected = [(start, "superseded", start + 50) for start in range(0, LONG_ROWS, 100)]
+    expected += [(start + 7, "no_customer", None) for start in range(0, LONG_ROWS, 100)]
+    assert rows_of(warehouse.read("quarantine_feedbacks"), "row_order", "reason", "superseded_by") == sorted(expected)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
