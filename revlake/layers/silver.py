@@ -18,6 +18,7 @@ from revlake.functions.dates import age_in_days
 from revlake.functions.parsing import is_past_midnight, parse_boolean, parse_date, parse_number
 from revlake.functions.text import normalize_category, normalize_country, normalize_subscription_id, repair_customer_id
 from revlake.operators.ranking import keep_last
+from revlake.operators.repeats import keep_last_in_place
 from revlake.sources.extracts import ROW_ORDER
 
 # The columns whose values cleaning may lose, and where their text is kept meanwhile.
@@ -87,12 +88,16 @@ class Cleaning:
         """Whether a typed row removes its record when it is the last version."""
         return self.on_last_version.applies() if self.on_last_version else F.lit(False)
 
-    def traced(self, rows: DataFrame, order: str, deletions: Observation | None = None) -> DataFrame:
+    def traced(
+        self, rows: DataFrame, order: str, deletions: Observation | None = None, is_stored: bool = False
+    ) -> DataFrame:
         """Each record's typed last version by `order`, with its dates and scores `as_sent`.
 
-        `deletions` learns how many records their last version removed.
+        `deletions` learns how many records their last version removed. `is_stored` says that `rows` are cheap to read
+        again; only the records with several versions are then shuffled.
         """
-        last_versions = keep_last(self.versions(rows), [self.source.key], order).drop(order)
+        keep = keep_last_in_place if is_stored else keep_last
+        last_versions = keep(self.versions(rows), [self.source.key], order).drop(order)
         texts = {kept: F.col(column) for column, kept in _AS_SENT.items() if column in self.source.columns}
         last_versions = self.typed(last_versions.withColumns(texts))
         if deletions is not None:
@@ -138,18 +143,26 @@ CLEANING = {
 
 
 def customers(
-    bronze: DataFrame, as_of: date, order: str = ROW_ORDER, date_formats: Sequence[str] = DATE_FORMATS
+    bronze: DataFrame,
+    as_of: date,
+    order: str = ROW_ORDER,
+    date_formats: Sequence[str] = DATE_FORMATS,
+    is_stored: bool = False,
 ) -> DataFrame:
     """One row per customer id, with the account's age in whole days at the start of `as_of`."""
-    cleaned = CLEANING[CUSTOMERS].reading(date_formats).traced(bronze, order)
+    cleaned = CLEANING[CUSTOMERS].reading(date_formats).traced(bronze, order, is_stored=is_stored)
     return cleaned.withColumn("customer_age_days", _age("created_at", as_of, date_formats)).drop(*_AS_SENT.values())
 
 
 def subscriptions(
-    bronze: DataFrame, as_of: date, order: str = ROW_ORDER, date_formats: Sequence[str] = DATE_FORMATS
+    bronze: DataFrame,
+    as_of: date,
+    order: str = ROW_ORDER,
+    date_formats: Sequence[str] = DATE_FORMATS,
+    is_stored: bool = False,
 ) -> DataFrame:
     """One row per normalised subscription id that has a customer and a valid amount, at the start of `as_of`."""
-    cleaned = CLEANING[SUBSCRIPTIONS].reading(date_formats).traced(bronze, order)
+    cleaned = CLEANING[SUBSCRIPTIONS].reading(date_formats).traced(bronze, order, is_stored=is_stored)
     ends_later_that_day = is_past_midnight(as_sent("end_date"), date_formats).cast("int")
     standing = {
         "is_active": is_active(F.date_sub(F.lit(as_of), ends_later_that_day)),
@@ -172,12 +185,13 @@ def feedbacks(
     date_formats: Sequence[str] = DATE_FORMATS,
     deletions: Observation | None = None,
     discarded_scores: Observation | None = None,
+    is_stored: bool = False,
 ) -> DataFrame:
     """One row per feedback id that names a customer. Mistyped customer ids stay unless their repair is asked for.
 
     `discarded_scores` learns how many scores were made null for being off the scale.
     """
-    cleaned = CLEANING[FEEDBACKS].reading(date_formats).traced(bronze, order, deletions)
+    cleaned = CLEANING[FEEDBACKS].reading(date_formats).traced(bronze, order, deletions, is_stored)
     if discarded_scores is not None:
         is_discarded = F.isnull("nps_score") & parse_number(as_sent("nps_score")).isNotNull()
         cleaned = cleaned.observe(discarded_scores, F.count_if(is_discarded).alias("rows"))

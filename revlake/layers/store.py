@@ -38,14 +38,14 @@ def store_silver(
     """
     counters = {}
     if source is CUSTOMERS:
-        rows = silver.customers(bronze, run.as_of, order, date_formats)
+        rows = silver.customers(bronze, run.as_of, order, date_formats, is_stored=True)
     elif source is SUBSCRIPTIONS:
         counters["active_rows"] = Observation()
-        rows = silver.subscriptions(bronze, run.as_of, order, date_formats)
+        rows = silver.subscriptions(bronze, run.as_of, order, date_formats, is_stored=True)
         rows = rows.observe(counters["active_rows"], F.count_if("is_active").alias("rows"))
     else:
         counters = {"no_customer": Observation(), "scores_out_of_range": Observation()}
-        rows = silver.feedbacks(bronze, order, repair_customer_ids, date_formats, *counters.values())
+        rows = silver.feedbacks(bronze, order, repair_customer_ids, date_formats, *counters.values(), is_stored=True)
 
     stamped = rows.drop(RUN_ID).withColumn(PROCESSED_AT, F.lit(run.started_at))
     written = warehouse.replace(source.silver_table, stamped, **run.notes).rows

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlake.functions import spare_names
+from revlake.operators.ranking import keep_last
 
 # A repeated key sets three bits in one of this many 64-bit words, which bounds the broadcast to some 20 MB.
 _WORDS = 500_000
@@ -29,6 +30,12 @@ def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     return marked.where(~may_repeat).drop(word, marks), marked.where(may_repeat).drop(word, marks)
 
 
+def keep_last_in_place(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """`keep_last` for a stored table. It is read three times, but the rows of keys that occur once are not shuffled."""
+    single, repeated = split_repeats(rows, keys)
+    return single.union(keep_last(repeated, keys, *order))
+
+
 def _place_in_filter(key_hash: Column) -> tuple[Column, Column]:
     """A key's word and its marks there. Each mark takes six low bits of the hash, and the word takes what is left."""
     places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))

@@ -35,5 +35,6 @@ def discarded_values(
         cells = F.lit(source.silver_table), F.lit(column), reason, as_sent(column)
         return F.when(F.isnull(column), F.struct(*(cell.alias(name) for cell, name in zip(cells, COLUMNS))))
 
-    losses = cleaning.traced(bronze, order).select(F.inline(F.array(*(loss(*pair) for pair in reasons.items()))))
+    cleaned = cleaning.traced(bronze, order, is_stored=True)
+    losses = cleaned.select(F.inline(F.array(*(loss(*pair) for pair in reasons.items()))))
     return losses.where(F.col("bad_value").isNotNull()).groupBy(*COLUMNS).agg(F.count("*").alias("row_count"))

@@ -5,11 +5,14 @@ inside quotes, so a large export of such text should come as a folder. Records m
 """
 
 import csv
+import math
+import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -38,6 +41,9 @@ _DIALECT = {
 # A split's figures take some 200 bytes with its path, so those of 128 TB in 128 MB splits can still be broadcast.
 _MAX_BROADCAST_SPLITS = 1_000_000
 
+# An export gets a file for each core that may read it, unless that would leave them fewer records than this.
+_MIN_RECORDS_PER_FILE = 5_000
+
 
 class ExportError(DataError):
     """The export cannot be loaded: it is missing, lacks a column or has no records."""
@@ -53,9 +59,40 @@ class _Layout:
     paths: list[str]
 
 
-def write_export(rows: DataFrame, path: str, order: str) -> None:
-    """Write `rows` as a new export, sorted by the column `order`, which is left out. Each task writes one range."""
-    rows.orderBy(order).drop(order).write.options(**_DIALECT).csv(path)
+def write_export(rows: DataFrame, path: str, order: str, has_fixed_tasks: bool = False) -> None:
+    """Write `rows` as a new export, sorted by the column `order`, which is left out. Each task writes one range.
+
+    `has_fixed_tasks` says that every read cuts `rows` into the same tasks, as a scan `with_single_splits` does. If
+    those tasks are found to hold separate ranges already, their files are named in order and no row is shuffled.
+    """
+    spark, files = rows.sparkSession, Files(rows.sparkSession, path)
+    ranges = _separate_ranges(rows, order) if has_fixed_tasks and not files.exists(path) else []
+    if not ranges:
+        rows.orderBy(order).drop(order).write.options(**_DIALECT).csv(path)
+        return
+
+    draft = f"{path.rstrip('/')}.{uuid.uuid4().hex}.draft"
+    per_core = math.ceil(sum(held.records for held in ranges) / spark.sparkContext.defaultParallelism)
+    writer = rows.sortWithinPartitions(order).drop(order).write
+    writer.options(**_DIALECT, maxRecordsPerFile=max(per_core, _MIN_RECORDS_PER_FILE)).csv(draft)
+    places = {held.task: place for place, held in enumerate(ranges)}
+    for name in files.names(draft):
+        if part := re.match(r"part-(\d+)-", name):
+            files.rename(f"{draft}/{name}", f"{draft}/range-{places.get(int(part[1]), 0):05d}-{name}")
+    files.rename(draft, path)
+
+
+def _separate_ranges(rows: DataFrame, order: str) -> list[Row]:
+    """Each `task` that has rows, with its number of `records`, by its range of `order`; nothing if any two overlap.
+
+    Within a struct, null is compared like the lowest value, as it is in a sort.
+    """
+    place = F.struct(order)
+    tasks = rows.groupBy(F.spark_partition_id().alias("task"))
+    ranges = tasks.agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("records"))
+    overlaps = F.col("first") < F.lag("last").over(Window.orderBy("first", "last"))
+    ranges = ranges.withColumn("overlaps", overlaps).orderBy("first", "last").collect()
+    return [] if any(held.overlaps for held in ranges) else ranges
 
 
 class CsvExport:

@@ -2,9 +2,12 @@
 
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from revlake.domain import NULL_MARKERS
+from revlake.session import with_single_splits
 from revlake.sources.csv_export import CsvExport, ExportError, write_export
 from tests.support import rows_of, settings
 
@@ -42,6 +45,29 @@ def test_any_text_survives_a_round_trip_in_order(spark, tmp_path, line_breaks):
     assert load(spark, tmp_path / "x.csv")[2] == expected
 
 
+STORED_PLACES = {
+    "separate ranges": [range(start * 100, start * 100 + 10 + start * 7 % 12)[::-1] for start in range(12)][::-1],
+    "a range of several files": [range(12_000, 12_010), range(12_000), []],
+    "interleaved ranges": [range(start, 90, 3) for start in range(3)],
+    "a range within another": [[1, 50], [10, 11], [60, 61]],
+    "a null in a later range": [[1, 2], [None, 3, 4]],
+}
+
+
+@pytest.mark.parametrize("layout", STORED_PLACES)
+def test_a_table_is_exported_in_order_however_its_files_hold_it(spark, tmp_path, layout):
+    (tmp_path / "table").mkdir()
+    schema = pa.schema({"place": pa.int64(), "id": pa.string(), "text": pa.string()})
+    for number, places in enumerate(STORED_PLACES[layout]):
+        rows = [{"place": place, "id": f"at {place}", "text": "two\nlines"} for place in places]
+        pq.write_table(pa.Table.from_pylist(rows, schema), tmp_path / "table" / f"{number}.parquet")
+    table = with_single_splits(spark).read.parquet(f"{tmp_path}/table")
+    write_export(table, f"{tmp_path}/x.csv", "place", has_fixed_tasks=True)
+
+    places = sorted((place for held in STORED_PLACES[layout] for place in held), key=lambda p: (p is not None, p))
+    assert load(spark, tmp_path / "x.csv")[2] == [(no, f"at {p}", "two\nlines") for no, p in enumerate(places, 1)]
+
+
 @pytest.mark.parametrize("text", ["plain", '"two\nlines"'])
 def test_one_large_file_keeps_its_order_across_splits(spark, tmp_path, text):
     path = write(tmp_path / "x.csv", "id,text\n" + "".join(f"{number},{text}\n" for number in range(1, 301)))

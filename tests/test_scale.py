@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from revlake.catalog import named_queries, queries_of
 from revlake.domain import CUSTOMERS, FEEDBACKS, SUBSCRIPTIONS
+from revlake.layers.store import store_silver
 from revlake.layers.tables import MRR, WIDE, open_layers
 from revlake.quality.removals import quarantine, rejected_rows
-from revlake.session import shared_folder
+from revlake.run import Run
+from revlake.session import shared_folder, with_single_splits
+from revlake.sources.csv_export import write_export
 from revlake.sources.extracts import read_raw
 from tests.support import rows_of, settings
 
@@ -131,6 +134,20 @@ def test_quarantine_does_not_shuffle_the_records_that_have_one_version(spark, wa
     assert rows_of(warehouse.read("quarantine_feedbacks"), "row_order", "reason", "superseded_by") == sorted(expected)
 
 
+def test_silver_does_not_shuffle_the_records_that_have_one_version(spark, warehouse, long_feedback):
+    shuffled = shuffled_by(spark, lambda: store_silver(warehouse, FEEDBACKS, long_feedback, Run.start()))
+    assert shuffled < 0.2 * LONG_ROWS * LONG_BYTES
+    stored, kept = warehouse.read(FEEDBACKS.silver_table), long_feedback.where("row_order % 100 NOT IN (0, 7)")
+    assert rows_of(stored, "feedback_id", "message") == rows_of(kept, "feedback_id", "message")
+
+
+def test_a_table_that_is_stored_in_order_is_exported_without_shuffling_it(spark, tmp_path, long_feedback):
+    long_feedback.write.parquet(f"{tmp_path}/table")
+    rows = with_single_splits(spark).read.parquet(f"{tmp_path}/table")
+    shuffled = shuffled_by(spark, lambda: write_export(rows, f"{tmp_path}/x.csv", "row_order", has_fixed_tasks=True))
+    assert shuffled < LONG_ROWS
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
